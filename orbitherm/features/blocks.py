@@ -70,25 +70,19 @@ def unambiguous_orbit_rows(ltdata: DataFrame) -> DataFrame:
     )
 
 
-def orbit_spans(orbit_totals: DataFrame) -> DataFrame:
-    """The `first_bin` and `last_bin` of each series' orbit grid."""
-    return orbit_totals.groupBy(*SERIES).agg(
-        *named(
-            first_bin="min(if(n_early > 0, bin - 1, bin))",
-            last_bin=bin_of("max(orbit.source_ms)"),
-        )
-    )
-
-
 def orbit_grid(orbit_totals: DataFrame) -> DataFrame:
     """The whole orbit row in force at each bin's start, from the first row's bin to the last's."""
-    figures = [f"{finite(f'orbit.{name}')} AS {name}" for name in ORBIT_FIGURES]
-    rows = orbit_totals.selectExpr(*SERIES, "bin", "n_early", "orbit.source_ms", *figures)
-    repeated = repeat_over_bins(
-        with_neighbours(in_chunks(rows, SERIES), SERIES, before=["bin"], after=["bin"]),
-        first="if(bin_before IS NULL AND n_early > 0, bin - 1, bin)",
-        last=f"coalesce(bin_after - 1, {bin_of('source_ms')})",
+    rows = in_chunks(orbit_totals.select(*SERIES, "bin", "orbit", "n_early"), SERIES)
+    last = bin_of("coalesce(orbit_after.source_ms - 1, orbit.source_ms)")
+    reaches = with_neighbours(rows, SERIES, before=["n_early"], after=["orbit"]).selectExpr(
+        *SERIES,
+        "bin",
+        "if(n_early_before IS NULL AND n_early > 0, bin - 1, bin) AS first_bin",
+        f"{last} AS last_bin",
+        "orbit.source_ms",
+        *[f"{finite(f'orbit.{name}')} AS {name}" for name in ORBIT_FIGURES],
     )
+    repeated = repeat_over_bins(reaches, "first_bin", "last_bin")
     in_force = [
         f"if(bin >= source_bin, {name}, NULL) AS {name}" for name in ("source_ms", *ORBIT_FIGURES)
     ]

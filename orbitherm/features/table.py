@@ -1,24 +1,27 @@
 """The feature table: all blocks merged on one grid and filled forward.
 
-Each feed's totals leave their aggregation partitioned by series and bin, so they join the grid
-without another shuffle. One more shuffle, by series and chunk, serves all the filling.
+Each feed is scanned once. Its totals leave their aggregation partitioned by series and bin, ready
+to be joined, and one shuffle by series and chunk serves all the filling. Until the very end only
+bins that hold something are rows; the empty bins between them are generated last.
 """
 
 from pyspark.sql import DataFrame
 
 from orbitherm.features import blocks
-from orbitherm.features.layout import COMMANDS, EVENTS, FEATURE_COLUMNS, POINTINGS
+from orbitherm.features.layout import COMMANDS, EVENTS, POINTINGS, VALUE_COLUMNS
 from orbitherm.features.totals import bin_totals
-from orbitherm.functions.sql import named
 from orbitherm.functions.time import BIN_START
 from orbitherm.operators.chunks import in_chunks
 from orbitherm.operators.neighbours import with_neighbours
-from orbitherm.operators.resample import grid, known_bin, latest, on_line, spans
-from orbitherm.operators.stack import stack
-from orbitherm.sources.feeds import ANGLES, ORBIT_FIGURES, SERIES, TARGET, TEST, TRAIN, Feeds
+from orbitherm.operators.resample import known_bin, latest, on_line, repeat_over_bins
+from orbitherm.sources.feeds import SERIES, TARGET, TEST, TRAIN, Feeds
 
+_KEYS = [*SERIES, "bin"]
 _COUNTED_BY = {EVENTS: "evtf", POINTINGS: "ftl"}
 
+# The feeds whose blocks also cover the empty bins between their first and last row.
+_SPANNING_FEEDS = ("saaf", "power", "evtf", "ftl")
+
 
 def feature_totals(feeds: Feeds) -> Feeds:
     """The per-bin totals that features are made of.
@@ -44,58 +47,77 @@ def of_split(features: DataFrame, split: str) -> DataFrame:
 
 
 def merge(totals: Feeds) -> DataFrame:
-    """One row per series and `bin` of any block, null where a column's block has no value."""
-    keys = [*SERIES, "bin"]
-    rows = _covered_bins(totals)
-    for block in (
-        blocks.angle_means(totals["saaf"]),
-        blocks.orbit_grid(totals["ltdata"]),
-        blocks.power_means(totals["power"]),
-        *(totals[feed].select(*keys, name) for name, feed in _COUNTED_BY.items()),
-    ):
-        rows = rows.join(block.hint("merge"), keys, "left")
-    rows = rows.join(blocks.command_counts(totals["dmop"]).hint("merge"), keys, "full")
-    counts = [
-        f"coalesce({name}, if(in_{feed}, {blocks.zeros(name)}, NULL)) AS {name}"
-        for name, feed in _COUNTED_BY.items()
-    ]
-    return rows.selectExpr(
-        *keys, *ANGLES, *blocks.ENERGY_ITEMS, COMMANDS, *counts, *ORBIT_FIGURES, TARGET
-    )
+    """One row per series and `bin` in which any block has something, with `has_<feed>` markers."""
+    parts = {
+        "saaf": blocks.angle_means(totals["saaf"]).drop("n_rows"),
+        "power": blocks.power_means(totals["power"]).drop("n_samples"),
+        "dmop": blocks.command_counts(totals["dmop"]),
+        "ltdata": blocks.orbit_grid(totals["ltdata"]).drop("source_ms"),
+        **{feed: totals[feed].select(*_KEYS, name) for name, feed in _COUNTED_BY.items()},
+    }
+    for feed in _SPANNING_FEEDS:
+        parts[feed] = parts[feed].selectExpr("*", f"true AS has_{feed}")
+    # An outer join forgets its partitioning, so pairs are cheaper than a chain.
+    sparse = _outer(_outer(parts["evtf"], parts["ftl"]), _outer(parts["dmop"], parts["ltdata"]))
+    merged = _outer(_outer(parts["saaf"], parts["power"]), sparse)
+    return merged.selectExpr("*", *blocks.ENERGY_ITEMS)
 
 
 def fill(merged: DataFrame, carry_commands: bool = True) -> DataFrame:
-    """Interpolate the target's inner gaps; give every other null the latest value, or else 0."""
-    carried = [name for name in FEATURE_COLUMNS if carry_commands or name != COMMANDS]
+    """The finished rows: each value is the bin's own, or else the latest earlier one, or else 0."""
+    values = [
+        f"coalesce({_known(name, carry_commands)}, {blocks.zeros(name)}) AS {name}"
+        for name in VALUE_COLUMNS
+    ]
+    return _all_bins(merged).selectExpr(*SERIES, BIN_START, *values)
+
+
+def provenance(merged: DataFrame) -> DataFrame:
+    """The rows of `fill` by `bin`, with true for an own value, false if carried, null if zeroed."""
+    flags = [
+        f"nvl2({_known(name)}, {_own(name)} IS NOT NULL, NULL) AS {name}" for name in VALUE_COLUMNS
+    ]
+    return _all_bins(merged).selectExpr(*_KEYS, *flags)
+
+
+def _outer(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.join(right.hint("merge"), _KEYS, "full")
+
+
+def _all_bins(merged: DataFrame) -> DataFrame:
+    """Every bin of the table, as a copy of the last merged bin (`source_bin`) and its neighbours."""
+    markers = [f"has_{feed}" for feed in _SPANNING_FEEDS]
+    command_bin = f"nvl2({COMMANDS}, bin, NULL) AS command_bin"
     linked = with_neighbours(
-        in_chunks(merged, SERIES).selectExpr("*", known_bin(TARGET)),
+        in_chunks(merged, SERIES).selectExpr("*", known_bin(TARGET), command_bin),
         SERIES,
-        before=[*carried, TARGET, "known_bin"],
-        after=[TARGET, "known_bin"],
-    )
-    features = [
-        f"coalesce({latest(name) if name in carried else name}, {blocks.zeros(name)}) AS {name}"
-        for name in FEATURE_COLUMNS
-    ]
-    target = f"coalesce({on_line(TARGET)}, {latest(TARGET)}, 0D) AS {TARGET}"
-    return linked.selectExpr(*SERIES, BIN_START, *features, target)
-
-
-def _covered_bins(totals: Feeds) -> DataFrame:
-    """The bins between the first and last row of any feed but the commands, with `in_<feed>`."""
-    own_spans = {feed: spans(totals[feed], SERIES) for feed in ("saaf", "evtf", "ftl", "power")}
-    own_spans["ltdata"] = blocks.orbit_spans(totals["ltdata"])
-    ends = {
-        f"{end}_{feed}": f"max(if(feed = '{feed}', {end}_bin, NULL))"
-        for feed in own_spans
-        for end in ("first", "last")
-    }
-    series_spans = (
-        stack(rows.selectExpr("*", f"'{feed}' AS feed") for feed, rows in own_spans.items())
-        .groupBy(*SERIES)
-        .agg(*named(first_bin="min(first_bin)", last_bin="max(last_bin)", **ends))
-    )
-    inside = {f"in_{feed}": f"(bin >= first_{feed} AND bin <= last_{feed})" for feed in own_spans}
-    return grid(series_spans, SERIES).select(*SERIES, "bin", *named(**inside)).where(
-        " OR ".join(inside)
+        before=[*VALUE_COLUMNS, "known_bin", "command_bin", *markers],
+        after=["bin", TARGET, "known_bin", *markers],
     )
+    gap_is_covered = " OR ".join(map(_spans_gap, _SPANNING_FEEDS))
+    return repeat_over_bins(linked, "bin", f"if({gap_is_covered}, bin_after - 1, bin)")
+
+
+def _spans_gap(feed: str) -> str:
+    """Whether a feed has rows up to a merged bin and after it, and so covers the bins between."""
+    return f"({latest(f'has_{feed}')} AND has_{feed}_after)"
+
+
+def _own(name: str) -> str:
+    """The value that a column's block gives the bin; null if it gives none."""
+    if name == TARGET:
+        return on_line(TARGET)
+    observed = f"if(bin = source_bin, {name}, NULL)"
+    if name in _COUNTED_BY:
+        empty = f"if({_spans_gap(_COUNTED_BY[name])}, {blocks.zeros(name)}, NULL)"
+        return f"coalesce({observed}, {empty})"
+    return observed
+
+
+def _known(name: str, carry_commands: bool = True) -> str:
+    """The bin's own value, or else the one that it carries; null if there is neither."""
+    if name == COMMANDS and not carry_commands:
+        return f"if({latest('command_bin')} = bin, {latest(name)}, NULL)"
+    if name == TARGET or name in _COUNTED_BY:
+        return f"coalesce({_own(name)}, {latest(name)})"
+    return latest(name)

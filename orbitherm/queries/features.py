@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.features.table import build_features, feature_totals, merge, of_split
+from orbitherm.features.table import build_features, feature_totals, merge, of_split, provenance
 from orbitherm.queries.inputs import feature_rows
 from orbitherm.reports import features
 from orbitherm.sources.feeds import SPLITS, TEST, TRAIN, of_splits, read_feeds
@@ -12,7 +12,7 @@ from orbitherm.sources.storage import materialize
 def feature_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each column of the training table is carried forward or zero-filled."""
     feeds = of_splits(read_feeds(spark, data_dir), TRAIN)
-    return features.fill_audit(merge(feature_totals(feeds)))
+    return features.fill_audit(provenance(merge(feature_totals(feeds))))
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

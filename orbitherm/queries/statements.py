@@ -1,24 +1,34 @@
 """The results of the queries stated in plain SQL, for DuckDB over the same tables.
 
 The statements are the simplest that give the right rows, with no thought for scale. In one of
-them, `$name` stands for the statement in `sql/name.sql`, or for one of the lists below.
+them, `$name` stands for the statement in `sql/name.sql`, or for one of the texts below.
 """
 
 import re
 from importlib.resources import files
 
 from orbitherm.features import layout
-
-_LISTS = {
-    "command_groups": layout.COMMAND_GROUPS,
-    "command_pairs": [list(pair) for pair in layout.COMMAND_PAIRS],
-    "event_keywords": layout.EVENT_KEYWORDS,
-    "pointing_types": layout.POINTING_TYPES,
-    "feature_names": list(layout.FEATURES),
-}
-_TEXTS = {name: str(values) for name, values in _LISTS.items()} | {
-    f"{column}_by_name": ", ".join(f"counts[{no}] AS {name}" for no, name in enumerate(names, 1))
-    for column, names in layout.PACKED.items()
+from orbitherm.models.windows import MAX_ROWS, holdout_positions
+from orbitherm.sources.feeds import FEEDS
+
+_TEXTS = {
+    "command_groups": str(layout.COMMAND_GROUPS),
+    "command_pairs": str([list(pair) for pair in layout.COMMAND_PAIRS]),
+    "event_keywords": str(layout.EVENT_KEYWORDS),
+    "pointing_types": str(layout.POINTING_TYPES),
+    "feature_names": str(list(layout.FEATURES)),
+    "holdout_positions": str([holdout_positions(n_rows) for n_rows in range(1, MAX_ROWS + 1)]),
+    # Common table expressions that hide the late rows of the six feeds.
+    "on_time_feeds": ", ".join(
+        f"{feed.table} AS (FROM main.{feed.table}"
+        f" WHERE received_at <= epoch_ms({feed.time}) + INTERVAL 24 HOUR)"
+        for feed in FEEDS.values()
+    ),
+    # Select lists that name the elements of an array of `counts`.
+    **{
+        f"{column}_by_name": ", ".join(f"counts[{i}] AS {name}" for i, name in enumerate(names, 1))
+        for column, names in layout.PACKED.items()
+    },
 }
 
 

@@ -2,12 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from orbitherm.features.layout import (
-    PACKED,
-    VALUE_COLUMNS,
-    each_feature,
-    feature_name,
-)
+from orbitherm.features.layout import PACKED, VALUE_COLUMNS, each_feature, feature_name
 from orbitherm.functions.numeric import TOLERANCE, denoised, varies
 from orbitherm.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, named, over, string_array
 from orbitherm.functions.time import bin_at
@@ -19,8 +14,8 @@ from orbitherm.sources.storage import materialize
 _QUANTILE_ACCURACY = 1000
 
 
-def fill_audit(merged: DataFrame) -> DataFrame:
-    """Per craft and column of one split's unfilled rows: how many are own, carried or zeroed.
+def fill_audit(provenance: DataFrame) -> DataFrame:
+    """Per craft and column of one split: the own, carried and zeroed bins, and the longest carry.
 
     Each chunk is reduced to where its own values begin and end, so that stretches of carried rows
     can be followed across chunks on these summaries alone.
@@ -29,51 +24,38 @@ def fill_audit(merged: DataFrame) -> DataFrame:
     n_before = f"sum(n) {over(of_column, 'chunk', ROWS_SO_FAR)} - n AS n_before"
     previous_own = f"max(n_before + last_own) {over(of_column, 'chunk', EARLIER_ROWS)}"
     carried_in = f"n_before + coalesce(first_own - 1, n) - {previous_own} AS carried_in"
-    columns = (
-        _own_values_by_chunk(merged)
+    counts = {
+        "n_own": "sum(n_own)",
+        "n_carried": "sum(n_known - n_own)",
+        "n_zeroed": "sum(n - n_known)",
+        "longest_carry": "coalesce(max(greatest(longest_carry, carried_in)), 0)",
+    }
+    names = ", ".join(string_array(PACKED.get(name, [name])) for name in VALUE_COLUMNS)
+    return (
+        _own_values_by_chunk(provenance)
         .selectExpr("*", n_before)
         .selectExpr("*", carried_in)
         .groupBy(*of_column)
-        .agg(
-            *named(
-                n_bins="sum(n)",
-                n_given="sum(n_given)",
-                n_zeroed="coalesce(min(n_before + first_own) - 1, sum(n))",
-                n_trailing="coalesce(sum(n) - max(n_before + last_own), 0)",
-                longest_gap="coalesce(max(greatest(longest_gap, carried_in)), 0)",
-            )
-        )
-    )
-    # The target's inner gaps are interpolated, so only the rows after its last value are carried.
-    is_target = f"column_no = {VALUE_COLUMNS.index(TARGET)}"
-    n_carried = f"if({is_target}, n_trailing, n_bins - n_given - n_zeroed)"
-    names = ", ".join(string_array(PACKED.get(name, [name])) for name in VALUE_COLUMNS)
-    return columns.selectExpr(
-        "craft_id",
-        f"explode(array({names})[column_no]) AS column_name",
-        f"n_bins - n_zeroed - {n_carried} AS n_own",
-        f"{n_carried} AS n_carried",
-        "n_zeroed",
-        f"if({is_target}, n_trailing, longest_gap) AS longest_carry",
+        .agg(*named(**counts))
+        .selectExpr("craft_id", f"explode(array({names})[column_no]) AS column_name", *counts)
     )
 
 
-def _own_values_by_chunk(merged: DataFrame) -> DataFrame:
+def _own_values_by_chunk(provenance: DataFrame) -> DataFrame:
     parts = ["craft_id", "chunk"]
     so_far = over(parts, "bin", ROWS_SO_FAR)
-    given = merged.selectExpr(
-        "craft_id", "bin", *[f"{name} IS NOT NULL AS {name}" for name in VALUE_COLUMNS]
-    )
-    latest_own = [f"max(if({name}, row_no, NULL)) {so_far} AS {name}" for name in VALUE_COLUMNS]
+    sources = [f"max(if({name}, row_no, NULL)) {so_far} AS {name}_row" for name in VALUE_COLUMNS]
     summaries = ", ".join(
-        f"struct(count_if({name} = row_no) AS n_given, min({name}) AS first_own,"
-        f" max({name}) AS last_own, max(row_no - {name}) AS longest_gap)"
+        f"""struct(
+            count_if({name}) AS n_own, count({name}) AS n_known, min({name}_row) AS first_own,
+            max({name}_row) AS last_own, max(row_no - {name}_row) AS longest_carry
+        )"""
         for name in VALUE_COLUMNS
     )
     return (
-        in_chunks(given, CRAFT)
+        in_chunks(provenance, CRAFT)
         .selectExpr("*", f"row_number() {over(parts, 'bin')} AS row_no")
-        .selectExpr(*parts, "row_no", *latest_own)
+        .selectExpr("*", *sources)
         .groupBy(*parts)
         .agg(*named(n="count(*)", summaries=f"array({summaries})"))
         .selectExpr(*parts, "n", "posexplode_outer(summaries) AS (column_no, summary)")

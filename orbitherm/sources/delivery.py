@@ -95,7 +95,8 @@ class Delivery:
 
     def split_lines(self) -> DataFrame:
         """The data lines with their `fields`."""
-        return self.lines.selectExpr("*", f"{split_fields('raw_line')} AS fields")
+        # A filter cannot be pushed through a generator, where it would split a line once per use.
+        return self.lines.selectExpr("*", f"stack(1, {split_fields('raw_line')}) AS fields")
 
     def parsed_lines(self, *feeds: str) -> DataFrame:
         """The data lines of the given feeds, matched to their typed columns by header name.

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitherm.concurrency import side_by_side
 from orbitherm.functions.sql import quoted
 from orbitherm.functions.time import is_late
 
@@ -127,10 +128,13 @@ def read_feeds(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(
 
 def check_feed_tables(spark: SparkSession, data_dir: str) -> None:
     """Fail if a feed's table lacks a required column, which a declared schema would read as null."""
-    for feed in FEEDS.values():
+
+    def check(feed: Feed) -> None:
         stored = spark.read.parquet(table_path(data_dir, feed.table))
         require_columns(stored, (*SERIES, *feed.required), feed.table)
 
+    side_by_side(spark, check, FEEDS.values())
+
 
 def of_splits(feeds: Feeds, *splits: str) -> Feeds:
     """The same feeds with only the rows of the given splits."""

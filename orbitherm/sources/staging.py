@@ -56,15 +56,12 @@ class StagedTables:
     def __init__(self, versions: Sequence[Version]):
         if not versions:
             raise FileNotFoundError("No delivery has been staged")
-        parent = versions[0].path.rpartition("/")[0]
-        reader = versions[0].spark.read.schema(_SCHEMA).option("basePath", parent)
-        self._rows = reader.parquet(*[version.path for version in versions])
+        self._versions = versions
 
     def feeds(self) -> Feeds:
         """Each feed's loaded rows: its own columns, `extras` and the `file_id` they came from."""
-        loaded = self._rows.where("dataset = 'loaded'")
         return {
-            name: loaded.where(f"feed = '{name}'").select(
+            name: self._read(f"dataset = 'loaded' AND feed = '{name}'").select(
                 *SERIES, *feed.columns, "extras", "file_id"
             )
             for name, feed in FEEDS.items()
@@ -72,13 +69,11 @@ class StagedTables:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its place and reason."""
-        return self._rows.where("dataset = 'rejected'").select(*_QUARANTINE)
+        return self._read("dataset = 'rejected'").select(*_QUARANTINE)
 
     def files(self) -> DataFrame:
         """The listed files, as in `Delivery.files`."""
-        return self._rows.where("dataset = 'listed'").select(
-            *FILE_KEYS, "file_path", "absent", "header"
-        )
+        return self._read("dataset = 'listed'").select(*FILE_KEYS, "file_path", "absent", "header")
 
     def summary(self, *keys: str) -> DataFrame:
         """Counts of files, rows and null cells, and the range of times, by any of `FILE_KEYS`."""
@@ -87,7 +82,7 @@ class StagedTables:
             for name, feed in FEEDS.items()
         )
         time = "if(dataset = 'loaded', coalesce(ut_ms, utb_ms), NULL)"
-        return self._rows.groupBy(*keys).agg(
+        return self._read().groupBy(*keys).agg(
             *named(
                 files_listed="count_if(dataset = 'listed')",
                 files_absent="count_if(absent)",
@@ -98,3 +93,8 @@ class StagedTables:
                 last_ms=f"max({time})",
             )
         )
+
+    def _read(self, folders: str = "true") -> DataFrame:
+        first = self._versions[0]
+        reader = first.spark.read.schema(_SCHEMA).option("basePath", first.path.rpartition("/")[0])
+        return reader.parquet(*[version.path for version in self._versions]).where(folders)
