@@ -1,26 +1,31 @@
-"""A stored feature table that takes further telemetry without rereading the raw feeds."""
+"""A stored feature table that takes further telemetry by recomputing only the end of a series."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.features.layout import PACKED, VALUE_COLUMNS
+from orbitherm.features.history import CHUNK_KEYS, Addition, History, chunks_from
+from orbitherm.features.layout import FEATURE_COLUMNS, PACKED, VALUE_COLUMNS
 from orbitherm.features.table import feature_totals, fill, merge
 from orbitherm.functions.numeric import differs
+from orbitherm.functions.sql import named
+from orbitherm.operators.chunks import CHUNK_BINS, with_time_chunk
 from orbitherm.operators.stack import stack
-from orbitherm.sources.feeds import FEEDS, SERIES, Feeds
-from orbitherm.sources.keyed import KeyedTable, TotalsTable
+from orbitherm.sources.feeds import SERIES, TARGET, Feeds
+from orbitherm.sources.keyed import KeyedTable
 from orbitherm.sources.storage import materialize
 
+_VALUES = f"struct({', '.join(VALUE_COLUMNS)})"
+
 
 class FeatureStore:
     """The feature table, with the per-bin totals that it was computed from."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = TotalsTable(spark, f"{path}/totals", ["feed", *SERIES, "bin"])
-        self.features = KeyedTable(spark, f"{path}/features", [*SERIES, "bin_start"])
+        self.history = History(spark, path)
+        self.features = KeyedTable(spark, f"{path}/features", [*CHUNK_KEYS, "bin_start"])
 
     def read(self) -> DataFrame:
         """The table as `build_features` would give it for all deliveries so far."""
-        return self.features.read().drop("change_kind")
+        return self.features.read().drop("chunk", "change_kind")
 
     def add(self, label: str, feeds: Feeds) -> DataFrame:
         """Take in one delivery of the six feeds, once per label.
@@ -28,31 +33,44 @@ class FeatureStore:
         Returns the bins that it changed, with `change_kind` 'inserted' or 'updated'. One row can
         change many: interpolation reaches back from it, and carried values forward.
         """
-        tagged = (
-            rows.selectExpr("*", f"'{feed}' AS feed")
-            for feed, rows in feature_totals(feeds).items()
-        )
-        touched = self.totals.add(label, stack(tagged))
-        return self.features.upsert(label, lambda: self._changes(touched))
+        addition = self.history.add(label, feature_totals(feeds))
+        return self.features.upsert(label, lambda: self._changes(addition)).drop("chunk")
 
-    def _changes(self, touched: DataFrame) -> DataFrame:
+    def _changes(self, addition: Addition) -> DataFrame:
         if not self.features.exists():
-            return _features_of(touched).selectExpr("*", "'inserted' AS change_kind")
-        series = materialize(touched.select(*SERIES).distinct())
-        rebuilt = _features_of(materialize(self.totals.lookup(series, SERIES)))
-        stored = self.features.read().selectExpr(
-            *self.features.keys, f"struct({', '.join(VALUE_COLUMNS)}) AS old"
+            rows = with_time_chunk(fill(merge(addition.own_totals())))
+            return rows.selectExpr("*", "'inserted' AS change_kind")
+
+        reach = addition.reach()
+        rows = with_time_chunk(fill(stack([merge(addition.totals_in(reach)), self._seeds(reach)])))
+        revised = chunks_from(reach, "revise_from")
+        stored = self.features.lookup(revised, CHUNK_KEYS).selectExpr(
+            *self.features.keys, f"{_VALUES} AS old"
         )
         moved = " OR ".join(
             f"{name} != old.{name}" if name in PACKED else differs(f"old.{name}", name)
             for name in VALUE_COLUMNS
         )
         return (
-            rebuilt.join(stored.hint("merge"), self.features.keys, "left")
+            rows.join(revised, list(CHUNK_KEYS), "left_semi")
+            .join(stored.hint("merge"), self.features.keys, "left")
             .where(f"old IS NULL OR {moved}")
-            .selectExpr(*rebuilt.columns, "nvl2(old, 'updated', 'inserted') AS change_kind")
+            .selectExpr(*rows.columns, "nvl2(old, 'updated', 'inserted') AS change_kind")
         )
 
-
-def _features_of(totals: DataFrame) -> DataFrame:
-    return fill(merge({feed: totals.where(f"feed = '{feed}'") for feed in FEEDS}))
+    def _seeds(self, reach: DataFrame) -> DataFrame:
+        """The carried values that each series starts from, as a row ahead of all that is read."""
+        chunks = reach.selectExpr(*SERIES, "seed_chunk AS chunk")
+        return materialize(
+            self.features.lookup(chunks, CHUNK_KEYS)
+            .groupBy(*SERIES)
+            .agg(*named(seed=f"max_by({_VALUES}, bin_start)"))
+            .join(reach, list(SERIES))
+            .selectExpr(
+                *SERIES,
+                f"(read_from - 1) * {CHUNK_BINS} AS bin",
+                *[f"seed.{name}" for name in FEATURE_COLUMNS],
+                # Where power goes on, its last value is read again, with the bin to interpolate from.
+                f"if(power_goes_on, NULL, seed.{TARGET}) AS {TARGET}",
+            )
+        )

@@ -37,7 +37,8 @@ def timestamp_of(ms: str) -> str:
 
 def millis_of(timestamp: str) -> str:
     """A timestamp as epoch milliseconds."""
-    return f"timestampdiff(MILLISECOND, {_EPOCH}, {timestamp})"
+    # `timestampdiff` goes through the session's zone, and moves the hour that daylight saving skips.
+    return f"(({timestamp} - {_EPOCH}) div INTERVAL 1 MILLISECOND)"
 
 
 def bin_of(ms: str) -> str:
@@ -82,5 +83,5 @@ def format_time(timestamp: str) -> str:
 
 def is_late(ms: str) -> str:
     """Whether `received_at` is more than a day after a row's time; false for a row without one."""
-    received_ms = f"ceil(timestampdiff(MICROSECOND, {_EPOCH}, received_at) / 1000)"
+    received_ms = f"ceil((received_at - {_EPOCH}) div INTERVAL 1 MICROSECOND / 1000)"
     return f"coalesce({received_ms} - {LATE_AFTER_MS} > {ms}, false)"

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame
 from orbitherm.features.layout import feature_name
 from orbitherm.functions.numeric import TOLERANCE
 from orbitherm.functions.sql import ROWS_SO_FAR, named, over
-from orbitherm.functions.time import bin_at
 from orbitherm.models.thresholds import N_BUCKETS, RANGES, TOTAL_SLOT, slots, threshold
-from orbitherm.operators.chunks import chunk_of, series_aggregates
+from orbitherm.operators.chunks import series_aggregates, with_time_chunk
 from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import CRAFT, TARGET
 from orbitherm.sources.storage import materialize
@@ -20,7 +19,7 @@ def grow_craft_trees(features: DataFrame, depth: int = 3, min_leaf_rows: int = 1
 
     Node 1 is the root, and node i has the children 2i (left) and 2i + 1.
     """
-    chunked = features.selectExpr("*", f"{chunk_of(bin_at('bin_start'))} AS chunk")
+    chunked = with_time_chunk(features)
     ranges = materialize(series_aggregates(chunked, CRAFT, first_chunk="min(chunk)", **RANGES))
     rows = materialize(
         chunked.join(ranges, ["craft_id", "chunk"]).selectExpr(

@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame
 
 from orbitherm.features.layout import feature_vector
 from orbitherm.functions.sql import named, string_array
-from orbitherm.functions.time import bin_at
 from orbitherm.models.batches import WindowBatch, lists, map_windows, ship_with_tasks, standardised
 from orbitherm.models.routing import route
 from orbitherm.models.trees import Grower, Settings, Trees
 from orbitherm.models.windows import SEED
-from orbitherm.operators.chunks import chunk_of
+from orbitherm.operators.chunks import with_time_chunk
 
-# The candidates, in the order that breaks ties.
+# The candidates, in the order that breaks ties. With 23 fit rows, larger ones predict no better.
 CANDIDATES = {
-    "forest": Settings(n_trees=32, depth=4),
-    "boost_a": Settings(n_trees=20, depth=3, learning_rate=0.3, leaf_penalty=1),
+    "forest": Settings(n_trees=32, depth=3),
+    "boost_a": Settings(n_trees=12, depth=3, learning_rate=0.3, leaf_penalty=1),
     "boost_b": Settings(
-        n_trees=40, depth=2, learning_rate=0.15, leaf_penalty=3, one_split_per_level=True
+        n_trees=24, depth=2, learning_rate=0.25, leaf_penalty=3, one_split_per_level=True
     ),
 }
 
@@ -63,7 +62,7 @@ def predict(features: DataFrame, runs: DataFrame, models: DataFrame) -> DataFram
     packs = (
         route(features, "bin_start", runs.select("craft_id", "run_no", "start_time"), "run_no")
         .where("run_no IS NOT NULL")
-        .selectExpr("*", f"{chunk_of(bin_at('bin_start'))} AS chunk")
+        .transform(with_time_chunk)
         .groupBy("craft_id", "run_no", "chunk")
         .agg(*named(samples=f"collect_list(struct(bin_start, {feature_vector()} AS x))"))
         .join(models.hint("merge"), ["craft_id", "run_no"])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from orbitherm.functions.sql import named
+from orbitherm.functions.time import bin_at
 
 CHUNK_BINS = 1024
 
@@ -23,6 +24,11 @@ def each_chunk(first: str, last: str, width: int = CHUNK_BINS) -> str:
     return f"explode(sequence({chunk_of(first, width)}, {chunk_of(last, width)})) AS chunk"
 
 
+def with_time_chunk(rows: DataFrame, timestamp: str = "bin_start") -> DataFrame:
+    """Add the `chunk` of the bin that holds a timestamp."""
+    return rows.selectExpr("*", f"{chunk_of(bin_at(timestamp))} AS chunk")
+
+
 def in_chunks(
     rows: DataFrame, keys: Sequence[str], position: str = "bin", width: int = CHUNK_BINS
 ) -> DataFrame:

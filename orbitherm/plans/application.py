@@ -44,6 +44,7 @@ def summary(workspace: Workspace) -> DataFrame:
         "n_predictions": testing.prediction_lines(workspace),
     }
     parts = [
+        staged.files().select("craft_id"),
         ingestion.craft_with_target(workspace).selectExpr("craft_id", "true AS has_target"),
         staged.summary("craft_id").select("craft_id", "rows_loaded"),
         *(rows.selectExpr("craft_id", f"1L AS {name}") for name, rows in counted.items()),

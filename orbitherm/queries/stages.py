@@ -12,7 +12,8 @@ from orbitherm.queries.inputs import (
     new_workspace,
     trained_workspace,
 )
-from orbitherm.sources.feeds import TEST, TRAIN
+from orbitherm.reports import dashboard, releases
+from orbitherm.sources.feeds import TEST, TRAIN, read_feed
 from orbitherm.sources.predictions import parsed_predictions
 
 _RUN = ("craft_id", "run_no", "model_name", "start_time", "end_time", "n_windows")
@@ -56,6 +57,20 @@ def predict_with_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return testing.predict(trained_workspace(spark, data_dir, "baselines"))
 
 
+def score_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the ensembles' written predictions against the measured test power, per craft."""
+    workspace = trained_workspace(spark, data_dir, "ensembles")
+    testing.predict(workspace)
+    lines, power = testing.prediction_lines(workspace), read_feed(spark, data_dir, "power")
+    return releases.scores_by_craft(releases.prediction_errors(lines, power))
+
+
+def saved_run_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's change markers, from the JSON that the closed-form training has just saved."""
+    saved = saved_models(trained_workspace(spark, data_dir, "baselines"))
+    return dashboard.change_points(saved.metadata())
+
+
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the listed CSV files to predictions; what each stage stored, per craft."""
     workspace = new_workspace(spark)

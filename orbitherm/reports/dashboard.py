@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from orbitherm.features.layout import COMMANDS, ENERGIES, PACKED, feature
 from orbitherm.functions.sql import named, over, string_array
-from orbitherm.functions.time import bin_at, calendar_time, midnight
-from orbitherm.operators.chunks import chunk_of, series_aggregates
+from orbitherm.functions.time import calendar_time, midnight
+from orbitherm.operators.chunks import series_aggregates, with_time_chunk
 from orbitherm.operators.ranking import top_columns
 from orbitherm.sources.feeds import ANGLES, CRAFT
 from orbitherm.sources.metadata import recorded_runs
@@ -117,7 +117,7 @@ def top_command_series(
     names = string_array(CHART_COMMANDS)
     counts = f"array({', '.join(map(feature, CHART_COMMANDS))}) AS counts"
     rows = _in_dates(features.selectExpr("craft_id", "bin_start", counts), "bin_start", start, end)
-    chunked = _with_chunk(rows, "bin_start")
+    chunked = with_time_chunk(rows)
     sums = {name: f"sum(counts[{index}])" for index, name in enumerate(CHART_COMMANDS)}
     top = top_columns({name: name for name in CHART_COMMANDS}, N_TOP_COMMANDS)
     chosen = series_aggregates(chunked, CRAFT, **sums).selectExpr(
@@ -179,17 +179,13 @@ def model_legend(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_chunk(rows: DataFrame, time: str) -> DataFrame:
-    return rows.selectExpr("*", f"{chunk_of(bin_at(time))} AS chunk")
-
-
 def _marking_dates(rows: DataFrame, time: str, start: date | None, end: date | None) -> DataFrame:
     """Add `in_range`. With an explicit end this is a plain predicate, which reaches the scan."""
     lower = f"{time} >= TIMESTAMP_NTZ '{start:%Y-%m-%d}'" if start else "true"
     if end:
         upper = f"{time} <= TIMESTAMP_NTZ '{end:%Y-%m-%d}'"
         return rows.selectExpr("*", f"{lower} AND {upper} AS in_range")
-    chunked = _with_chunk(rows, time)
+    chunked = with_time_chunk(rows, time)
     ends = series_aggregates(chunked, CRAFT, last_midnight=midnight(f"max({time})"))
     return chunked.join(ends, ["craft_id", "chunk"]).selectExpr(
         *rows.columns, f"{lower} AND {time} <= last_midnight AS in_range"

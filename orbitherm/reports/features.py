@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from orbitherm.features.layout import PACKED, VALUE_COLUMNS, each_feature, feature_name
 from orbitherm.functions.numeric import TOLERANCE, denoised, varies
 from orbitherm.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, named, over, string_array
-from orbitherm.functions.time import bin_at
-from orbitherm.operators.chunks import chunk_of, in_chunks
+from orbitherm.operators.chunks import in_chunks, with_time_chunk
 from orbitherm.sources.feeds import CRAFT, TARGET
 from orbitherm.sources.storage import materialize
 
@@ -90,7 +89,7 @@ def drift(train: DataFrame, test: DataFrame) -> DataFrame:
             )
         )
     )
-    chunked = test.selectExpr("*", f"{chunk_of(bin_at('bin_start'))} AS chunk")
+    chunked = with_time_chunk(test)
     ranges = (
         trained.groupBy("craft_id")
         .agg(*named(ranges="sort_array(collect_list(struct(feature_no, low, high)))"))

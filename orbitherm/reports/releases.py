@@ -15,7 +15,7 @@ from orbitherm.sources.predictions import usable_predictions
 
 UNKNOWN_MODEL = "unknown"
 
-_OVERLAP_MS = (WINDOWS.length - WINDOWS.step) * BIN_MS
+_OVERLAP = f"INTERVAL {(WINDOWS.length - WINDOWS.step) * BIN_MS} MILLISECONDS"
 
 
 def metadata_audit(documents: DataFrame) -> DataFrame:
@@ -33,14 +33,14 @@ def metadata_audit(documents: DataFrame) -> DataFrame:
 
     earlier = "get(entries, i - 1)"
     pair = f"{whole('entry')} AND {whole(earlier)}"
-    overlap = f"timestampdiff(MILLISECOND, entry.start_time, {earlier}.end_time)"
+    overlap = f"{earlier}.end_time - entry.start_time"
     return with_entries(documents).select(
         "craft_id",
         *named(
             readable="entries IS NOT NULL",
             n_entries="array_size(entries)",
             n_incomplete=count(f"NOT {whole('entry')}"),
-            n_breaks=count(f"{pair} AND {overlap} != {_OVERLAP_MS}"),
+            n_breaks=count(f"{pair} AND {overlap} != {_OVERLAP}"),
             n_same_model=count(f"{pair} AND entry.model_name = {earlier}.model_name"),
         ),
     )

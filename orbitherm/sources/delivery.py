@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitherm.functions.csv import present, split_fields, typed
 from orbitherm.functions.sql import EARLIER_ROWS, named, over, quoted, string_array
-from orbitherm.sources.feeds import FEEDS
+from orbitherm.sources.feeds import FEEDS, require_columns
 from orbitherm.sources.storage import Folder, materialize
 
 FILE_KEYS = ("file_id", "craft_id", "feed", "split")
@@ -23,6 +23,13 @@ _FINAL_CR = quoted(r"\r\z")
 _FIRST_LINE = quoted(r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)")
 
 
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """A list of files with the `FILE_KEYS` and `file_path`, from a `.csv` file or a Parquet table."""
+    rows = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    require_columns(rows, (*FILE_KEYS, "file_path"), path)
+    return rows.withColumns({name: F.col(name).cast("bigint") for name in ("file_id", "craft_id")})
+
+
 def declared_columns() -> str:
     """The names of the typed columns of a row's `feed`, in their declared order."""
     cases = " ".join(
@@ -70,6 +77,7 @@ class Delivery:
         splits = materialize(catalogue.join(_file_splits(numbered), "file_path", "left"))
         lines = (
             numbered.join(splits, ["file_path", "offset"])
+            .selectExpr("*", f"{_without_end('text', 'line_id')} AS raw_line")
             .where("line_id != header_id AND raw_line != ''")
             .selectExpr(
                 *FILE_KEYS, "header", "n_before + line_id - first_id + 1 AS line_no", "raw_line"
@@ -148,30 +156,47 @@ def _numbered_lines(folder: Folder) -> DataFrame:
     return lines.selectExpr(
         f"substring({path}, {len(folder.absolute_path()) + 2}) AS file_path",
         "_metadata.file_block_start AS offset",
+        "_metadata.file_size AS file_size",
         "monotonically_increasing_id() AS line_id",
-        f"regexp_replace(value, {_FINAL_CR}, '') AS raw_line",
+        "value AS text",
     )
 
 
 def _file_splits(numbered: DataFrame) -> DataFrame:
-    """One row per split of a file: its first id, the lines before it, and the file's header."""
+    """One row per split of a file: its first id, the lines before it, and the file's header.
+
+    `open_id` is the id of the file's last line if that lacks its line end.
+    """
+    of_file = over(["file_path"])
     earlier_lines = f"sum(n_lines) {over(['file_path'], 'offset', EARLIER_ROWS)}"
+    last_id = f"max_by(last_id, offset) {of_file}"
     return (
-        numbered.groupBy("file_path", "offset")
+        numbered.groupBy("file_path", "file_size", "offset")
         .agg(
             *named(
                 first_id="min(line_id)",
+                last_id="max(line_id)",
                 n_lines="count(*)",
-                top="min(if(raw_line = '', NULL, struct(offset, line_id, raw_line)))",
+                n_bytes="sum(octet_length(text) + 1)",
+                top=r"min(if(text IN ('', '\r'), NULL, struct(offset, line_id, text)))",
             )
         )
-        .selectExpr("*", f"min(top) {over(['file_path'])} AS head")
+        .selectExpr(
+            "*",
+            f"min(top) {of_file} AS head",
+            f"if(sum(n_bytes) {of_file} > file_size, {last_id}, NULL) AS open_id",
+        )
         .selectExpr(
             "file_path",
             "offset",
             "first_id",
+            "open_id",
             f"coalesce({earlier_lines}, 0) AS n_before",
             "head.line_id AS header_id",
-            f"{split_fields('head.raw_line')} AS header",
+            f"{split_fields(_without_end('head.text', 'head.line_id'))} AS header",
         )
     )
+
+
+def _without_end(text: str, line_id: str) -> str:
+    return f"if({line_id} = open_id, {text}, regexp_replace({text}, {_FINAL_CR}, ''))"

@@ -8,7 +8,7 @@ so a job that repeats its last step after a stop neither loses nor doubles anyth
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -22,13 +22,13 @@ _COMPACTED = "compacted"
 _SCHEMA = "_SCHEMA"
 
 
-def within_range_of(rows: DataFrame, probe: DataFrame, column: str) -> DataFrame:
-    """The rows within the range that a column has in `probe`, which should be cheap to read.
+def range_of(probe: DataFrame, column: str) -> Column:
+    """A filter for the range that a column has in `probe`, which should be cheap to read.
 
-    The range becomes a literal filter, so the scan skips the files of other times.
+    Its bounds are literals, so a scan can skip the files of other times.
     """
     low, high = probe.selectExpr(f"min({column})", f"max({column})").first()
-    return rows.where(F.col(column).between(low, high))
+    return F.col(column).between(low, high)
 
 
 class KeyedTable:
@@ -42,24 +42,16 @@ class KeyedTable:
         return any(self._folder.completed())
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest version, usually by far the largest, is only filtered."""
-        *newer, oldest = self._live_versions()
-        rows = self._scan([oldest])
-        if newer:
-            changes = self._scan(newer)
-            unchanged = rows.join(changes, self.keys, "left_anti").select(*rows.columns)
-            rows = unchanged.unionByName(self._newest(changes) if newer[1:] else changes)
-        return _visible(rows)
+        """The current rows."""
+        return self._current(lambda rows: rows)
 
     def lookup(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
         """The current rows that match a row of `probe` in the keys `on`.
 
-        The last of these should be a bin, day or millisecond; see `within_range_of`.
+        The last of these should be a number that stands for a time; see `range_of`.
         """
-        versions = self._live_versions()
-        rows = within_range_of(self._scan(versions), probe, on[-1])
-        rows = rows.join(probe, list(on), "left_semi")
-        return _visible(self._newest(rows) if versions[1:] else rows)
+        in_range = range_of(probe, on[-1])
+        return self._current(lambda rows: rows.where(in_range).join(probe, list(on), "left_semi"))
 
     def upsert(self, label: str, changes: Callable[[], DataFrame]) -> DataFrame:
         """Store `changes()`, one row per key, unless this label was stored before.
@@ -83,6 +75,17 @@ class KeyedTable:
         """Write the current rows as one version, so that readers can skip all before it."""
         self._write(_COMPACTED, self.read().repartitionByRange(*reversed(self.keys)))
 
+    def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The oldest version is usually by far the largest, so it is filtered but never sorted."""
+        *newer, oldest = self._live_versions()
+        base = self._scan([oldest])
+        rows = restrict(base)
+        if newer:
+            changes = restrict(self._scan(newer))
+            latest = self._newest(changes) if len(newer) > 1 else changes
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(latest)
+        return _visible(rows.select(*base.columns))
+
     def _write(self, label: str, rows: DataFrame) -> Version:
         if REMOVED not in rows.columns:
             rows = rows.selectExpr("*", f"false AS {REMOVED}")

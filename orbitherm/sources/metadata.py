@@ -36,8 +36,9 @@ def write_metadata(runs: DataFrame, path: str) -> None:
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """The documents that `write_metadata` wrote, as `craft_id` and `body`."""
-    documents = spark.read.schema("value string, craft_id bigint").text(path, wholetext=True)
-    return documents.selectExpr("craft_id", "value AS body")
+    craft_id = "bigint(regexp_extract(_metadata.file_path, 'craft_id=([^/]+)/[^/]+$', 1))"
+    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return documents.selectExpr(f"{craft_id} AS craft_id", "value AS body")
 
 
 def with_entries(documents: DataFrame) -> DataFrame:

@@ -32,13 +32,13 @@ _SCHEMA = ", ".join(
 
 
 def stage(delivery: Delivery, version: Version) -> None:
-    """Parse the files of the six feeds and write them into a version folder."""
+    """Write a delivery into a version folder. Files of other than the six feeds are only listed."""
     lines = delivery.parsed_lines(*FEEDS).selectExpr(
         "* EXCEPT (raw_line)",
         "nvl2(reason, raw_line, NULL) AS raw_line",
         "nvl2(reason, 'rejected', 'loaded') AS dataset",
     )
-    files = delivery.of_feeds(*FEEDS).files.selectExpr("*", "'listed' AS dataset")
+    files = delivery.files.selectExpr("*", "'listed' AS dataset")
     writer = stack([lines, files]).write.mode("append")
     writer.partitionBy("dataset", "feed", "split").parquet(version.path)
 
@@ -82,7 +82,7 @@ class StagedTables:
             for name, feed in FEEDS.items()
         )
         time = "if(dataset = 'loaded', coalesce(ut_ms, utb_ms), NULL)"
-        return self._read().groupBy(*keys).agg(
+        return self._read(f"feed IN {tuple(FEEDS)}").groupBy(*keys).agg(
             *named(
                 files_listed="count_if(dataset = 'listed')",
                 files_absent="count_if(absent)",
@@ -94,7 +94,7 @@ class StagedTables:
             )
         )
 
-    def _read(self, folders: str = "true") -> DataFrame:
+    def _read(self, folders: str) -> DataFrame:
         first = self._versions[0]
         reader = first.spark.read.schema(_SCHEMA).option("basePath", first.path.rpartition("/")[0])
         return reader.parquet(*[version.path for version in self._versions]).where(folders)

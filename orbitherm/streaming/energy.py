@@ -9,7 +9,7 @@ from orbitherm.functions.time import BIN_START
 from orbitherm.models.baselines import PREDICTOR
 from orbitherm.plans.training import SavedModels
 from orbitherm.sources.feeds import SERIES, TEST
-from orbitherm.sources.keyed import KeyedTable, TotalsTable, within_range_of
+from orbitherm.sources.keyed import KeyedTable, TotalsTable, range_of
 from orbitherm.sources.storage import materialize
 from orbitherm.streaming.job import StreamJob
 
@@ -27,7 +27,7 @@ class _AngleJob(StreamJob):
     def _revised_energies(self, batch: DataFrame, label: str) -> DataFrame:
         """The energies of the bins that a batch touches, over all their rows so far."""
         touched = self.totals.add(label, angle_totals(batch))
-        return with_energies(angle_means(touched), within_range_of(self._orbit, touched, "bin"))
+        return with_energies(angle_means(touched), self._orbit.where(range_of(touched, "bin")))
 
 
 class EnergyReceived(_AngleJob):

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orbitherm.features.blocks import power_grid
+from orbitherm.features.history import CHUNK_KEYS, Addition, History, chunks_from
 from orbitherm.features.totals import power_totals, with_bin
 from orbitherm.functions.numeric import is_finite
 from orbitherm.functions.sql import named
 from orbitherm.functions.time import BIN_MS, BIN_START, LATE_AFTER_MS, bin_at, is_late
+from orbitherm.operators.chunks import chunk_of
 from orbitherm.sources.feeds import SERIES, TARGET
-from orbitherm.sources.keyed import KeyedTable, TotalsTable
-from orbitherm.sources.storage import materialize
+from orbitherm.sources.keyed import KeyedTable
 from orbitherm.streaming.job import StreamJob
 
 _BIN_KEYS = [*SERIES, "bin"]
@@ -68,18 +69,23 @@ class InterpolatedPower(StreamJob):
 
     def __init__(self, samples: DataFrame, path: str):
         super().__init__(samples.select(*SERIES, "ut_ms", TARGET), path)
-        self.totals = TotalsTable(self.spark, f"{path}/totals", _BIN_KEYS)
+        self.history = History(self.spark, path)
         self.bins = KeyedTable(self.spark, f"{path}/bins", _BIN_KEYS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        touched = self.totals.add(label, power_totals(batch))
-        self.bins.upsert(label, lambda: self.bins.differing(self._revised(touched)))
+        addition = self.history.add(label, {"power": power_totals(batch)})
+        self.bins.upsert(label, lambda: self._changes(addition))
 
     def result(self) -> DataFrame:
         return self.bins.read().selectExpr(*SERIES, BIN_START, "n_samples > 0 AS measured", TARGET)
 
-    def _revised(self, touched: DataFrame) -> DataFrame:
+    def _changes(self, addition: Addition) -> DataFrame:
         if not self.bins.exists():
-            return power_grid(touched)
-        series = materialize(touched.select(*SERIES).distinct())
-        return power_grid(self.totals.lookup(series, SERIES))
+            return power_grid(addition.own_totals()["power"])
+        reach = addition.reach()
+        revised = (
+            power_grid(addition.totals_in(reach)["power"])
+            .selectExpr("*", f"{chunk_of('bin')} AS chunk")
+            .join(chunks_from(reach, "revise_from"), list(CHUNK_KEYS), "left_semi")
+        )
+        return self.bins.differing(revised.drop("chunk"))

@@ -5,10 +5,12 @@ from datetime import UTC, datetime, timedelta
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from orbitherm.queries.statements import statement
 from orbitherm.sources.feeds import TABLE_SCHEMAS, table_path
 
 # Errors that are rounded to 9 decimals may differ by one step of the rounding.
@@ -37,6 +39,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rmse(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def matrix(table: pd.DataFrame, columns) -> np.ndarray:
+    """The given columns side by side, with arrays spread out."""
+    return np.column_stack([np.array(table[name].tolist(), float) for name in columns])
+
+
 def run_statement(text: str, data_dir: str) -> pa.Table:
     """The result of a SQL statement in DuckDB, over the input tables of a folder."""
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
@@ -45,6 +56,17 @@ def run_statement(text: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(text))
 
 
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's statements."""
+    return run_statement(statement(name), data_dir).to_pandas()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal names, types and rows, in any order and up to floating-point noise."""
     actual, expected = _in_order(actual), _in_order(expected)
