@@ -15,7 +15,7 @@ from orbitherm.queries.listing import all_queries
 from orbitherm.reports.dashboard import DEFAULT_ANGLE
 from orbitherm.session import build_session
 from orbitherm.sources.delivery import Delivery, read_catalogue
-from orbitherm.sources.feeds import ANGLES
+from orbitherm.sources.feeds import ANGLES, SPLITS
 
 Arguments = argparse.Namespace
 
@@ -32,7 +32,7 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
 
 def preprocess(spark: SparkSession, args: Arguments) -> None:
     """Build the training and test feature tables."""
-    preprocessing.preprocess(Workspace(spark, args.workspace), not args.zero_empty_commands)
+    preprocessing.preprocess(Workspace(spark, args.workspace), args.splits, args.carry_commands)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -47,8 +47,8 @@ def predict(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run ingestion, preprocessing, training and testing."""
-    workspace = Workspace(spark, args.workspace)
-    application.run(workspace, _delivery(spark, args), args.family, args.resume)
+    workspace, delivery = Workspace(spark, args.workspace), _delivery(spark, args)
+    application.run(workspace, delivery, args.family, args.resume, args.carry_commands)
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -76,9 +76,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
     catalogue = read_catalogue(spark, args.catalogue)
-    delivery = (
-        Delivery.from_folder(catalogue, args.files) if args.files else Delivery.from_bodies(catalogue)
-    )
+    if args.files:
+        delivery = Delivery.from_folder(catalogue, args.files)
+    else:
+        delivery = Delivery.from_bodies(catalogue)
     return delivery.renamed(dict(args.rename))
 
 
@@ -107,9 +108,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("HEADER", "COLUMN"),
         help="read a header name as one of the feeds' columns",
     )
+    option([preprocess], "--splits", nargs="+", choices=SPLITS, default=SPLITS)
     option([run, train], "--family", choices=training.FAMILIES, default="ensembles")
     option([run], "--resume", action="store_true", help="skip the stages that are complete")
-    option([preprocess], "--zero-empty-commands", action="store_true", help="carry no commands")
+    option(
+        [run, preprocess],
+        "--zero-empty-commands",
+        dest="carry_commands",
+        action="store_false",
+        help="count zero in bins without commands, instead of the counts before",
+    )
     option([dashboard], "--angle", choices=ANGLES, default=DEFAULT_ANGLE)
     option([dashboard], "--telemetry", help="first and last date of the telemetry", **dates)
     option([dashboard], "--predictions", help="first and last date of the predictions", **dates)

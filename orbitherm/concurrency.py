@@ -1,4 +1,4 @@
-"""Running independent Spark jobs at the same time."""
+"""Keeping the whole cluster busy where Spark would not do so by itself."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,6 +7,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def all_tasks(spark: SparkSession) -> int:
+    """A number of partitions for steps that cost far more than their bytes suggest.
+
+    Adaptive planning merges partitions by size, unless their number is given.
+    """
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def side_by_side(spark: SparkSession, function: Callable, items: Iterable) -> list:
     """`function` of each item, for chains of short jobs that would leave executors idle alone."""
     with ThreadPoolExecutor() as pool:

@@ -6,18 +6,18 @@ from orbitherm.functions.sql import named, over
 from orbitherm.operators.chunks import chunk_of
 from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import SERIES, TARGET, Feeds
-from orbitherm.sources.keyed import TotalsTable
+from orbitherm.sources.keyed import KeyedTable, TotalsTable
 from orbitherm.sources.storage import materialize
 
 CHUNK_KEYS = (*SERIES, "chunk")
 
 
 class History:
-    """The totals of all deliveries so far, with an index of the chunks in which each feed has rows."""
+    """The totals of all deliveries so far, with an index of the chunks that each feed occupies."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.totals = TotalsTable(spark, f"{path}/totals", ["feed", *CHUNK_KEYS, "bin"])
-        self.index = TotalsTable(spark, f"{path}/index", ["feed", *CHUNK_KEYS])
+        self.index = KeyedTable(spark, f"{path}/index", ["feed", "has_value", *CHUNK_KEYS])
 
     def add(self, label: str, totals: Feeds) -> "Addition":
         """Add the totals of one delivery, once per label."""
@@ -28,10 +28,13 @@ class History:
         touched = self.totals.add(label, tagged)
         # Orbit rows are filed under the bin after theirs, and power rows may have no value.
         own_bin = "bin - if(n_early > 0, 1, 0)" if "ltdata" in totals else "bin"
-        chunks = touched.groupBy("feed", *SERIES, *named(chunk=chunk_of(own_bin))).agg(
-            *named(n_values=f"sum(coalesce({TARGET}_n, 1))")
+        chunks = touched.selectExpr(
+            "feed",
+            f"coalesce({TARGET}_n > 0, true) AS has_value",
+            *SERIES,
+            f"{chunk_of(own_bin)} AS chunk",
         )
-        return Addition(self, tuple(totals), touched, self.index.add(label, chunks))
+        return Addition(self, tuple(totals), touched, self.index.upsert(label, chunks.distinct))
 
 
 class Addition:
@@ -90,11 +93,12 @@ def _step_back(chunks: DataFrame, boundary: str, name: str) -> DataFrame:
     """Add the chunk that holds the last value before `boundary` of every feed that crosses it."""
     of_feed = over([*SERIES, "feed"])
     previous = (
-        f"coalesce(max(if(chunk < {boundary} AND n_values > 0, chunk, NULL)) {of_feed},"
+        f"coalesce(max(if(chunk < {boundary} AND has_value, chunk, NULL)) {of_feed},"
         f" max(if(chunk < {boundary}, chunk, NULL)) {of_feed})"
     )
+    crosses = f"max(chunk) {of_feed} >= {boundary}"
     return (
-        chunks.selectExpr("*", f"if(max(chunk) {of_feed} >= {boundary}, {previous}, NULL) AS anchor")
+        chunks.selectExpr("*", f"if({crosses}, {previous}, NULL) AS anchor")
         .selectExpr("*", f"least({boundary}, min(anchor) {over(SERIES)}) AS {name}")
         .drop("anchor")
     )

@@ -70,7 +70,7 @@ class FeatureStore:
                 *SERIES,
                 f"(read_from - 1) * {CHUNK_BINS} AS bin",
                 *[f"seed.{name}" for name in FEATURE_COLUMNS],
-                # Where power goes on, its last value is read again, with the bin to interpolate from.
+                # Where power goes on, its last value is read again, in the bin where it belongs.
                 f"if(power_goes_on, NULL, seed.{TARGET}) AS {TARGET}",
             )
         )

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from orbitherm.features import blocks
 from orbitherm.features.layout import COMMANDS, EVENTS, POINTINGS, VALUE_COLUMNS
-from orbitherm.features.totals import bin_totals
-from orbitherm.functions.time import BIN_START
-from orbitherm.operators.chunks import in_chunks
+from orbitherm.features.totals import bin_totals, with_bin
+from orbitherm.functions.time import BIN_MS, BIN_START, start_of
+from orbitherm.operators.chunks import CHUNK_BINS, in_chunks
 from orbitherm.operators.neighbours import with_neighbours
-from orbitherm.operators.resample import known_bin, latest, on_line, repeat_over_bins
-from orbitherm.sources.feeds import SERIES, TARGET, TEST, TRAIN, Feeds
+from orbitherm.operators.periods import cut, without_overlaps
+from orbitherm.operators.resample import known_bin, latest, on_line, repeat_over_bins, spans
+from orbitherm.operators.stack import stack
+from orbitherm.sources.feeds import FEEDS, SERIES, TARGET, TEST, TRAIN, Feeds
 
 _KEYS = [*SERIES, "bin"]
 _COUNTED_BY = {EVENTS: "evtf", POINTINGS: "ftl"}
@@ -24,11 +26,8 @@ _SPANNING_FEEDS = ("saaf", "power", "evtf", "ftl")
 
 
 def feature_totals(feeds: Feeds) -> Feeds:
-    """The per-bin totals that features are made of.
-
-    Test power is what the models are judged by, so it adds neither bins nor values.
-    """
-    return bin_totals({**feeds, "power": feeds["power"].where(f"split = '{TRAIN}'")})
+    """The per-bin totals that features are made of."""
+    return bin_totals(_without_test_power(feeds))
 
 
 def build_features(feeds: Feeds, carry_commands: bool = True) -> DataFrame:
@@ -40,6 +39,23 @@ def build_features(feeds: Feeds, carry_commands: bool = True) -> DataFrame:
     return fill(merge(feature_totals(feeds)), carry_commands)
 
 
+def feature_bins(feeds: Feeds) -> DataFrame:
+    """Only the keys of the feature table, which follow from the feeds' ranges at far less cost."""
+    binned = stack(
+        with_bin(rows, FEEDS[name].time).selectExpr(*SERIES, "bin", f"'{name}' AS feed")
+        for name, rows in _without_test_power(feeds).items()
+        if name != "dmop"
+    )
+    commands = with_bin(feeds["dmop"].where("subsystem IS NOT NULL")).selectExpr(
+        *SERIES, "bin AS first_bin", "bin AS last_bin"
+    )
+    covered = stack([spans(binned, [*SERIES, "feed"]), commands]).selectExpr(
+        *SERIES, f"first_bin * {BIN_MS} AS begin_ms", f"(last_bin + 1) * {BIN_MS} AS end_ms"
+    )
+    disjoint = without_overlaps(covered, SERIES, CHUNK_BINS * BIN_MS)
+    return cut(disjoint, BIN_MS).selectExpr(*SERIES, f"{start_of('chunk')} AS bin_start")
+
+
 def of_split(features: DataFrame, split: str) -> DataFrame:
     """One split's table, keyed by craft and bin. The test table has no target."""
     rows = features.where(f"split = '{split}'").drop("split")
@@ -80,12 +96,17 @@ def provenance(merged: DataFrame) -> DataFrame:
     return _all_bins(merged).selectExpr(*_KEYS, *flags)
 
 
+def _without_test_power(feeds: Feeds) -> Feeds:
+    """Test power is what the models are judged by, so it adds neither bins nor values."""
+    return {**feeds, "power": feeds["power"].where(f"split = '{TRAIN}'")}
+
+
 def _outer(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.hint("merge"), _KEYS, "full")
 
 
 def _all_bins(merged: DataFrame) -> DataFrame:
-    """Every bin of the table, as a copy of the last merged bin (`source_bin`) and its neighbours."""
+    """Every bin of the table, as a copy of the last merged bin (`source_bin`) with neighbours."""
     markers = [f"has_{feed}" for feed in _SPANNING_FEEDS]
     command_bin = f"nvl2({COMMANDS}, bin, NULL) AS command_bin"
     linked = with_neighbours(

@@ -37,7 +37,7 @@ def timestamp_of(ms: str) -> str:
 
 def millis_of(timestamp: str) -> str:
     """A timestamp as epoch milliseconds."""
-    # `timestampdiff` goes through the session's zone, and moves the hour that daylight saving skips.
+    # `timestampdiff` would go through the session's zone, where daylight saving skips an hour.
     return f"(({timestamp} - {_EPOCH}) div INTERVAL 1 MILLISECOND)"
 
 

@@ -49,7 +49,7 @@ def _best_splits(rows: DataFrame, min_leaf_rows: int) -> DataFrame:
         rows.selectExpr(*_NODE, TARGET, "explode(slots) AS slot")
         .groupBy(*_NODE, "slot")
         .agg(*named(cell_n="count(*)", cell_total=f"sum({TARGET})"))
-        .selectExpr("*", f"int(slot div {N_BUCKETS}) AS feature_no", f"slot % {N_BUCKETS} AS bucket")
+        .select("*", *named(feature_no=f"int(slot div {N_BUCKETS})", bucket=f"slot % {N_BUCKETS}"))
         .repartition(*_NODE)
     )
     of_feature = [*_NODE, "feature_no"]

@@ -13,6 +13,7 @@ from orbitherm.models.routing import route
 from orbitherm.models.trees import Grower, Settings, Trees
 from orbitherm.models.windows import SEED
 from orbitherm.operators.chunks import with_time_chunk
+from orbitherm.operators.salting import salted_join
 
 # The candidates, in the order that breaks ties. With 23 fit rows, larger ones predict no better.
 CANDIDATES = {
@@ -65,15 +66,14 @@ def predict(features: DataFrame, runs: DataFrame, models: DataFrame) -> DataFram
         .transform(with_time_chunk)
         .groupBy("craft_id", "run_no", "chunk")
         .agg(*named(samples=f"collect_list(struct(bin_start, {feature_vector()} AS x))"))
-        .join(models.hint("merge"), ["craft_id", "run_no"])
-        .select("craft_id", "run_no", "model_name", "model", "samples")
     )
+    modelled = salted_join(packs, models, ["craft_id", "run_no"], "chunk")
     ship_with_tasks(__name__)
     schema = (
         "craft_id bigint, run_no int, model_name string, bin_start timestamp_ntz,"
         " predicted_value double"
     )
-    return packs.mapInArrow(_apply_saved, schema).select(
+    return modelled.mapInArrow(_apply_saved, schema).select(
         "craft_id", "bin_start", "run_no", "model_name", "predicted_value"
     )
 

@@ -17,10 +17,11 @@ def group_into_runs(winners: DataFrame) -> DataFrame:
     craft's last run its own last.
     """
     errors = winners.select("craft_id", "window_no", "start_bin", "model_name", "rmse")
+    # A window also reports to the run before its own, which needs the first such error.
+    own_and_previous = "stack(2, run_no, true, run_no - 1, false) AS (run_no, own)"
     runs = (
         with_run_numbers(in_chunks(errors, CRAFT, "window_no"), CRAFT, "window_no", "model_name")
-        # A window also reports to the run before its own, which needs the first such error.
-        .selectExpr("* EXCEPT (run_no)", "stack(2, run_no, true, run_no - 1, false) AS (run_no, own)")
+        .selectExpr("* EXCEPT (run_no)", own_and_previous)
         .where("run_no > 0")
         .groupBy("craft_id", "run_no")
     )

@@ -30,10 +30,8 @@ def threshold(feature_no: str, j: str | int) -> str:
 def slots() -> str:
     """The slots of a feature row that has `lows` and `highs`."""
     slot = f"if(value > lows[i], i * {N_BUCKETS} + {_bucket(0, N_BUCKETS)}, 0)"
-    listed = (
-        f"filter(transform({feature_vector()}, (value, i) -> {slot}), slot -> slot % {N_BUCKETS} > 0)"
-    )
-    return f"concat(array({TOTAL_SLOT}), {listed})"
+    every = f"transform({feature_vector()}, (value, i) -> {slot})"
+    return f"concat(array({TOTAL_SLOT}), filter({every}, slot -> slot % {N_BUCKETS} > 0))"
 
 
 def _bucket(first: int, end: int) -> str:

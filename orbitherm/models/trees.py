@@ -41,7 +41,7 @@ class Trees(NamedTuple):
 
 
 class Grower:
-    """Fits ensembles to the rows marked in `fit`, trying every split between two of their values."""
+    """Fits ensembles to the rows marked in `fit`, trying every split of their values."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, fit: np.ndarray, seed: int):
         self._fit, self._seed = fit, seed
@@ -51,60 +51,71 @@ class Grower:
         self._target = np.rint(deviation / self._step).astype(np.float32)
 
         x = x.astype(np.float32)
-        ordered = np.sort(np.where(fit[:, :, None], x, np.nan).transpose(0, 2, 1)).astype(float)
-        window, feature, row = np.nonzero(ordered[:, :, :-1] < ordered[:, :, 1:])
-        slot = 1 + np.arange(len(window)) - np.searchsorted(window, window)
-        # Slot 0, like the padding, sends every row left: it stands for not splitting.
-        self._feature = np.zeros((len(x), slot.max(initial=0) + 1), np.intp)
-        self._threshold = np.full(self._feature.shape, np.inf)
-        self._feature[window, slot] = feature
-        below, above = ordered[window, feature, row], ordered[window, feature, row + 1]
-        self._threshold[window, slot] = (below + above) / 2
+        self._feature, self._threshold = _candidate_splits(x, fit)
         values = np.take_along_axis(x, self._feature[:, None, :], 2)
         self._goes_left = (values <= self._threshold[:, None, :]).astype(np.float32)
 
     def fit(self, settings: Settings) -> Trees:
-        if settings.learning_rate is None:
-            slots, leaves, _ = self._grow(self._bootstrap(settings.n_trees), self._target, settings)
-            leaves = leaves / settings.n_trees
-        else:
-            weight, residual, stages = self._fit[:, None, :].astype(np.float32), self._target, []
-            for _ in range(settings.n_trees):
-                slots, leaves, node = self._grow(weight, np.rint(residual), settings)
-                leaves = leaves * settings.learning_rate
-                residual = residual - np.take_along_axis(leaves, node, 2)[:, 0]
-                stages.append((slots, leaves))
-            slots, leaves = (np.concatenate(part, axis=1) for part in zip(*stages))
-        window = np.arange(len(slots))[:, None, None]
+        splits, leaves = self._boost(settings) if settings.learning_rate else self._bag(settings)
+        window = np.arange(len(splits))[:, None, None]
         leaves = leaves * self._step[:, :, None] + self._centre[:, :, None] / settings.n_trees
-        return Trees(self._feature[window, slots], self._threshold[window, slots], leaves)
+        return Trees(self._feature[window, splits], self._threshold[window, splits], leaves)
 
-    def _bootstrap(self, n_trees: int) -> np.ndarray:
-        """How often each tree draws each row; the draws depend only on the number of fit rows."""
-        weight = np.zeros((*self._fit.shape, n_trees), np.float32)
+    def _bag(self, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+        """All trees at once. Their draws of rows depend only on the number of fit rows."""
+        weight = np.zeros((*self._fit.shape, settings.n_trees), np.float32)
         sizes = self._fit.sum(axis=1)
         for size in np.unique(sizes):
-            draws = np.random.RandomState(self._seed).multinomial(size, [1 / size] * size, n_trees)
-            alike = sizes == size
+            rng, alike = np.random.RandomState(self._seed), sizes == size
+            draws = rng.multinomial(size, [1 / size] * size, settings.n_trees)
             weight[self._fit & alike[:, None]] = np.tile(draws.T, (alike.sum(), 1))
-        return weight.transpose(0, 2, 1)
-
-    def _grow(self, weight: np.ndarray, target: np.ndarray, settings: Settings):
-        """One tree per set of row weights: its chosen slots, its leaves and each row's leaf."""
-        n_windows, n_trees, n_rows = weight.shape
-        window, row = np.arange(n_windows)[:, None, None], np.arange(n_rows)
-        node, slots, penalty = np.zeros(weight.shape, np.intp), [], settings.leaf_penalty
+        splits, leaves, _ = self._grow(weight.transpose(0, 2, 1), self._target, settings)
+        return splits, leaves / settings.n_trees
+
+    def _boost(self, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+        """One tree after the other, each on what those before it leave unexplained."""
+        weight, residual = self._fit[:, None, :].astype(np.float32), self._target
+        all_splits, all_leaves = [], []
+        for _ in range(settings.n_trees):
+            splits, leaves, node = self._grow(weight, np.rint(residual), settings)
+            all_splits.append(splits)
+            all_leaves.append(leaves * settings.learning_rate)
+            residual = residual - np.take_along_axis(all_leaves[-1], node, 2)[:, 0]
+        return np.concatenate(all_splits, axis=1), np.concatenate(all_leaves, axis=1)
+
+    def _grow(self, weight: np.ndarray, target: np.ndarray, settings: Settings) -> tuple:
+        """One tree per set of row weights: its splits, its leaves and each row's leaf."""
+        window, row = np.arange(len(weight))[:, None, None], np.arange(weight.shape[2])
+        node, splits = np.zeros(weight.shape, np.intp), []
         for level in range(settings.depth + 1):
             counts = (node[:, :, None] == np.arange(2**level)[:, None]) * weight[:, :, None]
             sums = counts * target[:, None, None]
-            if level == settings.depth:
-                break
-            n, s = (part.reshape(n_windows, -1, n_rows) @ self._goes_left for part in (counts, sums))
-            score = s**2 / (n + penalty) + (s[:, :, :1] - s) ** 2 / (n[:, :, :1] - n + penalty)
-            score = score.reshape(n_windows, n_trees, 2**level, -1)
-            if settings.one_split_per_level:
-                score = score.sum(axis=2, keepdims=True)
-            slots.append(np.broadcast_to(score.argmax(axis=3), counts.shape[:3]))
-            left = self._goes_left[window, row, np.take_along_axis(slots[-1], node, 2)]
-            node = 2 * node + (left == 0)
-        return np.concatenate(slots, axis=2), sums.sum(axis=3) / (counts.sum(axis=3) + penalty), node
+            if level < settings.depth:
+                splits.append(self._best_splits(counts, sums, settings))
+                left = self._goes_left[window, row, np.take_along_axis(splits[-1], node, 2)]
+                node = 2 * node + (left == 0)
+        leaves = sums.sum(axis=3) / (counts.sum(axis=3) + settings.leaf_penalty)
+        return np.concatenate(splits, axis=2), leaves, node
+
+    def _best_splits(self, counts: np.ndarray, sums: np.ndarray, settings: Settings) -> np.ndarray:
+        """For each node, the candidate that removes the most squared error from its rows."""
+        flat, penalty = (len(counts), -1, counts.shape[3]), settings.leaf_penalty
+        n_left, left = counts.reshape(flat) @ self._goes_left, sums.reshape(flat) @ self._goes_left
+        n_right, right = n_left[:, :, :1] - n_left, left[:, :, :1] - left
+        score = left**2 / (n_left + penalty) + right**2 / (n_right + penalty)
+        score = score.reshape(*counts.shape[:3], -1)
+        if settings.one_split_per_level:
+            score = score.sum(axis=2, keepdims=True)
+        return np.broadcast_to(score.argmax(axis=3), counts.shape[:3])
+
+
+def _candidate_splits(x: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's features and thresholds. Candidate 0, like the padding, sends all rows left."""
+    ordered = np.sort(np.where(fit[:, :, None], x, np.nan).transpose(0, 2, 1)).astype(float)
+    window, feature, row = np.nonzero(ordered[:, :, :-1] < ordered[:, :, 1:])
+    place = 1 + np.arange(len(window)) - np.searchsorted(window, window)
+    features = np.zeros((len(x), place.max(initial=0) + 1), np.intp)
+    thresholds = np.full(features.shape, np.inf)
+    below, above = ordered[window, feature, row], ordered[window, feature, row + 1]
+    features[window, place], thresholds[window, place] = feature, (below + above) / 2
+    return features, thresholds

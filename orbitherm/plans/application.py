@@ -8,12 +8,16 @@ from orbitherm.operators.stack import stack
 from orbitherm.plans import ingestion, preprocessing, testing, training
 from orbitherm.plans.workspace import Stage, Workspace
 from orbitherm.sources.delivery import Delivery
-from orbitherm.sources.feeds import TEST, TRAIN
+from orbitherm.sources.feeds import SPLITS, TEST, TRAIN
 from orbitherm.sources.staging import StagedTables
 
 
 def run(
-    workspace: Workspace, delivery: Delivery, family: str = "ensembles", resume: bool = False
+    workspace: Workspace,
+    delivery: Delivery,
+    family: str = "ensembles",
+    resume: bool = False,
+    carry_commands: bool = True,
 ) -> list[Stage]:
     """Go from CSV files to predictions, stopping at the first error; returns the stages run.
 
@@ -21,7 +25,7 @@ def run(
     """
     jobs = {
         Stage.INGESTION: lambda: ingestion.ingest(workspace, delivery),
-        Stage.PREPROCESSING: lambda: preprocessing.preprocess(workspace),
+        Stage.PREPROCESSING: lambda: preprocessing.preprocess(workspace, SPLITS, carry_commands),
         Stage.TRAINING: lambda: training.train(workspace, family),
         Stage.TESTING: lambda: testing.predict(workspace),
     }

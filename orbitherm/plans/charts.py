@@ -17,7 +17,7 @@ Dates = tuple[date | None, date | None]
 
 @dataclass(frozen=True)
 class Filters:
-    """What a user can set. Telemetry and predictions lie in different years, so each has its dates."""
+    """What a user can set. Telemetry and predictions lie in different years."""
 
     angle: str = dashboard.DEFAULT_ANGLE
     telemetry_dates: Dates = (None, None)

@@ -10,7 +10,7 @@ from orbitherm.sources.storage import materialize
 
 _KEYS = [*SERIES, "ut_ms"]
 
-# Versions are ordered by arrival and then by their values, so the order of deliveries is immaterial.
+# Versions are ordered by arrival and then by value, so the order of deliveries is immaterial.
 _VERSION = f"struct(received_at, {', '.join(POWER_LINES)})"
 
 

@@ -1,5 +1,7 @@
 """Preprocessing: from the staged feeds to the training and test feature tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from orbitherm.features.layout import TABLE_SCHEMA
@@ -10,32 +12,44 @@ from orbitherm.sources.feeds import SPLITS, of_splits
 from orbitherm.sources.storage import Version
 
 
-def preprocess(workspace: Workspace, carry_commands: bool = True) -> None:
-    """Replace both feature tables, with one plan, and then mark the stage complete."""
-    with workspace.attempt(Stage.PREPROCESSING) as version:
-        _write(workspace, version, SPLITS, carry_commands)
-
+def preprocess(
+    workspace: Workspace, splits: Sequence[str] = SPLITS, carry_commands: bool = True
+) -> Version:
+    """Replace the feature tables of the given splits, which one plan builds together.
 
-def preprocess_split(workspace: Workspace, split: str, carry_commands: bool = True) -> DataFrame:
-    """Write and return one feature table. The stage stays incomplete, since it needs both."""
-    version = workspace.begin(Stage.PREPROCESSING)
-    _write(workspace, version, (split,), carry_commands)
-    return _read(version, split)
+    The two may also be built by separate calls. The stage is marked complete once both are there.
+    """
+    version = workspace.unfinished(Stage.PREPROCESSING)
+    if version is None or not _lacks_only(version, splits):
+        version = workspace.begin(Stage.PREPROCESSING)
+    for split in splits:
+        version.write_text(f"_BEGUN_{split}", "")
 
+    features = build_features(of_splits(staged_feeds(workspace), *splits), carry_commands)
+    in_order = features.sortWithinPartitions("split", "craft_id", "bin_start")
+    in_order.write.mode("append").partitionBy("split").parquet(f"{version.path}/features")
 
-def feature_table(workspace: Workspace, split: str) -> DataFrame:
-    """The stored training or test table."""
-    return _read(workspace.output(Stage.PREPROCESSING), split)
+    for split in splits:
+        version.write_text(f"_WRITTEN_{split}", "")
+    if _lacks_only(version, ()):
+        version.mark_complete()
+    return version
 
 
-def _write(
-    workspace: Workspace, version: Version, splits: tuple[str, ...], carry_commands: bool
-) -> None:
-    features = build_features(of_splits(staged_feeds(workspace), *splits), carry_commands)
-    in_order = features.sortWithinPartitions("split", "craft_id", "bin_start")
-    in_order.write.partitionBy("split").parquet(f"{version.path}/features")
+def feature_table(workspace: Workspace, split: str) -> DataFrame:
+    """The training or test table of the newest complete preprocessing."""
+    return read_features(workspace.output(Stage.PREPROCESSING), split)
 
 
-def _read(version: Version, split: str) -> DataFrame:
+def read_features(version: Version, split: str) -> DataFrame:
+    """A table that `preprocess` wrote into this version."""
     stored = version.spark.read.schema(TABLE_SCHEMA).parquet(f"{version.path}/features")
     return of_split(stored, split)
+
+
+def _lacks_only(version: Version, splits: Sequence[str]) -> bool:
+    """Whether all other tables are written, and nothing of these."""
+    return all(
+        not version.has(f"_BEGUN_{split}") if split in splits else version.has(f"_WRITTEN_{split}")
+        for split in SPLITS
+    )

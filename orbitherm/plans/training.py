@@ -62,7 +62,7 @@ def saved_models(workspace: Workspace) -> SavedModels:
 def train_and_save(
     features: DataFrame, family: str, folder: Folder, craft: DataFrame | None = None
 ) -> SavedModels:
-    """Train one family of candidates on a stored training table, for all craft or the given ones."""
+    """Train one family of candidates on a stored training table, for all craft or those given."""
     require_columns(features, [TARGET], "The training table")
     winners = save(FAMILIES[family].winners(window_rows(features, craft)), f"{folder.path}/windows")
     first_models = winners.select("craft_id", "window_no", "model")

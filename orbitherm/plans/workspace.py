@@ -48,6 +48,11 @@ class Workspace:
             raise self._not_complete(stage)
         return version
 
+    def unfinished(self, stage: Stage) -> Version | None:
+        """The stage's last attempt, if it is unmarked and its input is still current."""
+        attempt = self._last_attempt(stage)
+        return attempt if attempt and not attempt.is_complete() else None
+
     def begin(self, stage: Stage) -> Version:
         """Open a new version of the stage; fails unless the stage before is complete."""
         label = self._label(stage)
@@ -63,8 +68,12 @@ class Workspace:
         version.mark_complete()
 
     def _current(self, stage: Stage) -> Version | None:
-        last = next(iter(self._folder(stage).attempts()), None)
-        return last if last and last.is_complete() and last.label == self._label(stage) else None
+        attempt = self._last_attempt(stage)
+        return attempt if attempt and attempt.is_complete() else None
+
+    def _last_attempt(self, stage: Stage) -> Version | None:
+        attempts = self._folder(stage).attempts()
+        return attempts[0] if attempts and attempts[0].label == self._label(stage) else None
 
     def _label(self, stage: Stage) -> str | None:
         if stage.previous is None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.features.layout import COMMANDS, ENERGIES, EVENTS
 from orbitherm.notices import warn_about
-from orbitherm.queries.inputs import feature_rows, stored_columns
+from orbitherm.queries.inputs import feature_keys, feature_rows, stored_columns
 from orbitherm.reports import dashboard, requests
 from orbitherm.sources.feeds import read_table
 from orbitherm.sources.metadata import unreadable_documents
@@ -14,7 +14,7 @@ from orbitherm.sources.predictions import invalid_times
 def dashboard_date_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each craft's default date filters and row counts."""
     lines = read_table(spark, data_dir, "prior_predictions")
-    return dashboard.date_defaults(feature_rows(spark, data_dir), lines)
+    return dashboard.date_defaults(feature_keys(spark, data_dir), lines)
 
 
 def dashboard_energy_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.features.table import build_features, of_split
+from orbitherm.features.table import build_features, feature_bins, of_split
 from orbitherm.plans.ingestion import adopt
 from orbitherm.plans.preprocessing import preprocess
 from orbitherm.plans.training import train
@@ -22,6 +22,11 @@ def feature_rows(spark: SparkSession, data_dir: str, split: str = TRAIN) -> Data
     return of_split(build_features(of_splits(read_feeds(spark, data_dir), split)), split)
 
 
+def feature_keys(spark: SparkSession, data_dir: str, split: str = TRAIN) -> DataFrame:
+    """Only the craft and bins of one split's feature table."""
+    return of_split(feature_bins(of_splits(read_feeds(spark, data_dir), split)), split)
+
+
 def stored_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The keys and the given columns of the training table, stored for several passes."""
     return materialize(feature_rows(spark, data_dir).select("craft_id", "bin_start", *columns))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.queries.inputs import feature_rows
+from orbitherm.queries.inputs import feature_keys
 from orbitherm.reports import releases
 from orbitherm.sources.feeds import TEST, read_feed, read_table
 
@@ -14,7 +14,7 @@ def metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_bins_to_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model that is to predict each test bin."""
-    bins = feature_rows(spark, data_dir, TEST).select("craft_id", "bin_start")
+    bins = feature_keys(spark, data_dir, TEST)
     documents = read_table(spark, data_dir, "prior_metadata")
     routed = releases.route_by_metadata(bins, "bin_start", documents)
     return routed.select(*bins.columns, "entry_no", "model_name", "file_path", "wrapped")

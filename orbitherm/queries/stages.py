@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.plans import application, testing
 from orbitherm.plans.ingestion import ingest
-from orbitherm.plans.preprocessing import preprocess_split
+from orbitherm.plans.preprocessing import preprocess, read_features
 from orbitherm.plans.training import saved_models
 from orbitherm.queries.inputs import (
     csv_delivery,
@@ -27,12 +27,12 @@ def ingest_csv_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training table: 88 features and the target per craft and bin."""
-    return preprocess_split(ingested_workspace(spark, data_dir), TRAIN)
+    return read_features(preprocess(ingested_workspace(spark, data_dir), [TRAIN]), TRAIN)
 
 
 def preprocess_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the test table: the same 88 features, without the target."""
-    return preprocess_split(ingested_workspace(spark, data_dir), TEST)
+    return read_features(preprocess(ingested_workspace(spark, data_dir), [TEST]), TEST)
 
 
 def train_window_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def score_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_run_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's change markers, from the JSON that the closed-form training has just saved."""
+    """The dashboard's change markers, from the JSON that the closed-form training saves."""
     saved = saved_models(trained_workspace(spark, data_dir, "baselines"))
     return dashboard.change_points(saved.metadata())
 
@@ -82,7 +82,7 @@ def resume_stages_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: leave a run half-way through preprocessing, resume it, read its CSV."""
     workspace, delivery = new_workspace(spark), csv_delivery(spark, data_dir)
     ingest(workspace, delivery)
-    preprocess_split(workspace, TRAIN)
+    preprocess(workspace, [TRAIN])
 
     application.run(workspace, delivery, "baselines", resume=True)
     predictions = parsed_predictions(testing.prediction_lines(workspace))

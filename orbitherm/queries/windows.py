@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitherm.features.layout import VALUE_COLUMNS
 from orbitherm.models import baselines, ensembles, ridge, scaling
 from orbitherm.models.windows import window_rows, window_sizes, with_holdout
-from orbitherm.queries.inputs import stored_columns
+from orbitherm.queries.inputs import feature_keys, stored_columns
 from orbitherm.sources.feeds import TARGET
+from orbitherm.sources.storage import materialize
 
 
 def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each craft's windows and their sizes."""
-    return window_sizes(stored_columns(spark, data_dir))
+    return window_sizes(materialize(feature_keys(spark, data_dir)))
 
 
 def window_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bins of each window, and which of them it holds out."""
-    rows = with_holdout(window_rows(stored_columns(spark, data_dir)))
+    rows = with_holdout(window_rows(materialize(feature_keys(spark, data_dir))))
     return rows.select("craft_id", "window_no", "bin_start", "pos", "is_holdout")
 
 

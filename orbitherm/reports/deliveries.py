@@ -16,7 +16,7 @@ _TABLE = ["craft_id", "feed", "split"]
 
 
 def file_audit(delivery: Delivery) -> DataFrame:
-    """Each file's `status`, its number of data lines, and how its header departs from the feed's."""
+    """Each file's `status`, its data lines, and how its header departs from the feed's."""
     known, declared = delivery.of_feeds(*FEEDS), declared_columns()
     counts = known.lines.groupBy("file_id").agg(*named(n_lines="count(*)"))
     status = """CASE
@@ -63,16 +63,18 @@ def column_types(delivery: Delivery) -> DataFrame:
 
     A missing value turns an integer column into a double one, and a boolean column into text.
     """
+    whole_fields = "if(size(fields) = size(header), fields, NULL)"
     cells = (
         delivery.split_lines()
-        .where("size(fields) = size(header)")
-        .selectExpr(*_TABLE, "header", "posexplode_outer(fields) AS (place, field)")
+        .selectExpr("*", f"posexplode({whole_fields}) AS (place, field)")
         .selectExpr("*", "header[place] AS column_name", f"{present('field')} AS text")
         .where("array_position(header, column_name) = place + 1")
         .select(*_TABLE, "column_name", "place", "text")
     )
     headers = delivery.files.selectExpr(*_TABLE, "explode(header) AS column_name")
-    fitting = {f"n_{kind}": f"count({typed('text', kind)})" for kind in ("bigint", "boolean", "double")}
+    fitting = {
+        f"n_{kind}": f"count({typed('text', kind)})" for kind in ("bigint", "boolean", "double")
+    }
     sql_type = """CASE
         WHEN n_rows = 0 THEN 'TEXT'
         WHEN n_bigint = n_rows THEN 'BIGINT'
@@ -114,10 +116,12 @@ def text_rows(delivery: Delivery) -> DataFrame:
 
 
 def extra_pointing_sums(delivery: Delivery) -> DataFrame:
-    """The sum per bin, on a gapless grid, of every undeclared numeric column of the pointing files."""
+    """Every undeclared numeric column of the pointing files, summed on a gapless grid."""
     declared = string_array(FEEDS["ftl"].columns)
-    numeric = column_types(delivery.of_feeds("ftl")).where(
-        f"sql_type IN ('BIGINT', 'DOUBLE PRECISION') AND NOT array_contains({declared}, column_name)"
+    numeric = (
+        column_types(delivery.of_feeds("ftl"))
+        .where("sql_type IN ('BIGINT', 'DOUBLE PRECISION')")
+        .where(f"NOT array_contains({declared}, column_name)")
     )
     keys = [*SERIES, "column_name"]
     rows = with_bin(_loaded(delivery, "ftl"), "utb_ms")

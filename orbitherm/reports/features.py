@@ -75,7 +75,7 @@ def target_correlation(features: DataFrame) -> DataFrame:
 
 
 def drift(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Per craft and feature: the shift of the test mean, and the test rows outside training's range."""
+    """Per craft and feature: the test mean's shift, and the test rows outside training's range."""
     keys = ["craft_id", "feature_no"]
     trained = materialize(
         train.selectExpr("craft_id", each_feature())

@@ -29,9 +29,10 @@ def pointing_durations(ftl: DataFrame) -> DataFrame:
 
 
 def power_by_pointing(power: DataFrame, ftl: DataFrame) -> DataFrame:
-    """The current under each pointing type. An interval is in force until it ends or another begins.
+    """The current under each pointing type.
 
-    Of intervals that begin together, the longest counts, and then the least type.
+    An interval is in force until it ends or another begins. Of intervals that begin together, the
+    longest counts, and then the least type.
     """
     leading = (
         _intervals(ftl)
@@ -64,10 +65,11 @@ def eclipses(evtf: DataFrame) -> DataFrame:
         .distinct()
     )
     # A mark is twice its time, plus one for a start, which puts ends first within a millisecond.
+    chunked = in_chunks(marks, SERIES, "mark", 2 * DAY_MS)
     return (
-        with_neighbours(in_chunks(marks, SERIES, "mark", 2 * DAY_MS), SERIES, "mark", after=["mark"])
+        with_neighbours(chunked, SERIES, "mark", after=["mark"])
         .where("pmod(mark, 2) = 1 AND pmod(mark_after, 2) = 0")
-        .selectExpr(*SERIES, "shiftright(mark, 1) AS begin_ms", "shiftright(mark_after, 1) AS end_ms")
+        .selectExpr(*SERIES, "(mark - 1) div 2 AS begin_ms", "mark_after div 2 AS end_ms")
     )
 
 

@@ -78,7 +78,7 @@ def scores_by_craft(errors: DataFrame) -> DataFrame:
 
 
 def scores_by_model(errors: DataFrame, documents: DataFrame) -> DataFrame:
-    """Each kind of model's real error across the fleet, beside the error that its metadata claims."""
+    """Each kind of model's real error across the fleet, beside the one that it claims."""
     return (
         route_by_metadata(errors.where("error IS NOT NULL"), "predicted_at", documents)
         .groupBy(*named(model_name=f"coalesce(model_name, '{UNKNOWN_MODEL}')"))

@@ -2,7 +2,6 @@
 
 A range includes only the midnight bin of its end date, so each day is two *parts*: its 00:00 bin
 and the rest. A request is then a range of parts, answered from a few pre-aggregated blocks.
-Requests with the same filter are answered once.
 """
 
 from pyspark.sql import DataFrame
@@ -11,22 +10,18 @@ from orbitherm.features.layout import ENERGIES, feature
 from orbitherm.functions.sql import named, string_array
 from orbitherm.functions.time import midnight
 from orbitherm.operators.ranges import with_covering_blocks, with_enclosing_blocks
+from orbitherm.operators.salting import salted_join
 from orbitherm.reports.dashboard import CHART_COMMANDS, DEFAULT_ANGLE, ranked_commands
-from orbitherm.sources.feeds import ANGLES
+from orbitherm.sources.feeds import ANGLES, CRAFT
 from orbitherm.sources.storage import materialize
 
-# Stands for a date that a request leaves open; it lies beyond the part of any real date.
-_OPEN = 2**40
-_FILTER = ["craft_id", "from_part", "to_part"]
+_BLOCK = ("craft_id", "level", "block")
 
 
 def top_commands(features: DataFrame, requests: DataFrame) -> DataFrame:
     """The ten most frequent commands of every request whose craft has bins."""
     sums = {name: ("sum", feature(name)) for name in CHART_COMMANDS}
-    ranked = ranked_commands(_answers(features, requests, sums), *_FILTER)
-    return _with_filter(requests).join(ranked, _FILTER).select(
-        "request_id", "place", "command", "total"
-    )
+    return ranked_commands(_answers(features, requests, sums), "request_id")
 
 
 def energy_summary(features: DataFrame, requests: DataFrame) -> DataFrame:
@@ -34,40 +29,31 @@ def energy_summary(features: DataFrame, requests: DataFrame) -> DataFrame:
     measures = {"n": ("sum", "1L")}
     for angle, energy in zip(ANGLES, ENERGIES):
         measures |= {f"{how}_{angle}": (how, energy) for how in ("min", "sum", "max")}
-    angle_no = f"int(array_position({string_array(ANGLES)}, coalesce(angle, '{DEFAULT_ANGLE}'))) - 1"
 
-    def chosen(how: str) -> str:
+    def of_angle(how: str) -> str:
         return f"get(array({', '.join(f'{how}_{angle}' for angle in ANGLES)}), angle_no)"
 
+    place = f"array_position({string_array(ANGLES)}, coalesce(angle, '{DEFAULT_ANGLE}'))"
     return (
-        _with_filter(requests)
-        .selectExpr("*", f"{angle_no} AS angle_no")
-        .join(_answers(features, requests, measures), _FILTER, "left")
+        requests.selectExpr("request_id", f"int({place}) - 1 AS angle_no")
+        .join(_answers(features, requests, measures), "request_id", "left")
         .selectExpr(
             "request_id",
             "if(angle_no < 0, 'bad_angle', nvl2(n, 'ok', 'empty')) AS status",
             "if(angle_no < 0, 0, coalesce(n, 0)) AS n_bins",
-            f"{chosen('min')} AS min_energy",
-            f"{chosen('sum')} / n AS mean_energy",
-            f"{chosen('max')} AS max_energy",
+            f"{of_angle('min')} AS min_energy",
+            f"{of_angle('sum')} / n AS mean_energy",
+            f"{of_angle('max')} AS max_energy",
         )
     )
 
 
-def _with_filter(requests: DataFrame) -> DataFrame:
-    return requests.selectExpr(
-        "*",
-        f"coalesce(2L * unix_date(start_date), -{_OPEN}) AS from_part",
-        f"coalesce(2L * unix_date(end_date), {_OPEN}) AS to_part",
-    )
-
-
 def _answers(
     features: DataFrame, requests: DataFrame, measures: dict[str, tuple[str, str]]
 ) -> DataFrame:
-    """For each distinct filter on a craft with bins: the sum, min or max of each measure.
+    """For each request whose craft has bins: the sum, min or max of each measure over its range.
 
-    They are null where the filter covers no bin.
+    They are null where the range covers no bin.
     """
     part = f"2L * unix_date(date(bin_start)) + int(bin_start > {midnight('bin_start')})"
     parts = materialize(
@@ -76,11 +62,21 @@ def _answers(
         )
     )
     combined = named(**{name: f"{how}({name})" for name, (how, _) in measures.items()})
-    block = ["craft_id", "level", "block"]
-    blocks = with_enclosing_blocks(parts, "part").groupBy(*block).agg(*combined)
+    blocks = with_enclosing_blocks(parts, "part").groupBy(*_BLOCK).agg(*combined)
 
+    ranges = materialize(_ranges_of_parts(requests, parts))
+    wanted = with_covering_blocks(ranges, "from_part", "to_part")
+    met = salted_join(wanted, blocks, _BLOCK, "request_id").groupBy("request_id").agg(*combined)
+    return ranges.select("request_id").join(met, "request_id", "left")
+
+
+def _ranges_of_parts(requests: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each request's dates as parts, with defaults filled in and cut to what its craft has."""
     extents = parts.groupBy("craft_id").agg(*named(first_part="min(part)", last_part="max(part)"))
-    filters = _with_filter(requests).select(*_FILTER).distinct().join(extents, "craft_id")
-    last = f"if(to_part = {_OPEN}, last_part - pmod(last_part, 2), least(to_part, last_part))"
-    met = with_covering_blocks(filters, "greatest(from_part, first_part)", last).join(blocks, block)
-    return met.unionByName(filters, allowMissingColumns=True).groupBy(*_FILTER).agg(*combined)
+    end = "coalesce(2L * unix_date(end_date), last_part - pmod(last_part, 2))"
+    return salted_join(requests, extents, CRAFT, "request_id").selectExpr(
+        "request_id",
+        "craft_id",
+        "greatest(2L * unix_date(start_date), first_part) AS from_part",
+        f"least({end}, last_part) AS to_part",
+    )

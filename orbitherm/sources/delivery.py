@@ -1,11 +1,13 @@
 """A delivery of CSV files, as a table of files and a table of their data lines."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitherm.concurrency import all_tasks
 from orbitherm.functions.csv import present, split_fields, typed
 from orbitherm.functions.sql import EARLIER_ROWS, named, over, quoted, string_array
 from orbitherm.sources.feeds import FEEDS, require_columns
@@ -18,13 +20,12 @@ FEED_COLUMNS = {name: kind for feed in FEEDS.values() for name, kind in feed.col
 
 # A file is parsed in blocks of this many lines, so that a large one is shared among tasks.
 _BLOCK_LINES = 4096
-_LINE_END = quoted(r"\r?\n")
 _FINAL_CR = quoted(r"\r\z")
 _FIRST_LINE = quoted(r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)")
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
-    """A list of files with the `FILE_KEYS` and `file_path`, from a `.csv` file or a Parquet table."""
+    """A list of files with the `FILE_KEYS` and `file_path`, from a `.csv` file or from Parquet."""
     rows = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
     require_columns(rows, (*FILE_KEYS, "file_path"), path)
     return rows.withColumns({name: F.col(name).cast("bigint") for name in ("file_id", "craft_id")})
@@ -55,13 +56,17 @@ class Delivery:
         headed = catalogue.selectExpr(
             "*", f"nullif(regexp_extract(body, {_FIRST_LINE}, 1), '') AS header_line"
         ).selectExpr("*", f"{split_fields('header_line')} AS header")
+        starts = f"sequence(header_no, size(lines), {_BLOCK_LINES})"
+        block = f"slice(lines, n_before + 1, {_BLOCK_LINES}) AS block"
         lines = (
-            headed.selectExpr("*", f"split(body, {_LINE_END}) AS lines")
-            .selectExpr("*", "array_position(lines, header_line) AS header_no")
-            .selectExpr(*FILE_KEYS, "header", "header_no", "posexplode(lines) AS (index, raw_line)")
-            .where("index >= header_no AND raw_line != ''")
-            .selectExpr(*FILE_KEYS, "header", "index + 1L AS line_no", "raw_line")
-            .repartition("file_id", F.expr(f"line_no div {_BLOCK_LINES}"))
+            headed.selectExpr("*", r"split(replace(body, '\r\n', '\n'), '\n') AS lines")
+            .selectExpr("*", "int(array_position(lines, header_line)) AS header_no")
+            .selectExpr("*", f"explode({starts}) AS n_before")
+            .selectExpr(*FILE_KEYS, "header", "n_before", block)
+            .repartition(all_tasks(catalogue.sparkSession), "file_id", "n_before")
+            .selectExpr("*", "posexplode_outer(block) AS (index, raw_line)")
+            .where("raw_line != ''")
+            .selectExpr(*FILE_KEYS, "header", "n_before + index + 1L AS line_no", "raw_line")
         )
         files = headed.selectExpr(*FILE_KEYS, "file_path", "body IS NULL AS absent", "header")
         return cls(files, lines)
@@ -103,8 +108,7 @@ class Delivery:
 
     def split_lines(self) -> DataFrame:
         """The data lines with their `fields`."""
-        # A filter cannot be pushed through a generator, where it would split a line once per use.
-        return self.lines.selectExpr("*", f"stack(1, {split_fields('raw_line')}) AS fields")
+        return self.lines.selectExpr("*", f"{split_fields('raw_line')} AS fields")
 
     def parsed_lines(self, *feeds: str) -> DataFrame:
         """The data lines of the given feeds, matched to their typed columns by header name.
@@ -112,40 +116,55 @@ class Delivery:
         `extras` maps the other columns to their non-null texts. `reason` is null for a line that
         loads, else `field_count`, or `bad_value` with the leftmost `bad_column`.
         """
-        kinds = {name: kind for feed in feeds for name, kind in FEEDS[feed].columns.items()}
-        places, texts, values, faults = {}, {}, {}, []
-        for name, kind in kinds.items():
-            owners = ", ".join(f"'{feed}'" for feed in feeds if name in FEEDS[feed].columns)
-            place, text = f"{name}_place", f"{name}_text"
-            places[place] = f"if(feed IN ({owners}), int(array_position(header, '{name}')), 0) - 1"
-            texts[text] = present(f"get(fields, {place})")
-            values[name] = typed(text, kind)
-            faults.append(f"if({text} IS NOT NULL AND {name} IS NULL, {place}, NULL)")
-        bad_column = f"get(header, least({', '.join(faults)}))"
-        return (
-            self.of_feeds(*feeds)
-            .split_lines()
-            .select("*", *named(**places, whole="size(fields) = size(header)", extras=_extras()))
-            .select("*", *named(**texts))
-            .select("*", *named(**values))
-            .selectExpr("*", f"if(whole, {bad_column}, NULL) AS bad_column")
-            .selectExpr(
-                *FILE_KEYS,
-                *kinds,
-                "extras",
-                "line_no",
-                "raw_line",
-                "if(whole, nvl2(bad_column, 'bad_value', NULL), 'field_count') AS reason",
-                "bad_column",
-            )
+        return self.of_feeds(*feeds).split_lines().transform(_parsed, feeds)
+
+
+def _parsed(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """Feeds share one conversion where their n-th columns have one type, to keep the code small."""
+    places, texts, values, faults, columns = {}, {}, {}, [], defaultdict(list)
+    for (index, kind), names in _columns_by_slot(feeds).items():
+        place, text, value = f"place_{index}", f"text_{index}", f"{kind}_{index}"
+        applies = f"feed IN ({', '.join(map(quoted, names))})"
+        places[place] = f"int(array_position(header, get(declared, {index}))) - 1"
+        texts[text] = present(f"get(fields, {place})")
+        values[value] = f"if({applies}, {typed(text, kind)}, NULL)"
+        faults.append(f"if({value} IS NULL AND {text} IS NOT NULL AND {applies}, {place}, NULL)")
+        for feed, name in names.items():
+            columns[name].append(f"WHEN '{feed}' THEN {value}")
+    whole, first_fault = "size(fields) = size(header)", f"least({', '.join(faults)})"
+    return (
+        lines.select("*", *named(declared=declared_columns()))
+        .select("*", *named(extras=_extras(), **places))
+        .select("*", *named(**texts))
+        .select("*", *named(**values))
+        .select("*", *named(bad_column=f"if({whole}, get(header, {first_fault}), NULL)"))
+        .selectExpr(
+            *FILE_KEYS,
+            *[f"CASE feed {' '.join(cases)} END AS {name}" for name, cases in columns.items()],
+            "extras",
+            "line_no",
+            "raw_line",
+            # From a generator, so that a filter on it is not pushed down to parse it all again.
+            f"stack(1, if({whole}, nvl2(bad_column, 'bad_value', NULL), 'field_count')) AS reason",
+            "bad_column",
         )
+    )
+
+
+def _columns_by_slot(feeds: Sequence[str]) -> dict[tuple[int, str], dict[str, str]]:
+    """For each declared position and type, the name of the column in each feed that has one."""
+    slots = defaultdict(dict)
+    for feed in feeds:
+        for index, (name, kind) in enumerate(FEEDS[feed].columns.items()):
+            slots[index, kind][feed] = name
+    return slots
 
 
 def _extras() -> str:
-    names = f"array_except(header, {declared_columns()})"
+    names = "array_except(header, declared)"
     field = present("get(fields, int(array_position(header, name)) - 1)")
     texts = f"map_from_arrays({names}, transform({names}, name -> {field}))"
-    return f"if(size({names}) = 0, map(), map_filter({texts}, (name, text) -> text IS NOT NULL))"
+    return f"if(header = declared, map(), map_filter({texts}, (name, text) -> text IS NOT NULL))"
 
 
 def _numbered_lines(folder: Folder) -> DataFrame:

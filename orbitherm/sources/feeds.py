@@ -127,7 +127,7 @@ def read_feeds(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(
 
 
 def check_feed_tables(spark: SparkSession, data_dir: str) -> None:
-    """Fail if a feed's table lacks a required column, which a declared schema would read as null."""
+    """Fail if a feed's table lacks a required column, which its schema would read as null."""
 
     def check(feed: Feed) -> None:
         stored = spark.read.parquet(table_path(data_dir, feed.table))

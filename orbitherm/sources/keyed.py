@@ -116,7 +116,7 @@ class KeyedTable:
 
 
 class TotalsTable(KeyedTable):
-    """A keyed table of running totals. Numbers and arrays add up; of structs, the greatest stays."""
+    """Running totals per key. Numbers and arrays add up; of structs, the greatest stays."""
 
     def add(self, label: str, totals: DataFrame) -> DataFrame:
         """Add one delivery's totals, once per label; returns the new totals of its keys."""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitherm.concurrency import all_tasks
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.sql import over
 from orbitherm.functions.time import format_time, parse_time
 from orbitherm.sources.feeds import CRAFT
-from orbitherm.sources.storage import writer_tasks
 
 _ENTRY = (
     "struct<model_name string, file_path string, start_time string, end_time string, rmse double>"
@@ -25,7 +25,7 @@ def write_metadata(runs: DataFrame, path: str) -> None:
     opening = f"nvl2(lag(run_no) {over(CRAFT, 'run_no')}, '', '[\\n')"
     closing = f"nvl2(lead(run_no) {over(CRAFT, 'run_no')}, ',', '\\n]')"
     (
-        runs.repartition(writer_tasks(runs.sparkSession), "craft_id")
+        runs.repartition(all_tasks(runs.sparkSession), "craft_id")
         .selectExpr("craft_id", "run_no", f"concat({opening}, '    ', {entry}, {closing}) AS line")
         .sortWithinPartitions("craft_id", "run_no")
         .drop("run_no")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitherm.concurrency import all_tasks
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.time import format_time, parse_time
-from orbitherm.sources.storage import writer_tasks
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -13,7 +13,7 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 
     Different years may go to different files, so no task writes the whole of a long series.
     """
-    tasks = writer_tasks(predictions.sparkSession)
+    tasks = all_tasks(predictions.sparkSession)
     (
         predictions.repartition(tasks, "craft_id", F.year("bin_start"))
         .sortWithinPartitions("craft_id", "bin_start")

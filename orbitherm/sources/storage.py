@@ -40,12 +40,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, scratch_dir(rows.sparkSession, "rows"))
 
 
-def writer_tasks(spark: SparkSession) -> int:
-    """The tasks for a write of many small files, whose cost adaptive planning cannot see."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-
-
 @dataclass(frozen=True)
 class Folder:
     """A folder on any file system that Spark can reach, for markers and other tiny files."""

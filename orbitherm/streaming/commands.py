@@ -28,7 +28,8 @@ class DistinctCommandCounts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         fresh = self.seen.upsert(label, lambda: self.seen.differing(batch.distinct()))
         grouped = with_bin(fresh).selectExpr("*", f"{command_group('subsystem')} AS command_group")
-        self.counts.add(label, grouped.groupBy(*self.counts.keys).agg(*named(n_commands="count(*)")))
+        counts = grouped.groupBy(*self.counts.keys).agg(*named(n_commands="count(*)"))
+        self.counts.add(label, counts)
 
     def result(self) -> DataFrame:
         return self.counts.read().selectExpr(*SERIES, BIN_START, "command_group", "n_commands")

@@ -38,9 +38,8 @@ class PredictionErrors(StreamJob):
         self.days.upsert(label, lambda: _daily_errors(self.totals.lookup(touched, _DAY)))
 
     def result(self) -> DataFrame:
-        return self.days.read().selectExpr(
-            "craft_id", "date_from_unix_date(int(day)) AS bin_date", "n_bins", "rmse", "max_abs_error"
-        )
+        bin_date = "date_from_unix_date(int(day)) AS bin_date"
+        return self.days.read().selectExpr("craft_id", bin_date, "n_bins", "rmse", "max_abs_error")
 
 
 def _daily_errors(totals: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The heater current, kept current from a stream of samples."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orbitherm.features.blocks import power_grid
@@ -8,7 +9,7 @@ from orbitherm.features.history import CHUNK_KEYS, Addition, History, chunks_fro
 from orbitherm.features.totals import power_totals, with_bin
 from orbitherm.functions.numeric import is_finite
 from orbitherm.functions.sql import named
-from orbitherm.functions.time import BIN_MS, BIN_START, LATE_AFTER_MS, bin_at, is_late
+from orbitherm.functions.time import BIN_START, is_late
 from orbitherm.operators.chunks import chunk_of
 from orbitherm.sources.feeds import SERIES, TARGET
 from orbitherm.sources.keyed import KeyedTable
@@ -20,26 +21,26 @@ _BIN_KEYS = [*SERIES, "bin"]
 class PowerBins(StreamJob):
     """15-minute means of the samples that arrive within a day; later ones go to a side table.
 
-    Samples must come in order of `received_at`. A bin then takes no more rows a day after its
-    end, and a watermark frees its state. The watermark never decides what is late: it follows
-    `opened_at`, the bin's start or the row's arrival if that is earlier, so a craft whose clock
-    runs ahead cannot push it past the rows of others.
+    Lateness depends on the row alone, so an event-time watermark, which the rows of other craft
+    move, cannot decide it. State is instead kept per day of processing and freed by a watermark on
+    that. A bin whose samples are processed on two days is stored in two parts.
     """
 
     output_mode = "update"
 
     def __init__(self, samples: DataFrame, path: str):
-        counted = with_bin(samples).where(f"NOT {is_late('ut_ms')} AND {is_finite(TARGET)}")
-        opened_at = f"timestamp_millis(least(bin, {bin_at('received_at')}) * {BIN_MS})"
         totals = (
-            counted.selectExpr("*", f"{opened_at} AS opened_at")
-            .withWatermark("opened_at", f"{LATE_AFTER_MS + 2 * BIN_MS} milliseconds")
-            .groupBy(*_BIN_KEYS, "opened_at")
+            with_bin(samples)
+            .where(f"NOT {is_late('ut_ms')} AND {is_finite(TARGET)}")
+            .selectExpr("*", "current_timestamp() AS processed_at")
+            .withWatermark("processed_at", "1 hour")
+            .groupBy(*_BIN_KEYS, F.window("processed_at", "1 day"))
             .agg(*named(n="count(*)", total=f"sum({TARGET})", peak=f"max({TARGET})"))
+            .selectExpr(*_BIN_KEYS, "window.start AS part", "n", "total", "peak")
         )
         super().__init__(totals, path)
         self._late = samples.where(is_late("ut_ms"))
-        self.bins = KeyedTable(self.spark, f"{path}/bins", [*_BIN_KEYS, "opened_at"])
+        self.bins = KeyedTable(self.spark, f"{path}/bins", ["part", *_BIN_KEYS])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # Spark commits its state only if the batch is computed, even one that is stored already.
@@ -51,7 +52,11 @@ class PowerBins(StreamJob):
             computed.unpersist()
 
     def result(self) -> DataFrame:
-        measures = {"n_samples": "sum(n)", "mean_power": "sum(total) / sum(n)", "max_power": "max(peak)"}
+        measures = {
+            "n_samples": "sum(n)",
+            "mean_power": "sum(total) / sum(n)",
+            "max_power": "max(peak)",
+        }
         bins = self.bins.read().groupBy(*_BIN_KEYS).agg(*named(**measures))
         return bins.selectExpr(*SERIES, BIN_START, *measures)
 

@@ -87,7 +87,8 @@ def feed_rows(rng: random.Random) -> dict[str, list[tuple]]:
     # Craft 7's feeds lie days apart, and its only power rows have no value.
     for name, hour in (("saaf", 0), ("evtf", 50), ("ltdata", 100)):
         feeds[name] += burst(rng, name, 7, "train", starts["train"] + hour * HOUR_MS)
-    feeds["power"] += [_row(rng, 7, "train", starts["train"] + i * HOUR_MS, [NAN] * 4) for i in (1, 3)]
+    for hour in (1, 3):
+        feeds["power"].append(_row(rng, 7, "train", starts["train"] + hour * HOUR_MS, [NAN] * 4))
     feeds["saaf"].append((8, "train", None, 1.0, 2.0, 3.0, 4.0, datetime(2012, 1, 1)))
     for rows in feeds.values():
         rng.shuffle(rows)
@@ -97,7 +98,8 @@ def feed_rows(rng: random.Random) -> dict[str, list[tuple]]:
 def burst(rng: random.Random, feed: str, craft: int, split: str, start: int) -> list[tuple]:
     """About ten hours of one feed's rows, with copies, corrections and rows without a time."""
     count = {"ltdata": 4, "ftl": 14}.get(feed, 45)
-    times = {start + rng.randrange(40) * BIN_MS + rng.choice([0, 0, 1, 400_000, BIN_MS - 1]) for _ in range(count)}
+    offsets = [0, 0, 1, 400_000, BIN_MS - 1]
+    times = {start + rng.randrange(40) * BIN_MS + rng.choice(offsets) for _ in range(count)}
     rows = []
     for time in sorted(times):
         source = random.Random(time) if feed == "ltdata" else rng
@@ -136,8 +138,8 @@ def _values(rng: random.Random, feed: str, time: int) -> list:
             return [rng.choice(_COMMANDS)]
         case "evtf":
             return [rng.choice(_EVENTS)]
-    end = rng.choice([None, time, time - 5, time + 1, time + 30 * HOUR_MS] + [time + 3 * BIN_MS] * 4)
-    return [end, rng.choice(_POINTINGS), rng.choice([True, False, None])]
+    ends = [None, time, time - 5, time + 1, time + 30 * HOUR_MS] + [time + 3 * BIN_MS] * 4
+    return [rng.choice(ends), rng.choice(_POINTINGS), rng.choice([True, False, None])]
 
 
 _DAMAGED_FILES = [
@@ -145,11 +147,23 @@ _DAMAGED_FILES = [
     ("power", ""),
     ("power", "\n\r\n"),
     ("power", "npwd9104,ut_ms"),
-    ("power", '\n\r\nz,ut_ms,a,ut_ms,sa\r\n1,+5,"",x,NaN\r\n\r\n"q,r",6,b,7,oops\nz,ut_ms,a,ut_ms,sa\n'),
-    ("power", "npwd9230,ut_ms\nx,y\n1e999,1\n.5,2\n5.,3\n-1E-3,4\n 1,5\n1,6.0\ninf,7\n1d,8\n1\n1,2,3"),
-    ("dmop", 'ut_ms,subsystem\n9223372036854775808,A\n,\n1,"open, quote\n2,a"b\n3,"a"b\n4,"NaN"\n5,x\r'),
+    (
+        "power",
+        '\n\r\nz,ut_ms,a,ut_ms,sa\r\n1,+5,"",x,NaN\r\n\r\n"q,r",6,b,7,oops\nz,ut_ms,a,ut_ms,sa\n',
+    ),
+    (
+        "power",
+        "npwd9230,ut_ms\nx,y\n1e999,1\n.5,2\n5.,3\n-1E-3,4\n 1,5\n1,6.0\ninf,7\n1d,8\n1\n1,2,3",
+    ),
+    (
+        "dmop",
+        'ut_ms,subsystem\n9223372036854775808,A\n,\n1,"open, quote\n2,a"b\n3,"a"b\n4,"NaN"\n5,x\r',
+    ),
     ("evtf", '"description",ut_ms\n"a ""b"", c",1\n  é𝕊  ,2\n"""",3\nnan,-1'),
-    ("ftl", "utb_ms,flagcomms,n,x,ok,none\n1,TRUE,1,1.5,True,\n2,fAlSe,2,,False,\n3,yes,3,2,true,"),
+    (
+        "ftl",
+        "utb_ms,flagcomms,n,x,ok,none\n1,TRUE,1,1.5,True,\n2,fAlSe,2,,False,\n3,yes,3,2,true,",
+    ),
     ("ftl", "n,utb_ms,t\n7,2000000,a\n1e999,5,1\n4,,2"),
     ("notes", "a,b,c\n1,True,x\n2,False,"),
 ]
@@ -182,7 +196,7 @@ def _csv_files(rng: random.Random, feeds: dict[str, list[tuple]]) -> list[tuple]
 
 def _metadata() -> list[tuple]:
     def entry(name, start, end="2003-01-01 07:00:00", rmse=0.25) -> dict:
-        return {"rmse": rmse, "model_name": name, "file_path": "m", "start_time": start, "end_time": end}
+        return dict(rmse=rmse, model_name=name, file_path="m", start_time=start, end_time=end)
 
     runs = [
         entry("A", "2002-12-20 06:00:00", "2002-12-20 13:00:00"),
@@ -217,8 +231,8 @@ def _predictions(rng: random.Random, power: list[tuple]) -> list[tuple]:
 def _requests(rng: random.Random, dmop: list[tuple]) -> list[tuple]:
     days = sorted({_timestamp(row[2]).date() for row in dmop if row[1] == "train" and row[2]})
     days += [None, None, None, date(1, 1, 1), date(9999, 12, 31)]
-    angles = [None, "sa", "sx", "sy", "sz", "SX", ""]
+    craft, angles = [1, 1, 1, 2, 4, 7, 99], [None, "sa", "sx", "sy", "sz", "SX", ""]
     return [
-        (no, rng.choice([1, 1, 1, 2, 4, 7, 99]), rng.choice(days), rng.choice(days), rng.choice(angles))
+        (no, rng.choice(craft), rng.choice(days), rng.choice(days), rng.choice(angles))
         for no in range(150)
     ]

@@ -11,7 +11,7 @@ from tests.support import at, tuples
 
 
 def delivery_of(spark, *files: tuple[str, str | None]) -> Delivery:
-    rows = [(no, 1, feed, "train", f"{no}.csv", body, at(0)) for no, (feed, body) in enumerate(files)]
+    rows = [(i, 1, feed, "train", f"{i}.csv", body, at(0)) for i, (feed, body) in enumerate(files)]
     return Delivery.from_bodies(spark.createDataFrame(arrow_table("csv_files", rows)))
 
 
@@ -22,7 +22,8 @@ def tiny_file_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_files_on_disk_read_like_the_same_texts_in_a_table(spark, awkward_dir, tmp_path, tiny_file_splits):
+@pytest.mark.usefixtures("tiny_file_splits")
+def test_files_on_disk_read_like_the_same_texts_in_a_table(spark, awkward_dir, tmp_path):
     catalogue = read_table(spark, awkward_dir, "csv_files").where("body IS DISTINCT FROM ''")
     folder = tmp_path / "drop é"
     for file in catalogue.where("body IS NOT NULL").collect():
@@ -55,8 +56,10 @@ def test_absent_files_and_tables_are_reported(spark, tmp_path, caplog):
     delivery = delivery_of(spark, ("dmop", "ut_ms\n1"), ("dmop", None), ("evtf", None))
     with caplog.at_level(logging.WARNING, "orbitherm"):
         ingest(Workspace(spark, str(tmp_path)), delivery)
-    assert "Absent files: 2" in caplog.text
-    assert 'all absent: 1, such as {"feed":"evtf","split":"train"}' in caplog.text
+    assert caplog.messages == [
+        'Absent files: 2, such as {"file_path":"1.csv"}',
+        'Tables whose files are all absent: 1, such as {"feed":"evtf","split":"train"}',
+    ]
 
 
 def test_header_names_can_be_translated(spark):

@@ -58,7 +58,8 @@ def test_feature_split_points(spark, either_dir):
 def test_distinct_commands(spark, data_dir):
     exact = run_statement(
         """SELECT substr(subsystem, 1, 4), month_text, count(*), count(DISTINCT subsystem)
-           FROM (SELECT *, unnest([strftime(epoch_ms(ut_ms), '%Y-%m'), 'all']) AS month_text FROM dmop)
+           FROM (SELECT *, unnest([strftime(epoch_ms(ut_ms), '%Y-%m'), 'all']) AS month_text
+                 FROM dmop)
            WHERE ut_ms IS NOT NULL AND subsystem IS NOT NULL GROUP BY ALL ORDER BY ALL""",
         data_dir,
     )

@@ -1,4 +1,4 @@
-"""The rules of the feature table that are easy to get wrong, on rows small enough to check by eye."""
+"""The rules of the feature table that are easy to get wrong, on rows to check by eye."""
 
 import pytest
 
@@ -23,7 +23,8 @@ MINUTES = [0, 15, 30, 45, 60, 75, 90, 300]
 
 def feeds_of(spark, rows: dict, split: str = "train") -> dict:
     def padded(feed, minute, *values):
-        return (1, split, ms(minute), *values, *[None] * (len(feed.columns) - 1 - len(values)), at(0))
+        nulls = [None] * (len(feed.columns) - 1 - len(values))
+        return (1, split, ms(minute), *values, *nulls, at(0))
 
     return {
         name: spark.createDataFrame(arrow_table(feed.table, [padded(feed, *r) for r in rows[name]]))

@@ -41,9 +41,10 @@ def test_only_the_years_1_to_9999_become_timestamps(evaluate):
 
 def test_every_bin_of_a_year_survives_the_way_to_a_timestamp_and_back(spark):
     bins = spark.range(ms(0) // time.BIN_MS, ms(0, "2011-01-01") // time.BIN_MS)
-    assert bins.where(f"{time.bin_at(time.start_of('id'))} != id").count() == 0
-    of_day = [f"right(string({t}), 14)" for t in (time.start_of("id"), time.calendar_time(time.start_of("id")))]
-    assert bins.where(" != ".join(of_day)).count() == 0
+    start = time.start_of("id")
+    assert bins.where(f"{time.bin_at(start)} != id").count() == 0
+    without_year = [f"right(string({moment}), 14)" for moment in (start, time.calendar_time(start))]
+    assert bins.where(" != ".join(without_year)).count() == 0
 
 
 def test_calendar_time_keeps_month_day_and_time(evaluate):
@@ -91,7 +92,7 @@ def test_any_text_survives_quoting(evaluate):
 
 
 def test_all_short_lines_split_as_the_csv_module_splits_them(evaluate):
-    lines = ["".join(line) for size in range(1, 7) for line in itertools.product('a ,"', repeat=size)]
+    lines = ["".join(line) for n in range(1, 7) for line in itertools.product('a ,"', repeat=n)]
     assert evaluate(split_fields("x"), "string", lines) == [next(csv.reader([x])) for x in lines]
 
 
@@ -104,8 +105,16 @@ def test_a_very_long_quoted_field_is_kept_whole(evaluate):
 @pytest.mark.parametrize(
     ("kind", "fitting", "others"),
     [
-        ("bigint", {"+5": 5, "-007": -7, str(-(2**63)): -(2**63)}, ["1.0", " 1", "1\n", str(2**63), "٣"]),
-        ("double", {".5": 0.5, "5.": 5.0, "-1E-3": -0.001}, ["inf", "nan", "1d", "0x1p3", ".", "1e"]),
+        (
+            "bigint",
+            {"+5": 5, "-007": -7, str(-(2**63)): -(2**63)},
+            ["1.0", " 1", "1\n", str(2**63), "٣"],
+        ),
+        (
+            "double",
+            {".5": 0.5, "5.": 5.0, "-1E-3": -0.001},
+            ["inf", "nan", "1d", "0x1p3", ".", "1e"],
+        ),
         ("boolean", {"tRUE": True, "False": False}, ["yes", "1", "t", "true "]),
     ],
 )

@@ -58,7 +58,8 @@ def test_a_delivery_reaches_back_only_to_the_values_that_it_needs(spark, tmp_pat
     steady = [sample(1, chunk, 1.0) for chunk in range(50)]
     silent = [sample(2, chunk, 1.0 if chunk < 10 else NAN) for chunk in range(50)]
     history = FeatureStore(spark, str(tmp_path)).history
-    history.add("past", feature_totals(as_feeds(spark, {"power": steady + silent + [sample(3, 0, 1.0)]})))
+    past = as_feeds(spark, {"power": [*steady, *silent, sample(3, 0, 1.0)]})
+    history.add("past", feature_totals(past))
     news = as_feeds(spark, {"power": [sample(1, 50, 2.0), sample(2, 50, 2.0)]})
     reach = history.add("news", feature_totals(news)).reach()
     assert tuples(reach, "craft_id", "read_from", "revise_from") == [(1, 48, 49), (2, 8, 9)]
@@ -70,14 +71,15 @@ def test_corrections_do_not_depend_on_the_deliveries(spark, awkward_dir, tmp_pat
     for number, part in enumerate(order):
         table.merge(f"delivery-{number}", samples.where(f"pmod(hash(*), 3) = {part}"))
     assert table.merge("everything-again", samples).count() == 0
-    assert_same_rows(table.read(), run_statement(statement("upsert_power_corrections"), awkward_dir))
+    expected = run_statement(statement("upsert_power_corrections"), awkward_dir)
+    assert_same_rows(table.read(), expected)
 
 
 def test_only_changed_windows_are_refitted(spark, tmp_path):
     def table(bins: range, changed: int | None = None):
         rows = [(1, at(15 * b), float(b % 7), float(b % 5 + (b == changed))) for b in bins]
-        schema = f"craft_id bigint, bin_start timestamp_ntz, {baselines.PREDICTOR} double, {TARGET} double"
-        return spark.createDataFrame(rows, schema)
+        values = f"{baselines.PREDICTOR} double, {TARGET} double"
+        return spark.createDataFrame(rows, f"craft_id bigint, bin_start timestamp_ntz, {values}")
 
     store = WinnerStore(spark, str(tmp_path))
     steps = [
@@ -87,7 +89,8 @@ def test_only_changed_windows_are_refitted(spark, tmp_path):
         (table(range(-1, 60)), [0, 1]),
     ]
     for number, (features, refitted) in enumerate(steps):
-        assert tuples(store.update(f"step-{number}", features), "window_no") == [(n,) for n in refitted]
+        fitted = store.update(f"step-{number}", features)
+        assert tuples(fitted, "window_no") == [(window_no,) for window_no in refitted]
         full = baselines.winners(window_rows(features))
         assert tuples(store.read(), "start_time", "model_name", "rmse") == tuples(
             full, START_TIME, "model_name", "rmse"

@@ -63,7 +63,7 @@ def test_neighbours_are_found_across_chunks(table, series, window_buffer):
 
 
 def test_densify_spans_each_series_own_range(table, series):
-    expected = [(key, b) for key, rows in series.items() for b in range(rows[0][1], rows[-1][1] + 1)]
+    expected = [(k, b) for k, rows in series.items() for b in range(rows[0][1], rows[-1][1] + 1)]
     assert tuples(densify(table, ["k"]), "k", "bin") == expected
 
 
@@ -101,10 +101,9 @@ def test_runs_go_on_across_chunks(table, series):
 
 
 def test_series_aggregates_reach_every_occupied_chunk(table, series):
-    expected = {
-        (key, len(rows), position // CHUNK_BINS) for key, rows in series.items() for _, position, _ in rows
-    }
-    assert tuples(series_aggregates(in_chunks(table, ["k"]), ["k"], n="count(*)")) == sorted(expected)
+    expected = {(k, len(rows), b // CHUNK_BINS) for rows in series.values() for k, b, _ in rows}
+    counted = series_aggregates(in_chunks(table, ["k"]), ["k"], n="count(*)")
+    assert tuples(counted) == sorted(expected)
 
 
 @pytest.mark.parametrize("lookahead", [0, 24])
@@ -129,8 +128,8 @@ def test_overlaps_count_once(spark):
     periods = [(1, b, b + rng.randrange(-3, 25)) for b in rng.choices(range(-200, 200), k=40)]
     table = spark.createDataFrame(periods * 2, "k int, begin_ms bigint, end_ms bigint")
     pieces = tuples(without_overlaps(table, ["k"], 16), "begin_ms", "end_ms")
-    covered = [instant for begin, end in pieces for instant in range(begin, end)]
-    assert covered == sorted({instant for _, begin, end in periods for instant in range(begin, end)})
+    covered = [t for begin, end in pieces for t in range(begin, end)]
+    assert covered == sorted({t for _, begin, end in periods for t in range(begin, end)})
 
 
 def test_points_find_the_period_that_holds_them(spark):
@@ -155,8 +154,8 @@ def test_a_range_is_the_disjoint_union_of_few_blocks(spark):
     ranges = spark.createDataFrame(list(itertools.product(ends, ends)), "a bigint, b bigint")
     blocks = with_covering_blocks(ranges, "a", "b").collect()
     for first, last in itertools.product(ends, ends):
-        own = [row for row in blocks if (row.a, row.b) == (first, last)]
-        covered = [p for row in own for p in range(row.block << row.level, row.block + 1 << row.level)]
+        own = [(row.block, 2**row.level) for row in blocks if (row.a, row.b) == (first, last)]
+        covered = [block * size + offset for block, size in own for offset in range(size)]
         assert sorted(covered) == list(range(first, last + 1))
         assert len(own) <= 2 * TOP_LEVEL + len(covered) // 2**TOP_LEVEL
 

@@ -39,9 +39,10 @@ def test_features_need_no_python_broadcast_or_single_task(spark, awkward_dir):
 
 def test_only_chunk_edges_are_shuffled_by_whole_series(spark, awkward_dir):
     plan = final_plan(feature_rows(spark, awkward_dir))
-    by_series = re.findall(r"Exchange hashpartitioning\(craft_id#\w+, split#\w+, \d+\).*\n(.*)", plan)
-    assert by_series
-    assert all(re.search(r"Aggregate\(keys?=\[craft_id#\w+, split#\w+, chunk#\w+\]", x) for x in by_series)
+    plan = re.sub(r"#\w+", "", plan)
+    inputs = re.findall(r"Exchange hashpartitioning\(craft_id, split, \d+\).*\n(.*)", plan)
+    assert inputs
+    assert all(re.search(r"Aggregate\(keys?=\[craft_id, split, chunk\]", node) for node in inputs)
 
 
 def test_scans_get_the_split_and_only_the_columns_in_use(spark, awkward_dir):

@@ -16,7 +16,7 @@ from orbitherm.queries import stages
 from orbitherm.queries.inputs import csv_delivery
 from orbitherm.queries.statements import statement
 from orbitherm.reports.releases import metadata_audit
-from orbitherm.sources.feeds import TARGET, TRAIN, MissingColumnError
+from orbitherm.sources.feeds import TARGET, TEST, TRAIN, MissingColumnError
 from orbitherm.sources.predictions import parsed_predictions
 from orbitherm.sources.storage import Folder
 from tests.awkward import arrow_table, write_tables
@@ -60,13 +60,28 @@ def test_preprocessing_fails_on_a_lacking_column(spark, tmp_path):
     assert not workspace.is_complete(Stage.PREPROCESSING)
 
 
+def test_preprocessing_is_complete_once_both_tables_are_written(spark, awkward_dir, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
+    ingestion.adopt(workspace, awkward_dir)
+    for split in (TEST, TEST):
+        preprocessing.preprocess(workspace, [split])
+        assert not workspace.is_complete(Stage.PREPROCESSING)
+    preprocessing.preprocess(workspace, [TRAIN])
+    assert workspace.is_complete(Stage.PREPROCESSING)
+    for split in (TRAIN, TEST):
+        expected = run_statement(statement(f"preprocess_{split}_features"), awkward_dir)
+        assert_same_rows(preprocessing.feature_table(workspace, split), expected)
+
+
 def test_training_fails_without_the_target(spark, finished, tmp_path):
     features = preprocessing.feature_table(finished, TRAIN).drop(TARGET)
     with pytest.raises(MissingColumnError, match=TARGET):
         training.train_and_save(features, "baselines", Folder(spark, str(tmp_path)))
 
 
-def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, stop_before_marker):
+def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(
+    spark, awkward_dir, tmp_path, stop_before_marker
+):
     workspace, delivery = Workspace(spark, str(tmp_path)), csv_delivery(spark, awkward_dir)
     for stage in Stage:
         with stop_before_marker(f"/{stage.name.lower()}/"), pytest.raises(InterruptedError):
@@ -90,7 +105,8 @@ def test_the_whole_application_accounts_for_every_craft(spark, awkward_dir):
     assert rows[1].train_bins > 29 and rows[1].test_bins > 0
     assert rows[1].n_windows == rows[1].n_runs == rows[1].n_predictions == 0
     assert 1 <= rows[2].n_runs <= rows[2].n_windows
-    assert rows[2].n_predictions == rows[2].test_bins == len(stated("resume_stages_after_stop", awkward_dir))
+    test_bins = len(stated("resume_stages_after_stop", awkward_dir))
+    assert rows[2].n_predictions == rows[2].test_bins == test_bins
     assert tuple(rows[10]) == (10, False, 0, 0, 0, 0, 0, 0)
 
 
@@ -136,14 +152,15 @@ def test_craft_without_a_model_are_reported(spark, tmp_path, caplog):
     saaf = [(5, "test", 0, 1.0, 2.0, 3.0, 4.0, at(0))]
     with caplog.at_level(logging.WARNING, "orbitherm"):
         assert stages.predict_test_power(spark, write_tables(tmp_path, saaf=saaf)).count() == 0
-    assert 'Craft without a model: 1, such as {"craft_id":5}' in caplog.text
+    assert 'Craft without a model: 1, such as {"craft_id":5}' in caplog.messages
 
 
 def test_charts_follow_the_filters(finished):
     filters = charts.Filters("sz", (date(2012, 2, 29),) * 2, (date(2016, 2, 28), date(2016, 2, 29)))
     tables = charts.chart_tables(finished, filters)
     features = preprocessing.feature_table(finished, TRAIN).where("bin_start = '2012-02-29'")
-    assert tuples(tables["energy_series"]) == tuples(features, "craft_id", "bin_start", "energy_received_sz")
+    energies = tuples(features, "craft_id", "bin_start", "energy_received_sz")
+    assert tuples(tables["energy_series"]) == energies
     assert tuples(tables["top_command_series"], "craft_id", "place", "command", "n") == tuples(
         tables["top_commands"].where("craft_id = 2")
     )
@@ -166,7 +183,8 @@ def test_the_command_line_writes_charts_and_query_results(finished, awkward_dir,
 def test_the_command_line_ingests_files_from_a_folder(spark, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files/power.csv").write_text("ut_ms,NPWD2372\n5,0.5\n")
-    (tmp_path / "list.csv").write_text("file_path,file_id,craft_id,feed,split\npower.csv,1,7,power,train")
+    listing = "file_path,file_id,craft_id,feed,split\npower.csv,1,7,power,train"
+    (tmp_path / "list.csv").write_text(listing)
     places = {"--workspace": "workspace", "--catalogue": "list.csv", "--files": "files"}
     options = [f"{option}={tmp_path / name}" for option, name in places.items()]
     cli.main(["ingest", *options, "--rename", "NPWD2372", TARGET])

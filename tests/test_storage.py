@@ -52,7 +52,8 @@ def test_a_label_is_stored_once(table):
 
 
 def test_a_stopped_upsert_leaves_the_table_readable(spark, table):
-    failing = spark.range(8).selectExpr("'a' AS k", "id AS bin", "if(id < 7, 0D, raise_error('x')) AS v")
+    value = "if(id < 7, 0D, raise_error('stop')) AS v"
+    failing = spark.range(8).selectExpr("'a' AS k", "id AS bin", value)
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         table.upsert("second", lambda: failing)
     assert tuples(table.read()) == [("a", 1, 1.0), ("a", 2, None)]
@@ -65,12 +66,14 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table, tmp_path):
     rows, files = tuples(table.read()), set(tmp_path.rglob("*"))
     table.compact()
     assert tuples(table.read()) == rows
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"version=000003-compacted"}
+    folders = {Path(name).parent.name for name in table.read().inputFiles()}
+    assert folders == {"version=000003-compacted"}
     assert files < set(tmp_path.rglob("*"))
 
 
 def test_a_lookup_pushes_its_range_down(spark, table):
-    found = table.lookup(spark.createDataFrame([("a", 2), ("b", 5)], "k string, bin bigint"), table.keys)
+    probe = spark.createDataFrame([("a", 2), ("b", 5)], "k string, bin bigint")
+    found = table.lookup(probe, table.keys)
     assert "GreaterThanOrEqual(bin,2)" in final_plan(found)
     assert tuples(found) == [("a", 2, None)]
 

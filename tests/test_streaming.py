@@ -26,7 +26,7 @@ N_PARTS = 3
 
 
 class Landing:
-    """A folder in which the rows of the input tables appear part by part."""
+    """A folder in which the rows of the input tables appear part by part, in random order."""
 
     def __init__(self, spark, source_dir: str, folder: Path):
         self.spark, self.source_dir, self.folder = spark, source_dir, folder
@@ -40,12 +40,10 @@ class Landing:
     def put(self, table: str, part: int, rows) -> None:
         pq.write_table(rows, self.folder / f"{table}.parquet" / f"part-{part}.parquet")
 
-    def deliver(self, part: int, in_order_of_arrival: bool) -> None:
+    def deliver(self, part: int) -> None:
         for table in TABLE_SCHEMAS:
             rows = pq.read_table(table_path(self.source_dir, table))
             rows = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
-            if in_order_of_arrival and "received_at" in rows.column_names:
-                rows = rows.sort_by("received_at")
             size = len(rows) // N_PARTS + 1
             self.put(table, part, rows.slice(part * size, size))
 
@@ -59,11 +57,11 @@ def landing(spark, awkward_dir, tmp_path):
 def check(landing, stop_before_marker):
     """Runs a new job object per part; the second part stops once at each of the given tables."""
 
-    def run(name: str, new_job, *stops: str, in_order_of_arrival: bool = False) -> None:
+    def run(name: str, new_job, *stops: str) -> None:
         for part in range(N_PARTS):
-            landing.deliver(part, in_order_of_arrival)
+            landing.deliver(part)
             for table in stops if part == 1 else ():
-                with stop_before_marker(f"/output/{table}/"), pytest.raises(StreamingQueryException):
+                with stop_before_marker(f"output/{table}/"), pytest.raises(StreamingQueryException):
                     new_job().catch_up()
             result = new_job().catch_up()
         assert_same_rows(result, run_statement(statement(name), landing.source_dir))
@@ -84,7 +82,7 @@ def test_power_bins(spark, landing, check):
     def new_job():
         return PowerBins(landing.stream("power_samples"), landing.output)
 
-    check("stream_power_bins", new_job, "bins", in_order_of_arrival=True)
+    check("stream_power_bins", new_job, "bins")
     late = read_feed(spark, landing.source_dir, "power").where(is_late("ut_ms"))
     assert_same_rows(new_job().late_rows(), late)
 
@@ -136,7 +134,8 @@ def test_predicted_power(spark, landing, check):
 
 def test_live_test_features(landing, check):
     def new_job():
-        return LiveTestFeatures({name: landing.stream(name) for name in CONTEXT_FEEDS}, landing.output)
+        feeds = {name: landing.stream(name) for name in CONTEXT_FEEDS}
+        return LiveTestFeatures(feeds, landing.output)
 
     check("stream_test_features", new_job, "features")
 
