@@ -71,7 +71,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    if args.command is None:
+        for name, function in sorted(all_queries().items()):
+            print(f"{name}: {inspect.getdoc(function)}")
+        return
+    args.command(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
 def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
@@ -85,11 +89,13 @@ def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orbitherm")
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     parsers = {}
     for command in (run, ingest, adopt, preprocess, train, predict, dashboard, query):
         parsers[command] = subparsers.add_parser(command.__name__, help=inspect.getdoc(command))
         parsers[command].set_defaults(command=command)
+    subparsers.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
 
     def option(commands, name: str, **details) -> None:
         for command in commands:

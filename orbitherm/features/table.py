@@ -73,9 +73,9 @@ def merge(totals: Feeds) -> DataFrame:
     }
     for feed in _SPANNING_FEEDS:
         parts[feed] = parts[feed].selectExpr("*", f"true AS has_{feed}")
-    # An outer join forgets its partitioning, so pairs are cheaper than a chain.
-    sparse = _outer(_outer(parts["evtf"], parts["ftl"]), _outer(parts["dmop"], parts["ltdata"]))
-    merged = _outer(_outer(parts["saaf"], parts["power"]), sparse)
+    # The result of an outer join is shuffled again for the next, so the densest blocks come last.
+    counts = _outer(_outer(parts["evtf"], parts["ftl"]), parts["dmop"])
+    merged = _outer(_outer(counts, parts["ltdata"]), _outer(parts["saaf"], parts["power"]))
     return merged.selectExpr("*", *blocks.ENERGY_ITEMS)
 
 

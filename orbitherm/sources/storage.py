@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitherm.session import is_local
+
 _MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"version=(\d+)-(.*)")
 
@@ -23,7 +25,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/orbitherm-{purpose}-{uuid.uuid4().hex}"

@@ -6,6 +6,7 @@ from orbitherm.features.store import FeatureStore
 from orbitherm.features.table import of_split
 from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import CONTEXT_FEEDS, FEEDS, TARGET, TEST, Feeds, of_splits
+from orbitherm.sources.keyed import KeyedTable
 from orbitherm.streaming.job import StreamJob
 
 
@@ -27,3 +28,6 @@ class LiveTestFeatures(StreamJob):
 
     def result(self) -> DataFrame:
         return of_split(self.store.read(), TEST)
+
+    def _keyed_tables(self) -> list[KeyedTable]:
+        return [self.store.history.totals, self.store.history.index, self.store.features]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orbitherm.sources.feeds import TABLE_SCHEMAS
+from orbitherm.sources.keyed import KeyedTable
 
 # A backlog is worked off in batches of about this many bytes.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -60,6 +61,14 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def compact(self) -> None:
+        """Merge the versions of each keyed table to keep batches cheap. Stop the job first."""
+        for table in self._keyed_tables():
+            table.compact()
+
+    def _keyed_tables(self) -> list[KeyedTable]:
+        return [value for value in vars(self).values() if isinstance(value, KeyedTable)]
+
     def _writers(self) -> dict[str, DataStreamWriter]:
         writer = self._stream.writeStream.outputMode(self.output_mode)
         return {"main": writer.foreachBatch(lambda rows, no: self.apply(rows, f"batch-{no}"))}

@@ -84,6 +84,9 @@ class InterpolatedPower(StreamJob):
     def result(self) -> DataFrame:
         return self.bins.read().selectExpr(*SERIES, BIN_START, "n_samples > 0 AS measured", TARGET)
 
+    def _keyed_tables(self) -> list[KeyedTable]:
+        return [self.history.totals, self.history.index, self.bins]
+
     def _changes(self, addition: Addition) -> DataFrame:
         if not self.bins.exists():
             return power_grid(addition.own_totals()["power"])

@@ -55,7 +55,7 @@ def landing(spark, awkward_dir, tmp_path):
 
 @pytest.fixture
 def check(landing, stop_before_marker):
-    """Runs a new job object per part; the second part stops once at each of the given tables."""
+    """Runs a new job per part. The second stops once at each given table; the third compacts."""
 
     def run(name: str, new_job, *stops: str) -> None:
         for part in range(N_PARTS):
@@ -63,6 +63,8 @@ def check(landing, stop_before_marker):
             for table in stops if part == 1 else ():
                 with stop_before_marker(f"output/{table}/"), pytest.raises(StreamingQueryException):
                     new_job().catch_up()
+            if part == 2:
+                new_job().compact()
             result = new_job().catch_up()
         assert_same_rows(result, run_statement(statement(name), landing.source_dir))
 
