@@ -4,16 +4,16 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def all_tasks(spark: SparkSession) -> int:
-    """A number of partitions for steps that cost far more than their bytes suggest.
+def tasks_for(stored: DataFrame) -> int:
+    """A number of partitions that grows with a stored table and occupies every core.
 
-    Adaptive planning merges partitions by size, unless their number is given.
+    It is for steps that cost far more than their bytes suggest, such as parsing or writing many
+    small files: unless the number is given, adaptive planning merges partitions by size.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
 
 
 def side_by_side(spark: SparkSession, function: Callable, items: Iterable) -> list:

@@ -1,4 +1,4 @@
-"""Handing packed windows to numpy inside tasks, a few dozen at a time."""
+"""Handing packed windows to numpy inside tasks, many at a time."""
 
 import sys
 from collections.abc import Callable, Iterator
@@ -13,8 +13,8 @@ from orbitherm.functions.numeric import TOLERANCE
 from orbitherm.models import trees
 from orbitherm.models.windows import MAX_ROWS, WINDOW_KEYS, holdout_positions, packed
 
-# Small enough for the intermediate arrays of a batch to stay in the processor's cache.
-_BATCH_WINDOWS = 48
+# Enough to make the cost of a numpy call small, while a batch's arrays stay at a few megabytes.
+_BATCH_WINDOWS = 96
 
 _KEYS_DDL = "craft_id bigint, chunk bigint, window_no int, start_bin bigint"
 _HOLDOUT = np.array(

@@ -110,12 +110,24 @@ class Grower:
 
 
 def _candidate_splits(x: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's features and thresholds. Candidate 0, like the padding, sends all rows left."""
-    ordered = np.sort(np.where(fit[:, :, None], x, np.nan).transpose(0, 2, 1)).astype(float)
-    window, feature, row = np.nonzero(ordered[:, :, :-1] < ordered[:, :, 1:])
+    """Each window's features and thresholds. Candidate 0, like the padding, sends all rows left.
+
+    Many features divide the fit rows in the same way; only the first such split is kept.
+    """
+    values = np.where(fit[:, :, None], x, np.nan).transpose(0, 2, 1)
+    order = values.argsort()
+    ordered = np.take_along_axis(values, order, 2).astype(float)
+    window, feature, rank = np.nonzero(ordered[:, :, :-1] < ordered[:, :, 1:])
+
+    n_rows = fit.shape[1]
+    left = np.cumsum(1 << order, axis=2)[window, feature, rank]
+    right = (fit @ (1 << np.arange(n_rows)))[window] - left
+    _, firsts = np.unique((window << n_rows) + np.minimum(left, right), return_index=True)
+    window, feature, rank = (part[np.sort(firsts)] for part in (window, feature, rank))
+
     place = 1 + np.arange(len(window)) - np.searchsorted(window, window)
     features = np.zeros((len(x), place.max(initial=0) + 1), np.intp)
     thresholds = np.full(features.shape, np.inf)
-    below, above = ordered[window, feature, row], ordered[window, feature, row + 1]
+    below, above = ordered[window, feature, rank], ordered[window, feature, rank + 1]
     features[window, place], thresholds[window, place] = feature, (below + above) / 2
     return features, thresholds

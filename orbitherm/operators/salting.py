@@ -4,15 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from orbitherm.concurrency import all_tasks
-
 
 def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join that spreads each key of `many` over all tasks by the column `spread_by`.
 
     A row of `one` is copied only for the salts that its key really has.
     """
-    salt = f"pmod(hash({spread_by}), {all_tasks(many.sparkSession)}) AS salt"
-    salted = many.selectExpr("*", salt)
+    n_salts = many.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = many.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS salt")
     copies = salted.select(*keys, "salt").distinct().join(one, list(keys))
     return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitherm.concurrency import all_tasks
+from orbitherm.concurrency import tasks_for
 from orbitherm.functions.csv import present, split_fields, typed
-from orbitherm.functions.sql import EARLIER_ROWS, named, over, quoted, string_array
+from orbitherm.functions.sql import named, quoted, string_array
 from orbitherm.sources.feeds import FEEDS, require_columns
 from orbitherm.sources.storage import Folder, materialize
+from orbitherm.sources.text_files import TextFiles
 
 FILE_KEYS = ("file_id", "craft_id", "feed", "split")
 
@@ -20,7 +21,6 @@ FEED_COLUMNS = {name: kind for feed in FEEDS.values() for name, kind in feed.col
 
 # A file is parsed in blocks of this many lines, so that a large one is shared among tasks.
 _BLOCK_LINES = 4096
-_FINAL_CR = quoted(r"\r\z")
 _FIRST_LINE = quoted(r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)")
 
 
@@ -63,7 +63,7 @@ class Delivery:
             .selectExpr("*", "int(array_position(lines, header_line)) AS header_no")
             .selectExpr("*", f"explode({starts}) AS n_before")
             .selectExpr(*FILE_KEYS, "header", "n_before", block)
-            .repartition(all_tasks(catalogue.sparkSession), "file_id", "n_before")
+            .repartition(tasks_for(catalogue), "file_id", "n_before")
             .selectExpr("*", "posexplode_outer(block) AS (index, raw_line)")
             .where("raw_line != ''")
             .selectExpr(*FILE_KEYS, "header", "n_before + index + 1L AS line_no", "raw_line")
@@ -75,23 +75,19 @@ class Delivery:
     def from_folder(cls, catalogue: DataFrame, folder: str) -> "Delivery":
         """From a catalogue whose `file_path` is relative to `folder`.
 
-        Spark splits large files among tasks. It does not list files of zero bytes, so these count
-        as absent.
+        Large files are split among tasks. Files of zero bytes count as absent.
         """
-        numbered = materialize(_numbered_lines(Folder(catalogue.sparkSession, folder)))
-        splits = materialize(catalogue.join(_file_splits(numbered), "file_path", "left"))
-        lines = (
-            numbered.join(splits, ["file_path", "offset"])
-            .selectExpr("*", f"{_without_end('text', 'line_id')} AS raw_line")
-            .where("line_id != header_id AND raw_line != ''")
-            .selectExpr(
-                *FILE_KEYS, "header", "n_before + line_id - first_id + 1 AS line_no", "raw_line"
-            )
+        texts = TextFiles(Folder(catalogue.sparkSession, folder))
+        splits = materialize(
+            catalogue.select(*FILE_KEYS, "file_path")
+            .join(texts.splits(), "file_path", "left")
+            .selectExpr("*", f"{split_fields('head')} AS header")
         )
-        files = splits.where("offset IS NULL OR n_before = 0").selectExpr(
-            *FILE_KEYS, "file_path", "offset IS NULL AS absent", "header"
+        files = splits.where("coalesce(n_before, 0) = 0").selectExpr(
+            *FILE_KEYS, "file_path", "n_before IS NULL AS absent", "header"
         )
-        return cls(files, lines)
+        lines = texts.lines_of(splits).where("raw_line != ''")
+        return cls(files, lines.select(*FILE_KEYS, "header", "line_no", "raw_line"))
 
     def renamed(self, names: Mapping[str, str]) -> "Delivery":
         """The same delivery with header names translated, for senders who spell them otherwise."""
@@ -165,57 +161,3 @@ def _extras() -> str:
     field = present("get(fields, int(array_position(header, name)) - 1)")
     texts = f"map_from_arrays({names}, transform({names}, name -> {field}))"
     return f"if(header = declared, map(), map_filter({texts}, (name, text) -> text IS NOT NULL))"
-
-
-def _numbered_lines(folder: Folder) -> DataFrame:
-    """Every line under a folder. `line_id` counts up within each split (`offset`) of a file."""
-    location = f"regexp_replace(_metadata.file_path, {quoted('^[^:/]+:(//[^/]*)?')}, '')"
-    path = f"url_decode(replace({location}, '+', '%2B'))"
-    lines = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(
-        f"substring({path}, {len(folder.absolute_path()) + 2}) AS file_path",
-        "_metadata.file_block_start AS offset",
-        "_metadata.file_size AS file_size",
-        "monotonically_increasing_id() AS line_id",
-        "value AS text",
-    )
-
-
-def _file_splits(numbered: DataFrame) -> DataFrame:
-    """One row per split of a file: its first id, the lines before it, and the file's header.
-
-    `open_id` is the id of the file's last line if that lacks its line end.
-    """
-    of_file = over(["file_path"])
-    earlier_lines = f"sum(n_lines) {over(['file_path'], 'offset', EARLIER_ROWS)}"
-    last_id = f"max_by(last_id, offset) {of_file}"
-    return (
-        numbered.groupBy("file_path", "file_size", "offset")
-        .agg(
-            *named(
-                first_id="min(line_id)",
-                last_id="max(line_id)",
-                n_lines="count(*)",
-                n_bytes="sum(octet_length(text) + 1)",
-                top=r"min(if(text IN ('', '\r'), NULL, struct(offset, line_id, text)))",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"min(top) {of_file} AS head",
-            f"if(sum(n_bytes) {of_file} > file_size, {last_id}, NULL) AS open_id",
-        )
-        .selectExpr(
-            "file_path",
-            "offset",
-            "first_id",
-            "open_id",
-            f"coalesce({earlier_lines}, 0) AS n_before",
-            "head.line_id AS header_id",
-            f"{split_fields(_without_end('head.text', 'head.line_id'))} AS header",
-        )
-    )
-
-
-def _without_end(text: str, line_id: str) -> str:
-    return f"if({line_id} = open_id, {text}, regexp_replace({text}, {_FINAL_CR}, ''))"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.concurrency import all_tasks
+from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.sql import over
 from orbitherm.functions.time import format_time, parse_time
@@ -25,7 +25,7 @@ def write_metadata(runs: DataFrame, path: str) -> None:
     opening = f"nvl2(lag(run_no) {over(CRAFT, 'run_no')}, '', '[\\n')"
     closing = f"nvl2(lead(run_no) {over(CRAFT, 'run_no')}, ',', '\\n]')"
     (
-        runs.repartition(all_tasks(runs.sparkSession), "craft_id")
+        runs.repartition(tasks_for(runs), "craft_id")
         .selectExpr("craft_id", "run_no", f"concat({opening}, '    ', {entry}, {closing}) AS line")
         .sortWithinPartitions("craft_id", "run_no")
         .drop("run_no")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitherm.concurrency import all_tasks
+from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.time import format_time, parse_time
 
@@ -13,9 +13,8 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 
     Different years may go to different files, so no task writes the whole of a long series.
     """
-    tasks = all_tasks(predictions.sparkSession)
     (
-        predictions.repartition(tasks, "craft_id", F.year("bin_start"))
+        predictions.repartition(tasks_for(predictions), "craft_id", F.year("bin_start"))
         .sortWithinPartitions("craft_id", "bin_start")
         .selectExpr("craft_id", f"{format_time('bin_start')} AS timestamp", "predicted_value")
         .write.partitionBy("craft_id")

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pandas as pd
 import pytest
@@ -14,7 +15,8 @@ from orbitherm.operators.periods import with_period, without_overlaps
 from orbitherm.operators.ranges import TOP_LEVEL, with_covering_blocks
 from orbitherm.operators.ranking import index_of_least, top_columns
 from orbitherm.operators.resample import densify, interpolate, spans
-from tests.support import tuples
+from orbitherm.operators.salting import salted_join
+from tests.support import final_plan, tuples
 
 SCHEMA = "k int, bin bigint, v double"
 
@@ -160,6 +162,14 @@ def test_a_range_is_the_disjoint_union_of_few_blocks(spark):
         assert len(own) <= 2 * TOP_LEVEL + len(covered) // 2**TOP_LEVEL
 
 
+def test_a_salted_join_is_an_inner_join_without_a_hot_task(spark):
+    many = spark.range(3000).selectExpr("id", "if(id < 2900, 0, id) AS k")
+    one = spark.range(0, 3000, 2).selectExpr("id AS k", "-id AS v")
+    joined = salted_join(many, one, ["k"], "id")
+    assert re.search(r"SortMergeJoin \[k#\w+, salt#", final_plan(joined))
+    assert tuples(joined) == tuples(many.join(one, "k"))
+
+
 def test_ties_go_to_the_first_name_or_the_first_listed(spark):
     top = top_columns({"c": "1", "b": "2", "a": "1", "d": "0"}, 3)
     row = spark.range(1).selectExpr(top, index_of_least(["3D", "1D", "1D"])).first()

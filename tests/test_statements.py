@@ -1,22 +1,37 @@
 """Every query that has a SQL statement returns exactly the statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orbitherm.queries.listing import all_queries
 from orbitherm.queries.statements import has_statement, statement
 from tests.support import assert_same_rows, data_set, run_statement
 
-STATED = [query for name, query in all_queries().items() if has_statement(name)]
+STATED = {name: query for name, query in all_queries().items() if has_statement(name)}
+
+
+@pytest.fixture(scope="module")
+def folders(awkward_dir):
+    return {"awkward": awkward_dir, "shared": data_set("sf0.001")}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Starts the selected queries a few at a time: on small tables, one alone is mostly waiting."""
 
+    def run(name: str, tables: str):
+        return STATED[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    expected = run_statement(statement(query.__name__), awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_dir), expected)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_the_shared_tables(spark, query):
-    data_dir = data_set("sf0.001")
-    assert_same_rows(query(spark, data_dir), run_statement(statement(query.__name__), data_dir))
+@pytest.mark.parametrize("tables", ["awkward", "shared"])
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_equals_its_statement(request, results, folders, name, tables):
+    expected = run_statement(statement(name), folders[tables])
+    assert tables == "shared" or expected.num_rows > 0
+    assert_same_rows(results[request.node.name].result(), expected)
