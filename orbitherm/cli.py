@@ -79,11 +79,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
-    catalogue = read_catalogue(spark, args.catalogue)
+    catalogue = read_catalogue(spark, args.catalogue) if args.catalogue else None
     if args.files:
-        delivery = Delivery.from_folder(catalogue, args.files)
-    else:
+        delivery = Delivery.from_folder(spark, args.files, catalogue)
+    elif catalogue is not None and "body" in catalogue.columns:
         delivery = Delivery.from_bodies(catalogue)
+    else:
+        raise SystemExit("Give --files, or a --catalogue that holds each file's text in `body`")
     return delivery.renamed(dict(args.rename))
 
 
@@ -103,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 
     dates = {"nargs": 2, "type": date.fromisoformat, "default": (None, None), "metavar": "DATE"}
     option(set(parsers) - {query}, "--workspace", required=True, help="the stages' output folder")
-    option([run, ingest], "--catalogue", required=True, help="the list of files, CSV or Parquet")
+    option([run, ingest], "--catalogue", help="a list of the files, as CSV or Parquet")
     option([run, ingest], "--files", help="the folder of the files, unless the list holds them")
     option(
         [run, ingest],

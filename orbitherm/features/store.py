@@ -28,7 +28,7 @@ class FeatureStore:
         return self.features.read().drop("chunk", "change_kind")
 
     def add(self, label: str, feeds: Feeds) -> DataFrame:
-        """Take in one delivery of the six feeds, once per label.
+        """Take in one delivery of the six feeds, once per label. After a stop, repeat it first.
 
         Returns the bins that it changed, with `change_kind` 'inserted' or 'updated'. One row can
         change many: interpolation reaches back from it, and carried values forward.

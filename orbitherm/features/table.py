@@ -97,7 +97,7 @@ def provenance(merged: DataFrame) -> DataFrame:
 
 
 def _without_test_power(feeds: Feeds) -> Feeds:
-    """Test power is what the models are judged by, so it adds neither bins nor values."""
+    """Test power is what the predictions are scored on, so it adds neither bins nor values."""
     return {**feeds, "power": feeds["power"].where(f"split = '{TRAIN}'")}
 
 

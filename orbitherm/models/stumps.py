@@ -15,6 +15,7 @@ from orbitherm.functions.numeric import TOLERANCE
 from orbitherm.functions.sql import named
 from orbitherm.models.thresholds import N_BUCKETS, N_SLOTS, RANGES, TOTAL_SLOT, slots
 from orbitherm.sources.feeds import TARGET
+from orbitherm.sources.literal import small_table
 
 _SCHEMA = (
     "round_no int, feature string, threshold double, n_left bigint,"
@@ -27,7 +28,7 @@ def boost_stumps(features: DataFrame, n_rounds: int = 20, learning_rate: float =
     spark = features.sparkSession
     fleet = features.agg(*named(mean=f"avg({TARGET})", **RANGES)).first()
     if fleet.mean is None:
-        return spark.createDataFrame([], _SCHEMA)
+        return small_table(spark, [], _SCHEMA)
     rows = (
         features.select("*", *named(lows=_literal(fleet.lows), highs=_literal(fleet.highs)))
         .selectExpr(TARGET, f"{slots()} AS slots")
@@ -41,7 +42,7 @@ def boost_stumps(features: DataFrame, n_rounds: int = 20, learning_rate: float =
             stumps.append((len(stumps) + 1, FEATURES[feature_no], cut, *outcome))
     finally:
         rows.unpersist()
-    return spark.createDataFrame(stumps, _SCHEMA)
+    return small_table(spark, stumps, _SCHEMA)
 
 
 def _steps(rows: DataFrame, mean: float, n_rounds: int, learning_rate: float) -> Iterator[tuple]:

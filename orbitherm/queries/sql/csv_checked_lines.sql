@@ -1,5 +1,5 @@
 -- The data lines of the six feeds with their cells by name, and why they cannot be loaded.
-WITH judged AS (
+WITH checked AS (
     SELECT file_id, line_no, map(list(column_name), list(cell)) AS cells,
            string_agg(column_name || '=' || cell, ';' ORDER BY column_name)
                FILTER (NOT list_contains(declared, column_name)) AS extras,
@@ -15,5 +15,5 @@ SELECT file_id, craft_id, feed, split, line_no, raw_line, cells, extras, declare
        CASE WHEN len(fields) != len(header) THEN 'field_count'
             WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason,
        if(reason IS NULL, try_cast(cells[declared[1]] AS BIGINT), NULL) AS time_ms
-FROM $csv_lines JOIN $feed_columns USING (feed) LEFT JOIN judged USING (file_id, line_no)
+FROM $csv_lines JOIN $feed_columns USING (feed) LEFT JOIN checked USING (file_id, line_no)
 WHERE NOT is_header

@@ -1,6 +1,6 @@
 WITH loaded AS (
     SELECT craft_id, split, cells, time_bucket(INTERVAL 15 MINUTE, epoch_ms(time_ms)) AS bin_start
-    FROM $csv_judged_lines WHERE feed = 'ftl' AND time_ms IS NOT NULL
+    FROM $csv_checked_lines WHERE feed = 'ftl' AND time_ms IS NOT NULL
 ), bins AS (
     SELECT craft_id, split,
            unnest(generate_series(min(bin_start), max(bin_start), INTERVAL 15 MINUTE)) AS bin_start

@@ -1,6 +1,6 @@
 -- The loaded CSV rows stand in for the six feed tables.
 WITH loaded AS MATERIALIZED (
-    SELECT craft_id, split, feed, time_ms AS ut_ms, cells FROM $csv_judged_lines WHERE reason IS NULL
+    SELECT craft_id, split, feed, time_ms AS ut_ms, cells FROM $csv_checked_lines WHERE reason IS NULL
 ), saaf AS (
     SELECT *, cells['sa']::DOUBLE AS sa, cells['sx']::DOUBLE AS sx,
            cells['sy']::DOUBLE AS sy, cells['sz']::DOUBLE AS sz

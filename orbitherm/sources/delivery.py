@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orbitherm.concurrency import tasks_for
 from orbitherm.functions.csv import present, split_fields, typed
 from orbitherm.functions.sql import named, quoted, string_array
-from orbitherm.sources.feeds import FEEDS, require_columns
+from orbitherm.sources.feeds import FEEDS, SPLITS, require_columns
 from orbitherm.sources.storage import Folder, materialize
 from orbitherm.sources.text_files import TextFiles
 
@@ -23,6 +23,10 @@ FEED_COLUMNS = {name: kind for feed in FEEDS.values() for name, kind in feed.col
 _BLOCK_LINES = 4096
 _FIRST_LINE = quoted(r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)")
 
+_CRAFT_IN_PATH = r"(?:^|/)craft_(\d+)/"
+_SPLIT_IN_PATH = rf"(?:^|/)({'|'.join(SPLITS)})[^/]*/"
+_FEED_IN_PATH = rf"({'|'.join(FEEDS)})[^/]*\.csv$"
+
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """A list of files with the `FILE_KEYS` and `file_path`, from a `.csv` file or from Parquet."""
@@ -31,6 +35,27 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("bigint") for name in ("file_id", "craft_id")})
 
 
+def catalogue_of(paths: DataFrame) -> DataFrame:
+    """A catalogue of the `file_path`s like `craft_7/training/2010--saaf.csv`.
+
+    A folder's name must begin with the split, and the file's name must hold the feed. Without a
+    craft's folder, the files are those of craft 1.
+    """
+
+    def found(pattern: str) -> str:
+        return f"nullif(regexp_extract(lower(file_path), {quoted(pattern)}, 1), '')"
+
+    return paths.select(
+        "file_path",
+        *named(
+            file_id="xxhash64(file_path)",
+            craft_id=f"coalesce(bigint({found(_CRAFT_IN_PATH)}), 1)",
+            feed=found(_FEED_IN_PATH),
+            split=found(_SPLIT_IN_PATH),
+        ),
+    ).dropna()
+
+
 def declared_columns() -> str:
     """The names of the typed columns of a row's `feed`, in their declared order."""
     cases = " ".join(
@@ -72,15 +97,20 @@ class Delivery:
         return cls(files, lines)
 
     @classmethod
-    def from_folder(cls, catalogue: DataFrame, folder: str) -> "Delivery":
-        """From a catalogue whose `file_path` is relative to `folder`.
+    def from_folder(
+        cls, spark: SparkSession, folder: str, catalogue: DataFrame | None = None
+    ) -> "Delivery":
+        """From the files that a catalogue lists by their `file_path` under `folder`.
 
-        Large files are split among tasks. Files of zero bytes count as absent.
+        Without a catalogue, the paths say what the files are; see `catalogue_of`. Large files are
+        split among tasks. Files of zero bytes count as absent.
         """
-        texts = TextFiles(Folder(catalogue.sparkSession, folder))
+        texts = TextFiles(Folder(spark, folder))
+        found = materialize(texts.splits())
+        listed = catalogue_of(found.where("n_before = 0")) if catalogue is None else catalogue
         splits = materialize(
-            catalogue.select(*FILE_KEYS, "file_path")
-            .join(texts.splits(), "file_path", "left")
+            listed.select(*FILE_KEYS, "file_path")
+            .join(found, "file_path", "left")
             .selectExpr("*", f"{split_fields('head')} AS header")
         )
         files = splits.where("coalesce(n_before, 0) = 0").selectExpr(

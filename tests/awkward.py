@@ -142,6 +142,7 @@ def _values(rng: random.Random, feed: str, time: int) -> list:
     return [rng.choice(ends), rng.choice(_POINTINGS), rng.choice([True, False, None])]
 
 
+# Made up for the tests: each of these is damaged on purpose.
 _DAMAGED_FILES = [
     ("power", None),
     ("power", ""),

@@ -31,12 +31,25 @@ def test_files_on_disk_read_like_the_same_texts_in_a_table(spark, awkward_dir, t
         (folder / file.file_path).write_bytes(file.body.encode())
     (folder / "unlisted.csv").write_text("a\n1\n")
 
-    on_disk = Delivery.from_folder(catalogue.drop("body"), str(folder))
+    on_disk = Delivery.from_folder(spark, str(folder), catalogue)
     in_table = Delivery.from_bodies(catalogue)
     assert tuples(on_disk.files) == tuples(in_table.files)
     assert tuples(on_disk.lines) == tuples(in_table.lines)
 
 
+def test_paths_can_stand_in_for_a_catalogue(spark, tmp_path):
+    known = {
+        "craft_7/testing/2015--SAAF.csv": (7, "saaf", "test"),
+        "training/power--2010.csv": (1, "power", "train"),
+    }
+    for name in [*known, "training/notes.csv", "training/saaf.txt", "old/saaf.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("ut_ms\n1\n")
+    delivery = Delivery.from_folder(spark, str(tmp_path))
+    assert tuples(delivery.lines, "craft_id", "feed", "split") == sorted(known.values())
+    assert tuples(delivery.files, "file_path") == [(name,) for name in known]
+
+
 def test_staged_tables_match_columns_by_name_and_keep_extras(spark, tmp_path):
     delivery = delivery_of(
         spark, ("dmop", "ut_ms,subsystem\n1,A\nx,B"), ("dmop", "station,subsystem,ut_ms\nNNO,C,3")

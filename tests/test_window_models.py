@@ -2,13 +2,17 @@
 
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from orbitherm.features.layout import FEATURE_COLUMNS
 from orbitherm.models import ensembles
+from orbitherm.models.batches import ship_with_tasks
 from orbitherm.models.trees import Grower, Settings
 from orbitherm.models.windows import MAX_ROWS, SEED, holdout_positions, window_rows
 from orbitherm.plans import testing
@@ -78,6 +82,13 @@ def test_trees_depend_on_nothing_but_their_own_fit_rows(random_windows, name):
         assert (alone.predict(x[own]) == together[own]).all()
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    ship_with_tasks(ensembles.__name__)
+    code = "import pickle, sys; sys.modules['orbitherm'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([ensembles._winners, ensembles._apply_saved])
+    subprocess.run([sys.executable, "-c", code], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_ridge_equals_the_primal_solution(spark, either_dir):
     expected = []
     for key, rows in stated("window_scaled_features", either_dir).groupby(WINDOW):
