@@ -7,6 +7,7 @@ WITH present AS (
     FROM present a JOIN present b USING (craft_id, bin_start) WHERE a.name < b.name GROUP BY ALL
 )
 SELECT craft_id,
-       (row_number() OVER (PARTITION BY craft_id ORDER BY n_bins DESC, group_a, group_b))::INT AS place,
+       (row_number() OVER (PARTITION BY craft_id ORDER BY n_bins DESC, group_a, group_b))::INT
+           AS place,
        group_a, group_b, n_bins
 FROM pairs QUALIFY place <= 5

@@ -9,8 +9,10 @@ SELECT file_id,
             WHEN n = 0 THEN 'header_only' ELSE 'has_data' END AS status,
        coalesce(n, 0) AS n_data_lines,
        if(n IS NULL, NULL, concat_ws('', array_to_string(
-           list_sort([c FOR c IN declared IF NOT list_contains(header, c)]), ','))) AS lacking_columns,
+           list_sort([c FOR c IN declared IF NOT list_contains(header, c)]), ',')))
+               AS lacking_columns,
        if(n IS NULL, NULL, concat_ws('', array_to_string(
-           list_sort(list_distinct([c FOR c IN header IF NOT list_contains(declared, c)])), ','))) AS extra_columns,
+           list_sort(list_distinct([c FOR c IN header IF NOT list_contains(declared, c)])), ',')))
+               AS extra_columns,
        if(n IS NULL, NULL, places != list_sort(places)) AS reordered
 FROM placed

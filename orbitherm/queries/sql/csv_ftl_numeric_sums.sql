@@ -12,5 +12,6 @@ WITH loaded AS (
     WHERE feed = 'ftl' AND sql_type IN ('BIGINT', 'DOUBLE PRECISION')
       AND column_name NOT IN ('utb_ms', 'ute_ms', 'point_type', 'flagcomms')
 )
-SELECT craft_id, split, column_name, bin_start, coalesce(sum(value) FILTER (isfinite(value)), 0) AS total
+SELECT craft_id, split, column_name, bin_start,
+       coalesce(sum(value) FILTER (isfinite(value)), 0) AS total
 FROM cells GROUP BY ALL

@@ -2,7 +2,8 @@ WITH lines AS $csv_lines,
 names AS (
     SELECT DISTINCT craft_id, feed, split, unnest(header) AS column_name FROM lines WHERE is_header
 ), sizes AS (
-    SELECT craft_id, feed, split, count(*) FILTER (NOT is_header AND len(fields) = len(header)) AS n_rows
+    SELECT craft_id, feed, split,
+           count(*) FILTER (NOT is_header AND len(fields) = len(header)) AS n_rows
     FROM lines GROUP BY ALL
 )
 SELECT craft_id, feed, split, column_name,

@@ -6,7 +6,8 @@ WITH loaded AS (
     FROM $csv_checked_lines WHERE feed IN ('dmop', 'evtf', 'ftl') AND reason IS NULL
 )
 SELECT file_id, feed, craft_id, split, times[1] AS begin_time, times[2] AS end_time,
-       cells[CASE feed WHEN 'dmop' THEN 'subsystem' WHEN 'evtf' THEN 'description' ELSE 'point_type' END]
+       cells[CASE feed WHEN 'dmop' THEN 'subsystem' WHEN 'evtf' THEN 'description'
+           ELSE 'point_type' END]
            AS text_value,
        if(feed = 'ftl', lower(cells['flagcomms']) = 'true', NULL) AS flagcomms
 FROM loaded

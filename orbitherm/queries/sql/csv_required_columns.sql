@@ -7,7 +7,8 @@ WITH required AS (
     FROM $csv_lines WHERE is_header
 )
 SELECT craft_id, split,
-       coalesce(string_agg(feed || '.' || name, ',' ORDER BY feed, name) FILTER (found IS NULL), '') AS lacking,
+       coalesce(string_agg(feed || '.' || name, ',' ORDER BY feed, name) FILTER (found IS NULL),
+           '') AS lacking,
        (count(*) - count(found))::INT AS n_lacking, count(*) = count(found) AS ready
 FROM required LEFT JOIN present USING (craft_id, split, feed, name)
 GROUP BY craft_id, split

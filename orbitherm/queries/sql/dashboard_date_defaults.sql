@@ -3,7 +3,8 @@ WITH telemetry AS (
            count(*) AS n_bins
     FROM $preprocess_train_features GROUP BY craft_id
 ), predictions AS (
-    SELECT craft_id, min(predicted_at)::DATE AS prediction_start, max(predicted_at)::DATE AS prediction_end,
+    SELECT craft_id, min(predicted_at)::DATE AS prediction_start,
+           max(predicted_at)::DATE AS prediction_end,
            count(predicted_at) AS n_predictions, count(*) FILTER (predicted_at IS NULL) AS n_invalid
     FROM $timed_predictions GROUP BY craft_id
 )

@@ -1,6 +1,8 @@
 WITH marks AS (
-    SELECT craft_id, split, ut_ms, 'start' AS kind FROM evtf WHERE contains(description, 'MAR_UMBRA_START')
-    UNION SELECT craft_id, split, ut_ms, 'end' FROM evtf WHERE contains(description, 'MAR_UMBRA_END')
+    SELECT craft_id, split, ut_ms, 'start' AS kind FROM evtf
+    WHERE contains(description, 'MAR_UMBRA_START')
+    UNION SELECT craft_id, split, ut_ms, 'end' FROM evtf
+    WHERE contains(description, 'MAR_UMBRA_END')
 ), eclipses AS (
     SELECT craft_id, split, ut_ms AS start_ms, lead(ut_ms) OVER in_order AS end_ms
     FROM marks WHERE ut_ms IS NOT NULL

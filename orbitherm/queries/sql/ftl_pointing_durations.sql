@@ -1,4 +1,4 @@
--- Between two neighbouring interval ends or bin edges, a bin is either wholly covered or not at all.
+-- Between two neighbouring interval ends or bin edges, a bin is wholly covered or not at all.
 WITH binned AS (
     SELECT *, unnest(range(floor(utb_ms / 900000)::BIGINT * 900000, ute_ms, 900000)) AS bin_ms
     FROM ftl WHERE utb_ms < ute_ms AND point_type IS NOT NULL
@@ -12,5 +12,6 @@ WITH binned AS (
     FROM edges GROUP BY craft_id, split, bin_ms, point_type, ms
     WINDOW in_bin AS (PARTITION BY craft_id, split, bin_ms, point_type ORDER BY ms)
 )
-SELECT craft_id, split, epoch_ms(bin_ms) AS bin_start, point_type, sum(length_ms)::BIGINT AS covered_ms
+SELECT craft_id, split, epoch_ms(bin_ms) AS bin_start, point_type,
+       sum(length_ms)::BIGINT AS covered_ms
 FROM stretches WHERE depth > 0 GROUP BY ALL

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT * EXCLUDE (lines), generate_subscripts(lines, 1) AS line_no, unnest(lines) AS raw_line
     FROM (
-        SELECT file_id, craft_id, feed, split, regexp_split_to_array(body, '\r?\n') AS lines FROM csv_files
+        SELECT file_id, craft_id, feed, split, regexp_split_to_array(body, '\r?\n') AS lines
+        FROM csv_files
     )
 ), fielded AS (
     SELECT *, [

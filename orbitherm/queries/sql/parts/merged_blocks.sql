@@ -1,7 +1,8 @@
 -- All blocks side by side, before the final fill. The target is null after its last measured bin.
 WITH target AS (
     SELECT craft_id, split, bin_start,
-           if(sum(n_samples) OVER (PARTITION BY craft_id ORDER BY bin_start DESC) > 0, npwd2372, NULL)
+           if(sum(n_samples) OVER (PARTITION BY craft_id ORDER BY bin_start DESC) > 0, npwd2372,
+               NULL)
                AS npwd2372
     FROM $power_interpolated WHERE split = 'train'
 )

@@ -3,7 +3,8 @@ WITH entries AS (
     FROM $metadata_documents
 ), timed AS (
     SELECT *, [
-        if(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = t AND length(t) = 19 AND t >= '0001',
+        if(strftime(try_cast(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = t AND length(t) = 19
+            AND t >= '0001',
            try_cast(t AS TIMESTAMP), NULL)
         FOR t IN [entry ->> 'start_time', entry ->> 'end_time']
     ] AS times

@@ -8,5 +8,6 @@ WITH events AS (
     FROM events GROUP BY craft_id, split
 )
 SELECT craft_id, split, bin_start,
-       [coalesce(len([d FOR d IN given IF contains(d, word)]), 0) FOR word IN $event_keywords] AS counts
+       [coalesce(len([d FOR d IN given IF contains(d, word)]), 0) FOR word IN $event_keywords]
+           AS counts
 FROM bins LEFT JOIN events USING (craft_id, split, bin_start)

@@ -8,8 +8,10 @@ bins AS (
     FROM bins LEFT JOIN means USING (craft_id, split, bin_start)
 ), ends AS (
     SELECT *,
-           last_value(point IGNORE NULLS) OVER (PARTITION BY craft_id, split ORDER BY bin_start) AS a,
-           last_value(point IGNORE NULLS) OVER (PARTITION BY craft_id, split ORDER BY bin_start DESC) AS b
+           last_value(point IGNORE NULLS) OVER (PARTITION BY craft_id, split ORDER BY bin_start)
+               AS a,
+           last_value(point IGNORE NULLS)
+               OVER (PARTITION BY craft_id, split ORDER BY bin_start DESC) AS b
     FROM points
 )
 SELECT craft_id, split, bin_start, coalesce(n_samples, 0) AS n_samples,

@@ -1,6 +1,7 @@
 -- The loaded CSV rows stand in for the six feed tables.
 WITH loaded AS MATERIALIZED (
-    SELECT craft_id, split, feed, time_ms AS ut_ms, cells FROM $csv_checked_lines WHERE reason IS NULL
+    SELECT craft_id, split, feed, time_ms AS ut_ms, cells FROM $csv_checked_lines
+    WHERE reason IS NULL
 ), saaf AS (
     SELECT *, cells['sa']::DOUBLE AS sa, cells['sx']::DOUBLE AS sx,
            cells['sy']::DOUBLE AS sy, cells['sz']::DOUBLE AS sz
@@ -12,8 +13,10 @@ WITH loaded AS MATERIALIZED (
 ), evtf AS (
     SELECT *, cells['description'] AS description FROM loaded WHERE feed = 'evtf'
 ), ltdata AS (
-    SELECT *, cells['sunmars_km']::DOUBLE AS sunmars_km, cells['earth_range_km']::DOUBLE AS earth_range_km,
-           cells['sun_earth_deg']::DOUBLE AS sun_earth_deg, cells['eclipse_min']::DOUBLE AS eclipse_min
+    SELECT *, cells['sunmars_km']::DOUBLE AS sunmars_km,
+           cells['earth_range_km']::DOUBLE AS earth_range_km,
+           cells['sun_earth_deg']::DOUBLE AS sun_earth_deg,
+           cells['eclipse_min']::DOUBLE AS eclipse_min
     FROM loaded WHERE feed = 'ltdata'
     QUALIFY 1 = row_number() OVER (
         PARTITION BY craft_id, split, ut_ms

@@ -1,7 +1,8 @@
 WITH cells AS $feature_values,
 train AS (
     SELECT craft_id, feature, min(value) AS low, max(value) AS high,
-           if(low = high, low, favg(value)) AS train_mean, if(low = high, 1, stddev_pop(value)) AS train_scale
+           if(low = high, low, favg(value)) AS train_mean,
+           if(low = high, 1, stddev_pop(value)) AS train_scale
     FROM cells WHERE split = 'train' GROUP BY craft_id, feature
 )
 SELECT craft_id, feature, train_mean, train_scale,

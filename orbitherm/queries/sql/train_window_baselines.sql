@@ -1,5 +1,6 @@
 WITH winners AS (
-    SELECT *, model_name IS DISTINCT FROM lag(model_name) OVER (PARTITION BY craft_id ORDER BY window_no)
+    SELECT *, model_name IS DISTINCT FROM lag(model_name)
+               OVER (PARTITION BY craft_id ORDER BY window_no)
                AS opens
     FROM $baseline_fits WHERE is_winner
 ), numbered AS (

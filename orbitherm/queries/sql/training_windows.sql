@@ -1,11 +1,13 @@
 WITH features AS $preprocess_train_features,
 starts AS (
     SELECT craft_id,
-           unnest(generate_series(min(bin_start), max(bin_start) - INTERVAL 7 HOUR, INTERVAL 6 HOUR))
-               AS start_time
+           unnest(generate_series(
+               min(bin_start), max(bin_start) - INTERVAL 7 HOUR, INTERVAL 6 HOUR
+           )) AS start_time
     FROM features GROUP BY craft_id
 ), windows AS (
-    SELECT craft_id, (row_number() OVER (PARTITION BY craft_id ORDER BY start_time) - 1)::INT AS window_no,
+    SELECT craft_id, (row_number() OVER (PARTITION BY craft_id ORDER BY start_time) - 1)::INT
+               AS window_no,
            start_time, start_time + INTERVAL 7 HOUR AS end_time
     FROM starts
 ), sized AS (

@@ -1,7 +1,8 @@
 """The results of the queries stated in plain SQL, for DuckDB over the same tables.
 
 The statements are the simplest that give the right rows, with no thought for scale. In one of
-them, `$name` stands for the statement in `sql/name.sql`, or for one of the texts below.
+them, `$name` stands for another statement, for a shared part in `sql/parts/`, or for one of the
+texts below.
 """
 
 import re
@@ -11,6 +12,8 @@ from orbitherm.features import layout
 from orbitherm.models.windows import MAX_ROWS, holdout_positions
 from orbitherm.sources.feeds import FEEDS
 
+_FOLDER = files(__package__) / "sql"
+
 _TEXTS = {
     "command_groups": str(layout.COMMAND_GROUPS),
     "command_pairs": str([list(pair) for pair in layout.COMMAND_PAIRS]),
@@ -34,17 +37,14 @@ _TEXTS = {
 
 def has_statement(name: str) -> bool:
     """Whether the query of this name has a statement."""
-    return _file(name).is_file()
+    return (_FOLDER / f"{name}.sql").is_file()
 
 
 def statement(name: str) -> str:
-    """The statement of this name, with everything that it refers to filled in."""
+    """The statement or part of this name, with everything that it refers to filled in."""
 
     def filled(match: re.Match) -> str:
         return _TEXTS.get(match[1]) or f"(\n{statement(match[1])})"
 
-    return re.sub(r"\$([a-z_]+)", filled, _file(name).read_text())
-
-
-def _file(name: str):
-    return files(__package__) / "sql" / f"{name}.sql"
+    folder = _FOLDER if has_statement(name) else _FOLDER / "parts"
+    return re.sub(r"\$([a-z_]+)", filled, (folder / f"{name}.sql").read_text())

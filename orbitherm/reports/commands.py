@@ -1,5 +1,7 @@
 """What the fleet commands, in finer detail than the counts per group."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from orbitherm.features.totals import with_bin
@@ -77,12 +79,12 @@ def frequent(dmop: DataFrame, share: float = 0.005) -> DataFrame:
 def top_pairs(dmop: DataFrame, k: int = 5) -> DataFrame:
     """Each craft's `k` pairs of command groups that share the most bins, exactly.
 
-    Not all pairs are formed. A pair shares no more bins than either of its groups has, so:
+    Only the groups that can still place are paired:
 
-    1. Counting only the pairs among each bin's k + 1 commonest groups gives a `floor` that the
-       k-th best pair must reach.
-    2. Only groups with at least that many bins are paired for the exact count. A group with a
-       single bin can place only by the order of names, so only among its bin's first k + 1.
+    1. Groups with the very same bins tie in every pair, so only the first k + 1 of them can.
+    2. A pair shares no more bins than either of its groups has. Counting only the pairs among each
+       bin's k + 1 commonest groups gives a `floor` that the k-th best pair reaches, and so its
+       groups too.
     """
     present = materialize(
         with_bin(dmop.where(f"length(subsystem) >= {GROUP_LENGTH}"))
@@ -90,36 +92,38 @@ def top_pairs(dmop: DataFrame, k: int = 5) -> DataFrame:
         .distinct()
         .selectExpr("*", f"{chunk_of('bin')} AS chunk")
     )
-    in_bin = ["craft_id", "chunk", "bin"]
-    supports = series_aggregates(present, ["craft_id", "name"], support="count(*)")
-    ranked = materialize(
-        present.join(supports, ["craft_id", "name", "chunk"]).selectExpr(
-            "*",
-            f"row_number() {over(in_bin, 'support DESC, name')} AS by_support",
-            f"row_number() {over(in_bin, 'name')} AS by_name",
-        )
+    of_chunk = ["craft_id", "chunk"]
+    supports = series_aggregates(
+        present, ["craft_id", "name"], support="count(*)", bins_hash="bit_xor(xxhash64(bin))"
     )
+    supports = _first(supports, k + 1, [*of_chunk, "support", "bins_hash"], "name")
+    groups = materialize(present.join(supports, [*of_chunk, "name"]).drop("bins_hash", "place"))
+
+    commonest = _first(groups, k + 1, [*of_chunk, "bin"], "support DESC, name")
     floors = (
-        _ranked_pairs(ranked.where(f"by_support <= {k + 1}"), k)
+        _ranked_pairs(commonest, k)
         .where(f"place = {k}")
         .selectExpr("craft_id", "n_bins AS floor")
-        .join(ranked.select("craft_id", "chunk").distinct(), "craft_id")
-    )
-    candidates = ranked.join(floors, ["craft_id", "chunk"], "left").where(
-        f"support >= coalesce(floor, 1) AND (support > 1 OR by_name <= {k + 1})"
+        .join(groups.select(*of_chunk).distinct(), "craft_id")
     )
+    candidates = groups.join(floors, of_chunk, "left").where("support >= coalesce(floor, 1)")
     return _ranked_pairs(candidates, k)
 
 
+def _first(rows: DataFrame, n: int, partition: Sequence[str], order: str) -> DataFrame:
+    """Each partition's first `n` rows with their `place`; Spark drops the rest before shuffling."""
+    placed = rows.selectExpr("*", f"row_number() {over(partition, order)} AS place")
+    return placed.where(f"place <= {n}")
+
+
 def _ranked_pairs(groups: DataFrame, k: int) -> DataFrame:
-    place = f"row_number() {over(CRAFT, 'n_bins DESC, group_a, group_b')} AS place"
-    return (
+    pairs = (
         groups.groupBy("craft_id", "chunk", "bin")
         .agg(*named(names="sort_array(collect_list(name))"))
         .selectExpr("*", "posexplode(names) AS (index, group_b)")
         .selectExpr("*", "explode(slice(names, 1, index)) AS group_a")
         .groupBy("craft_id", "group_a", "group_b")
         .agg(*named(n_bins="count(*)"))
-        .selectExpr("craft_id", place, "group_a", "group_b", "n_bins")
-        .where(f"place <= {k}")
     )
+    best = _first(pairs, k, CRAFT, "n_bins DESC, group_a, group_b")
+    return best.select("craft_id", "place", "group_a", "group_b", "n_bins")

@@ -97,8 +97,13 @@ def top_commands(
     features: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Each craft's ten most frequent commands in the range; all totals are 0 if it is empty."""
-    sums = {name: f"sum(if(in_range, {feature(name)}, 0))" for name in CHART_COMMANDS}
-    totals = _marking_dates(features, "bin_start", start, end).groupBy("craft_id")
+    # No range separates the bins that follow a day's midnight, so they are summed beforehand.
+    part_start = f"least(bin_start, {midnight('bin_start')} + INTERVAL 15 MINUTES)"
+    parts = features.groupBy("craft_id", *named(part_start=part_start)).agg(
+        *named(**{name: f"sum({feature(name)})" for name in CHART_COMMANDS})
+    )
+    sums = {name: f"sum(if(in_range, {name}, 0))" for name in CHART_COMMANDS}
+    totals = _marking_dates(parts, "part_start", start, end).groupBy("craft_id")
     return ranked_commands(totals.agg(*named(**sums)), "craft_id")
 
 

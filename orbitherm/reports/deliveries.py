@@ -17,18 +17,17 @@ _TABLE = ["craft_id", "feed", "split"]
 
 def file_audit(delivery: Delivery) -> DataFrame:
     """Each file's `status`, its data lines, and how its header departs from the feed's."""
-    known, declared = delivery.of_feeds(*FEEDS), declared_columns()
-    counts = known.lines.groupBy("file_id").agg(*named(n_lines="count(*)"))
+    declared = declared_columns()
     status = """CASE
         WHEN absent THEN 'absent'
         WHEN header IS NULL THEN 'empty'
-        WHEN n_lines IS NULL THEN 'header_only'
+        WHEN n_data_lines = 0 THEN 'header_only'
         ELSE 'has_data'
     END AS status"""
-    return known.files.join(counts, "file_id", "left").selectExpr(
+    return delivery.of_feeds(*FEEDS).files.selectExpr(
         "file_id",
         status,
-        "coalesce(n_lines, 0) AS n_data_lines",
+        "n_data_lines",
         f"{_listed(f'array_except({declared}, header)')} AS lacking_columns",
         f"{_listed(f'array_except(header, {declared})')} AS extra_columns",
         f"array_intersect(header, {declared}) != array_intersect({declared}, header) AS reordered",

@@ -68,7 +68,7 @@ def declared_columns() -> str:
 class Delivery:
     """Listed CSV files. A file's first non-empty line is its header; the others are data lines.
 
-    `files` has the `FILE_KEYS`, `file_path`, `absent` and `header` (null if there is none).
+    `files` has the `FILE_KEYS`, `file_path`, `absent`, `header` (or null) and `n_data_lines`.
     `lines` has the `FILE_KEYS`, `header`, `line_no` (from 1, counting every line) and `raw_line`.
     """
 
@@ -79,13 +79,14 @@ class Delivery:
     def from_bodies(cls, catalogue: DataFrame) -> "Delivery":
         """From a catalogue that holds each file's text in `body`, null for an absent file."""
         headed = catalogue.selectExpr(
-            "*", f"nullif(regexp_extract(body, {_FIRST_LINE}, 1), '') AS header_line"
+            "*",
+            f"nullif(regexp_extract(body, {_FIRST_LINE}, 1), '') AS header_line",
+            r"split(replace(body, '\r\n', '\n'), '\n') AS lines",
         ).selectExpr("*", f"{split_fields('header_line')} AS header")
         starts = f"sequence(header_no, size(lines), {_BLOCK_LINES})"
         block = f"slice(lines, n_before + 1, {_BLOCK_LINES}) AS block"
         lines = (
-            headed.selectExpr("*", r"split(replace(body, '\r\n', '\n'), '\n') AS lines")
-            .selectExpr("*", "int(array_position(lines, header_line)) AS header_no")
+            headed.selectExpr("*", "int(array_position(lines, header_line)) AS header_no")
             .selectExpr("*", f"explode({starts}) AS n_before")
             .selectExpr(*FILE_KEYS, "header", "n_before", block)
             .repartition(tasks_for(catalogue), "file_id", "n_before")
@@ -93,8 +94,7 @@ class Delivery:
             .where("raw_line != ''")
             .selectExpr(*FILE_KEYS, "header", "n_before + index + 1L AS line_no", "raw_line")
         )
-        files = headed.selectExpr(*FILE_KEYS, "file_path", "body IS NULL AS absent", "header")
-        return cls(files, lines)
+        return cls(_files(headed, "body IS NULL", "array_size(array_remove(lines, ''))"), lines)
 
     @classmethod
     def from_folder(
@@ -113,9 +113,7 @@ class Delivery:
             .join(found, "file_path", "left")
             .selectExpr("*", f"{split_fields('head')} AS header")
         )
-        files = splits.where("coalesce(n_before, 0) = 0").selectExpr(
-            *FILE_KEYS, "file_path", "n_before IS NULL AS absent", "header"
-        )
+        files = _files(splits.where("coalesce(n_before, 0) = 0"), "n_before IS NULL", "n_nonempty")
         lines = texts.lines_of(splits).where("raw_line != ''")
         return cls(files, lines.select(*FILE_KEYS, "header", "line_no", "raw_line"))
 
@@ -145,6 +143,11 @@ class Delivery:
         return self.of_feeds(*feeds).split_lines().transform(_parsed, feeds)
 
 
+def _files(rows: DataFrame, absent: str, n_nonempty_lines: str) -> DataFrame:
+    n_data_lines = f"greatest({n_nonempty_lines} - 1L, 0) AS n_data_lines"
+    return rows.selectExpr(*FILE_KEYS, "file_path", f"{absent} AS absent", "header", n_data_lines)
+
+
 def _parsed(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """Feeds share one conversion where their n-th columns have one type, to keep the code small."""
     places, texts, values, faults, columns = {}, {}, {}, [], defaultdict(list)

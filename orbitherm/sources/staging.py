@@ -38,7 +38,7 @@ def stage(delivery: Delivery, version: Version) -> None:
         "nvl2(reason, raw_line, NULL) AS raw_line",
         "nvl2(reason, 'rejected', 'loaded') AS dataset",
     )
-    files = delivery.files.selectExpr("*", "'listed' AS dataset")
+    files = delivery.files.selectExpr("* EXCEPT (n_data_lines)", "'listed' AS dataset")
     writer = stack([lines, files]).write.mode("append")
     writer.partitionBy("dataset", "feed", "split").parquet(version.path)
 
@@ -72,7 +72,7 @@ class StagedTables:
         return self._read("dataset = 'rejected'").select(*_QUARANTINE)
 
     def files(self) -> DataFrame:
-        """The listed files, as in `Delivery.files`."""
+        """The listed files, each with its path and header, and whether it was absent."""
         return self._read("dataset = 'listed'").select(*FILE_KEYS, "file_path", "absent", "header")
 
     def summary(self, *keys: str) -> DataFrame:

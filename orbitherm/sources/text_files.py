@@ -12,6 +12,7 @@ from orbitherm.sources.storage import Folder, materialize
 
 _SPLIT = ["uri", "offset"]
 _SCHEME_AND_HOST = quoted("^[^:/]+:(//[^/]*)?")
+_IS_EMPTY = r"text IN ('', '\r')"
 _FINAL_CR = quoted(r"\r\z")
 
 
@@ -34,8 +35,9 @@ class TextFiles:
     def splits(self) -> DataFrame:
         """One row per split of a file.
 
-        It has the file's relative `file_path`, its first non-empty line `head`, and `n_before`,
-        the lines in earlier splits. The other columns are for `lines_of`.
+        It has the file's relative `file_path`, its number of non-empty lines `n_nonempty`, the
+        first of them, `head`, and `n_before`, the lines in earlier splits. The other columns are
+        for `lines_of`.
         """
         of_file = over(["uri"])
         path = f"url_decode(replace(regexp_replace(uri, {_SCHEME_AND_HOST}, ''), '+', '%2B'))"
@@ -45,8 +47,9 @@ class TextFiles:
                 first_id="min(line_id)",
                 last_id="max(line_id)",
                 n_lines="count(*)",
+                n_empty=f"count_if({_IS_EMPTY})",
                 n_bytes="sum(octet_length(text) + 1)",
-                own_top=r"min(if(text IN ('', '\r'), NULL, struct(offset, line_id, text)))",
+                own_top=f"min(if({_IS_EMPTY}, NULL, struct(offset, line_id, text)))",
             )
         )
         return summaries.selectExpr(
@@ -57,6 +60,7 @@ class TextFiles:
             f"substring({path}, {len(self._folder.absolute_path()) + 2}) AS file_path",
             f"{_without_end('top.text', 'top.line_id')} AS head",
             f"coalesce(sum(n_lines) {over(['uri'], 'offset', EARLIER_ROWS)}, 0) AS n_before",
+            f"sum(n_lines - n_empty) {of_file} AS n_nonempty",
             *_SPLIT,
             "first_id",
             "unended_id",

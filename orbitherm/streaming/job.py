@@ -8,16 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orbitherm.sources.feeds import TABLE_SCHEMAS
 from orbitherm.sources.keyed import KeyedTable
 
-# A backlog is worked off in batches of about this many bytes.
-MAX_BATCH_BYTES = 256 * 2**30
+# By default, Spark would skip a new file whose time stamp is a week older than the newest seen.
+_MAX_FILE_AGE = "36500d"
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int = 256 * 2**30
+) -> DataFrame:
     """An input table as a stream of the Parquet files that appear in it, oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_MAX_FILE_AGE)
     # As a pattern, the path matches a table that is a single file as well as a folder.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+    return reader.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 class StreamJob(ABC):

@@ -97,3 +97,12 @@ def test_pair_ranking_is_exact_with_crowded_bins_and_ties(spark):
         expected += [(craft, place, *pair, n) for place, (pair, n) in enumerate(best, 1)]
     dmop = spark.createDataFrame(arrow_table("dmop", rows * 2))
     assert tuples(commands.top_pairs(dmop)) == expected
+
+
+def test_pair_ranking_does_not_pair_a_crowd_that_shares_its_bins(spark):
+    dmop = spark.range(300_000).selectExpr(
+        "1L AS craft_id",
+        f"id % 3 * {BIN_MS} AS ut_ms",
+        "lpad(conv(id div 3, 10, 36), 4, '0') AS subsystem",
+    )
+    assert tuples(commands.top_pairs(dmop)) == [(1, n, "0000", f"000{n}", 3) for n in range(1, 6)]

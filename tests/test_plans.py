@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from orbitherm.features.layout import ENERGIES
-from orbitherm.queries import dashboard, features, resampling
+from orbitherm.queries import dashboard, deliveries, features, resampling
 from orbitherm.queries.inputs import feature_rows, stored_columns
 from orbitherm.reports.dashboard import energy_series
 from orbitherm.sources.feeds import FEEDS
@@ -51,6 +51,11 @@ def test_scans_get_the_split_and_only_the_columns_in_use(spark, awkward_dir):
     assert not re.search("received_at|npwd9104|sx:double|description|point_type", plan)
 
 
+def test_auditing_files_shuffles_nothing(spark, awkward_dir):
+    plan = final_plan(deliveries.csv_file_audit(spark, awkward_dir))
+    assert scans(plan) == {"csv_files": 1} and "Exchange" not in plan
+
+
 def test_chart_dates_reach_the_scan(spark, awkward_dir):
     table = stored_columns(spark, awkward_dir, *ENERGIES)
     plan = final_plan(energy_series(table, "sx", date(2012, 1, 1), date(2012, 3, 1)))

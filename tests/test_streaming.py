@@ -1,5 +1,6 @@
 """Each streaming job, fed in several batches and stopped on the way, ends with the batch result."""
 
+import os
 import random
 from pathlib import Path
 
@@ -102,6 +103,27 @@ def test_a_clock_that_runs_ahead_makes_no_other_craft_late(landing):
     assert tuples(result, "craft_id", "n_samples") == [(1, 2), (2, 1)]
 
 
+def test_a_bin_processed_on_two_days_is_the_sum_of_its_parts(spark, landing):
+    job = PowerBins(landing.stream("power_samples"), landing.output)
+    columns = ["craft_id", "split", "bin", "part", "n", "total", "peak"]
+    updates = [(at(0), 1, 1.0, 1.0), (at(0), 2, 5.0, 4.0), (at(1440), 1, 1.0, 1.0)]
+    for number, update in enumerate(updates):
+        job.apply(spark.createDataFrame([(1, "test", 0, *update)], columns), f"batch-{number}")
+    assert tuples(job.result(), "n_samples", "mean_power", "max_power") == [(3, 2.0, 4.0)]
+
+
+def test_a_backlog_is_cut_into_batches_and_old_files_are_not_skipped(spark, landing):
+    job = DistinctCommandCounts(read_stream(spark, str(landing.folder), "dmop", 1), landing.output)
+    for parts in ([0, 1], [2]):
+        for part in parts:
+            landing.put("dmop", part, arrow_table("dmop", [(1, "test", part, "ATTT", at(0))]))
+        if parts == [2]:
+            os.utime(landing.folder / "dmop.parquet/part-2.parquet", (1e9, 1e9))
+        result = job.catch_up()
+    assert tuples(result, "n_commands") == [(3,)]
+    assert len(list(Path(landing.output, "counts").iterdir())) == 3
+
+
 def test_interpolated_power(landing, check):
     def new_job():
         return InterpolatedPower(landing.stream("power_samples"), landing.output)
