@@ -58,6 +58,11 @@ class Folder:
         files, location = self._locate(self.path)
         return files.makeQualified(location).toUri().getPath().rstrip("/")
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        files, location = self._locate(self.path)
+        return files.makeQualified(location).toString().rstrip("/")
+
     def names(self) -> list[str]:
         """The names in the folder; none if it does not exist."""
         files, location = self._locate(self.path)
@@ -69,23 +74,29 @@ class Folder:
         files, location = self._locate(f"{self.path}/{name}")
         return files.exists(location)
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; fails if it exists."""
         files, location = self._locate(f"{self.path}/{name}")
         stream = files.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         files, location = self._locate(f"{self.path}/{name}")
         stream = files.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def _locate(self, path: str):
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
