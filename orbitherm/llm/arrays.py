@@ -33,6 +33,17 @@ def arrow_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
 
+def packed_lists(flat: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each list."""
+    buffers = [None, pa.py_buffer(bounds * flat.itemsize), pa.py_buffer(flat)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def byte_strings(binaries: pa.Array) -> list[bytes]:
+    """Like `to_pylist`, which takes ten times as long for short values."""
+    return binaries.to_numpy(zero_copy_only=False).tolist()
+
+
 def portions(sizes: np.ndarray, max_size: int, max_items: int | None = None) -> Iterator[slice]:
     """Consecutive slices of at most `max_size` in all. A larger item is a portion of its own."""
     bounds = bounds_of(sizes)

@@ -6,17 +6,17 @@ each piece's ends are projected back through the alignment.
 """
 
 import re
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from orbitherm.llm.arrays import arrow_lists, bounds_of, portions
+from orbitherm.llm.arrays import arrow_lists, bounds_of, byte_strings, packed_lists, portions
 from orbitherm.llm.normalisation import Normaliser
 from orbitherm.llm.piece_model import read_settings, without_normalisation
 from orbitherm.llm.tasks import BLOCK_BYTES, map_texts, read_model, ship_package
@@ -68,14 +68,15 @@ class PieceCodec:
         space = self._normaliser.space
         return text.replace(space, _CUT + space).replace(space + _CUT, space)
 
-    def _segment(self, words: list[bytes]) -> Iterator[bytes]:
+    def _segment(self, words: list[bytes]) -> list[bytes]:
         """Each word's packed ids. An unknown piece has no fixed size, and is minus its size."""
-        unknown = self._segmenter.unk_id()
-        for word, ids in zip(words, self._segmenter.encode(words, num_threads=1)):
-            if unknown in ids:
-                surfaces = self._segmenter.encode(word.decode(), out_type=str)
-                ids = [-len(text.encode()) if n == unknown else n for n, text in zip(ids, surfaces)]
-            yield array("i", ids).tobytes()
+        id_lists = self._segmenter.encode(words, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(id_lists), np.int32)
+        if len(unknown := np.flatnonzero(ids == self._segmenter.unk_id())):
+            piece_lists = self._segmenter.encode(words, out_type=bytes, num_threads=1)
+            surfaces = list(chain.from_iterable(piece_lists))
+            ids[unknown] = [-len(surfaces[place]) for place in unknown]
+        return byte_strings(packed_lists(ids, bounds_of(list(map(len, id_lists)))))
 
     def _project(self, packed: bytes, origins: np.ndarray) -> Encoding:
         ids = np.frombuffer(packed, np.int32)

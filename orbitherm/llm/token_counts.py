@@ -14,7 +14,7 @@ import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from orbitherm.llm.arrays import sums
+from orbitherm.llm.arrays import byte_strings, sums
 from orbitherm.llm.tasks import read_model, text_column
 from orbitherm.llm.words import BY_SPACE, Words
 
@@ -119,7 +119,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def count(texts: list[bytes]) -> list[np.ndarray]:
         words = Words.of(texts, BY_SPACE)
-        distinct = map(automaton.value.count, words.vocabulary.to_pylist())
+        distinct = map(automaton.value.count, byte_strings(words.vocabulary))
         n_pieces = np.fromiter(distinct, np.int32)[words.ids]
         n_unknown = sums(n_pieces == 0, words.bounds)
         return [words.counts, sums(n_pieces, words.bounds) + n_unknown, n_unknown]

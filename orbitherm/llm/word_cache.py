@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orbitherm.llm.arrays import arrow_lists
+from orbitherm.llm.arrays import arrow_lists, byte_strings
 from orbitherm.llm.words import Words
 
 # Together they keep a cache near 100 MB. What it cannot hold is encoded again when it recurs.
@@ -22,7 +22,7 @@ class WordCache:
 
     def encode(self, words: Words) -> list[bytes]:
         """The packed ids of each text."""
-        known, distinct = self._known, words.vocabulary.to_pylist()
+        known, distinct = self._known, byte_strings(words.vocabulary)
         packed = list(map(known.get, distinct))
         if missing := [number for number, ids in enumerate(packed) if ids is None]:
             new = [distinct[number] for number in missing]

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from orbitherm.llm.arrays import bounds_of, ranges
+from orbitherm.llm.arrays import bounds_of, byte_strings, packed_lists, ranges
 
 _SPACE = ord(" ")
 _ROLL = np.uint64(0x9E3779B97F4A7C15)
@@ -33,8 +33,7 @@ class Words:
         inside = data != ord(separator)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(data[inside])]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        coded = packed_lists(data[inside], bounds_of(ends - starts)).dictionary_encode()
         bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
         return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
 
@@ -48,7 +47,7 @@ class Words:
 
         A text with fewer words has none, or with `short_as_one` one of all the words that it has.
         """
-        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist())
+        distinct = map(xxhash.xxh3_64_intdigest, byte_strings(self.vocabulary))
         padded_bounds = bounds_of(self.counts + size - 1)
         padded = np.zeros(padded_bounds[-1] + size, np.uint64)
         padded[ranges(padded_bounds[:-1], self.counts)] = np.fromiter(distinct, np.uint64)[self.ids]
