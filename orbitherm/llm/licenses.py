@@ -61,7 +61,7 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFram
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lowered. A span has
     its `start` and exclusive `end` in words from 0, the `template`'s index and `label`, and their
     `similarity`. Every exact place is a span, overlapping ones too; an inexact span gives way to a
-    more similar one that covers half of it. A null or empty text has no words, no spans and score 0.
+    better fitting one that covers half of it. A null or empty text has no spans and the score 0.
     """
     wordings = [_Wording(template, _words(template.text.encode())) for template in templates]
     if any(wording.n_grams < 1 for wording in wordings):
@@ -101,7 +101,7 @@ def _diagonals(texts: DataFrame, wordings: Sequence[_Wording]) -> DataFrame:
         .groupBy("document", "template", "n_grams", "max_shift", "min_votes", "diagonal")
         .agg(
             *named(
-                # A set, so that a repeated row does not vote twice. It is no larger than a template.
+                # A set, so that a repeated row does not vote twice. The template bounds it.
                 votes="size(collect_set(place))",
                 first_hit="min(position)",
                 last_hit="max(position)",
@@ -152,22 +152,25 @@ def _candidates(diagonals: DataFrame) -> DataFrame:
 def _verified(
     words: list[bytes], candidates: list[dict] | None, wordings: Sequence[_Wording]
 ) -> list[dict]:
-    spans = []
+    spans, fits = [], []
+    best_fit = np.zeros(len(words) if candidates else 0)
     for candidate in candidates or ():
         wording = wordings[candidate["template"]]
         start, end = max(candidate["start"], 0), min(candidate["end"], len(words))
-        share = similarity(words[start:end], wording.words)
-        if share >= wording.template.min_similarity:
+        n_common = common_words(words[start:end], wording.words)
+        similarity = n_common / max(end - start, len(wording.words))
+        if similarity >= wording.template.min_similarity:
             found = {"start": start, "end": end, "label": wording.template.label}
-            spans.append(candidate | found | {"similarity": share})
-    best = np.zeros(len(words) if spans else 0)
-    for span in sorted(spans, key=lambda span: span["similarity"]):
-        best[span["start"] : span["end"]] = span["similarity"]
-    return [s for s in spans if np.mean(best[s["start"] : s["end"]] > s["similarity"]) < 0.5]
+            spans.append(candidate | found | {"similarity": similarity})
+            # Between wordings that differ in one word, the unmatched words of both sides decide.
+            fits.append(n_common / (end - start + len(wording.words)))
+            best_fit[start:end] = best_fit[start:end].clip(fits[-1])
+    beaten = [best_fit[span["start"] : span["end"]] > fit for span, fit in zip(spans, fits)]
+    return [span for span, where in zip(spans, beaten) if where.mean() < 0.5]
 
 
-def similarity(passage: Sequence[bytes], wording: Sequence[bytes]) -> float:
-    """The longest common subsequence as a share of the longer side, by bit-parallel alignment."""
+def common_words(passage: Sequence[bytes], wording: Sequence[bytes]) -> int:
+    """The length of the longest common subsequence, by bit-parallel alignment."""
     places = dict.fromkeys(wording, 0)
     for place, word in enumerate(wording):
         places[word] |= 1 << place
@@ -175,7 +178,7 @@ def similarity(passage: Sequence[bytes], wording: Sequence[bytes]) -> float:
     for word in passage:
         matching = unmatched & places.get(word, 0)
         unmatched = (unmatched + matching | unmatched - matching) & everything
-    return (len(wording) - unmatched.bit_count()) / max(len(passage), len(wording))
+    return len(wording) - unmatched.bit_count()
 
 
 def _words(text: bytes) -> list[bytes]:

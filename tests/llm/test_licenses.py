@@ -15,7 +15,11 @@ from tests.llm.corpus import (
 )
 from tests.support import tuples
 
-PHRASES = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
+PHRASES = {
+    "mit": "under the mit license",
+    "apache-2": "apache license version 2",
+    "cc-by-nc": "cc by nc",
+}
 
 
 def plain_findings(text: str | None) -> dict:
@@ -36,7 +40,8 @@ def plain_findings(text: str | None) -> dict:
 
 
 def assert_base_findings(spark, data_dir: str) -> dict:
-    found, rows = by_id(queries.license_findings(spark, data_dir)), table_rows(data_dir, "documents")
+    found = by_id(queries.license_findings(spark, data_dir))
+    rows = table_rows(data_dir, "documents")
     assert len(found) == len(rows)
     for row in rows:
         own = found[row["doc_id"]]
@@ -68,7 +73,8 @@ def test_edited_notices_are_found_across_diagonals(spark, rng):
     for number, row in by_id(licenses.scan(documents(spark, texts), NOTICES)).items():
         n_words = len(alphanumeric_words(NOTICES[number].text))
         [span] = row["spans"]
-        assert (span["label"], span["start"], span["end"]) == (NOTICES[number].label, 30, 31 + n_words)
+        assert (span["template"], span["start"], span["end"]) == (number, 30, 31 + n_words)
+        assert row["labels"] == [NOTICES[number].label]
         assert row["score"] == (n_words - 1) / (n_words + 1)
 
 
@@ -87,8 +93,9 @@ def test_votes_alone_are_not_enough(spark, rng):
 
 def test_overlapping_places_repeated_rows_and_null_ids(spark):
     values = "(1L, 'a a a a a'), (1L, 'a a a a a'), (1L, 'b'), (NULL, 'b a a a a')"
-    found = licenses.scan(spark.sql(f"FROM VALUES {values} AS t(doc_id, text)"), [Template("t", "a a a a")])
-    assert tuples(found, "doc_id", "spans.start") == [(None, [1]), (1, []), (1, [0, 1]), (1, [0, 1])]
+    docs = spark.sql(f"FROM VALUES {values} AS t(doc_id, text)")
+    found = tuples(licenses.scan(docs, [Template("t", "a a a a")]), "doc_id", "spans.start")
+    assert found == [(None, [1]), (1, []), (1, [0, 1]), (1, [0, 1])]
 
 
 def test_no_rows_and_unusable_templates(spark):
@@ -99,10 +106,10 @@ def test_no_rows_and_unusable_templates(spark):
 
 @settings(deadline=None, database=None)
 @given(st.text("abc", max_size=15), st.text("abc", min_size=1, max_size=15))
-def test_similarity_is_the_longest_common_subsequence(passage, wording):
+def test_common_words_are_the_longest_common_subsequence(passage, wording):
     row = [0] * (len(wording) + 1)
     for word in passage:
         above, row = row, [0]
         for place, other in enumerate(wording):
             row.append(above[place] + 1 if word == other else max(row[-1], above[place + 1]))
-    assert licenses.similarity(passage, wording) == row[-1] / max(len(passage), len(wording))
+    assert licenses.common_words(passage, wording) == row[-1]
