@@ -57,7 +57,8 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototype
     if dimensions < 24 or dimensions % 8:
         raise ValueError("dimensions must be a multiple of 8, and at least 24")
     ship_package(docs.sparkSession)
-    counts_ddl, bundles_ddl = "lang string, gram bigint, n bigint", "lang string, part array<bigint>"
+    counts_ddl = "lang string, gram bigint, n bigint"
+    bundles_ddl = "lang string, part array<bigint>"
     counts_schema, bundles_schema = arrow_schema(counts_ddl), arrow_schema(bundles_ddl)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

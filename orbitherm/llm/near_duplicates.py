@@ -92,9 +92,13 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The documents that share `buckets`, with the total size of those as their `centrality`."""
     entries = originals.selectExpr("doc_id", "n_copies", "explode(buckets) AS bucket")
-    shared = materialize(entries.groupBy("bucket").agg(*named(n_rows="count(*)")).where("n_rows > 1"))
-    totals = named(centrality="sum(n_rows)", n_copies="max(n_copies)", buckets="collect_set(bucket)")
-    return lookup(entries, shared, "bucket", "doc_id").groupBy("doc_id").agg(*totals)
+    sizes = entries.groupBy("bucket").agg(*named(n_rows="count(*)"))
+    totals = {"centrality": "sum(n_rows)", "n_copies": "max(n_copies)"}
+    return (
+        lookup(entries, materialize(sizes.where("n_rows > 1")), "bucket", "doc_id")
+        .groupBy("doc_id")
+        .agg(*named(**totals, buckets="collect_set(bucket)"))
+    )
 
 
 def _shingle_sets(docs: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -126,7 +130,8 @@ def _confirmed(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
     degrees = ends.groupBy("doc_id").agg(*named(n_rows="count(*)"))
     hubs = hot_keys(materialize(degrees), "doc_id")
 
-    signed = spread_join(pairs, sets.selectExpr("doc_id AS a", "signature AS minima"), "a", hubs, "b")
+    signatures = sets.selectExpr("doc_id AS a", "signature AS minima")
+    signed = spread_join(pairs, signatures, "a", hubs, "b")
     agreeing = "size(filter(signature, (minimum, place) -> minimum = minima[place]))"
     likely = (
         spread_join(signed, sets.withColumnRenamed("doc_id", "b"), "b", hubs, "a")

@@ -111,8 +111,8 @@ class Normaliser:
             return source, starts.astype(np.int32), widths
         sizes = widths.copy()
         sizes[replaced] = self._rules.replacement_sizes(targets[replaced])
-        places, from_rule = ranges(np.where(replaced, targets, starts), sizes), replaced.repeat(sizes)
-        data = source.take(places, mode="clip")
+        places = ranges(np.where(replaced, targets, starts), sizes)
+        data, from_rule = source.take(places, mode="clip"), replaced.repeat(sizes)
         data[from_rule] = self._rules.replacements[places[from_rule]]
         return data, starts.astype(np.int32), sizes
 

@@ -60,11 +60,12 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     while at < len(message):
         key, at = _varint(message, at)
         number, wire_type = divmod(key, 8)
-        if wire_type == _VARINT:
-            value, at = _varint(message, at)
+        if wire_type in _FIXED_SIZES:
+            value = _FIXED_SIZES[wire_type]
         else:
-            size, at = _varint(message, at) if wire_type == _SIZED else (_FIXED_SIZES[wire_type], at)
-            value, at = message[at : at + size], at + size
+            value, at = _varint(message, at)
+        if wire_type != _VARINT:
+            value, at = message[at : at + value], at + value
         yield number, value
 
 

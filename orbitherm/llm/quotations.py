@@ -34,11 +34,11 @@ def conversations(messages: DataFrame) -> DataFrame:
     is a thread, and a null sequence is the earliest; equal sequences are ordered by a hash.
     """
     parsed = materialize(_parsed(messages))
-    closest = "max(struct(-level, original)) FILTER (WHERE original IS NOT NULL)"
+    closest = "(max(struct(-level, original)) FILTER (WHERE original IS NOT NULL)).original"
     replies = (
         _traced_passages(parsed)
         .groupBy("node")
-        .agg(*named(parent=f"({closest}).original", n_quoted="count(*)", n_linked="count(original)"))
+        .agg(*named(parent=closest, n_quoted="count(*)", n_linked="count(original)"))
     )
     tree = materialize(parsed.select("node").join(replies, "node", "left"))
     placed = reply_order(tree).join(tree.drop("parent"), "node")

@@ -4,7 +4,8 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload FROM pages
 ), responses AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS response
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id)
+                  AS response
     FROM payloads
 )
 SELECT page_id,
@@ -23,10 +24,12 @@ WITH RECURSIVE words AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS shingle
+           unnest([array_to_string(w[i:i + 2], ' ')
+                   FOR i IN range(1, greatest(len(w) - 1, 2))]) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), common AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
@@ -53,13 +56,15 @@ WITH words AS (
 ), windows AS (
     SELECT doc_id, item_id, width,
            unnest(range(1, len(w) - width + 2)) AS place,
-           unnest([array_to_string(w[i:i + width - 1], ' ') FOR i IN range(1, len(w) - width + 2)]) AS phrase
+           unnest([array_to_string(w[i:i + width - 1], ' ')
+                   FOR i IN range(1, len(w) - width + 2)]) AS phrase
     FROM words JOIN widths ON doc_id IS NOT NULL OR width = least(len(w), 10)
 ), hits AS (
     SELECT d.doc_id, i.item_id, d.place, d.width, d.place - i.place AS diagonal
     FROM windows d JOIN windows i USING (phrase) WHERE d.doc_id IS NOT NULL AND i.doc_id IS NULL
 ), chains AS (
-    SELECT *, place - dense_rank() OVER (PARTITION BY doc_id, item_id, diagonal ORDER BY place) AS chain
+    SELECT *, place - dense_rank() OVER (PARTITION BY doc_id, item_id, diagonal ORDER BY place)
+                  AS chain
     FROM hits
 ), matches AS (
     SELECT doc_id, item_id::VARCHAR AS item, range(min(place), max(place + width)) AS covered

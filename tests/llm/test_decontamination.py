@@ -60,7 +60,7 @@ def test_matches_are_those_of_a_plain_search(spark, rng, search):
         row, matches = found[number], plain_matches(text, items, search.window)
         assert [tuple(match.values()) for match in row["matches"]] == matches
         assert row["n_words"] == len(alphanumeric_words(text))
-        assert row["n_hit"] == len({start + n for start, length, *_ in matches for n in range(length)})
+        assert row["n_hit"] == len({at + n for at, length, *_ in matches for n in range(length)})
         assert row["item_ids"] == sorted({match[2] for match in matches})
         assert row["contaminated"] == bool(matches)
 
@@ -75,12 +75,14 @@ def test_only_documents_with_a_whole_window_go(spark, rng, search):
         " ".join(item[9:]),
         None,
     ]
-    docs = with_clashing_columns(documents(spark, texts)).coalesce(1).replace({2: None}, subset="doc_id")
+    docs = with_clashing_columns(documents(spark, texts)).coalesce(1)
+    docs = docs.replace({2: None}, subset="doc_id")
     items = benchmark(spark, [(1, " ".join(item)), (None, "item without an ID")])
     kept = drop_contaminated(docs, items, search)
     assert tuples(kept) == tuples(docs.where("doc_id IS NULL OR doc_id > 2"))
     found = contamination(docs, items, search).where("contaminated")
-    assert tuples(found, "doc_id", "matches.start", "item_ids") == [(0, [400_000], ["1"]), (1, [1], [])]
+    expected = [(0, [400_000], ["1"]), (1, [1], [])]
+    assert tuples(found, "doc_id", "matches.start", "item_ids") == expected
 
 
 def test_empty_tables(spark):

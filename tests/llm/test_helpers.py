@@ -75,7 +75,7 @@ def test_a_lookup_broadcasts_only_what_is_small(spark, request):
 
 
 def test_numbers_follow_the_order_across_partitions(spark):
-    rows = spark.range(0, 400_000, 1, 5).selectExpr("id * 7919 % 400000 AS place", "sha1(string(id))")
+    rows = spark.range(0, 400_000, 1, 5).selectExpr("id * 7919 % 400000", "sha1(string(id))")
     assert numbered(rows.toDF("place", "load"), "place").where("number != place").isEmpty()
 
 

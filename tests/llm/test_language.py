@@ -41,7 +41,8 @@ def plain_profile(text: str) -> np.ndarray:
     letters = [0, *(ord(c.lower()[0]) if c.isalpha() else 0 for c in text), 0]
     counts = Counter(gram for gram in zip(letters, letters[1:], letters[2:]) if gram[1])
     return sum(
-        round(4 * n**0.5) * signs(a, 2) * signs(b, 1) * signs(c, 0) for (a, b, c), n in counts.items()
+        round(4 * n**0.5) * signs(a, 2) * signs(b, 1) * signs(c, 0)
+        for (a, b, c), n in counts.items()
     )
 
 
@@ -93,7 +94,8 @@ def test_nothing_learned(spark):
 
 def test_held_out_accuracy(spark, shared_dir):
     found = by_id(queries.predicted_languages(spark, shared_dir))
-    held_out = [row for row in table_rows(shared_dir, "documents") if found[row["doc_id"]]["held_out"]]
+    rows = table_rows(shared_dir, "documents")
+    held_out = [row for row in rows if found[row["doc_id"]]["held_out"]]
     right = [found[row["doc_id"]]["lang_pred"] == row["lang"] for row in held_out]
     assert 0.15 < len(held_out) / len(found) < 0.25
     assert np.mean(right) > 0.97

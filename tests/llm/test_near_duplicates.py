@@ -37,12 +37,13 @@ def plain_groups(texts, minhash: MinHash) -> list[tuple]:
         return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, bool(words)))}
 
     def similar(a: set, b: set) -> bool:
-        common = len(a & b)
-        return common > 0 and 100 * common >= round(100 * minhash.threshold) * (len(a) + len(b) - common)
+        common, percent = len(a & b), round(100 * minhash.threshold)
+        return common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
 
     sets = list(map(shingles, texts))
     ids = range(len(texts))
-    least = least_reached(ids, [(a, b) for a, b in combinations(ids, 2) if similar(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(ids, 2) if similar(sets[a], sets[b])]
+    least = least_reached(ids, links)
     return [(n, len(sets[n]), least[n], least[n] == n) for n in ids]
 
 
@@ -60,8 +61,8 @@ def test_groups_are_those_of_all_pairs(spark, rng, either_join):
         base = drifting = made_up_words(rng, n_words)
         for _ in range(60):
             drifting = edited(rng, drifting, 1, [1])
-            variants = [edited(rng, base, rng.randint(1, 5)), drifting, base[: rng.randint(1, n_words)]]
-            texts += map(" ".join, variants)
+            cut_short = base[: rng.randint(1, n_words)]
+            texts += map(" ".join, [edited(rng, base, rng.randint(1, 5)), drifting, cut_short])
     at_threshold = [f"w{n}" for n in range(22)]
     texts += [" ".join(at_threshold), " ".join(at_threshold[:19]), "TWO\twords", *ODD_TEXTS, None]
     rng.shuffle(texts)

@@ -75,7 +75,8 @@ def test_spans_cut_the_original_text(spark, model_path, rng):
     for number, text in enumerate(texts):
         row, source = found[number], (text or "").encode()
         assert row["ids"] == library.encode(source)
-        assert b"".join(source[a:b] for a, b in zip(row["starts"], row["ends"], strict=True)) == source
+        spans = zip(row["starts"], row["ends"], strict=True)
+        assert b"".join(source[start:end] for start, end in spans) == source
         assert decoded[number]["text"] == library.decode(row["ids"])
 
 

@@ -11,15 +11,16 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 def write_tables(spark, folder, rows, items):
     docs = with_clashing_columns(small_table(spark, rows, DOCUMENTS))
     docs.write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_table(spark, items, "item_id bigint, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs.columns
 
 
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path, rng):
-    item = prose(rng, 30)
+    item, table = prose(rng, 30), " | ".join(made_up_words(rng, 80))
     clean = {n: prose(rng, rng.randint(60, 300)) for n in range(40)} | {40: prose(rng, 100_000)}
     planted = {
-        "quality_rules": {100: None, 101: "", 102: "spam " * 80, 103: " | ".join(made_up_words(rng, 80))},
+        "quality_rules": {100: None, 101: "", 102: "spam " * 80, 103: table},
         "language_id": {110: prose(rng, 80, "αλ φα βη τα γα μα δε λο".split())},
         "near_duplicates": {120: clean[0], 121: clean[40] + " and a little more"},
         "decontamination": {130: f"{prose(rng, 50)} {item} {prose(rng, 50)}"},

@@ -28,7 +28,8 @@ def plain_counts(text: str | None) -> dict:
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = list(zip(words, words[1:], words[2:]))
     frequency = Counter(windows)
-    repeated = {i + j for i, window in enumerate(windows) if frequency[window] > 1 for j in range(3)}
+    starts = [start for start, window in enumerate(windows) if frequency[window] > 1]
+    repeated = {start + n for start in starts for n in range(3)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -60,7 +60,7 @@ def test_odd_texts_and_unknown_words(spark, tmp_path):
     Tokenizer(word_piece_model(["w", "##w", "##www", "x", "Two", "##ords"])).save(str(path))
     texts = [*ODD_TEXTS, "x words " * 300_000]
     found = by_id(count_tokens(with_clashing_columns(documents(spark, texts)), str(path)))
-    counts = {texts[n]: (row["n_words"], row["n_tokens"], row["n_unknown"]) for n, row in found.items()}
+    counts = {texts[n]: tuple(row.values())[1:] for n, row in found.items()}
     assert counts[None] == counts[""] == counts[" "] == (0, 0, 0)
     assert counts["Two words"] == (2, 3, 0)
     assert counts["12 345 !?"] == (3, 3, 3)
@@ -72,5 +72,6 @@ def test_repeated_rows_null_ids_and_no_rows(spark, tmp_path):
     path = tmp_path / "vocabulary.txt"
     path.write_text("a\n##a\n")
     rows = spark.sql("FROM VALUES (1L, 'aa'), (1L, 'aa'), (NULL, 'a') AS t(doc_id, text)")
-    assert tuples(count_tokens(rows, str(path)), "doc_id", "n_tokens") == [(None, 1), (1, 2), (1, 2)]
+    found = count_tokens(rows, str(path))
+    assert tuples(found, "doc_id", "n_tokens") == [(None, 1), (1, 2), (1, 2)]
     assert count_tokens(documents(spark, []), str(path)).count() == 0

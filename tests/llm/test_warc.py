@@ -78,14 +78,16 @@ def test_damage_costs_only_what_it_touches():
     blocks = frame(RECORD.replace(b"5\r\n\r\nhello", b"400000\r\n\r\n" + b"x" * 400_000))
     assert outcomes(b"") == []
     assert outcomes(blocks + flipped + good) == [Record, ArchiveError, Record]
-    assert outcomes(frame(RECORD * 2) + frame(RECORD, write_content_size=False)) == [ArchiveError, Record]
+    unsized = frame(RECORD, write_content_size=False)
+    assert outcomes(frame(RECORD * 2) + unsized) == [ArchiveError, Record]
     assert outcomes(good + good[:-9]) == outcomes(good + b"junk" + good) == [Record, ArchiveError]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, files.MAX_WHOLE_FILE_BYTES], ids=["stream", "whole"])
+@pytest.mark.parametrize("whole_file_bytes", [0, files.MAX_WHOLE_FILE_BYTES])
 def test_payloads_survive_the_trip(spark, tmp_path, rng, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(files, "MAX_WHOLE_FILE_BYTES", whole_file_bytes)
-    texts = [*(prose(rng, 60) for _ in range(300)), *ODD_TEXTS, RECORD.decode(), prose(rng, 500_000)]
+    texts = [prose(rng, 60) for _ in range(300)]
+    texts += [*ODD_TEXTS, RECORD.decode(), prose(rng, 500_000)]
     urls = [None, "", "http://example.com/a b\r\nWARC-Type: revisit", "http://example.com/é"]
     rows = pages(spark, [(n, urls[n % 4], text) for n, text in enumerate(texts)]).coalesce(2)
     folder = tmp_path / "with space"
@@ -102,10 +104,11 @@ def test_payloads_survive_the_trip(spark, tmp_path, rng, monkeypatch, whole_file
 
 def test_large_equal_payloads_are_revisited(spark, tmp_path, either_join):
     large, small = "é" * 500, "x" * 999
-    rows = [(n, "u", large) for n in [*range(400), 399, None]] + [(500, "u", small), (501, "u", small)]
+    rows = [(n, "u", large) for n in [*range(400), 399, None]]
+    rows += [(500, "u", small), (501, "u", small)]
     warc.write_archives(pages(spark, rows), str(tmp_path))
     records = warc.read_archives(spark, str(tmp_path))
-    large_digest, small_digest = (hashlib.sha1(text.encode()).hexdigest() for text in (large, small))
+    large_digest, small_digest = (hashlib.sha1(t.encode()).hexdigest() for t in (large, small))
     assert tuples(warc.captures(records).drop("url")) == [
         *((n, 1000, large_digest, "revisit", 399) for n in [None, *range(399)]),
         *[(399, 1000, large_digest, "response", None)] * 2,
