@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def tasks_for(stored: DataFrame) -> int:
@@ -16,6 +16,11 @@ def tasks_for(stored: DataFrame) -> int:
     return max(stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
 
 
+def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle over all partitions rows that are about to multiply, however small they still are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, function: Callable, items: Iterable) -> list:
     """`function` of each item, for chains of short jobs that would leave executors idle alone."""
     with ThreadPoolExecutor() as pool:

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from orbitherm.features.layout import COMMAND_GROUPS, COMMAND_PAIRS, COMMANDS, ENERGIES, PACKED
+from orbitherm.features.layout import (
+    COMMAND_GROUPS,
+    COMMAND_PAIRS,
+    COMMANDS,
+    ENERGIES,
+    PACKED,
+    further_columns,
+)
 from orbitherm.features.totals import mean_of
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.solar import energy_received
@@ -13,10 +20,10 @@ from orbitherm.operators.neighbours import with_neighbours
 from orbitherm.operators.resample import densify, interpolate, repeat_over_bins
 from orbitherm.sources.feeds import ANGLES, ORBIT_FIGURES, SERIES, TARGET
 
-# Select items for the energies of a row that has the mean angles and the distance to the Sun.
-ENERGY_ITEMS = tuple(
-    f"{energy_received(angle, 'sunmars_km')} AS {name}" for name, angle in zip(ENERGIES, ANGLES)
-)
+# The energies of a row that has the mean angles and the distance to the Sun.
+ENERGY_FORMULAS = {
+    name: energy_received(angle, "sunmars_km") for name, angle in zip(ENERGIES, ANGLES)
+}
 
 
 def zeros(column: str) -> str:
@@ -25,8 +32,8 @@ def zeros(column: str) -> str:
 
 
 def angle_means(angle_totals: DataFrame) -> DataFrame:
-    """`n_rows` and the mean of each angle, in the bins that hold a row."""
-    means = [f"{mean_of(angle)} AS {angle}" for angle in ANGLES]
+    """`n_rows` and the mean of each angle and further feature, in the bins that hold a row."""
+    means = [f"{mean_of(name)} AS {name}" for name in (*ANGLES, *further_columns(angle_totals))]
     return angle_totals.selectExpr(*SERIES, "bin", "n_rows", *means)
 
 
@@ -73,6 +80,7 @@ def unambiguous_orbit_rows(ltdata: DataFrame) -> DataFrame:
 def orbit_grid(orbit_totals: DataFrame) -> DataFrame:
     """The whole orbit row in force at each bin's start, from the first row's bin to the last's."""
     rows = in_chunks(orbit_totals.select(*SERIES, "bin", "orbit", "n_early"), SERIES)
+    figures = [*ORBIT_FIGURES, *further_columns(orbit_totals.select("orbit.*"))]
     last = bin_of("coalesce(orbit_after.source_ms - 1, orbit.source_ms)")
     reaches = with_neighbours(rows, SERIES, before=["n_early"], after=["orbit"]).selectExpr(
         *SERIES,
@@ -80,11 +88,11 @@ def orbit_grid(orbit_totals: DataFrame) -> DataFrame:
         "if(n_early_before IS NULL AND n_early > 0, bin - 1, bin) AS first_bin",
         f"{last} AS last_bin",
         "orbit.source_ms",
-        *[f"{finite(f'orbit.{name}')} AS {name}" for name in ORBIT_FIGURES],
+        *[f"{finite(f'orbit.{name}')} AS {name}" for name in figures],
     )
-    repeated = repeat_over_bins(reaches, "first_bin", "last_bin")
+    repeated = repeat_over_bins(reaches, SERIES, "first_bin", "last_bin")
     in_force = [
-        f"if(bin >= source_bin, {name}, NULL) AS {name}" for name in ("source_ms", *ORBIT_FIGURES)
+        f"if(bin >= source_bin, {name}, NULL) AS {name}" for name in ("source_ms", *figures)
     ]
     return repeated.selectExpr(*SERIES, "bin", *in_force)
 
@@ -93,4 +101,4 @@ def with_energies(means: DataFrame, orbit: DataFrame) -> DataFrame:
     """Add the four energies to binned angles; they are null where the orbit grid has no bin."""
     keys = [*SERIES, "bin"]
     distances = orbit.select(*keys, "sunmars_km").hint("merge")
-    return means.join(distances, keys, "left").selectExpr("*", *ENERGY_ITEMS)
+    return means.join(distances, keys, "left").select("*", *named(**ENERGY_FORMULAS))

@@ -1,23 +1,47 @@
-"""Stored per-bin totals, and how much of a series' past a new delivery brings into play."""
+"""Stored per-bin totals, and which stretches of a series a new delivery brings into play.
+
+A new row changes nothing before its feed's previous row, and nothing after the next place where the
+feed gives all its columns values of their own. Between the two lies a *stretch* of chunks. Each is
+recomputed as a series of its own, from its totals and from every feed's nearest chunk on each side.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.functions.sql import named, over
-from orbitherm.operators.chunks import chunk_of
+from orbitherm.functions.numeric import is_finite
+from orbitherm.functions.solar import energy_received
+from orbitherm.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, named, over, string_array
+from orbitherm.operators.chunks import CHUNK_BINS, chunk_of
 from orbitherm.operators.stack import stack
-from orbitherm.sources.feeds import SERIES, TARGET, Feeds
+from orbitherm.sources.feeds import ANGLES, FEEDS, ORBIT_FIGURES, SERIES, TARGET, Feeds
 from orbitherm.sources.keyed import KeyedTable, TotalsTable
 from orbitherm.sources.storage import materialize
 
 CHUNK_KEYS = (*SERIES, "chunk")
 
+# Select items that make a stretch a series: its `split` then also says which chunks it revises.
+AS_SERIES = ("craft_id", "struct(split AS name, first_chunk, last_chunk) AS split")
+
+_INDEX_KEYS = ["feed", *CHUNK_KEYS]
+_EACH_CHUNK = "explode(sequence(first_chunk, last_chunk)) AS chunk"
+
+# When a bin's totals give every column of their feed a value. Those of the other feeds always do.
+_IS_FULL = {
+    "power": f"{TARGET}_n > 0",
+    "saaf": " AND ".join(f"{angle}_n > 0" for angle in ANGLES),
+    "ltdata": " AND ".join(is_finite(f"orbit.{name}") for name in ORBIT_FIGURES)
+    + f" AND {energy_received('0', 'orbit.sunmars_km')} IS NOT NULL",
+}
+
 
 class History:
-    """The totals of all deliveries so far, with an index of the chunks that each feed occupies."""
+    """The totals of all deliveries so far, with an index of the chunks that each feed occupies.
+
+    The index says whether a chunk has a full bin, and in `full_bins` which of its first 64 are.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.totals = TotalsTable(spark, f"{path}/totals", ["feed", *CHUNK_KEYS, "bin"])
-        self.index = KeyedTable(spark, f"{path}/index", ["feed", "has_value", *CHUNK_KEYS])
+        self.totals = TotalsTable(spark, f"{path}/totals", [*_INDEX_KEYS, "bin"])
+        self.index = KeyedTable(spark, f"{path}/index", _INDEX_KEYS)
 
     def add(self, label: str, totals: Feeds) -> "Addition":
         """Add the totals of one delivery, once per label."""
@@ -26,15 +50,19 @@ class History:
             for feed, rows in totals.items()
         )
         touched = self.totals.add(label, tagged)
-        # Orbit rows are filed under the bin after theirs, and power rows may have no value.
-        own_bin = "bin - if(n_early > 0, 1, 0)" if "ltdata" in totals else "bin"
-        chunks = touched.selectExpr(
-            "feed",
-            f"coalesce({TARGET}_n > 0, true) AS has_value",
-            *SERIES,
-            f"{chunk_of(own_bin)} AS chunk",
+        chunks = self.index.upsert(label, lambda: self._index_rows(touched, tuple(totals)))
+        return Addition(self, tuple(totals), touched, chunks)
+
+    def _index_rows(self, touched: DataFrame, feeds: tuple) -> DataFrame:
+        whole = self.totals.lookup(touched, _INDEX_KEYS) if self.index.exists() else touched
+        cases = " ".join(f"WHEN '{feed}' THEN {_IS_FULL.get(feed, 'true')}" for feed in feeds)
+        is_full, place = f"CASE feed {cases} END", f"int(pmod(bin, {CHUNK_BINS}))"
+        return whole.groupBy(*_INDEX_KEYS).agg(
+            *named(
+                has_full_bin=f"count_if({is_full}) > 0",
+                full_bins=f"bit_or(if({is_full} AND {place} < 64, shiftleft(1L, {place}), 0))",
+            )
         )
-        return Addition(self, tuple(totals), touched, self.index.upsert(label, chunks.distinct))
 
 
 class Addition:
@@ -47,58 +75,115 @@ class Addition:
         """The totals of the bins that it touched: all there are, if it was the first."""
         return self._by_feed(self._totals)
 
-    def reach(self) -> DataFrame:
-        """For each series that it touched, the chunks that have to be looked at again.
+    def stretches(self) -> DataFrame:
+        """The disjoint stretches, `first_chunk` to `last_chunk`, outside which nothing changes.
 
-        New rows change nothing before their feed's previous row, which gives `revise_from`. To
-        compute the bins from there to `last_chunk` takes, once more, the previous row of every
-        feed that goes on, which gives `read_from`. All that older rows can add are carried
+        `anchors` are the feeds' nearest chunks on both sides. All that the rest can add are carried
         values, as they stand at the end of `seed_chunk`.
         """
-        index = self._history.index
-        touched = self._chunks.selectExpr(*index.keys, "chunk AS touched")
-        chunks = (
-            index.read()
-            .join(touched, index.keys, "left")
-            .selectExpr("*", f"min(touched) {over(SERIES)} AS first_touched")
-            .where("first_touched IS NOT NULL")
+        changes_from = ", ".join(f"if({f}.touched, {_start(f)}, NULL)" for f in self._feeds)
+        changes_to = ", ".join(f"if({f}.touched, {_end(f)}, NULL)" for f in self._feeds)
+        marked = self._occupied_chunks().select(
+            *CHUNK_KEYS,
+            *named(
+                changes_from=f"least(NULL, {changes_from})",
+                changes_to=f"greatest(NULL, {changes_to})",
+                seed_chunk=_previous("true"),
+                before=self._anchors(_previous),
+                after=self._anchors(_next),
+            ),
+        )
+        continues = (
+            f"max(changes_to) {over(SERIES, 'chunk', EARLIER_ROWS)} >= chunk"
+            f" OR min(changes_from) {over(SERIES, 'chunk DESC', ROWS_SO_FAR)} < chunk"
         )
-        chunks = _step_back(chunks, "first_touched", "revise_from")
-        chunks = _step_back(chunks, "revise_from", "read_from")
         return materialize(
-            chunks.groupBy(*SERIES, "revise_from", "read_from").agg(
+            marked.selectExpr("*", f"if({continues}, 0, 1) AS opens")
+            .selectExpr("*", f"sum(opens) {over(SERIES, 'chunk', ROWS_SO_FAR)} AS stretch_no")
+            .groupBy(*SERIES, "stretch_no")
+            .agg(
                 *named(
-                    last_chunk="max(chunk) + 1",
-                    seed_chunk="max(if(chunk < revise_from, chunk, NULL))",
-                    power_goes_on="bool_or(feed = 'power' AND chunk >= revise_from)",
+                    first_chunk="min(changes_from)",
+                    last_chunk="max(changes_to)",
+                    seed_chunk="min_by(seed_chunk, chunk)",
+                    anchors="concat(min_by(before, chunk), max_by(after, chunk))",
                 )
             )
+            .where("first_chunk IS NOT NULL")
         )
 
-    def totals_in(self, reach: DataFrame) -> Feeds:
-        """The totals from which the revised bins can be computed."""
-        needed = self._history.totals.lookup(chunks_from(reach, "read_from"), CHUNK_KEYS)
-        return self._by_feed(materialize(needed))
+    def totals_for(self, stretches: DataFrame) -> Feeds:
+        """The totals from which each stretch can be computed, keyed `AS_SERIES`."""
+        inside = stretches.selectExpr("*", f"explode({string_array(self._feeds)}) AS feed")
+        needed = stack(
+            [inside.selectExpr("*", _EACH_CHUNK), stretches.selectExpr("*", "inline(anchors)")]
+        )
+        totals = self._history.totals.lookup(needed, _INDEX_KEYS)
+        values = totals.drop(*CHUNK_KEYS).columns
+        return self._by_feed(
+            materialize(totals.join(needed, _INDEX_KEYS).selectExpr(*AS_SERIES, *values))
+        )
+
+    def _occupied_chunks(self) -> DataFrame:
+        """One row per touched series and chunk, with each feed's index entry or null."""
+        index = self._history.index.read().join(self._chunks, list(SERIES), "left_semi")
+        touched = self._chunks.selectExpr(*_INDEX_KEYS, "true AS touched")
+        entry = "struct(touched, has_full_bin, full_bins)"
+        entries = {feed: f"max({entry}) FILTER (WHERE feed = '{feed}')" for feed in FEEDS}
+        return index.join(touched, _INDEX_KEYS, "left").groupBy(*CHUNK_KEYS).agg(*named(**entries))
+
+    def _anchors(self, nearest) -> str:
+        items = (f"struct('{f}' AS feed, {_anchor(f, nearest)} AS chunk)" for f in self._feeds)
+        return f"array({', '.join(items)})"
 
     def _by_feed(self, totals: DataFrame) -> Feeds:
         return {feed: totals.where(f"feed = '{feed}'") for feed in self._feeds}
 
 
-def chunks_from(reach: DataFrame, first: str) -> DataFrame:
-    """One row per series and `chunk`, from the given column of `Addition.reach` to the last."""
-    return reach.selectExpr(*SERIES, f"explode(sequence({first}, last_chunk)) AS chunk")
-
-
-def _step_back(chunks: DataFrame, boundary: str, name: str) -> DataFrame:
-    """Add the chunk that holds the last value before `boundary` of every feed that crosses it."""
-    of_feed = over([*SERIES, "feed"])
-    previous = (
-        f"coalesce(max(if(chunk < {boundary} AND has_value, chunk, NULL)) {of_feed},"
-        f" max(if(chunk < {boundary}, chunk, NULL)) {of_feed})"
-    )
-    crosses = f"max(chunk) {of_feed} >= {boundary}"
-    return (
-        chunks.selectExpr("*", f"if({crosses}, {previous}, NULL) AS anchor")
-        .selectExpr("*", f"least({boundary}, min(anchor) {over(SERIES)}) AS {name}")
-        .drop("anchor")
-    )
+def revised_chunks(stretches: DataFrame) -> DataFrame:
+    """One row per series and `chunk` of the stretches."""
+    return stretches.selectExpr(*SERIES, _EACH_CHUNK)
+
+
+def within_stretches(rows: DataFrame, bin_no: str) -> DataFrame:
+    """Of rows computed from `totals_for`, those that their stretch revises, in their own series."""
+    inside = rows.where(f"{chunk_of(bin_no)} BETWEEN split.first_chunk AND split.last_chunk")
+    return inside.withColumn("split", inside["split.name"])
+
+
+def _previous(condition: str) -> str:
+    return f"max(if({condition}, chunk, NULL)) {over(SERIES, 'chunk', EARLIER_ROWS)}"
+
+
+def _next(condition: str) -> str:
+    return f"min(if({condition}, chunk, NULL)) {over(SERIES, 'chunk DESC', EARLIER_ROWS)}"
+
+
+def _last(condition: str) -> str:
+    return f"max(if({condition}, chunk, NULL)) {over(SERIES)}"
+
+
+def _anchor(feed: str, nearest) -> str:
+    """A feed's nearest chunk on one side. Power is interpolated, so it takes one with a value."""
+    occupied = nearest(f"{feed} IS NOT NULL")
+    return f"coalesce({nearest('power.has_full_bin')}, {occupied})" if feed == "power" else occupied
+
+
+def _start(feed: str) -> str:
+    """The first chunk that new rows of a feed in this `chunk` can change."""
+    if feed == "dmop":
+        return "chunk"
+    # A series' first orbit row also brings the bin before the one that it is filed under.
+    alone = f"{_previous('true')}, chunk - 1" if feed == "ltdata" else "chunk"
+    return f"coalesce({_anchor(feed, _previous)}, {alone})"
+
+
+def _end(feed: str) -> str:
+    """The chunk in which those changes surely stop being carried, or else the series' last."""
+    stop = _next(f"{feed}.has_full_bin")
+    if partner := {"saaf": "ltdata", "ltdata": "saaf"}.get(feed):
+        # Energies need both feeds in one bin, and the last orbit row may never come into force.
+        together = _next("saaf.full_bins & ltdata.full_bins != 0")
+        stop = f"nvl2({_last(f'{partner} IS NOT NULL')}, {together}, {stop})"
+        stop = f"if({stop} = {_last('ltdata IS NOT NULL')}, NULL, {stop})"
+    return f"coalesce({stop}, {_last('true')})"

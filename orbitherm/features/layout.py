@@ -1,4 +1,6 @@
-"""What the 88 features are, and how the feature table lays them out."""
+"""What the 88 fixed features are, and how the feature table lays them and any further ones out."""
+
+import re
 
 from pyspark.sql import DataFrame
 
@@ -55,6 +57,12 @@ TABLE_SCHEMA = "craft_id bigint, split string, bin_start timestamp_ntz, " + ", "
     f"{name} {'array<bigint>' if name in PACKED else 'double'}" for name in VALUE_COLUMNS
 )
 
+# A feed may bring further features, as columns `further_0`, `further_1` and so on, numbered across
+# all feeds. The table then packs them into one more array.
+FURTHER = "further_features"
+
+_FURTHER_COLUMN = re.compile(r"further_(\d+)")
+
 _ELEMENTS = {
     name: f"{column}[{index}]"
     for column, names in PACKED.items()
@@ -67,13 +75,23 @@ def feature(name: str) -> str:
     return _ELEMENTS.get(name, name)
 
 
-def feature_vector() -> str:
-    """A row's features as one array of doubles, in the order of `FEATURES`."""
+def further_column(number: int) -> str:
+    return f"further_{number}"
+
+
+def further_columns(rows: DataFrame) -> list[str]:
+    """The further features that rows have, or have the totals of, in order."""
+    matches = filter(None, map(_FURTHER_COLUMN.match, rows.columns))
+    return [further_column(number) for number in sorted({int(match[1]) for match in matches})]
+
+
+def feature_vector(with_further: bool = False) -> str:
+    """A row's features as one array of doubles: the `FEATURES`, and then any further ones."""
     parts = [
         f"CAST({name} AS array<double>)" if name in PACKED else f"array({name})"
         for name in FEATURE_COLUMNS
     ]
-    return f"concat({', '.join(parts)})"
+    return f"concat({', '.join(parts + [FURTHER] * with_further)})"
 
 
 def vector_columns(vector: str) -> list[str]:

@@ -1,15 +1,22 @@
-"""A stored feature table that takes further telemetry by recomputing only the end of a series."""
+"""A stored feature table that takes further telemetry by recomputing only what it can change."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.features.history import CHUNK_KEYS, Addition, History, chunks_from
+from orbitherm.features.history import (
+    AS_SERIES,
+    CHUNK_KEYS,
+    Addition,
+    History,
+    revised_chunks,
+    within_stretches,
+)
 from orbitherm.features.layout import FEATURE_COLUMNS, PACKED, VALUE_COLUMNS
 from orbitherm.features.table import feature_totals, fill, merge
 from orbitherm.functions.numeric import differs
 from orbitherm.functions.sql import named
+from orbitherm.functions.time import bin_at
 from orbitherm.operators.chunks import CHUNK_BINS, with_time_chunk
-from orbitherm.operators.stack import stack
-from orbitherm.sources.feeds import SERIES, TARGET, Feeds
+from orbitherm.sources.feeds import SERIES, Feeds
 from orbitherm.sources.keyed import KeyedTable
 from orbitherm.sources.storage import materialize
 
@@ -27,6 +34,10 @@ class FeatureStore:
         """The table as `build_features` would give it for all deliveries so far."""
         return self.features.read().drop("chunk", "change_kind")
 
+    def rows_in(self, chunks: DataFrame) -> DataFrame:
+        """The part of the table in the given stored series and chunks."""
+        return self.features.lookup(chunks, CHUNK_KEYS).drop("chunk", "change_kind")
+
     def add(self, label: str, feeds: Feeds) -> DataFrame:
         """Take in one delivery of the six feeds, once per label. After a stop, repeat it first.
 
@@ -41,10 +52,10 @@ class FeatureStore:
             rows = with_time_chunk(fill(merge(addition.own_totals())))
             return rows.selectExpr("*", "'inserted' AS change_kind")
 
-        reach = addition.reach()
-        rows = with_time_chunk(fill(stack([merge(addition.totals_in(reach)), self._seeds(reach)])))
-        revised = chunks_from(reach, "revise_from")
-        stored = self.features.lookup(revised, CHUNK_KEYS).selectExpr(
+        stretches = addition.stretches()
+        filled = fill(merge(addition.totals_for(stretches), self._seeds(stretches)))
+        rows = with_time_chunk(within_stretches(filled, bin_at("bin_start")))
+        stored = self.features.lookup(revised_chunks(stretches), CHUNK_KEYS).selectExpr(
             *self.features.keys, f"{_VALUES} AS old"
         )
         moved = " OR ".join(
@@ -52,25 +63,21 @@ class FeatureStore:
             for name in VALUE_COLUMNS
         )
         return (
-            rows.join(revised, list(CHUNK_KEYS), "left_semi")
-            .join(stored.hint("merge"), self.features.keys, "left")
+            rows.join(stored.hint("merge"), self.features.keys, "left")
             .where(f"old IS NULL OR {moved}")
             .selectExpr(*rows.columns, "nvl2(old, 'updated', 'inserted') AS change_kind")
         )
 
-    def _seeds(self, reach: DataFrame) -> DataFrame:
-        """The carried values that each series starts from, as a row ahead of all that is read."""
-        chunks = reach.selectExpr(*SERIES, "seed_chunk AS chunk")
+    def _seeds(self, stretches: DataFrame) -> DataFrame:
+        """The carried values that each stretch starts from, as a row ahead of all that it reads."""
+        # A chunk that holds only a series' last orbit row may have no bin of the table.
+        chunks = stretches.selectExpr("*", "explode(array(seed_chunk - 1, seed_chunk)) AS chunk")
+        ahead = f"(least(first_chunk, array_min(anchors.chunk)) - 1) * {CHUNK_BINS} AS bin"
         return materialize(
             self.features.lookup(chunks, CHUNK_KEYS)
-            .groupBy(*SERIES)
-            .agg(*named(seed=f"max_by({_VALUES}, bin_start)"))
-            .join(reach, list(SERIES))
-            .selectExpr(
-                *SERIES,
-                f"(read_from - 1) * {CHUNK_BINS} AS bin",
-                *[f"seed.{name}" for name in FEATURE_COLUMNS],
-                # Where power goes on, its last value is read again, in the bin where it belongs.
-                f"if(power_goes_on, NULL, seed.{TARGET}) AS {TARGET}",
-            )
+            .join(chunks, list(CHUNK_KEYS))
+            .selectExpr(*AS_SERIES, ahead, "bin_start", *FEATURE_COLUMNS)
+            .groupBy(*SERIES, "bin")
+            .agg(*named(seed=f"max_by(struct({', '.join(FEATURE_COLUMNS)}), bin_start)"))
+            .select(*SERIES, "bin", "seed.*")
         )

@@ -1,15 +1,25 @@
 """The feature table: all blocks merged on one grid and filled forward.
 
-Each feed is scanned once. Its totals leave their aggregation partitioned by series and bin, ready
-to be joined, and one shuffle by series and chunk serves all the filling. Until the very end only
-bins that hold something are rows; the empty bins between them are generated last.
+Each feed is scanned once and reduced to totals. The blocks are appended, not joined, and one
+shuffle by series and chunk serves both the merging and the filling. Until the very end only bins
+that hold something are rows; the empty bins between them are generated last.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitherm.features import blocks
-from orbitherm.features.layout import COMMANDS, EVENTS, POINTINGS, VALUE_COLUMNS
+from orbitherm.features.layout import (
+    COMMANDS,
+    EVENTS,
+    FEATURE_COLUMNS,
+    FURTHER,
+    POINTINGS,
+    VALUE_COLUMNS,
+    further_columns,
+)
 from orbitherm.features.totals import bin_totals, with_bin
+from orbitherm.functions.sql import named
 from orbitherm.functions.time import BIN_MS, BIN_START, start_of
 from orbitherm.operators.chunks import CHUNK_BINS, in_chunks
 from orbitherm.operators.neighbours import with_neighbours
@@ -19,7 +29,9 @@ from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import FEEDS, SERIES, TARGET, TEST, TRAIN, Feeds
 
 _KEYS = [*SERIES, "bin"]
-_COUNTED_BY = {EVENTS: "evtf", POINTINGS: "ftl"}
+
+# Marks the further features of the pointing feed, which are filled like its counts.
+_SUMMED = "_summed"
 
 # The feeds whose blocks also cover the empty bins between their first and last row.
 _SPANNING_FEEDS = ("saaf", "power", "evtf", "ftl")
@@ -62,30 +74,47 @@ def of_split(features: DataFrame, split: str) -> DataFrame:
     return rows.drop(TARGET) if split == TEST else rows
 
 
-def merge(totals: Feeds) -> DataFrame:
-    """One row per series and `bin` in which any block has something, with `has_<feed>` markers."""
+def merge(totals: Feeds, *seeds: DataFrame) -> DataFrame:
+    """One row per series, `chunk` and `bin` in which a block has something, marked `has_<feed>`.
+
+    `seeds` are further rows with values for the fill to start from, in bins of their own.
+    """
     parts = {
         "saaf": blocks.angle_means(totals["saaf"]).drop("n_rows"),
         "power": blocks.power_means(totals["power"]).drop("n_samples"),
         "dmop": blocks.command_counts(totals["dmop"]),
         "ltdata": blocks.orbit_grid(totals["ltdata"]).drop("source_ms"),
-        **{feed: totals[feed].select(*_KEYS, name) for name, feed in _COUNTED_BY.items()},
+        "evtf": totals["evtf"].select(*_KEYS, EVENTS),
+        "ftl": totals["ftl"].selectExpr(
+            *_KEYS,
+            POINTINGS,
+            *[f"{name} AS {name}{_SUMMED}" for name in further_columns(totals["ftl"])],
+        ),
     }
     for feed in _SPANNING_FEEDS:
         parts[feed] = parts[feed].selectExpr("*", f"true AS has_{feed}")
-    # The result of an outer join is shuffled again for the next, so the densest blocks come last.
-    counts = _outer(_outer(parts["evtf"], parts["ftl"]), parts["dmop"])
-    merged = _outer(_outer(counts, parts["ltdata"]), _outer(parts["saaf"], parts["power"]))
-    return merged.selectExpr("*", *blocks.ENERGY_ITEMS)
+    stacked = stack([*parts.values(), *seeds])
+    # A bin has at most one row from each block, and each column comes from one block.
+    values = {name: f"any_value({name}, true)" for name in stacked.columns if name not in _KEYS}
+    merged = in_chunks(stacked, SERIES).groupBy(*SERIES, "chunk", "bin").agg(*named(**values))
+    energies = {
+        name: f"coalesce({name}, {energy})" if seeds else energy
+        for name, energy in blocks.ENERGY_FORMULAS.items()
+    }
+    return merged.withColumns({name: F.expr(energy) for name, energy in energies.items()})
 
 
 def fill(merged: DataFrame, carry_commands: bool = True) -> DataFrame:
     """The finished rows: each value is the bin's own, or else the latest earlier one, or else 0."""
-    values = [
-        f"coalesce({_known(name, carry_commands)}, {blocks.zeros(name)}) AS {name}"
-        for name in VALUE_COLUMNS
-    ]
-    return _all_bins(merged).selectExpr(*SERIES, BIN_START, *values)
+
+    def filled(name: str) -> str:
+        return f"coalesce({_known(name, carry_commands)}, {blocks.zeros(name)})"
+
+    values = {name: filled(name) for name in FEATURE_COLUMNS}
+    if further := _further(merged):
+        values[FURTHER] = f"array({', '.join(map(filled, further))})"
+    values[TARGET] = filled(TARGET)
+    return _all_bins(merged).select(*SERIES, F.expr(BIN_START), *named(**values))
 
 
 def provenance(merged: DataFrame) -> DataFrame:
@@ -101,22 +130,28 @@ def _without_test_power(feeds: Feeds) -> Feeds:
     return {**feeds, "power": feeds["power"].where(f"split = '{TRAIN}'")}
 
 
-def _outer(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.join(right.hint("merge"), _KEYS, "full")
+def _further(merged: DataFrame) -> list[str]:
+    """The merged columns of the further features, in order."""
+    return [name if name in merged.columns else name + _SUMMED for name in further_columns(merged)]
+
+
+def _counted_by(name: str) -> str | None:
+    """The feed in whose empty bins a column is 0, if there is one."""
+    return "ftl" if name.endswith(_SUMMED) else {EVENTS: "evtf", POINTINGS: "ftl"}.get(name)
 
 
 def _all_bins(merged: DataFrame) -> DataFrame:
     """Every bin of the table, as a copy of the last merged bin (`source_bin`) with neighbours."""
     markers = [f"has_{feed}" for feed in _SPANNING_FEEDS]
-    command_bin = f"nvl2({COMMANDS}, bin, NULL) AS command_bin"
+    carried = [*VALUE_COLUMNS, *_further(merged), "command_bin"]
     linked = with_neighbours(
-        in_chunks(merged, SERIES).selectExpr("*", known_bin(TARGET), command_bin),
+        merged.selectExpr("*", known_bin(TARGET), f"nvl2({COMMANDS}, bin, NULL) AS command_bin"),
         SERIES,
-        before=[*VALUE_COLUMNS, "known_bin", "command_bin", *markers],
+        before=[*carried, "known_bin", *markers],
         after=["bin", TARGET, "known_bin", *markers],
-    )
+    ).selectExpr("*", *[f"{latest(name)} AS {name}_latest" for name in carried])
     gap_is_covered = " OR ".join(map(_spans_gap, _SPANNING_FEEDS))
-    return repeat_over_bins(linked, "bin", f"if({gap_is_covered}, bin_after - 1, bin)")
+    return repeat_over_bins(linked, SERIES, "bin", f"if({gap_is_covered}, bin_after - 1, bin)")
 
 
 def _spans_gap(feed: str) -> str:
@@ -128,17 +163,16 @@ def _own(name: str) -> str:
     """The value that a column's block gives the bin; null if it gives none."""
     if name == TARGET:
         return on_line(TARGET)
-    observed = f"if(bin = source_bin, {name}, NULL)"
-    if name in _COUNTED_BY:
-        empty = f"if({_spans_gap(_COUNTED_BY[name])}, {blocks.zeros(name)}, NULL)"
-        return f"coalesce({observed}, {empty})"
-    return observed
+    if feed := _counted_by(name):
+        empty = f"if({_spans_gap(feed)}, {blocks.zeros(name)}, NULL)"
+        return f"if(bin = source_bin AND has_{feed}, {name}_latest, {empty})"
+    return f"if(bin = source_bin, {name}, NULL)"
 
 
 def _known(name: str, carry_commands: bool = True) -> str:
     """The bin's own value, or else the one that it carries; null if there is neither."""
     if name == COMMANDS and not carry_commands:
-        return f"if({latest('command_bin')} = bin, {latest(name)}, NULL)"
-    if name == TARGET or name in _COUNTED_BY:
-        return f"coalesce({_own(name)}, {latest(name)})"
-    return latest(name)
+        return f"if(command_bin_latest = bin, {name}_latest, NULL)"
+    if name == TARGET or _counted_by(name):
+        return f"coalesce({_own(name)}, {name}_latest)"
+    return f"{name}_latest"

@@ -15,6 +15,7 @@ from orbitherm.features.layout import (
     EVENTS,
     POINTING_TYPES,
     POINTINGS,
+    further_columns,
 )
 from orbitherm.functions.commands import command_group
 from orbitherm.functions.numeric import finite
@@ -43,8 +44,9 @@ def mean_of(name: str) -> str:
 
 
 def angle_totals(saaf: DataFrame) -> DataFrame:
-    """The number of rows, and the sum and count of each angle."""
-    return _per_bin(with_bin(saaf), n_rows="count(*)", **sum_and_count(*ANGLES))
+    """The number of rows, and the sum and count of each angle and further feature."""
+    sums = sum_and_count(*ANGLES, *further_columns(saaf))
+    return _per_bin(with_bin(saaf), n_rows="count(*)", **sums)
 
 
 def power_totals(power: DataFrame) -> DataFrame:
@@ -68,9 +70,10 @@ def event_totals(evtf: DataFrame) -> DataFrame:
 
 
 def pointing_totals(ftl: DataFrame) -> DataFrame:
-    """The intervals of each listed pointing type that begin in the bin."""
+    """The intervals of each listed pointing type that begin in the bin, and any further sums."""
     tests = (f"point_type = {quoted(kind)}" for kind in POINTING_TYPES)
-    return _per_bin(with_bin(ftl, "utb_ms"), **{POINTINGS: _counts(tests)})
+    sums = {name: f"coalesce(sum({finite(name)}), 0D)" for name in further_columns(ftl)}
+    return _per_bin(with_bin(ftl, "utb_ms"), **{POINTINGS: _counts(tests)}, **sums)
 
 
 def orbit_totals(ltdata: DataFrame) -> DataFrame:
@@ -79,9 +82,10 @@ def orbit_totals(ltdata: DataFrame) -> DataFrame:
     Of rows with the same time, the greatest counts. `n_early` is the number of rows that lie
     before the bin's start rather than on it.
     """
+    figures = ", ".join([*ORBIT_FIGURES, *further_columns(ltdata)])
     return _per_bin(
         ltdata.where(is_time("ut_ms")).selectExpr("*", f"ceil(ut_ms / {BIN_MS}) AS bin"),
-        orbit=f"max(struct(ut_ms AS source_ms, {', '.join(ORBIT_FIGURES)}))",
+        orbit=f"max(struct(ut_ms AS source_ms, {figures}))",
         n_early=_count(f"ut_ms % {BIN_MS} != 0"),
     )
 

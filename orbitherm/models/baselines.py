@@ -37,18 +37,14 @@ def scores(rows: DataFrame) -> DataFrame:
     )
 
 
-def winners(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per window: the winner's `model_name`, `rmse` and `model` (intercept and slope).
-
-    `kept` names further columns to pass on, which must be constant within a window.
-    """
+def winners(rows: DataFrame) -> DataFrame:
+    """One row per window: the winner's `model_name`, `rmse` and `model` (intercept and slope)."""
     lines = ", ".join(
         f"struct({level} - {slope} * mean_x AS intercept, {slope} AS slope)"
         for level, slope in _LINES.values()
     )
-    return _fitted(rows, **{name: f"max({name})" for name in kept}).selectExpr(
+    return _fitted(rows).selectExpr(
         *WINDOW_KEYS,
-        *kept,
         _WINNER_NAME,
         "errors[winner] AS rmse",
         f"array({lines})[winner] AS model",

@@ -1,50 +1,91 @@
 """Stored window winners, refitted only where the feature table has changed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.functions.sql import over
+from orbitherm.functions.time import BIN
 from orbitherm.models import baselines
-from orbitherm.models.windows import MIN_ROWS, START_TIME, WINDOW_KEYS, window_rows
+from orbitherm.models.windows import START_TIME, WINDOW_KEYS, WINDOWS
+from orbitherm.operators.chunks import each_chunk
+from orbitherm.operators.resample import spans
 from orbitherm.operators.stack import stack
-from orbitherm.sources.feeds import TARGET
+from orbitherm.sources.feeds import CRAFT, TARGET
 from orbitherm.sources.keyed import REMOVED, KeyedTable
 from orbitherm.sources.storage import materialize
 
 # A late row can move a craft's first bin and so renumber its windows; the start identifies them.
 _KEYS = ["craft_id", "start_bin"]
+_INPUTS = ("craft_id", BIN, baselines.PREDICTOR, TARGET)
+
+# Gives the rows of the training table in a stored table of `craft_id` and `chunk`.
+ChunkReader = Callable[[DataFrame], DataFrame]
 
 
 class WinnerStore:
-    """Each window's closed-form winner, with a fingerprint of the rows that it was fitted on."""
+    """Each window's closed-form winner, and each craft's span, which places its windows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _KEYS)
+        self.table = KeyedTable(spark, f"{path}/winners", _KEYS)
+        self.spans = KeyedTable(spark, f"{path}/spans", CRAFT)
 
     def read(self) -> DataFrame:
         """The winners as they stand now; the result does not change with later updates."""
         return self.table.read().selectExpr("craft_id", START_TIME, "model_name", "rmse", "model")
 
-    def update(self, label: str, features: DataFrame) -> DataFrame:
-        """Bring the winners in line with a training table; returns the windows that were fitted."""
-        return self.table.upsert(label, lambda: self._changes(features))
+    def update(self, label: str, changed: DataFrame, rows_in: ChunkReader) -> DataFrame:
+        """Follow the inserted and updated rows of the training table; returns the fitted windows.
 
-    def _changes(self, features: DataFrame) -> DataFrame:
-        inputs = ["bin", baselines.PREDICTOR, TARGET]
-        rows = window_rows(features).selectExpr(
-            *WINDOW_KEYS,
-            *inputs,
-            f"bit_xor(xxhash64({', '.join(inputs)})) {over(WINDOW_KEYS)} AS fingerprint",
+        Only the chunks around those rows are read, unless a craft's windows have all moved.
+        """
+        bins = changed.selectExpr(*_INPUTS)
+        grown = self.spans.upsert(label, lambda: self._grown_spans(bins))
+        return self.table.upsert(label, lambda: self._changes(bins, grown, rows_in))
+
+    def _grown_spans(self, bins: DataFrame) -> DataFrame:
+        """The span of each touched craft, beside the `former` one."""
+        own = materialize(spans(bins, CRAFT))
+        stored = self.spans.lookup(own, CRAFT) if self.spans.exists() else own
+        former = stored.selectExpr("craft_id", "struct(first_bin, last_bin) AS former")
+        return own.join(former, "craft_id", "left").selectExpr(
+            "craft_id",
+            "least(first_bin, former.first_bin) AS first_bin",
+            "greatest(last_bin, former.last_bin) AS last_bin",
+            "former",
         )
+
+    def _changes(self, bins: DataFrame, grown: DataFrame, rows_in: ChunkReader) -> DataFrame:
+        craft_spans = grown.drop("former")
         if not self.table.exists():
-            return baselines.winners(rows, "fingerprint")
-        rows, stored = materialize(rows), self.table.read()
-        changed = rows.join(stored, [*_KEYS, "fingerprint"], "left_anti")
-        remaining = rows.groupBy(*_KEYS).count().where(f"count >= {MIN_ROWS}")
-        gone = stored.join(remaining, _KEYS, "left_anti")
+            return baselines.winners(WINDOWS.assign(bins, craft_spans, CRAFT))
+
+        # A window around a former end may have become complete without any change to its rows.
+        ends = "nullif(former.first_bin, first_bin), nullif(former.last_bin, last_bin)"
+        passed = grown.selectExpr("craft_id", f"explode(array({ends})) AS bin")
+        around = each_chunk(f"bin - {WINDOWS.length}", f"bin + {WINDOWS.length}")
+        near = stack([bins, passed]).selectExpr("craft_id", around)
+        moved = grown.where(f"(former.first_bin - first_bin) % {WINDOWS.step} != 0")
+        whole = moved.selectExpr("craft_id", each_chunk("first_bin", "last_bin"))
+        formerly = grown.select("craft_id", "former")
+        chunks = materialize(stack([near, whole]).distinct().join(formerly, "craft_id"))
+
+        changed = bins.selectExpr("craft_id", "bin", "true AS is_changed")
+        rows = rows_in(chunks).selectExpr(*_INPUTS).join(changed, ["craft_id", "bin"], "left")
+        existed = (
+            f"start_bin BETWEEN former.first_bin AND former.last_bin - {WINDOWS.length}"
+            f" AND (start_bin - former.first_bin) % {WINDOWS.step} = 0"
+        )
+        refitted = (
+            WINDOWS.assign(rows, craft_spans, CRAFT)
+            .join(chunks, ["craft_id", "chunk"])
+            .selectExpr("*", f"bool_or(is_changed) {over(WINDOW_KEYS)} AS has_changed")
+            .where(f"has_changed OR NOT ({existed})")
+        )
         return stack(
             [
-                baselines.winners(changed, "fingerprint").selectExpr("*", f"false AS {REMOVED}"),
-                gone.selectExpr("*", f"true AS {REMOVED}"),
+                baselines.winners(refitted).selectExpr("*", f"false AS {REMOVED}"),
+                self.table.lookup(moved, CRAFT).selectExpr("*", f"true AS {REMOVED}"),
             ]
         )
 

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orbitherm.concurrency import dealt_out
 from orbitherm.functions.sql import named
-from orbitherm.operators.chunks import CHUNK_BINS, each_chunk, in_chunks
+from orbitherm.operators.chunks import CHUNK_BINS, chunk_of, each_chunk, in_chunks
 from orbitherm.operators.neighbours import with_neighbours
 
 
@@ -20,7 +22,7 @@ def grid(series_spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     last = f"least(last_bin, (chunk + 1) * {CHUNK_BINS} - 1)"
     return (
         series_spans.selectExpr("*", each_chunk("first_bin", "last_bin"))
-        .repartition(*keys, "chunk")
+        .transform(dealt_out, *keys, "chunk")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS bin")
         .drop("chunk", "first_bin", "last_bin")
     )
@@ -31,16 +33,18 @@ def densify(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     return grid(spans(binned, keys), keys).join(binned.hint("merge"), [*keys, "bin"], "left")
 
 
-def repeat_over_bins(rows: DataFrame, first: str, last: str) -> DataFrame:
+def repeat_over_bins(rows: DataFrame, keys: Sequence[str], first: str, last: str) -> DataFrame:
     """Repeat each row for the bins `first` to `last`; its own bin stays in `source_bin`.
 
-    The range is unrolled in two steps, so that a gap of years never becomes one large array.
+    The range is cut into steps of a chunk's length, which are dealt out before they are unrolled,
+    so a gap of any length is generated by many tasks.
     """
     steps = f"if({first} <= {last}, sequence({first}, {last}, {CHUNK_BINS}), NULL)"
     bins = f"sequence(step_bin, least(step_bin + {CHUNK_BINS - 1}, final_bin))"
     return (
         rows.selectExpr("*", f"{last} AS final_bin", f"explode({steps}) AS step_bin")
         .withColumnRenamed("bin", "source_bin")
+        .transform(dealt_out, *keys, F.expr(chunk_of("step_bin")))
         .selectExpr("*", f"explode({bins}) AS bin")
         .drop("step_bin", "final_bin")
     )
@@ -79,7 +83,7 @@ def interpolate(binned: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         before=[value, "known_bin"],
         after=[value, "known_bin", "bin"],
     )
-    return repeat_over_bins(linked, "bin", "coalesce(bin_after - 1, bin)").selectExpr(
+    return repeat_over_bins(linked, keys, "bin", "coalesce(bin_after - 1, bin)").selectExpr(
         *keys,
         "bin",
         *[f"if(bin = source_bin, {name}, NULL) AS {name}" for name in others],

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.features.layout import VALUE_COLUMNS
 from orbitherm.features.store import FeatureStore
-from orbitherm.features.table import build_features
-from orbitherm.models.baselines import PREDICTOR
 from orbitherm.models.retraining import WinnerStore, compare_winners
 from orbitherm.plans.corrections import PowerTable
-from orbitherm.sources.feeds import TARGET, TRAIN, Feeds, by_lateness, of_splits, read_feeds
-from orbitherm.sources.storage import materialize, scratch_dir
+from orbitherm.sources.feeds import TRAIN, by_lateness, of_splits, read_feeds
+from orbitherm.sources.storage import scratch_dir
 
 
 def upsert_power_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,14 +29,14 @@ def refresh_features_with_late_rows(spark: SparkSession, data_dir: str) -> DataF
 
 def retrain_changed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's closed-form winner before and after the late rows."""
-    feeds = of_splits(read_feeds(spark, data_dir), TRAIN)
-    on_time, _ = by_lateness(feeds)
-    store = WinnerStore(spark, scratch_dir(spark, "winners"))
-    store.update("on-time", _training_table(on_time))
-    old = store.read()
-    store.update("late", _training_table(feeds))
-    return compare_winners(old, store.read())
+    on_time, late = by_lateness(of_splits(read_feeds(spark, data_dir), TRAIN))
+    features = FeatureStore(spark, scratch_dir(spark, "features"))
+    winners = WinnerStore(spark, scratch_dir(spark, "winners"))
 
+    def training_rows(chunks: DataFrame) -> DataFrame:
+        return features.rows_in(chunks.selectExpr("*", f"'{TRAIN}' AS split"))
 
-def _training_table(feeds: Feeds) -> DataFrame:
-    return materialize(build_features(feeds).select("craft_id", "bin_start", PREDICTOR, TARGET))
+    winners.update("on-time", features.add("on-time", on_time), training_rows)
+    old = winners.read()
+    winners.update("late", features.add("late", late), training_rows)
+    return compare_winners(old, winners.read())

@@ -3,6 +3,9 @@
 Each upsert is a new version folder of Parquet files with only the changed rows; reading takes the
 newest row of each key. An upsert has a label, such as a batch number, and happens once per label,
 so a job that repeats its last step after a stop neither loses nor doubles anything.
+
+Readers need only a bounded number of versions, because the changes are folded together as they pile
+up.
 """
 
 import json
@@ -18,7 +21,10 @@ from orbitherm.sources.storage import Version, VersionedFolder, materialize
 # An upserted row with this column true takes its key out of the table.
 REMOVED = "removed"
 
-_COMPACTED = "compacted"
+MAX_LIVE_VERSIONS = 8
+
+# The labels of versions that hold all rows, and all changes since the last such version.
+_COMPACTED, _FOLDED = "compacted", "folded"
 _SCHEMA = "_SCHEMA"
 
 
@@ -59,6 +65,8 @@ class KeyedTable:
         Returns the rows stored under the label.
         """
         version = self._folder.find(label) or self._write(label, changes())
+        if version.number > MAX_LIVE_VERSIONS:
+            self._fold_if_due()
         return _visible(self._scan([version]))
 
     def differing(self, rows: DataFrame) -> DataFrame:
@@ -75,6 +83,18 @@ class KeyedTable:
         """Write the current rows as one version, so that readers can skip all before it."""
         self._write(_COMPACTED, self.read().repartitionByRange(*reversed(self.keys)))
 
+    def _fold_if_due(self) -> None:
+        """Fold the changes into one version; into the base only once they are half its size."""
+        *newer, oldest = self._live_versions()
+        if len(newer) < MAX_LIVE_VERSIONS:
+            return
+        changes = self._scan(newer)
+        if 2 * changes.count() >= self._scan([oldest]).count():
+            self.compact()
+        else:
+            latest = self._newest(changes).drop("version_no")
+            self._write(_FOLDED, latest.repartitionByRange(*reversed(self.keys)))
+
     def _current(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The oldest version is usually by far the largest, so it is filtered but never sorted."""
         *newer, oldest = self._live_versions()
@@ -96,14 +116,18 @@ class KeyedTable:
         return version
 
     def _live_versions(self) -> list[Version]:
-        versions = []
-        for version in self._folder.completed():
-            versions.append(version)
-            if version.label == _COMPACTED:
-                break
-        if not versions:
+        """The versions that a reader needs, newest first. The last is the base."""
+        attempts = self._folder.attempts()
+        compacted = [version for version in attempts if version.label == _COMPACTED]
+        base = next(filter(Version.is_complete, compacted + attempts[::-1]), None)
+        if base is None:
             raise FileNotFoundError(f"Nothing has been stored in {self._folder.path}")
-        return versions
+        changes = []
+        for version in filter(Version.is_complete, attempts[: attempts.index(base)]):
+            changes.append(version)
+            if version.label == _FOLDED:
+                break
+        return [*changes, base]
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = StructType.fromJson(json.loads(versions[0].read_text(_SCHEMA)))

@@ -8,8 +8,10 @@ version readable; expiring old versions is left to the storage's lifecycle rules
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +21,32 @@ from orbitherm.session import is_local
 _MARKER = "_COMPLETE"
 _VERSION_NAME = re.compile(r"version=(\d+)-(.*)")
 
+_scratch_owner = ContextVar("scratch_owner", default="batch")
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+    """A new path in the shared folder that the cluster names in `spark.checkpoint.dir`.
+
+    It lies under `orbitherm/<application id>/<owner>`, which can be expired once its owner is done.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/orbitherm-{purpose}-{uuid.uuid4().hex}"
+    owner = f"{context.applicationId}/{_scratch_owner.get()}"
+    return f"{root.rstrip('/')}/orbitherm/{owner}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_of(owner: str) -> Iterator[None]:
+    """File the scratch space that this block takes under an owner, such as a batch of a stream."""
+    token = _scratch_owner.set(owner)
+    try:
+        yield
+    finally:
+        _scratch_owner.reset(token)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -74,6 +92,18 @@ class Folder:
         files, location = self._locate(f"{self.path}/{name}")
         return files.exists(location)
 
+    def file_sizes(self, names: Sequence[str]) -> list[int | None]:
+        """The size in bytes of each named file; none for a name that is not a file."""
+        files, _ = self._locate(self.path)
+        new_path = self.spark._jvm.org.apache.hadoop.fs.Path
+
+        def size(name: str) -> int | None:
+            location = new_path(f"{self.path}/{name}")
+            return files.getLength(location) if files.isFile(location) else None
+
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(size, names))
+
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; fails if it exists."""
         files, location = self._locate(f"{self.path}/{name}")

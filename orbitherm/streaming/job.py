@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orbitherm.sources.feeds import TABLE_SCHEMAS
 from orbitherm.sources.keyed import KeyedTable
+from orbitherm.sources.storage import scratch_of
 
 # By default, Spark would skip a new file whose time stamp is a week older than the newest seen.
 _MAX_FILE_AGE = "36500d"
@@ -63,7 +64,10 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> None:
-        """Merge the versions of each keyed table to keep batches cheap. Stop the job first."""
+        """Rewrite each keyed table as one version, so that all others can be expired.
+
+        Stop the job first. Batches stay cheap without it, as the tables fold their own changes.
+        """
         for table in self._keyed_tables():
             table.compact()
 
@@ -72,4 +76,9 @@ class StreamJob(ABC):
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         writer = self._stream.writeStream.outputMode(self.output_mode)
-        return {"main": writer.foreachBatch(lambda rows, no: self.apply(rows, f"batch-{no}"))}
+        return {"main": writer.foreachBatch(self._take_batch)}
+
+    def _take_batch(self, batch: DataFrame, number: int) -> None:
+        job = f"{type(self).__name__}-{self.path.rstrip('/').rpartition('/')[2]}"
+        with scratch_of(f"{job}/batch-{number}"):
+            self.apply(batch, f"batch-{number}")

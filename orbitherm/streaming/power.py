@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from orbitherm.features.blocks import power_grid
-from orbitherm.features.history import CHUNK_KEYS, Addition, History, chunks_from
+from orbitherm.features.history import Addition, History, within_stretches
 from orbitherm.features.totals import power_totals, with_bin
 from orbitherm.functions.numeric import is_finite
 from orbitherm.functions.sql import named
 from orbitherm.functions.time import BIN_START, is_late
-from orbitherm.operators.chunks import chunk_of
 from orbitherm.sources.feeds import SERIES, TARGET
 from orbitherm.sources.keyed import KeyedTable
 from orbitherm.streaming.job import StreamJob
@@ -90,10 +89,5 @@ class InterpolatedPower(StreamJob):
     def _changes(self, addition: Addition) -> DataFrame:
         if not self.bins.exists():
             return power_grid(addition.own_totals()["power"])
-        reach = addition.reach()
-        revised = (
-            power_grid(addition.totals_in(reach)["power"])
-            .selectExpr("*", f"{chunk_of('bin')} AS chunk")
-            .join(chunks_from(reach, "revise_from"), list(CHUNK_KEYS), "left_semi")
-        )
-        return self.bins.differing(revised.drop("chunk"))
+        revised = power_grid(addition.totals_for(addition.stretches())["power"])
+        return self.bins.differing(within_stretches(revised, "bin"))

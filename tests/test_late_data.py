@@ -1,6 +1,9 @@
 """However telemetry is cut into deliveries, the stored tables end as if it had come at once."""
 
 import random
+from collections.abc import Iterable
+from functools import partial
+from itertools import product
 
 import pytest
 
@@ -10,9 +13,11 @@ from orbitherm.functions.time import BIN_MS, HOUR_MS
 from orbitherm.models import baselines
 from orbitherm.models.retraining import WinnerStore
 from orbitherm.models.windows import START_TIME, window_rows
+from orbitherm.operators.chunks import chunk_of, with_time_chunk
 from orbitherm.plans.corrections import PowerTable
 from orbitherm.queries.statements import statement
 from orbitherm.sources.feeds import FEEDS, TARGET, read_feed
+from orbitherm.sources.literal import small_table
 from tests.awkward import CHUNK_MS, NAN, arrow_table, burst, write_tables
 from tests.support import assert_same_rows, at, run_statement, tuples
 
@@ -51,18 +56,41 @@ def test_the_feature_store_follows_any_sequence_of_deliveries(spark, tmp_path):
     assert_same_rows(store.read(), expected)
 
 
-def test_a_delivery_reaches_back_only_to_the_values_that_it_needs(spark, tmp_path):
-    def sample(craft: int, chunk: int, value: float) -> tuple:
-        return (craft, "train", chunk * CHUNK_MS + BIN_MS, value, None, None, None, at(0))
+def test_late_rows_inside_long_series_are_computed_in_separate_stretches(spark, tmp_path):
+    rng, store = random.Random(9), FeatureStore(spark, str(tmp_path / "store"))
+    past, late = ({name: [] for name in FEEDS} for _ in range(2))
+    for craft, name, chunk in product(range(5), FEEDS, range(14)):
+        rows = burst(rng, name, craft, "train", chunk * CHUNK_MS - HOUR_MS)
+        n_late = rng.choice([1, len(rows)]) if rng.random() < 0.04 else 0
+        if n_late or rng.random() < 0.8:
+            past[name] += rows[: len(rows) - n_late]
+            late[name] += rows[len(rows) - n_late :]
+    store.add("past", as_feeds(spark, past))
+    store.add("late", as_feeds(spark, late))
+    tables = {FEEDS[name].table: past[name] + late[name] for name in FEEDS}
+    expected = run_statement(statement("filled_features"), write_tables(tmp_path, **tables))
+    assert_same_rows(store.read(), expected)
+    stretches = store.history.add("late", feature_totals(as_feeds(spark, late))).stretches()
+    assert stretches.count() > stretches.select("craft_id").distinct().count()
+
+
+def test_a_late_row_reads_only_the_chunks_around_it(spark, tmp_path):
+    def row(craft: int, chunk: int, value: float) -> tuple:
+        return (craft, "train", chunk * CHUNK_MS + BIN_MS, value, value, value, value, at(0))
 
-    steady = [sample(1, chunk, 1.0) for chunk in range(50)]
-    silent = [sample(2, chunk, 1.0 if chunk < 10 else NAN) for chunk in range(50)]
+    steady = [row(1, chunk, 1.0) for chunk in range(190)]
+    silent = [row(2, chunk, NAN if 10 <= chunk < 40 else 1.0) for chunk in range(50)]
     history = FeatureStore(spark, str(tmp_path)).history
-    past = as_feeds(spark, {"power": [*steady, *silent, sample(3, 0, 1.0)]})
-    history.add("past", feature_totals(past))
-    news = as_feeds(spark, {"power": [sample(1, 50, 2.0), sample(2, 50, 2.0)]})
-    reach = history.add("news", feature_totals(news)).reach()
-    assert tuples(reach, "craft_id", "read_from", "revise_from") == [(1, 48, 49), (2, 8, 9)]
+    past = {"power": [*steady, *silent, row(3, 0, 1.0)], "saaf": steady, "ltdata": steady}
+    history.add("past", feature_totals(as_feeds(spark, past)))
+    news = {"power": [row(1, 2, 2.0), row(1, 190, 2.0), row(2, 20, 2.0)], "saaf": [row(1, 90, 2.0)]}
+    addition = history.add("news", feature_totals(as_feeds(spark, news)))
+    stretches = addition.stretches()
+    found = tuples(stretches, "craft_id", "first_chunk", "last_chunk")
+    assert found == [(1, 1, 3), (1, 89, 91), (1, 189, 190), (2, 9, 40)]
+    read = addition.totals_for(stretches)["power"].where("craft_id = 1")
+    chunks = [chunk for (chunk,) in tuples(read, chunk_of("bin"))]
+    assert chunks == [*range(5), *range(88, 93), 188, 189, 190]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1)])
@@ -76,22 +104,25 @@ def test_corrections_do_not_depend_on_the_deliveries(spark, awkward_dir, tmp_pat
 
 
 def test_only_changed_windows_are_refitted(spark, tmp_path):
-    def table(bins: range, changed: int | None = None):
+    def table(bins: Iterable[int], changed: int | None = None):
         rows = [(1, at(15 * b), float(b % 7), float(b % 5 + (b == changed))) for b in bins]
         values = f"{baselines.PREDICTOR} double, {TARGET} double"
-        return spark.createDataFrame(rows, f"craft_id bigint, bin_start timestamp_ntz, {values}")
+        return small_table(spark, rows, f"craft_id bigint, bin_start timestamp_ntz, {values}")
 
-    store = WinnerStore(spark, str(tmp_path))
+    store, before = WinnerStore(spark, str(tmp_path)), table([])
     steps = [
         (table(range(101)), [0, 1, 2, 3]),
         (table(range(101)), []),
         (table(range(125), changed=50), [1, 2, 4]),
-        (table(range(-1, 60)), [0, 1]),
+        (table([*range(125), 160], changed=50), [5]),
+        (table([*range(-1, 125), 160], changed=50), [0, 1, 2, 3, 4, 5]),
     ]
     for number, (features, refitted) in enumerate(steps):
-        fitted = store.update(f"step-{number}", features)
+        rows_in = partial(with_time_chunk(features).join, on=["craft_id", "chunk"], how="semi")
+        fitted = store.update(f"step-{number}", features.exceptAll(before), rows_in)
         assert tuples(fitted, "window_no") == [(window_no,) for window_no in refitted]
         full = baselines.winners(window_rows(features))
         assert tuples(store.read(), "start_time", "model_name", "rmse") == tuples(
             full, START_TIME, "model_name", "rmse"
         )
+        before = features

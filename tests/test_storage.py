@@ -2,8 +2,10 @@ from pathlib import Path
 
 import pytest
 
+from orbitherm.sources import keyed, storage
 from orbitherm.sources.keyed import REMOVED, KeyedTable, TotalsTable
-from orbitherm.sources.storage import VersionedFolder, scratch_dir
+from orbitherm.sources.literal import small_table
+from orbitherm.sources.storage import VersionedFolder, scratch_dir, scratch_of
 from tests.support import final_plan, tuples
 
 SCHEMA = "k string, bin bigint, v double"
@@ -11,9 +13,9 @@ SCHEMA = "k string, bin bigint, v double"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["k", "bin"])
-    keyed.upsert("first", lambda: spark.createDataFrame([("a", 1, 1.0), ("a", 2, None)], SCHEMA))
-    return keyed
+    stored = KeyedTable(spark, str(tmp_path), ["k", "bin"])
+    stored.upsert("first", lambda: spark.createDataFrame([("a", 1, 1.0), ("a", 2, None)], SCHEMA))
+    return stored
 
 
 def test_scratch_space_is_new_and_lies_in_the_checkpoint_folder(spark):
@@ -22,6 +24,21 @@ def test_scratch_space_is_new_and_lies_in_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", ""))
 
 
+def test_scratch_space_is_filed_under_its_owner(spark):
+    with scratch_of("job/batch-3"):
+        path = scratch_dir(spark, "rows")
+    assert f"/{spark.sparkContext.applicationId}/job/batch-3/rows-" in path
+    assert "batch-3" not in scratch_dir(spark, "rows")
+
+
+def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(storage, "is_local", lambda master: False)
+    monkeypatch.setattr(type(spark.conf), "get", lambda conf, key, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_dir(spark, "rows")
+
+
 def test_a_version_counts_only_once_it_is_marked(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path / "table"))
     with folder.new_version("a"):
@@ -71,6 +88,20 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table, tmp_path):
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_many_upserts_leave_few_versions_to_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LIVE_VERSIONS", 3)
+    table, expected = KeyedTable(spark, str(tmp_path), ["bin"]), dict.fromkeys(range(16), -1)
+    table.upsert("base", lambda: small_table(spark, list(expected.items()), "bin bigint, v bigint"))
+    for n in range(10):
+        change = small_table(spark, [(n, n, n == 1)], f"bin bigint, v bigint, {REMOVED} boolean")
+        table.upsert(f"batch-{n}", change.distinct)
+        assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
+        expected[n] = n
+        if n in (4, 9):
+            assert tuples(table.read()) == [row for row in expected.items() if row[0] != 1]
+    assert {"folded", "compacted"} <= {path.name.partition("-")[2] for path in tmp_path.iterdir()}
+
+
 def test_a_lookup_pushes_its_range_down(spark, table):
     probe = spark.createDataFrame([("a", 2), ("b", 5)], "k string, bin bigint")
     found = table.lookup(probe, table.keys)
