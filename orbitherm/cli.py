@@ -8,13 +8,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from orbitherm.models.ensembles import CANDIDATES, Learners
 from orbitherm.notices import log
 from orbitherm.plans import application, charts, ingestion, preprocessing, testing, training
-from orbitherm.plans.workspace import Workspace
+from orbitherm.plans.workspace import Stage, Workspace, settings_of
 from orbitherm.queries.listing import all_queries
 from orbitherm.reports.dashboard import DEFAULT_ANGLE
 from orbitherm.session import build_session
 from orbitherm.sources.delivery import Delivery, read_catalogue
+from orbitherm.sources.delivery_folder import DeliveryFolder, catalogue_of
 from orbitherm.sources.feeds import ANGLES, SPLITS
 
 Arguments = argparse.Namespace
@@ -22,7 +24,7 @@ Arguments = argparse.Namespace
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a delivery of CSV files into the staged tables."""
-    ingestion.ingest(Workspace(spark, args.workspace), _delivery(spark, args))
+    ingestion.ingest(Workspace(spark, args.workspace), _delivery(spark, args), args.all_columns)
 
 
 def adopt(spark: SparkSession, args: Arguments) -> None:
@@ -31,13 +33,15 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
 
 
 def preprocess(spark: SparkSession, args: Arguments) -> None:
-    """Build the training and test feature tables."""
-    preprocessing.preprocess(Workspace(spark, args.workspace), args.splits, args.carry_commands)
+    """Build the training and test feature tables, from all columns that were ingested."""
+    workspace = Workspace(spark, args.workspace)
+    all_columns = settings_of(workspace.output(Stage.INGESTION)).get("all_columns", False)
+    preprocessing.preprocess(workspace, args.splits, args.carry_commands, all_columns)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Choose and save a model for every run of windows."""
-    training.train(Workspace(spark, args.workspace), args.family)
+    training.train(Workspace(spark, args.workspace), args.family, _learners(args))
 
 
 def predict(spark: SparkSession, args: Arguments) -> None:
@@ -47,8 +51,15 @@ def predict(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run ingestion, preprocessing, training and testing."""
-    workspace, delivery = Workspace(spark, args.workspace), _delivery(spark, args)
-    application.run(workspace, delivery, args.family, args.resume, args.carry_commands)
+    application.run(
+        Workspace(spark, args.workspace),
+        _delivery(spark, args),
+        args.family,
+        args.resume,
+        args.carry_commands,
+        args.all_columns,
+        _learners(args),
+    )
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -78,15 +89,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.getActiveSession() or build_session(args.master), args)
 
 
-def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
+def _delivery(spark: SparkSession, args: Arguments) -> Delivery | DeliveryFolder:
+    renames = dict(args.rename)
+    if args.files and not args.catalogue:
+        return DeliveryFolder(args.files, catalogue_of(spark, args.files), renames)
     catalogue = read_catalogue(spark, args.catalogue) if args.catalogue else None
     if args.files:
-        delivery = Delivery.from_folder(spark, args.files, catalogue)
-    elif catalogue is not None and "body" in catalogue.columns:
-        delivery = Delivery.from_bodies(catalogue)
-    else:
-        raise SystemExit("Give --files, or a --catalogue that holds each file's text in `body`")
-    return delivery.renamed(dict(args.rename))
+        return DeliveryFolder(args.files, catalogue, renames)
+    if catalogue is not None and "body" in catalogue.columns:
+        return Delivery.from_bodies(catalogue, renames)
+    raise SystemExit("Give --files, or a --catalogue that holds each file's text in `body`")
+
+
+def _learners(args: Arguments) -> Learners:
+    sizes = zip(CANDIDATES.items(), args.trees, args.depths)
+    return {name: base._replace(n_trees=n, depth=depth) for (name, base), n, depth in sizes}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -116,6 +133,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("HEADER", "COLUMN"),
         help="read a header name as one of the feeds' columns",
     )
+    option(
+        [run, ingest],
+        "--fixed-features",
+        dest="all_columns",
+        action="store_false",
+        help="use only the 88 fixed features, and no further numeric columns",
+    )
+    for name, size in (("--trees", "n_trees"), ("--depths", "depth")):
+        default = [getattr(learner, size) for learner in CANDIDATES.values()]
+        option([run, train], name, nargs=3, type=int, default=default, metavar=tuple(CANDIDATES))
     option([preprocess], "--splits", nargs="+", choices=SPLITS, default=SPLITS)
     option([run, train], "--family", choices=training.FAMILIES, default="ensembles")
     option([run], "--resume", action="store_true", help="skip the stages that are complete")

@@ -25,7 +25,8 @@ _HOLDOUT = np.array(
 class WindowBatch(NamedTuple):
     """Windows padded to `MAX_ROWS` rows; a padding row is marked in neither `fit` nor `holdout`.
 
-    `x` is standardised with each window's `mean` and `scale`.
+    `x` is standardised with each window's `mean` and `scale`. `follows` marks the windows that come
+    right after their craft's previous one.
     """
 
     bin_start: np.ndarray
@@ -35,6 +36,7 @@ class WindowBatch(NamedTuple):
     holdout: np.ndarray
     mean: np.ndarray
     scale: np.ndarray
+    follows: np.ndarray
 
     def rmse(self, predicted: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return np.sqrt(np.mean((predicted - self.y) ** 2, axis=-1, where=rows))
@@ -56,10 +58,11 @@ def map_windows(
             for offset in range(0, len(batch), _BATCH_WINDOWS):
                 windows = batch.slice(offset, _BATCH_WINDOWS)
                 keys = {name: windows[name] for name in WINDOW_KEYS}
-                yield pa.record_batch({**keys, **function(_unpack(windows["samples"]))})
+                yield pa.record_batch({**keys, **function(_unpack(windows))})
 
     ship_with_tasks(function.__module__)
-    return packed(window_rows).mapInArrow(apply, f"{_KEYS_DDL}, {schema}")
+    in_order = packed(window_rows).sortWithinPartitions("craft_id", "window_no")
+    return in_order.mapInArrow(apply, f"{_KEYS_DDL}, {schema}")
 
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
@@ -73,7 +76,8 @@ def ship_with_tasks(module: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def _unpack(samples: pa.ListArray) -> WindowBatch:
+def _unpack(windows: pa.RecordBatch) -> WindowBatch:
+    samples = windows["samples"]
     sizes = samples.value_lengths().to_numpy()
     present = np.arange(MAX_ROWS) < sizes[:, None]
     flat = samples.flatten()
@@ -92,4 +96,7 @@ def _unpack(samples: pa.ListArray) -> WindowBatch:
     deviation = np.sqrt(np.mean((x - mean) ** 2, **over_fit))
     scale = np.where(deviation == 0, 1, deviation)
     bin_start, y = (padded(flat.field(name).to_numpy()) for name in ("bin_start", "y"))
-    return WindowBatch(bin_start, standardised(x, mean, scale), y, fit, holdout, mean, scale)
+    consecutive = (np.diff(windows["craft_id"]) == 0) & (np.diff(windows["window_no"]) == 1)
+    follows = np.append(False, consecutive)
+    x = standardised(x, mean, scale)
+    return WindowBatch(bin_start, x, y, fit, holdout, mean, scale, follows)

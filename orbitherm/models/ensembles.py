@@ -1,21 +1,26 @@
 """Three tree ensembles fitted in every window, and predictions from the saved winners."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orbitherm.features.layout import feature_vector
-from orbitherm.functions.sql import named, string_array
+from orbitherm.features.layout import FURTHER, feature_vector
+from orbitherm.functions.numeric import denoised, root_mean_square
+from orbitherm.functions.sql import named, over, string_array
+from orbitherm.functions.time import bin_at
 from orbitherm.models.batches import WindowBatch, lists, map_windows, ship_with_tasks, standardised
 from orbitherm.models.routing import route
 from orbitherm.models.trees import Grower, Settings, Trees
-from orbitherm.models.windows import SEED
-from orbitherm.operators.chunks import with_time_chunk
+from orbitherm.models.windows import SEED, WINDOW_KEYS, WINDOWS, with_holdout
+from orbitherm.operators.chunks import each_chunk, with_time_chunk
 from orbitherm.operators.salting import salted_join
+from orbitherm.sources.feeds import TARGET
 
-# The candidates, in the order that breaks ties. With 23 fit rows, larger ones predict no better.
+Learners = Mapping[str, Settings]
+
+# The default candidates, in the order that breaks ties. On 23 rows, larger ones predict no better.
 CANDIDATES = {
     "forest": Settings(n_trees=32, depth=3),
     "boost_a": Settings(n_trees=12, depth=3, learning_rate=0.3, leaf_penalty=1),
@@ -24,29 +29,36 @@ CANDIDATES = {
     ),
 }
 
-# A saved model: its scaling, the range of its fit targets, and its trees one after the other.
+_RUN = ["craft_id", "run_no"]
+
+# A saved model: its scaling, and its trees one after the other.
 _MODEL = (
-    "struct<mean array<double>, scale array<double>, bounds array<double>,"
+    "struct<mean array<double>, scale array<double>,"
     " feature array<bigint>, threshold array<double>, leaf array<double>>"
 )
 
 
-def winners(window_rows: DataFrame) -> DataFrame:
-    """One row per window: the winner's `model_name`, held-out `rmse` and `model`."""
-    return map_windows(window_rows, _winners, f"model_name string, rmse double, model {_MODEL}")
+def winners(window_rows: DataFrame, learners: Learners = CANDIDATES) -> DataFrame:
+    """One row per window: the winner's `model_name`, held-out `rmse` and `model`.
 
+    Only a run's first model is kept, so it is null where a window is seen to continue a run.
+    """
+    schema = f"model_name string, rmse double, model {_MODEL}"
+    return map_windows(window_rows, lambda batch: _winners(batch, learners), schema)
 
-def holdout_predictions(window_rows: DataFrame) -> DataFrame:
+
+def holdout_predictions(window_rows: DataFrame, learners: Learners = CANDIDATES) -> DataFrame:
     """One row per window, candidate and held-out bin, from which errors and winners follow."""
     row = "struct<bin_start timestamp_ntz, actual double, predictions array<double>>"
+    schema = f"winner bigint, held_out array<{row}>"
     return (
-        map_windows(window_rows, _holdout_rows, f"winner bigint, held_out array<{row}>")
+        map_windows(window_rows, lambda batch: _holdout_rows(batch, learners), schema)
         .selectExpr("*", "inline(held_out)")
         .selectExpr("*", "posexplode(predictions) AS (model_no, predicted)")
         .selectExpr(
             "craft_id",
             "window_no",
-            f"{string_array(CANDIDATES)}[model_no] AS model_name",
+            f"{string_array(learners)}[model_no] AS model_name",
             "bin_start",
             "actual",
             "predicted",
@@ -56,63 +68,89 @@ def holdout_predictions(window_rows: DataFrame) -> DataFrame:
 
 
 def predict(features: DataFrame, runs: DataFrame, models: DataFrame) -> DataFrame:
-    """Apply to each bin the saved model of the run that calendar time routes it to.
-
-    Bins are packed by run and chunk first, so a model is joined once per pack and not per bin.
-    """
-    packs = (
-        route(features, "bin_start", runs.select("craft_id", "run_no", "start_time"), "run_no")
-        .where("run_no IS NOT NULL")
-        .transform(with_time_chunk)
-        .groupBy("craft_id", "run_no", "chunk")
-        .agg(*named(samples=f"collect_list(struct(bin_start, {feature_vector()} AS x))"))
+    """Apply to each bin the saved model of the run that calendar time routes it to."""
+    routed = route(features, "bin_start", runs.select(*_RUN, "start_time"), "run_no")
+    rows = with_time_chunk(routed.where("run_no IS NOT NULL"))
+    return _applied(rows, models, "bin_start").select(
+        "craft_id", "bin_start", "run_no", "model_name", "predicted_value"
     )
-    modelled = salted_join(packs, models, ["craft_id", "run_no"], "chunk")
-    ship_with_tasks(__name__)
-    schema = (
-        "craft_id bigint, run_no int, model_name string, bin_start timestamp_ntz,"
-        " predicted_value double"
+
+
+def window_scores(window_rows: DataFrame, runs: DataFrame, models: DataFrame) -> DataFrame:
+    """Each window's held-out error under its run's saved model, beside that of its fit mean."""
+    reaches = runs.selectExpr(
+        *_RUN,
+        f"{bin_at('start_time')} AS first_start",
+        f"{bin_at('end_time')} - {WINDOWS.length} AS last_start",
+    ).selectExpr("*", each_chunk("first_start", "last_start"))
+    held_out = (
+        with_holdout(window_rows)
+        .selectExpr("*", f"avg(if(is_holdout, NULL, {TARGET})) {over(WINDOW_KEYS)} AS fit_mean")
+        .where("is_holdout")
+        .join(reaches, ["craft_id", "chunk"])
+        .where("start_bin BETWEEN first_start AND last_start")
+        .selectExpr("*", "start_bin = first_start AS is_first")
     )
-    return modelled.mapInArrow(_apply_saved, schema).select(
-        "craft_id", "bin_start", "run_no", "model_name", "predicted_value"
+    named_models = models.select(*_RUN, "model_name", "file_path", "model")
+    return (
+        _applied(held_out, named_models, "window_no", "is_first", "fit_mean", TARGET)
+        .groupBy("craft_id", "window_no", "run_no", "model_name", "file_path", "is_first")
+        .agg(
+            *named(
+                n_holdout="int(count(*))",
+                rmse=root_mean_square(f"predicted_value - {TARGET}"),
+                baseline_rmse=denoised(root_mean_square(f"fit_mean - {TARGET}")),
+            )
+        )
     )
 
 
-def _compete(batch: WindowBatch) -> tuple[list[Trees], np.ndarray, np.ndarray]:
-    """Each candidate's trees and predictions, which stay within the returned target bounds."""
-    targets = np.where(batch.fit, batch.y, np.nan)
-    bounds = np.column_stack([np.nanmin(targets, axis=1), np.nanmax(targets, axis=1)])
+def _applied(rows: DataFrame, models: DataFrame, *kept: str) -> DataFrame:
+    """Per feature row: its model's other columns, the `kept` ones and the `predicted_value`.
+
+    Rows are packed by run and `chunk` first, so a model is joined once per pack and not per row.
+    """
+    sample = f"struct({', '.join(kept)}, {feature_vector(FURTHER in rows.columns)} AS x)"
+    packs = rows.groupBy(*_RUN, "chunk").agg(*named(samples=f"collect_list({sample})"))
+    modelled = salted_join(packs, models, _RUN, "chunk").drop("chunk")
+    ship_with_tasks(__name__)
+    result = modelled.selectExpr("*", "inline(samples)", "0D AS predicted_value")
+    return modelled.mapInArrow(_apply_saved, result.drop("samples", "model", "x").schema)
+
+
+def _compete(batch: WindowBatch, learners: Learners) -> tuple[list[Trees], np.ndarray]:
+    """Each candidate's trees and predictions."""
     grower = Grower(batch.x, batch.y, batch.fit, SEED)
-    fitted = [grower.fit(settings) for settings in CANDIDATES.values()]
-    predicted = np.clip([trees.predict(batch.x) for trees in fitted], bounds[:, :1], bounds[:, 1:])
-    return fitted, predicted, bounds
+    fitted = [grower.fit(settings) for settings in learners.values()]
+    return fitted, np.array([trees.predict(batch.x) for trees in fitted])
 
 
-def _winners(batch: WindowBatch) -> dict:
-    fitted, predicted, bounds = _compete(batch)
+def _winners(batch: WindowBatch, learners: Learners) -> dict:
+    fitted, predicted = _compete(batch, learners)
     errors = batch.rmse(predicted, batch.holdout)
     best = errors.argmin(axis=0)
-    parts = {"mean": batch.mean, "scale": batch.scale, "bounds": bounds}
+    parts = {"mean": batch.mean, "scale": batch.scale}
     for name in Trees._fields:
         parts[name] = [getattr(fitted[winner], name)[window] for window, winner in enumerate(best)]
     columns = [
         lists(np.concatenate(part, axis=None), [values.size for values in part])
         for part in parts.values()
     ]
+    continues_run = pa.array(batch.follows & (best == np.roll(best, 1)))
     return {
-        "model_name": pa.array(list(CANDIDATES)).take(best),
+        "model_name": pa.array(list(learners)).take(best),
         "rmse": errors.min(axis=0),
-        "model": pa.StructArray.from_arrays(columns, list(parts)),
+        "model": pa.StructArray.from_arrays(columns, list(parts), mask=continues_run),
     }
 
 
-def _holdout_rows(batch: WindowBatch) -> dict:
-    _, predicted, _ = _compete(batch)
+def _holdout_rows(batch: WindowBatch, learners: Learners) -> dict:
+    _, predicted = _compete(batch, learners)
     by_row = predicted[:, batch.holdout].T
     columns = {
         "bin_start": batch.bin_start[batch.holdout],
         "actual": batch.y[batch.holdout],
-        "predictions": lists(by_row.ravel(), np.full(len(by_row), len(CANDIDATES))),
+        "predictions": lists(by_row.ravel(), np.full(len(by_row), len(learners))),
     }
     rows = pa.record_batch(columns).to_struct_array()
     return {
@@ -128,11 +166,11 @@ def _apply_saved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for model, samples in zip(packs["model"], packs["samples"])
         ]
         owners = np.repeat(np.arange(len(packs)), [len(values) for values in predicted])
-        yield (
-            packs.select(["craft_id", "run_no", "model_name"])
-            .take(owners)
-            .append_column("bin_start", packs["samples"].flatten().field("bin_start"))
-            .append_column("predicted_value", pa.array(np.concatenate(predicted)))
+        of_model = packs.drop_columns(["samples", "model"]).take(owners)
+        of_row = pa.RecordBatch.from_struct_array(packs["samples"].flatten()).drop_columns("x")
+        yield pa.record_batch(
+            [*of_model.columns, *of_row.columns, np.concatenate(predicted)],
+            names=[*of_model.schema.names, *of_row.schema.names, "predicted_value"],
         )
 
 
@@ -141,5 +179,4 @@ def _predict_pack(model: pa.StructScalar, samples: pa.StructArray) -> np.ndarray
     n_trees = len(saved["leaf"]) - len(saved["feature"])
     trees = Trees(*(saved[name].reshape(1, n_trees, -1) for name in Trees._fields))
     x = samples.field("x").flatten().to_numpy().reshape(1, len(samples), -1)
-    predicted = trees.predict(standardised(x, saved["mean"], saved["scale"]))
-    return np.clip(predicted[0], *saved["bounds"])
+    return trees.predict(standardised(x, saved["mean"], saved["scale"]))[0]

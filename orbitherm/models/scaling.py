@@ -1,62 +1,60 @@
-"""Each window's feature scaling: the mean and population deviation of its fit rows."""
+"""Each window's feature scaling, exactly as the learners get it.
 
+It is the mean and the population deviation of the window's fit rows.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orbitherm.features.layout import feature_name, vector_columns
-from orbitherm.functions.numeric import TOLERANCE
-from orbitherm.models.windows import is_holdout, packed
+from orbitherm.models.batches import WindowBatch, lists, map_windows
 from orbitherm.sources.feeds import TARGET
 
 
 def scaler_stats(window_rows: DataFrame) -> DataFrame:
     """One row per window and feature. A feature that does not vary has the scale 1."""
     return (
-        _with_scaler(window_rows)
-        .selectExpr("*", "posexplode_outer(arrays_zip(means, scales)) AS (feature_no, scaler)")
+        map_windows(window_rows, _scalers, "n_fit int, means array<double>, scales array<double>")
+        .selectExpr("*", "posexplode_outer(means) AS (feature_no, fit_mean)")
         .selectExpr(
             "craft_id",
             "window_no",
             f"{feature_name()} AS feature",
             "n_fit",
-            "scaler.means AS fit_mean",
-            "scaler.scales AS fit_scale",
+            "fit_mean",
+            "scales[feature_no] AS fit_scale",
         )
     )
 
 
 def scaled_rows(window_rows: DataFrame) -> DataFrame:
     """One row per window and bin, with its features standardised and its target as it was."""
-    centred = "(value - means[i])"
-    scaled = f"if(abs({centred}) < {TOLERANCE} * scales[i], 0D, {centred} / scales[i])"
-    sample = (
-        f"struct(sample.bin_start AS bin_start, {is_holdout('pos', 'size(samples)')} AS is_holdout,"
-        f" transform(sample.x, (value, i) -> {scaled}) AS x, sample.y AS {TARGET})"
-    )
+    row = f"bin_start timestamp_ntz, is_holdout boolean, x array<double>, {TARGET} double"
     return (
-        _with_scaler(window_rows)
-        .selectExpr("*", f"inline_outer(transform(samples, (sample, pos) -> {sample}))")
+        map_windows(window_rows, _scaled, f"scaled array<struct<{row}>>")
+        .selectExpr("*", "inline_outer(scaled)")
         .selectExpr(
             "craft_id", "window_no", "bin_start", "is_holdout", *vector_columns("x"), TARGET
         )
     )
 
 
-def _with_scaler(window_rows: DataFrame) -> DataFrame:
-    """Packed windows with `means` and `scales`.
+def _scalers(batch: WindowBatch) -> dict:
+    n_fit = batch.fit.sum(axis=1, dtype=np.int32)
+    return {"n_fit": n_fit, "means": _rows_of(batch.mean), "scales": _rows_of(batch.scale)}
 
-    Summing distances from the first value keeps the digits of large values with a small spread,
-    and makes the mean of equal values exactly that value.
-    """
-    fit = f"filter(samples.x, (x, pos) -> NOT {is_holdout('pos', 'size(samples)')})"
-    mean = "origin + aggregate(fit, 0D, (total, x) -> total + (x[i] - origin)) / n_fit"
-    scale = (
-        "aggregate(fit, 0D, (total, x) -> total + (x[i] - mean) * (x[i] - mean),"
-        " total -> if(total = 0, 1D, sqrt(total / n_fit)))"
-    )
-    return (
-        packed(window_rows)
-        .selectExpr("*", f"{fit} AS fit")
-        .selectExpr("*", "size(fit) AS n_fit")
-        .selectExpr("*", f"transform(fit[0], (origin, i) -> {mean}) AS means")
-        .selectExpr("*", f"transform(means, (mean, i) -> {scale}) AS scales")
-    )
+
+def _scaled(batch: WindowBatch) -> dict:
+    present = batch.fit | batch.holdout
+    columns = {
+        "bin_start": batch.bin_start[present],
+        "is_holdout": batch.holdout[present],
+        "x": _rows_of(batch.x[present]),
+        TARGET: batch.y[present],
+    }
+    return {"scaled": lists(pa.record_batch(columns).to_struct_array(), present.sum(axis=1))}
+
+
+def _rows_of(vectors: np.ndarray) -> pa.ListArray:
+    return lists(vectors.ravel(), np.full(len(vectors), vectors.shape[-1]))

@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Targets are rounded to this many steps each side of their mean. Sums of such integers are exact,
-# so equally good splits tie exactly and a window's trees do not depend on the rest of its batch.
+# Targets are rounded towards their mean, to this many steps on each side. Sums of such integers are
+# exact, so equal splits tie exactly and a window's trees do not depend on the rest of its batch.
 _STEPS = 2**14
 
 
@@ -48,7 +48,7 @@ class Grower:
         self._centre = y.mean(axis=1, where=fit, keepdims=True)
         deviation = np.where(fit, y - self._centre, 0)
         self._step = np.maximum(np.abs(deviation).max(axis=1, keepdims=True), 1e-6) / _STEPS
-        self._target = np.rint(deviation / self._step).astype(np.float32)
+        self._target = np.trunc(deviation / self._step).astype(np.float32)
 
         x = x.astype(np.float32)
         self._feature, self._threshold = _candidate_splits(x, fit)
@@ -70,7 +70,7 @@ class Grower:
             draws = rng.multinomial(size, [1 / size] * size, settings.n_trees)
             weight[self._fit & alike[:, None]] = np.tile(draws.T, (alike.sum(), 1))
         splits, leaves, _ = self._grow(weight.transpose(0, 2, 1), self._target, settings)
-        return splits, leaves / settings.n_trees
+        return splits, leaves.astype(float) / settings.n_trees
 
     def _boost(self, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
         """One tree after the other, each on what those before it leave unexplained."""

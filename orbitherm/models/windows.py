@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame
 
-from orbitherm.features.layout import feature_vector
+from orbitherm.features.layout import FURTHER, feature_vector
 from orbitherm.functions.sql import named, over
 from orbitherm.functions.time import BIN, BINS_PER_HOUR, start_of
 from orbitherm.operators.hopping import Hopping
@@ -99,8 +99,9 @@ def packed(rows: DataFrame) -> DataFrame:
 
     A sample has its `bin_start`, its feature vector `x` and its target `y`.
     """
+    vector = feature_vector(FURTHER in rows.columns)
     return (
-        rows.selectExpr(*WINDOW_KEYS, "bin_start", f"{feature_vector()} AS x", f"{TARGET} AS y")
+        rows.selectExpr(*WINDOW_KEYS, "bin_start", f"{vector} AS x", f"{TARGET} AS y")
         .groupBy(*WINDOW_KEYS)
         .agg(*named(samples="sort_array(collect_list(struct(bin_start, x, y)))"))
         .where(f"size(samples) >= {MIN_ROWS}")

@@ -1,14 +1,31 @@
-"""Warnings about data that a job skips."""
+"""Reports of the data that a job skips."""
 
 import logging
+import re
 
 from pyspark.sql import DataFrame
 
+from orbitherm.sources.storage import Folder, scratch_dir
+
 log = logging.getLogger("orbitherm")
 
+_NOTICES = "_notices"
+
+
+def warn_about(rows: DataFrame, what: str, output: Folder | None = None) -> None:
+    """If there are rows, store all of them, and log their number, the least and their place.
 
-def warn_about(rows: DataFrame, what: str) -> None:
-    """Log the number of rows and the least of them, if there are any."""
+    They go beside the job's `output`, or else to scratch space.
+    """
     count, example = rows.selectExpr("count(*)", "to_json(min(struct(*)))").first()
     if count:
-        log.warning("%s: %d, such as %s", what, count, example)
+        spark, name = rows.sparkSession, re.sub(r"\W+", "_", what.lower())
+        path = f"{output.path}/{_NOTICES}/{name}" if output else scratch_dir(spark, name)
+        rows.write.parquet(path)
+        log.warning("%s: %d, such as %s; all are in %s", what, count, example, path)
+
+
+def notices_of(output: Folder) -> dict[str, DataFrame]:
+    """The tables that `warn_about` stored beside an output, by name."""
+    folder = Folder(output.spark, f"{output.path}/{_NOTICES}")
+    return {name: output.spark.read.parquet(f"{folder.path}/{name}") for name in folder.names()}

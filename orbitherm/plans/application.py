@@ -1,39 +1,52 @@
 """The whole application: ingestion, preprocessing, training and testing, one after the other."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from orbitherm.functions.sql import named
+from orbitherm.models.ensembles import CANDIDATES, Learners
 from orbitherm.notices import log
 from orbitherm.operators.stack import stack
 from orbitherm.plans import ingestion, preprocessing, testing, training
 from orbitherm.plans.workspace import Stage, Workspace
 from orbitherm.sources.delivery import Delivery
-from orbitherm.sources.feeds import SPLITS, TEST, TRAIN
+from orbitherm.sources.delivery_folder import DeliveryFolder
+from orbitherm.sources.feeds import TEST, TRAIN
 from orbitherm.sources.staging import StagedTables
 
 
 def run(
     workspace: Workspace,
-    delivery: Delivery,
+    delivery: Delivery | DeliveryFolder,
     family: str = "ensembles",
     resume: bool = False,
     carry_commands: bool = True,
+    all_columns: bool = False,
+    learners: Learners = CANDIDATES,
 ) -> list[Stage]:
     """Go from CSV files to predictions, stopping at the first error; returns the stages run.
 
-    With `resume`, stages that are marked complete are skipped and an unfinished one starts over.
+    With `resume`, a stage is skipped if it is complete and was run with the same settings.
     """
     jobs = {
-        Stage.INGESTION: lambda: ingestion.ingest(workspace, delivery),
-        Stage.PREPROCESSING: lambda: preprocessing.preprocess(workspace, SPLITS, carry_commands),
-        Stage.TRAINING: lambda: training.train(workspace, family),
-        Stage.TESTING: lambda: testing.predict(workspace),
+        Stage.INGESTION: partial(ingestion.ingest, workspace, delivery, all_columns=all_columns),
+        Stage.PREPROCESSING: partial(
+            preprocessing.preprocess,
+            workspace,
+            carry_commands=carry_commands,
+            all_columns=all_columns,
+        ),
+        Stage.TRAINING: partial(training.train, workspace, family=family, learners=learners),
+        Stage.TESTING: partial(testing.predict, workspace),
     }
-    due = [stage for stage in Stage if not (resume and workspace.is_complete(stage))]
-    for stage in due:
-        log.info("Starting %s", stage.name.lower())
-        jobs[stage]()
-    return due
+    done = []
+    for stage, job in jobs.items():
+        if not (resume and workspace.is_complete(stage, **job.keywords)):
+            log.info("Starting %s", stage.name.lower())
+            job()
+            done.append(stage)
+    return done
 
 
 def summary(workspace: Workspace) -> DataFrame:

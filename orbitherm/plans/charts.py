@@ -5,6 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from orbitherm.functions.time import calendar_time
+from orbitherm.operators.stack import stack
 from orbitherm.plans.preprocessing import feature_table
 from orbitherm.plans.testing import prediction_lines
 from orbitherm.plans.training import saved_models
@@ -37,3 +39,30 @@ def chart_tables(workspace: Workspace, filters: Filters) -> dict[str, DataFrame]
         "change_points": dashboard.change_points(documents),
         "model_legend": dashboard.model_legend(documents),
     }
+
+
+def chart_points(workspace: Workspace, filters: Filters) -> DataFrame:
+    """The points of all charts. Predictions and changes lie on an axis without years."""
+
+    def points(rows: DataFrame, chart: str, label: str, time: str, value: str) -> DataFrame:
+        axis = calendar_time(time) if chart in ("prediction", "change") else time
+        return rows.selectExpr(
+            "craft_id",
+            f"'{chart}' AS chart",
+            f"{label} AS label",
+            f"{time} AS point_time",
+            f"{axis} AS axis_time",
+            f"double({value}) AS value",
+        )
+
+    tables, runs = chart_tables(workspace, filters), saved_models(workspace).entries()
+    energy_label = f"'Energy Received ({filters.angle.upper()})'"
+    curve = tables["prediction_curve"]
+    return stack(
+        [
+            points(tables["energy_series"], "energy", energy_label, "bin_start", "energy"),
+            points(tables["top_command_series"], "commands", "command", "bin_start", "n"),
+            points(curve, "prediction", "'Predicted'", "predicted_at", "predicted_value"),
+            points(runs, "change", "model_name || ' Change'", "start_time", "NULL"),
+        ]
+    )

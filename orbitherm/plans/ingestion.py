@@ -1,43 +1,102 @@
 """Ingestion: from a delivery of CSV files to twelve staged tables, one per feed and split."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from orbitherm.functions.sql import named
+from orbitherm.concurrency import side_by_side
+from orbitherm.features.layout import further_column
+from orbitherm.functions.sql import named, string_array
 from orbitherm.notices import warn_about
 from orbitherm.plans.workspace import Stage, Workspace
-from orbitherm.sources.delivery import Delivery
-from orbitherm.sources.feeds import TARGET, TRAIN, Feeds, check_feed_tables, read_feeds
+from orbitherm.sources.delivery import IS_PLACED, Delivery
+from orbitherm.sources.delivery_folder import DeliveryFolder
+from orbitherm.sources.feeds import (
+    FEEDS,
+    TARGET,
+    TRAIN,
+    Feeds,
+    MissingColumnError,
+    check_feed_tables,
+    read_feeds,
+)
 from orbitherm.sources.staging import StagedTables, stage
+from orbitherm.sources.typed_tables import FurtherFeature, TypedTables, write_typed_tables
 
 _ADOPTED_FOLDER = "_ADOPTED_FOLDER"
 
 
-def ingest(workspace: Workspace, delivery: Delivery) -> StagedTables:
-    """Replace all staged tables together. Absent files are skipped, bad lines quarantined."""
-    with workspace.attempt(Stage.INGESTION) as version:
-        stage(delivery, version)
+def ingest(
+    workspace: Workspace, delivery: Delivery | DeliveryFolder, all_columns: bool = False
+) -> StagedTables:
+    """Replace all staged tables together, with `all_columns` also as typed tables.
+
+    Bad lines are quarantined. Absent and unplaced files are skipped and reported, and so are the
+    craft whose files lack a required column.
+    """
+    with workspace.attempt(Stage.INGESTION, all_columns=all_columns) as version:
+        for part in delivery.parts():
+            stage(part, version)
         staged = StagedTables([version])
         files = staged.files()
-        warn_about(files.where("absent").select("file_path"), "Absent files")
         tables = files.groupBy("feed", "split").agg(*named(absent="every(absent)"))
-        warn_about(tables.where("absent").drop("absent"), "Tables whose files are all absent")
+        found = {
+            "Absent files": files.where("absent").select("file_path"),
+            "Unplaced files": files.where(f"NOT {IS_PLACED}").select("file_path", "feed", "split"),
+            "Tables whose files are all absent": tables.where("absent").drop("absent"),
+            "Craft that lack required columns": _lacking(files, "craft_id", "feed", "split"),
+        }
+        side_by_side(version.spark, lambda what: warn_about(found[what], what, version), found)
+        if all_columns:
+            write_typed_tables(version)
     return staged
 
 
 def adopt(workspace: Workspace, data_dir: str) -> None:
     """Complete ingestion with feeds that are Parquet tables already, without copying them."""
-    with workspace.attempt(Stage.INGESTION) as version:
+    with workspace.attempt(Stage.INGESTION, all_columns=False) as version:
         version.write_text(_ADOPTED_FOLDER, data_dir)
 
 
+def check_required_columns(workspace: Workspace, splits: Sequence[str]) -> None:
+    """Fail if a staged table lacks a required column, which would otherwise be read as null.
+
+    A table from CSV files lacks it if it has headers and none of them names it.
+    """
+    version = workspace.output(Stage.INGESTION)
+    if version.has(_ADOPTED_FOLDER):
+        check_feed_tables(workspace.spark, version.read_text(_ADOPTED_FOLDER))
+        return
+    files = StagedTables([version]).files().where(f"array_contains({string_array(splits)}, split)")
+    faults = [
+        f"{feed} ({split}) lacks the required columns {', '.join(lacking)}"
+        for feed, split, lacking in sorted(_lacking(files, "feed", "split").collect())
+    ]
+    if faults:
+        raise MissingColumnError("; ".join(faults))
+
+
 def staged_feeds(workspace: Workspace) -> Feeds:
-    """The six feeds as ingestion left them. Fails if a table lacks a required column."""
+    """The six feeds as ingestion left them."""
     version = workspace.output(Stage.INGESTION)
-    if not version.has(_ADOPTED_FOLDER):
-        return StagedTables([version]).feeds()
-    data_dir = version.read_text(_ADOPTED_FOLDER)
-    check_feed_tables(workspace.spark, data_dir)
-    return read_feeds(workspace.spark, data_dir)
+    if version.has(_ADOPTED_FOLDER):
+        return read_feeds(workspace.spark, version.read_text(_ADOPTED_FOLDER))
+    return StagedTables([version]).feeds()
+
+
+def typed_tables(workspace: Workspace) -> TypedTables:
+    """The tables of the newest complete ingestion, which must have been of all columns."""
+    return TypedTables(workspace.output(Stage.INGESTION))
+
+
+def feeds_with_further_features(workspace: Workspace) -> tuple[Feeds, list[FurtherFeature]]:
+    """The six feeds from the typed tables, with their further features, and the list of those."""
+    tables = typed_tables(workspace)
+    further = tables.further_features()
+    columns = {feed: {} for feed in FEEDS}
+    for number, (feed, name) in enumerate(further):
+        columns[feed][further_column(number)] = name
+    return {feed: tables.feed(feed, columns[feed]) for feed in FEEDS}, further
 
 
 def craft_with_target(workspace: Workspace) -> DataFrame | None:
@@ -47,3 +106,17 @@ def craft_with_target(workspace: Workspace) -> DataFrame | None:
         return None
     names_target = f"feed = 'power' AND split = '{TRAIN}' AND array_contains(header, '{TARGET}')"
     return StagedTables([version]).files().where(names_target).select("craft_id").distinct()
+
+
+def _lacking(files: DataFrame, *keys: str) -> DataFrame:
+    """The groups of files whose headers together are `lacking` a column that is needed later."""
+    cases = (f"WHEN '{name}' THEN {string_array(feed.required)}" for name, feed in FEEDS.items())
+    required = f"CASE feed {' '.join(cases)} END"
+    present = f"flatten(collect_set(array_intersect({required}, header)))"
+    return (
+        files.where(f"{IS_PLACED} AND header IS NOT NULL")
+        .where(f"feed != 'power' OR split = '{TRAIN}'")
+        .groupBy(*keys)
+        .agg(*named(lacking=f"array_except({required}, {present})"))
+        .where("size(lacking) > 0")
+    )

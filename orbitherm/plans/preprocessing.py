@@ -1,32 +1,54 @@
 """Preprocessing: from the staged feeds to the training and test feature tables."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from orbitherm.features.layout import TABLE_SCHEMA
+from orbitherm.features.layout import FEATURES, FURTHER, TABLE_SCHEMA
 from orbitherm.features.table import build_features, of_split
-from orbitherm.plans.ingestion import staged_feeds
-from orbitherm.plans.workspace import Stage, Workspace
-from orbitherm.sources.feeds import SPLITS, of_splits
+from orbitherm.notices import warn_about
+from orbitherm.plans import ingestion
+from orbitherm.plans.workspace import Stage, Workspace, settings_of
+from orbitherm.sources.feeds import SPLITS, TARGET, of_splits, outside_the_calendar
 from orbitherm.sources.storage import Version
 
+_FEATURE_NAMES = "_FEATURE_NAMES"
+
 
 def preprocess(
-    workspace: Workspace, splits: Sequence[str] = SPLITS, carry_commands: bool = True
+    workspace: Workspace,
+    splits: Sequence[str] = SPLITS,
+    carry_commands: bool = True,
+    all_columns: bool = False,
 ) -> Version:
     """Replace the feature tables of the given splits, which one plan builds together.
 
-    The two may also be built by separate calls. The stage is marked complete once both are there.
+    With `all_columns`, every further numeric column of the angle, pointing and orbit files is a
+    feature too. The tables may be built by separate calls with the same settings, and the stage is
+    marked complete once both are there. In name order, their files are sorted by craft and time.
     """
-    version = workspace.unfinished(Stage.PREPROCESSING)
+    settings = {"carry_commands": carry_commands, "all_columns": all_columns}
+    version = workspace.unfinished(Stage.PREPROCESSING, **settings)
     if version is None or not _lacks_only(version, splits):
-        version = workspace.begin(Stage.PREPROCESSING)
+        version = workspace.begin(Stage.PREPROCESSING, **settings)
     for split in splits:
         version.write_text(f"_BEGUN_{split}", "")
 
-    features = build_features(of_splits(staged_feeds(workspace), *splits), carry_commands)
-    in_order = features.sortWithinPartitions("split", "craft_id", "bin_start")
+    ingestion.check_required_columns(workspace, splits)
+    if all_columns:
+        feeds, further = ingestion.feeds_with_further_features(workspace)
+    else:
+        feeds, further = ingestion.staged_feeds(workspace), []
+    if not version.has(_FEATURE_NAMES):
+        version.write_text(_FEATURE_NAMES, json.dumps([*FEATURES, *map(".".join, further)]))
+
+    feeds = of_splits(feeds, *splits)
+    what = f"Rows of {' and '.join(splits)} outside the years 1 to 9999"
+    warn_about(outside_the_calendar(feeds), what, version)
+    order = ["split", "craft_id", "bin_start"]
+    features = build_features(feeds, carry_commands)
+    in_order = features.repartitionByRange(*order).sortWithinPartitions(*order)
     in_order.write.mode("append").partitionBy("split").parquet(f"{version.path}/features")
 
     for split in splits:
@@ -41,10 +63,16 @@ def feature_table(workspace: Workspace, split: str) -> DataFrame:
     return read_features(workspace.output(Stage.PREPROCESSING), split)
 
 
+def feature_names(workspace: Workspace) -> list[str]:
+    """The features of those tables in order; a further one is named `<feed>.<header name>`."""
+    return json.loads(workspace.output(Stage.PREPROCESSING).read_text(_FEATURE_NAMES))
+
+
 def read_features(version: Version, split: str) -> DataFrame:
     """A table that `preprocess` wrote into this version."""
-    stored = version.spark.read.schema(TABLE_SCHEMA).parquet(f"{version.path}/features")
-    return of_split(stored, split)
+    further = f"{FURTHER} array<double>, " if settings_of(version).get("all_columns") else ""
+    schema = TABLE_SCHEMA.replace(TARGET, further + TARGET)
+    return of_split(version.spark.read.schema(schema).parquet(f"{version.path}/features"), split)
 
 
 def _lacks_only(version: Version, splits: Sequence[str]) -> bool:

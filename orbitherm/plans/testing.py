@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from orbitherm.notices import warn_about
-from orbitherm.plans.preprocessing import feature_table
+from orbitherm.plans.ingestion import staged_feeds
+from orbitherm.plans.preprocessing import feature_names, feature_table
 from orbitherm.plans.training import saved_models
 from orbitherm.plans.workspace import Stage, Workspace
+from orbitherm.reports.releases import with_actuals
 from orbitherm.sources.feeds import TEST
-from orbitherm.sources.predictions import read_predictions, write_predictions
+from orbitherm.sources.predictions import parsed_predictions, read_predictions, write_predictions
 from orbitherm.sources.storage import save
 
 
@@ -18,9 +20,11 @@ def predict(workspace: Workspace) -> DataFrame:
     """
     with workspace.attempt(Stage.TESTING) as version:
         features, saved = feature_table(workspace, TEST), saved_models(workspace)
+        if saved.feature_names() != feature_names(workspace):
+            raise ValueError("The saved models were trained on other features")
         craft = features.select("craft_id").distinct()
-        modelled = saved.models().where("run_no = 1")
-        warn_about(craft.join(modelled, "craft_id", "left_anti"), "Craft without a model")
+        unmodelled = craft.join(saved.models().where("run_no = 1"), "craft_id", "left_anti")
+        warn_about(unmodelled, "Craft without a model", version)
         predictions = save(saved.predict(features), f"{version.path}/routed")
         write_predictions(predictions, f"{version.path}/predictions")
         return predictions
@@ -29,3 +33,13 @@ def predict(workspace: Workspace) -> DataFrame:
 def prediction_lines(workspace: Workspace) -> DataFrame:
     """The lines of the newest complete prediction files."""
     return read_predictions(workspace.spark, f"{workspace.output(Stage.TESTING).path}/predictions")
+
+
+def written_predictions(workspace: Workspace) -> DataFrame:
+    """Those lines with the run that made each, its number of features, and the `actual` current."""
+    runs = workspace.spark.read.parquet(f"{workspace.output(Stage.TESTING).path}/routed")
+    lines = parsed_predictions(prediction_lines(workspace))
+    predictions = runs.selectExpr(
+        "* EXCEPT (predicted_value)", f"{len(feature_names(workspace))} AS n_features"
+    ).join(lines.withColumnRenamed("predicted_at", "bin_start"), ["craft_id", "bin_start"])
+    return with_actuals(predictions, staged_feeds(workspace)["power"])

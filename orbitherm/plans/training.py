@@ -1,14 +1,18 @@
 """Training: the best model of every window, grouped into runs, saved with their metadata."""
 
+import json
+from collections.abc import Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from orbitherm.features.layout import FEATURES
 from orbitherm.models import baselines, ensembles
 from orbitherm.models.runs import group_into_runs
+from orbitherm.models.trees import Settings
 from orbitherm.models.windows import window_rows
 from orbitherm.plans.ingestion import craft_with_target
-from orbitherm.plans.preprocessing import feature_table
+from orbitherm.plans.preprocessing import feature_names, feature_table
 from orbitherm.plans.workspace import Stage, Workspace
 from orbitherm.sources.feeds import TARGET, TRAIN, require_columns
 from orbitherm.sources.metadata import read_metadata, recorded_runs, write_metadata
@@ -18,6 +22,7 @@ from orbitherm.sources.storage import Folder, save
 FAMILIES: dict[str, ModuleType] = {"ensembles": ensembles, "baselines": baselines}
 
 _FAMILY = "_FAMILY"
+_FEATURE_NAMES = "_FEATURE_NAMES"
 
 
 class SavedModels:
@@ -38,20 +43,41 @@ class SavedModels:
         """Each craft's JSON document, as `craft_id` and `body`."""
         return read_metadata(self._folder.spark, f"{self._folder.path}/metadata")
 
+    def entries(self) -> DataFrame:
+        """The runs as the metadata records them."""
+        return recorded_runs(self.metadata()).withColumnRenamed("entry_no", "run_no")
+
+    def feature_names(self) -> list[str]:
+        """The features that the models expect, in order."""
+        return json.loads(self._folder.read_text(_FEATURE_NAMES))
+
+    def load(self, entries: DataFrame) -> DataFrame:
+        """Add the `model` that each row's `file_path` names. The job fails if there is none."""
+        lacking = "raise_error(concat_ws(' ', 'No saved model has the file_path', file_path))"
+        found = entries.join(self.models().select("file_path", "model"), "file_path", "left")
+        return found.where(f"nvl2(model, true, {lacking})")
+
     def predict(self, features: DataFrame) -> DataFrame:
         """A run and a `predicted_value` for each row of every craft that has a model."""
-        runs = recorded_runs(self.metadata()).selectExpr(
-            "craft_id", "entry_no AS run_no", "start_time"
-        )
-        models = self.models().select("craft_id", "run_no", "model_name", "model")
+        entries = self.entries()
+        runs = entries.select("craft_id", "run_no", "start_time")
+        models = self.load(entries).select("craft_id", "run_no", "model_name", "model")
         return FAMILIES[self._folder.read_text(_FAMILY)].predict(features, runs, models)
 
 
-def train(workspace: Workspace, family: str = "ensembles") -> SavedModels:
-    """Train every craft that delivered the target, and then mark the stage complete."""
-    with workspace.attempt(Stage.TRAINING) as version:
-        features = feature_table(workspace, TRAIN)
-        return train_and_save(features, family, version, craft_with_target(workspace))
+def train(
+    workspace: Workspace,
+    family: str = "ensembles",
+    learners: Mapping[str, Settings] = ensembles.CANDIDATES,
+) -> SavedModels:
+    """Train every craft that delivered the target, and then mark the stage complete.
+
+    `learners` are the candidates of the family `ensembles`, in the order that breaks ties.
+    """
+    with workspace.attempt(Stage.TRAINING, family=family, learners=learners) as version:
+        features, names = feature_table(workspace, TRAIN), feature_names(workspace)
+        craft = craft_with_target(workspace)
+        return train_and_save(features, family, version, craft, learners, names)
 
 
 def saved_models(workspace: Workspace) -> SavedModels:
@@ -59,16 +85,31 @@ def saved_models(workspace: Workspace) -> SavedModels:
     return SavedModels(workspace.output(Stage.TRAINING))
 
 
+def saved_model_scores(workspace: Workspace) -> DataFrame:
+    """The error of each saved ensemble in every window of the run that it stands for."""
+    saved = saved_models(workspace)
+    rows, entries = window_rows(feature_table(workspace, TRAIN)), saved.entries()
+    return ensembles.window_scores(rows, entries, saved.load(entries))
+
+
 def train_and_save(
-    features: DataFrame, family: str, folder: Folder, craft: DataFrame | None = None
+    features: DataFrame,
+    family: str,
+    folder: Folder,
+    craft: DataFrame | None = None,
+    learners: Mapping[str, Settings] = ensembles.CANDIDATES,
+    names: Sequence[str] = FEATURES,
 ) -> SavedModels:
     """Train one family of candidates on a stored training table, for all craft or those given."""
     require_columns(features, [TARGET], "The training table")
-    winners = save(FAMILIES[family].winners(window_rows(features, craft)), f"{folder.path}/windows")
-    first_models = winners.select("craft_id", "window_no", "model")
+    options = {"learners": learners} if FAMILIES[family] is ensembles else {}
+    fitted = FAMILIES[family].winners(window_rows(features, craft), **options)
+    winners = save(fitted, f"{folder.path}/windows")
+    first_models = winners.select("craft_id", "window_no", "model").where("model IS NOT NULL")
     name = "printf('craft_%d/model_%s_run_%d', craft_id, model_name, run_no) AS file_path"
     runs = group_into_runs(winners).join(first_models.hint("merge"), ["craft_id", "window_no"])
     models = save(runs.selectExpr("*", name), f"{folder.path}/models")
     write_metadata(models, f"{folder.path}/metadata")
+    folder.write_text(_FEATURE_NAMES, json.dumps(names))
     folder.write_text(_FAMILY, family)
     return SavedModels(folder)

@@ -1,5 +1,6 @@
 """Where the four stages keep their outputs, and how they know that the one before is done."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from enum import Enum
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from orbitherm.sources.storage import Version, VersionedFolder
 
+_SETTINGS = "_SETTINGS"
+
 
 class Stage(Enum):
     """The stages, in the order in which they run."""
@@ -30,16 +33,18 @@ class Workspace:
     """A folder with one subfolder per stage, in which every attempt writes a version of its own.
 
     A version is labelled with the version of the previous stage that it read. Running a stage
-    again therefore outdates all later ones, without anything being deleted.
+    again therefore outdates all later ones, without anything being deleted. A version also records
+    the settings that it was made with, and counts only for a job that has the same.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def is_complete(self, stage: Stage) -> bool:
+    def is_complete(self, stage: Stage, **settings) -> bool:
         """Whether the stage's last attempt finished, on the current output of the one before."""
-        return self._current(stage) is not None
+        version = self._current(stage)
+        return version is not None and _made_with(version, settings)
 
     def output(self, stage: Stage) -> Version:
         """The stage's newest complete output. It stays readable while another is being written."""
@@ -48,22 +53,25 @@ class Workspace:
             raise self._not_complete(stage)
         return version
 
-    def unfinished(self, stage: Stage) -> Version | None:
+    def unfinished(self, stage: Stage, **settings) -> Version | None:
         """The stage's last attempt, if it is unmarked and its input is still current."""
         attempt = self._last_attempt(stage)
-        return attempt if attempt and not attempt.is_complete() else None
+        is_open = attempt and not attempt.is_complete() and _made_with(attempt, settings)
+        return attempt if is_open else None
 
-    def begin(self, stage: Stage) -> Version:
+    def begin(self, stage: Stage, **settings) -> Version:
         """Open a new version of the stage; fails unless the stage before is complete."""
         label = self._label(stage)
         if label is None:
             raise self._not_complete(stage.previous)
-        return self._folder(stage).begin(label)
+        version = self._folder(stage).begin(label)
+        version.write_text(_SETTINGS, json.dumps(settings))
+        return version
 
     @contextmanager
-    def attempt(self, stage: Stage) -> Iterator[Version]:
+    def attempt(self, stage: Stage, **settings) -> Iterator[Version]:
         """`begin`, and write the completion marker last if the block ends without an error."""
-        version = self.begin(stage)
+        version = self.begin(stage, **settings)
         yield version
         version.mark_complete()
 
@@ -86,3 +94,13 @@ class Workspace:
 
     def _not_complete(self, stage: Stage) -> StageNotCompleteError:
         return StageNotCompleteError(f"{stage.name.capitalize()} is not complete in {self.path}")
+
+
+def settings_of(version: Version) -> dict:
+    """The settings that a stage's version was begun with."""
+    return json.loads(version.read_text(_SETTINGS) or "{}") if version.has(_SETTINGS) else {}
+
+
+def _made_with(version: Version, settings: dict) -> bool:
+    recorded = settings_of(version)
+    return all(json.dumps(recorded.get(name)) == json.dumps(settings[name]) for name in settings)

@@ -1,10 +1,12 @@
 """The dashboard with its default filters, and with all the filters that users have set."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitherm.features.layout import COMMANDS, ENERGIES, EVENTS
 from orbitherm.notices import warn_about
-from orbitherm.queries.inputs import feature_keys, feature_rows, stored_columns
+from orbitherm.plans import charts, testing
+from orbitherm.queries.inputs import feature_keys, feature_rows, preprocessed, trained_workspace
 from orbitherm.reports import dashboard, requests
 from orbitherm.sources.feeds import read_table
 from orbitherm.sources.metadata import unreadable_documents
@@ -19,7 +21,7 @@ def dashboard_date_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_energy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The energy chart."""
-    return dashboard.energy_series(stored_columns(spark, data_dir, *ENERGIES))
+    return dashboard.energy_series(preprocessed(spark, data_dir))
 
 
 def dashboard_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +31,12 @@ def dashboard_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_top_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each craft's ten most frequent commands."""
-    return dashboard.top_commands(stored_columns(spark, data_dir, COMMANDS, EVENTS))
+    return dashboard.top_commands(preprocessed(spark, data_dir))
 
 
 def dashboard_top_command_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command chart."""
-    return dashboard.top_command_series(stored_columns(spark, data_dir, COMMANDS, EVENTS))
+    return dashboard.top_command_series(preprocessed(spark, data_dir))
 
 
 def dashboard_prediction_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,18 @@ def dashboard_model_legend(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.model_legend(read_table(spark, data_dir, "prior_metadata"))
 
 
+def dashboard_finished_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish a run, and read the points of all its charts for the angle `sy` and chosen dates."""
+    workspace = trained_workspace(spark, data_dir, "baselines")
+    testing.predict(workspace)
+    filters = charts.Filters(
+        angle="sy",
+        telemetry_dates=(date(2010, 1, 1), date(2012, 3, 1)),
+        prediction_dates=(date(2015, 1, 1), date(2016, 2, 29)),
+    )
+    return charts.chart_points(workspace, filters)
+
+
 def requests_top_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent commands under each user's filter."""
     filters = read_table(spark, data_dir, "view_requests")

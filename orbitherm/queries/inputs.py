@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.features.table import build_features, feature_bins, of_split
 from orbitherm.plans.ingestion import adopt
-from orbitherm.plans.preprocessing import preprocess
+from orbitherm.plans.preprocessing import preprocess, read_features
 from orbitherm.plans.training import train
 from orbitherm.plans.workspace import Workspace
 from orbitherm.sources.delivery import Delivery
@@ -44,6 +44,11 @@ def ingested_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return workspace
 
 
+def preprocessed(spark: SparkSession, data_dir: str, split: str = TRAIN) -> DataFrame:
+    """One split's feature table, as the preprocessing stage has stored it."""
+    return read_features(preprocess(ingested_workspace(spark, data_dir), [split]), split)
+
+
 def trained_workspace(spark: SparkSession, data_dir: str, family: str) -> Workspace:
     """A workspace in which the six feed tables have been preprocessed and trained on."""
     workspace = ingested_workspace(spark, data_dir)

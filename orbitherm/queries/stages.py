@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.plans import application, testing
 from orbitherm.plans.ingestion import ingest
-from orbitherm.plans.preprocessing import preprocess, read_features
-from orbitherm.plans.training import saved_models
-from orbitherm.queries.inputs import (
-    csv_delivery,
-    ingested_workspace,
-    new_workspace,
-    trained_workspace,
-)
-from orbitherm.reports import dashboard, releases
+from orbitherm.plans.preprocessing import preprocess
+from orbitherm.plans.training import saved_model_scores, saved_models
+from orbitherm.queries.inputs import csv_delivery, new_workspace, preprocessed, trained_workspace
+from orbitherm.reports import anomalies, dashboard, releases
 from orbitherm.sources.feeds import TEST, TRAIN, read_feed
 from orbitherm.sources.predictions import parsed_predictions
 
@@ -27,12 +22,12 @@ def ingest_csv_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the training table: 88 features and the target per craft and bin."""
-    return read_features(preprocess(ingested_workspace(spark, data_dir), [TRAIN]), TRAIN)
+    return preprocessed(spark, data_dir, TRAIN)
 
 
 def preprocess_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the test table: the same 88 features, without the target."""
-    return read_features(preprocess(ingested_workspace(spark, data_dir), [TEST]), TEST)
+    return preprocessed(spark, data_dir, TEST)
 
 
 def train_window_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +60,17 @@ def score_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.scores_by_craft(releases.prediction_errors(lines, power))
 
 
+def saved_model_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each saved ensemble by its `file_path`, and score it in all windows of its run."""
+    return saved_model_scores(trained_workspace(spark, data_dir, "ensembles"))
+
+
+def power_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches where the measured current departs from the closed-form predictions."""
+    power = read_feed(spark, data_dir, "power")
+    return anomalies.episodes(releases.with_actuals(predict_with_baselines(spark, data_dir), power))
+
+
 def saved_run_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's change markers, from the JSON that the closed-form training saves."""
     saved = saved_models(trained_workspace(spark, data_dir, "baselines"))

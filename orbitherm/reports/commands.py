@@ -4,12 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from orbitherm.concurrency import dealt_out
 from orbitherm.features.totals import with_bin
 from orbitherm.functions.commands import GROUP_LENGTH, command_group, command_name
 from orbitherm.functions.sql import named, over
 from orbitherm.functions.time import is_time, timestamp_of
+from orbitherm.notices import warn_about
 from orbitherm.operators.chunks import chunk_of, series_aggregates
-from orbitherm.sources.feeds import CRAFT
+from orbitherm.sources.feeds import CRAFT, outside_the_calendar
 from orbitherm.sources.storage import materialize
 
 # 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
@@ -19,6 +21,8 @@ _SKETCH_BITS = 14
 _TRACKED_COMMANDS = 10_000
 _SKETCH_ERROR = 0.0004
 
+_BLOCK_GROUPS = 256
+
 
 def catalogue(dmop: DataFrame) -> DataFrame:
     """Every command in use, split into group and name, with its rows, craft and range of times."""
@@ -41,6 +45,7 @@ def catalogue(dmop: DataFrame) -> DataFrame:
 
 def distinct_per_group(dmop: DataFrame) -> DataFrame:
     """An estimate of each group's different commands, per month and under 'all' for all months."""
+    warn_about(outside_the_calendar({"dmop": dmop}), "Commands outside the years 1 to 9999")
     months = (
         dmop.where(f"subsystem IS NOT NULL AND {is_time('ut_ms')}")
         .groupBy(
@@ -117,11 +122,21 @@ def _first(rows: DataFrame, n: int, partition: Sequence[str], order: str) -> Dat
 
 
 def _ranked_pairs(groups: DataFrame, k: int) -> DataFrame:
+    """A bin's groups are cut into blocks, and the pairs of blocks are dealt out over all tasks."""
+    of_bin = ["craft_id", "chunk", "bin"]
+    blocks = (
+        groups.selectExpr("*", f"row_number() {over(of_bin, 'name')} div {_BLOCK_GROUPS} AS block")
+        .groupBy(*of_bin, "block")
+        .agg(*named(names="collect_list(name)"))
+    )
+    later = blocks.selectExpr(
+        *of_bin, "block AS later", "names AS later_names", "explode(sequence(0, block)) AS block"
+    )
     pairs = (
-        groups.groupBy("craft_id", "chunk", "bin")
-        .agg(*named(names="sort_array(collect_list(name))"))
-        .selectExpr("*", "posexplode(names) AS (index, group_b)")
-        .selectExpr("*", "explode(slice(names, 1, index)) AS group_a")
+        dealt_out(blocks.join(later, [*of_bin, "block"]), *of_bin, "block", "later")
+        .selectExpr("*", "explode(names) AS group_a")
+        .selectExpr("*", "explode(later_names) AS group_b")
+        .where("group_a < group_b")
         .groupBy("craft_id", "group_a", "group_b")
         .agg(*named(n_bins="count(*)"))
     )

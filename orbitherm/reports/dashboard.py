@@ -13,6 +13,7 @@ from orbitherm.functions.sql import named, over, string_array
 from orbitherm.functions.time import calendar_time, midnight
 from orbitherm.operators.chunks import series_aggregates, with_time_chunk
 from orbitherm.operators.ranking import top_columns
+from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import ANGLES, CRAFT
 from orbitherm.sources.metadata import recorded_runs
 from orbitherm.sources.predictions import parsed_predictions
@@ -99,12 +100,15 @@ def top_commands(
     """Each craft's ten most frequent commands in the range; all totals are 0 if it is empty."""
     # No range separates the bins that follow a day's midnight, so they are summed beforehand.
     part_start = f"least(bin_start, {midnight('bin_start')} + INTERVAL 15 MINUTES)"
-    parts = features.groupBy("craft_id", *named(part_start=part_start)).agg(
-        *named(**{name: f"sum({feature(name)})" for name in CHART_COMMANDS})
+    parts = (
+        features.where(_between("bin_start", start, end))
+        .groupBy("craft_id", *named(part_start=part_start))
+        .agg(*named(**{name: f"sum({feature(name)})" for name in CHART_COMMANDS}))
     )
-    sums = {name: f"sum(if(in_range, {name}, 0))" for name in CHART_COMMANDS}
-    totals = _marking_dates(parts, "part_start", start, end).groupBy("craft_id")
-    return ranked_commands(totals.agg(*named(**sums)), "craft_id")
+    all_craft = features.select("craft_id").distinct()
+    rows = stack([_in_dates(parts, "part_start", start, end), all_craft])
+    sums = {name: f"sum({name})" for name in CHART_COMMANDS}
+    return ranked_commands(rows.groupBy("craft_id").agg(*named(**sums)), "craft_id")
 
 
 def ranked_commands(totals: DataFrame, *keys: str) -> DataFrame:
@@ -184,18 +188,18 @@ def model_legend(documents: DataFrame) -> DataFrame:
     )
 
 
-def _marking_dates(rows: DataFrame, time: str, start: date | None, end: date | None) -> DataFrame:
-    """Add `in_range`. With an explicit end this is a plain predicate, which reaches the scan."""
-    lower = f"{time} >= TIMESTAMP_NTZ '{start:%Y-%m-%d}'" if start else "true"
-    if end:
-        upper = f"{time} <= TIMESTAMP_NTZ '{end:%Y-%m-%d}'"
-        return rows.selectExpr("*", f"{lower} AND {upper} AS in_range")
-    chunked = with_time_chunk(rows, time)
-    ends = series_aggregates(chunked, CRAFT, last_midnight=midnight(f"max({time})"))
-    return chunked.join(ends, ["craft_id", "chunk"]).selectExpr(
-        *rows.columns, f"{lower} AND {time} <= last_midnight AS in_range"
-    )
+def _between(time: str, start: date | None, end: date | None) -> str:
+    """The dates that are given as a plain predicate, which reaches the scan."""
+    lower = f"{time} >= TIMESTAMP_NTZ '{start.isoformat()}'" if start else "true"
+    upper = f"{time} <= TIMESTAMP_NTZ '{end.isoformat()}'" if end else "true"
+    return f"{lower} AND {upper}"
 
 
 def _in_dates(rows: DataFrame, time: str, start: date | None, end: date | None) -> DataFrame:
-    return _marking_dates(rows, time, start, end).where("in_range").drop("in_range")
+    rows = rows.where(_between(time, start, end))
+    if end:
+        return rows
+    chunked = with_time_chunk(rows, time)
+    ends = series_aggregates(chunked, CRAFT, last_midnight=midnight(f"max({time})"))
+    joined = chunked.join(ends, ["craft_id", "chunk"])
+    return joined.where(f"{time} <= last_midnight").select(*rows.columns)

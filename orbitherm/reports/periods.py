@@ -5,10 +5,13 @@ from pyspark.sql import DataFrame
 from orbitherm.functions.numeric import is_finite
 from orbitherm.functions.sql import named
 from orbitherm.functions.time import BIN_MS, BIN_START, DAY_MS, HOUR_MS, is_time, timestamp_of
+from orbitherm.notices import warn_about
 from orbitherm.operators.chunks import in_chunks
 from orbitherm.operators.neighbours import with_neighbours
 from orbitherm.operators.periods import cut, with_period, without_overlaps
-from orbitherm.sources.feeds import SERIES, TARGET
+from orbitherm.operators.resample import latest
+from orbitherm.operators.stack import stack
+from orbitherm.sources.feeds import SERIES, TARGET, outside_the_calendar
 from orbitherm.sources.storage import materialize
 
 ECLIPSE_START, ECLIPSE_END = "MAR_UMBRA_START", "MAR_UMBRA_END"
@@ -18,8 +21,13 @@ _SAMPLE_CHUNK_MS = 6 * HOUR_MS
 
 
 def pointing_durations(ftl: DataFrame) -> DataFrame:
-    """The milliseconds of each bin that intervals of each pointing type cover, overlaps once."""
-    disjoint = without_overlaps(_intervals(ftl), [*SERIES, "point_type"], DAY_MS)
+    """The milliseconds of each bin that intervals of each pointing type cover, overlaps once.
+
+    An interval that reaches outside the years 1 to 9999 has no bins to end in, and is reported.
+    """
+    intervals, in_calendar = _intervals(ftl), f"{is_time('begin_ms')} AND {is_time('end_ms')}"
+    warn_about(intervals.where(f"NOT ({in_calendar})"), "Intervals outside the years 1 to 9999")
+    disjoint = without_overlaps(intervals.where(in_calendar), [*SERIES, "point_type"], DAY_MS)
     return (
         cut(disjoint, BIN_MS)
         .groupBy(*SERIES, *named(bin="chunk"), "point_type")
@@ -36,15 +44,21 @@ def power_by_pointing(power: DataFrame, ftl: DataFrame) -> DataFrame:
     """
     leading = (
         _intervals(ftl)
-        .groupBy(*SERIES, "begin_ms")
-        .agg(*named(end_ms="max(end_ms)", point_type="min_by(point_type, (-end_ms, point_type))"))
+        .groupBy(*SERIES, *named(ut_ms="begin_ms"))
+        .agg(*named(opens="min_by(struct(end_ms, point_type), (-end_ms, point_type))"))
     )
-    in_force = with_neighbours(
-        in_chunks(leading, SERIES, "begin_ms", DAY_MS), SERIES, "begin_ms", after=["begin_ms"]
-    ).selectExpr(*SERIES, "begin_ms", "least(end_ms, begin_ms_after) AS end_ms", "point_type")
+    # Intervals are handed on from their beginnings and never cut, so their length does not matter.
+    moments = (
+        in_chunks(stack([_instants(power), leading]), SERIES, "ut_ms", DAY_MS)
+        .groupBy(*SERIES, "chunk", "ut_ms")
+        .agg(*named(**{name: f"max({name})" for name in ("n", "total", "peak", "opens")}))
+    )
+    interval = latest("opens")
+    in_force = f"if(ut_ms < {interval}.end_ms, {interval}.point_type, '{NO_POINTING}')"
     return (
-        _samples_with(power, in_force)
-        .groupBy(*SERIES, *named(point_type=f"coalesce(point_type, '{NO_POINTING}')"))
+        with_neighbours(moments, SERIES, "ut_ms", before=["opens"])
+        .where("n > 0")
+        .groupBy(*SERIES, *named(point_type=in_force))
         .agg(*named(n_samples="sum(n)", mean_power="sum(total) / sum(n)", max_power="max(peak)"))
     )
 
@@ -75,9 +89,10 @@ def eclipses(evtf: DataFrame) -> DataFrame:
 
 def eclipse_power(power: DataFrame, evtf: DataFrame) -> DataFrame:
     """One row per eclipse, with the number and mean of the samples taken during it."""
+    warn_about(outside_the_calendar({"evtf": evtf}), "Events outside the years 1 to 9999")
     periods = materialize(eclipses(evtf).selectExpr("*", "begin_ms AS eclipse"))
     measured = (
-        _samples_with(power, periods)
+        with_period(_instants(power), periods, SERIES, "ut_ms", _SAMPLE_CHUNK_MS)
         .groupBy(*SERIES, "eclipse")
         .agg(*named(n_samples="sum(n)", mean_power="sum(total) / sum(n)"))
     )
@@ -91,17 +106,15 @@ def eclipse_power(power: DataFrame, evtf: DataFrame) -> DataFrame:
 
 
 def _intervals(ftl: DataFrame) -> DataFrame:
-    usable = f"{is_time('utb_ms')} AND {is_time('ute_ms')} AND utb_ms < ute_ms"
-    return ftl.where(f"{usable} AND point_type IS NOT NULL").selectExpr(
+    return ftl.where("utb_ms < ute_ms AND point_type IS NOT NULL").selectExpr(
         *SERIES, "utb_ms AS begin_ms", "ute_ms AS end_ms", "point_type"
     )
 
 
-def _samples_with(power: DataFrame, periods: DataFrame) -> DataFrame:
-    """The measured instants with their period. Copies of a sample are summed before the sort."""
-    instants = (
+def _instants(power: DataFrame) -> DataFrame:
+    """The measured instants. Copies of a sample are summed before anything is sorted."""
+    return (
         power.where(f"ut_ms IS NOT NULL AND {is_finite(TARGET)}")
         .groupBy(*SERIES, "ut_ms")
         .agg(*named(n="count(*)", total=f"sum({TARGET})", peak=f"max({TARGET})"))
     )
-    return with_period(instants, periods, SERIES, "ut_ms", _SAMPLE_CHUNK_MS)

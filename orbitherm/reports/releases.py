@@ -6,7 +6,7 @@ from orbitherm.features.blocks import power_means
 from orbitherm.features.totals import power_totals
 from orbitherm.functions.numeric import root_mean_square
 from orbitherm.functions.sql import named
-from orbitherm.functions.time import BIN_MS, bin_at
+from orbitherm.functions.time import BIN_MS, BIN_START, bin_at
 from orbitherm.models.routing import route
 from orbitherm.models.windows import WINDOWS
 from orbitherm.sources.feeds import TARGET, TEST
@@ -51,6 +51,13 @@ def route_by_metadata(rows: DataFrame, time: str, documents: DataFrame) -> DataF
     return route(rows, time, recorded_runs(documents), "start_time, entry_no")
 
 
+def with_actuals(predictions: DataFrame, power: DataFrame) -> DataFrame:
+    """Add `actual`: the mean test power in each row's bin, null where none was measured."""
+    truth = power_means(power_totals(power.where(f"split = '{TEST}'")))
+    actuals = truth.selectExpr("craft_id", BIN_START, f"{TARGET} AS actual")
+    return predictions.join(actuals.hint("merge"), ["craft_id", "bin_start"], "left")
+
+
 def prediction_errors(prediction_lines: DataFrame, power: DataFrame) -> DataFrame:
     """One row per craft and predicted time; `error` is null where no test power was measured."""
     predictions = (

@@ -1,7 +1,7 @@
 """A delivery of CSV files, as a table of files and a table of their data lines."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from orbitherm.concurrency import tasks_for
 from orbitherm.functions.csv import present, split_fields, typed
 from orbitherm.functions.sql import named, quoted, string_array
-from orbitherm.sources.feeds import FEEDS, SPLITS, require_columns
-from orbitherm.sources.storage import Folder, materialize
-from orbitherm.sources.text_files import TextFiles
+from orbitherm.sources.feeds import FEEDS, SPLITS, TARGET, require_columns
 
 FILE_KEYS = ("file_id", "craft_id", "feed", "split")
 
@@ -23,9 +21,11 @@ FEED_COLUMNS = {name: kind for feed in FEEDS.values() for name, kind in feed.col
 _BLOCK_LINES = 4096
 _FIRST_LINE = quoted(r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)")
 
-_CRAFT_IN_PATH = r"(?:^|/)craft_(\d+)/"
-_SPLIT_IN_PATH = rf"(?:^|/)({'|'.join(SPLITS)})[^/]*/"
-_FEED_IN_PATH = rf"({'|'.join(FEEDS)})[^/]*\.csv$"
+# Whether a file belongs in one of the twelve tables.
+IS_PLACED = f"coalesce(feed IN {tuple(FEEDS)} AND split IN {SPLITS}, false)"
+
+# How senders usually head two of the feeds' columns.
+USUAL_SPELLINGS = {"ftl": {"type": "point_type"}, "power": {"NPWD2372": TARGET}}
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -35,25 +35,16 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("bigint") for name in ("file_id", "craft_id")})
 
 
-def catalogue_of(paths: DataFrame) -> DataFrame:
-    """A catalogue of the `file_path`s like `craft_7/training/2010--saaf.csv`.
-
-    A folder's name must begin with the split, and the file's name must hold the feed. Without a
-    craft's folder, the files are those of craft 1.
-    """
-
-    def found(pattern: str) -> str:
-        return f"nullif(regexp_extract(lower(file_path), {quoted(pattern)}, 1), '')"
-
-    return paths.select(
-        "file_path",
-        *named(
-            file_id="xxhash64(file_path)",
-            craft_id=f"coalesce(bigint({found(_CRAFT_IN_PATH)}), 1)",
-            feed=found(_FEED_IN_PATH),
-            split=found(_SPLIT_IN_PATH),
-        ),
-    ).dropna()
+def header_of(line: str, renames: Mapping[str, str] | None = None) -> str:
+    """A header line's names. With `renames`, those and the `USUAL_SPELLINGS` are translated."""
+    if renames is None:
+        return split_fields(line)
+    cases = [f"WHEN given = {quoted(old)} THEN {quoted(new)}" for old, new in renames.items()] + [
+        f"WHEN given = '{old}' AND feed = '{feed}' THEN '{new}'"
+        for feed, spellings in USUAL_SPELLINGS.items()
+        for old, new in spellings.items()
+    ]
+    return f"transform({split_fields(line)}, given -> CASE {' '.join(cases)} ELSE given END)"
 
 
 def declared_columns() -> str:
@@ -76,13 +67,18 @@ class Delivery:
     lines: DataFrame
 
     @classmethod
-    def from_bodies(cls, catalogue: DataFrame) -> "Delivery":
-        """From a catalogue that holds each file's text in `body`, null for an absent file."""
+    def from_bodies(
+        cls, catalogue: DataFrame, renames: Mapping[str, str] | None = None
+    ) -> "Delivery":
+        """From a catalogue that holds each file's text in `body`, null for an absent file.
+
+        Header names must be exact, unless `renames` are given; see `header_of`.
+        """
         headed = catalogue.selectExpr(
             "*",
             f"nullif(regexp_extract(body, {_FIRST_LINE}, 1), '') AS header_line",
             r"split(replace(body, '\r\n', '\n'), '\n') AS lines",
-        ).selectExpr("*", f"{split_fields('header_line')} AS header")
+        ).selectExpr("*", f"{header_of('header_line', renames)} AS header")
         starts = f"sequence(header_no, size(lines), {_BLOCK_LINES})"
         block = f"slice(lines, n_before + 1, {_BLOCK_LINES}) AS block"
         lines = (
@@ -94,36 +90,12 @@ class Delivery:
             .where("raw_line != ''")
             .selectExpr(*FILE_KEYS, "header", "n_before + index + 1L AS line_no", "raw_line")
         )
-        return cls(_files(headed, "body IS NULL", "array_size(array_remove(lines, ''))"), lines)
-
-    @classmethod
-    def from_folder(
-        cls, spark: SparkSession, folder: str, catalogue: DataFrame | None = None
-    ) -> "Delivery":
-        """From the files that a catalogue lists by their `file_path` under `folder`.
+        n_nonempty = "array_size(array_remove(lines, ''))"
+        return cls(listed_files(headed, "body IS NULL", n_nonempty), lines)
 
-        Without a catalogue, the paths say what the files are; see `catalogue_of`. Large files are
-        split among tasks. Files of zero bytes count as absent.
-        """
-        texts = TextFiles(Folder(spark, folder))
-        found = materialize(texts.splits())
-        listed = catalogue_of(found.where("n_before = 0")) if catalogue is None else catalogue
-        splits = materialize(
-            listed.select(*FILE_KEYS, "file_path")
-            .join(found, "file_path", "left")
-            .selectExpr("*", f"{split_fields('head')} AS header")
-        )
-        files = _files(splits.where("coalesce(n_before, 0) = 0"), "n_before IS NULL", "n_nonempty")
-        lines = texts.lines_of(splits).where("raw_line != ''")
-        return cls(files, lines.select(*FILE_KEYS, "header", "line_no", "raw_line"))
-
-    def renamed(self, names: Mapping[str, str]) -> "Delivery":
-        """The same delivery with header names translated, for senders who spell them otherwise."""
-        if not names:
-            return self
-        pairs = ", ".join(f"{quoted(old)}, {quoted(new)}" for old, new in names.items())
-        header = F.expr(f"transform(header, name -> coalesce(map({pairs})[name], name))")
-        return Delivery(*(rows.withColumn("header", header) for rows in (self.files, self.lines)))
+    def parts(self) -> Iterator["Delivery"]:
+        """The parts in which it is loaded: only itself."""
+        yield self
 
     def of_feeds(self, *feeds: str) -> "Delivery":
         """The part of the delivery that belongs to the given feeds."""
@@ -143,7 +115,8 @@ class Delivery:
         return self.of_feeds(*feeds).split_lines().transform(_parsed, feeds)
 
 
-def _files(rows: DataFrame, absent: str, n_nonempty_lines: str) -> DataFrame:
+def listed_files(rows: DataFrame, absent: str, n_nonempty_lines: str) -> DataFrame:
+    """The `files` of a `Delivery`, from one row per file."""
     n_data_lines = f"greatest({n_nonempty_lines} - 1L, 0) AS n_data_lines"
     return rows.selectExpr(*FILE_KEYS, "file_path", f"{absent} AS absent", "header", n_data_lines)
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.concurrency import side_by_side
 from orbitherm.functions.sql import quoted
-from orbitherm.functions.time import is_late
+from orbitherm.functions.time import is_late, is_time
+from orbitherm.operators.stack import stack
 
 TRAIN, TEST = "train", "test"
 SPLITS = (TRAIN, TEST)
@@ -142,6 +143,14 @@ def of_splits(feeds: Feeds, *splits: str) -> Feeds:
     return {name: rows.where(wanted) for name, rows in feeds.items()}
 
 
+def outside_the_calendar(feeds: Feeds) -> DataFrame:
+    """The `feed`, series and `time_ms` of the rows that no bin holds because of their year."""
+    return stack(
+        rows.selectExpr(f"'{name}' AS feed", *SERIES, f"{FEEDS[name].time} AS time_ms")
+        for name, rows in feeds.items()
+    ).where(f"NOT {is_time('time_ms')}")
+
+
 def by_lateness(feeds: Feeds) -> tuple[Feeds, Feeds]:
     """The rows that arrived within a day of their time, and those that came later."""
     late = {name: is_late(FEEDS[name].time) for name in feeds}

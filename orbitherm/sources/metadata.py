@@ -46,18 +46,21 @@ def with_entries(documents: DataFrame) -> DataFrame:
 
     An entry's times are null unless they are valid, and its `rmse` unless it is a finite number.
     """
-    # On its own, `from_json` would accept a bare object, or text after the closing bracket.
-    parsed = (
-        f"from_json(concat('[', body, ', []]'), 'array<array<{_ENTRY}>>',"
-        " map('allowSingleQuotes', 'false'))"
+    # On its own, `from_json` would accept a bare object, or text after the closing bracket. So
+    # the body is followed by its own hash, which it cannot contain, and that must be read next.
+    wrapped = """concat('[', body, ', [{"file_path": "', seal, '"}]]')"""
+    parsed = f"from_json({wrapped}, 'array<array<{_ENTRY}>>', map('allowSingleQuotes', 'false'))"
+    readable = (
+        "get(get(parsed, 1), 0).file_path = seal"
+        " AND forall(get(parsed, 0), entry -> entry IS NOT NULL)"
     )
-    readable = "size(parsed) = 2 AND forall(get(parsed, 0), entry -> entry IS NOT NULL)"
     checked = (
         "struct(entry.model_name AS model_name, entry.file_path AS file_path,"
         f" {parse_time('entry.start_time')} AS start_time,"
         f" {parse_time('entry.end_time')} AS end_time, {finite('entry.rmse')} AS rmse)"
     )
-    return documents.selectExpr("craft_id", f"{parsed} AS parsed").selectExpr(
+    sealed = documents.selectExpr("*", "sha2(body, 256) AS seal")
+    return sealed.selectExpr("craft_id", "seal", f"{parsed} AS parsed").selectExpr(
         "craft_id", f"if({readable}, transform(parsed[0], entry -> {checked}), NULL) AS entries"
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from orbitherm.functions.sql import named
 from orbitherm.operators.stack import stack
-from orbitherm.sources.delivery import FEED_COLUMNS, FILE_KEYS, Delivery
+from orbitherm.sources.delivery import FEED_COLUMNS, FILE_KEYS, IS_PLACED, Delivery
 from orbitherm.sources.feeds import FEEDS, SERIES, Feeds
 from orbitherm.sources.storage import Version, VersionedFolder, save
 
@@ -67,6 +67,10 @@ class StagedTables:
             for name, feed in FEEDS.items()
         }
 
+    def loaded(self) -> DataFrame:
+        """The loaded rows of all feeds together."""
+        return self._read("dataset = 'loaded'").select(*FILE_KEYS, *FEED_COLUMNS, "extras")
+
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its place and reason."""
         return self._read("dataset = 'rejected'").select(*_QUARANTINE)
@@ -77,24 +81,37 @@ class StagedTables:
 
     def summary(self, *keys: str) -> DataFrame:
         """Counts of files, rows and null cells, and the range of times, by any of `FILE_KEYS`."""
-        nulls = " ".join(
-            f"WHEN '{name}' THEN {' + '.join(f'int({column} IS NULL)' for column in feed.columns)}"
-            for name, feed in FEEDS.items()
-        )
-        time = "if(dataset = 'loaded', coalesce(ut_ms, utb_ms), NULL)"
-        return self._read(f"feed IN {tuple(FEEDS)}").groupBy(*keys).agg(
-            *named(
-                files_listed="count_if(dataset = 'listed')",
-                files_absent="count_if(absent)",
-                rows_loaded="count_if(dataset = 'loaded')",
-                rows_rejected="count_if(dataset = 'rejected')",
-                null_cells=f"sum(if(dataset = 'loaded', CASE feed {nulls} END, 0))",
-                first_ms=f"min({time})",
-                last_ms=f"max({time})",
-            )
-        )
+        files = named(files_listed="count_if(dataset = 'listed')", files_absent="count_if(absent)")
+        of_feeds = self._read(f"feed IN {tuple(FEEDS)}")
+        return of_feeds.groupBy(*keys).agg(*files, *named(**_row_totals())).drop("further_cells")
+
+    def file_accounts(self) -> DataFrame:
+        """Each file's `status`, 'unplaced', 'absent', 'empty' or 'loaded', and its totals."""
+        status = f"""CASE
+            WHEN NOT every({IS_PLACED}) THEN 'unplaced'
+            WHEN bool_or(absent) THEN 'absent'
+            WHEN count(header) = 0 THEN 'empty'
+            ELSE 'loaded'
+        END"""
+        return self._read("true").groupBy("file_id").agg(*named(status=status, **_row_totals()))
 
     def _read(self, folders: str) -> DataFrame:
         first = self._versions[0]
         reader = first.spark.read.schema(_SCHEMA).option("basePath", first.path.rpartition("/")[0])
         return reader.parquet(*[version.path for version in self._versions]).where(folders)
+
+
+def _row_totals() -> dict[str, str]:
+    nulls = " ".join(
+        f"WHEN '{name}' THEN {' + '.join(f'int({column} IS NULL)' for column in feed.columns)}"
+        for name, feed in FEEDS.items()
+    )
+    time = "if(dataset = 'loaded', coalesce(ut_ms, utb_ms), NULL)"
+    return {
+        "rows_loaded": "count_if(dataset = 'loaded')",
+        "rows_rejected": "count_if(dataset = 'rejected')",
+        "null_cells": f"sum(if(dataset = 'loaded', CASE feed {nulls} END, 0))",
+        "further_cells": "sum(if(dataset = 'loaded', size(extras), 0))",
+        "first_ms": f"min({time})",
+        "last_ms": f"max({time})",
+    }

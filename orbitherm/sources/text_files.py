@@ -1,49 +1,74 @@
-"""The lines of the text files in a folder, with their numbers and each file's first line.
+"""The lines of given text files, with their numbers and each file's first line.
 
-Spark reads a large file in splits, none of which knows how many lines come before it. The lines
-are therefore stored once with ids that count up within a split, and a summary with one row per
-split turns these into line numbers.
+Spark reads a large file in splits, none of which knows the file's header or how many lines come
+before it. A first scan reduces each split to one row, and a second hands these rows to the lines.
+No line is stored or shuffled.
 """
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orbitherm.functions.sql import EARLIER_ROWS, named, over, quoted
-from orbitherm.sources.storage import Folder, materialize
+from orbitherm.sources.storage import Folder
 
-_SPLIT = ["uri", "offset"]
+_SPLIT = ["uri", "offset", "length"]
 _SCHEME_AND_HOST = quoted("^[^:/]+:(//[^/]*)?")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _IS_EMPTY = r"text IN ('', '\r')"
 _FINAL_CR = quoted(r"\r\z")
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+def path_within(folder: Folder, uri: str) -> str:
+    """The path under a folder of the file that Spark's metadata gives as `uri`."""
+    path = f"url_decode(replace(regexp_replace({uri}, {_SCHEME_AND_HOST}, ''), '+', '%2B'))"
+    return f"substring({path}, {len(folder.absolute_path()) + 2})"
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have all scans in the block split a file alike, even if executors come and go."""
+    if spark.conf.get(_MIN_SPLITS, None):
+        yield
+        return
+    spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_MIN_SPLITS)
 
 
 class TextFiles:
-    """The files under a folder. Spark does not list those of zero bytes."""
+    """Files under a folder, few and small enough for a row per split to be broadcast."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, names: Sequence[str]):
         self._folder = folder
-        lines = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
-        self._lines = materialize(
-            lines.selectExpr(
-                "_metadata.file_path AS uri",
-                "_metadata.file_block_start AS offset",
-                "_metadata.file_size AS file_size",
-                "monotonically_increasing_id() AS line_id",
-                "value AS text",
-            )
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder.path}/{name}") for name in names]
+        self._lines = folder.spark.read.text(paths, lineSep="\n").selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS offset",
+            "_metadata.file_block_length AS length",
+            "_metadata.file_size AS file_size",
+            "monotonically_increasing_id() AS line_id",
+            "value AS text",
         )
 
     def splits(self) -> DataFrame:
-        """One row per split of a file.
+        """One row per split of a file that has a line.
 
-        It has the file's relative `file_path`, its number of non-empty lines `n_nonempty`, the
-        first of them, `head`, and `n_before`, the lines in earlier splits. The other columns are
-        for `lines_of`.
+        It has the file's `name`, its number of non-empty lines `n_nonempty`, the first of them,
+        `head`, and `n_before`, the lines in earlier splits. The other columns are for `lines_of`.
         """
         of_file = over(["uri"])
-        path = f"url_decode(replace(regexp_replace(uri, {_SCHEME_AND_HOST}, ''), '+', '%2B'))"
         lacks_end = f"sum(n_bytes) {of_file} > file_size"
-        summaries = self._lines.groupBy(*_SPLIT, "file_size").agg(
+        summaries = self._lines.groupBy(*_SPLIT).agg(
             *named(
+                # Taken from a set, which has Spark aggregate by hashing, not by sorting the lines.
+                file_size="collect_set(file_size)[0]",
                 first_id="min(line_id)",
                 last_id="max(line_id)",
                 n_lines="count(*)",
@@ -57,21 +82,26 @@ class TextFiles:
             f"min(own_top) {of_file} AS top",
             f"if({lacks_end}, max_by(last_id, offset) {of_file}, NULL) AS unended_id",
         ).selectExpr(
-            f"substring({path}, {len(self._folder.absolute_path()) + 2}) AS file_path",
+            f"{path_within(self._folder, 'uri')} AS name",
             f"{_without_end('top.text', 'top.line_id')} AS head",
             f"coalesce(sum(n_lines) {over(['uri'], 'offset', EARLIER_ROWS)}, 0) AS n_before",
             f"sum(n_lines - n_empty) {of_file} AS n_nonempty",
             *_SPLIT,
             "first_id",
+            "last_id",
             "unended_id",
             "top.line_id AS head_id",
         )
 
     def lines_of(self, splits: DataFrame) -> DataFrame:
-        """Each given split's lines except the `head`, as `line_no` (from 1) and `raw_line`."""
+        """Each split's lines except the `head`, as `line_no` (from 1) and `raw_line`.
+
+        The job fails on a line that the first scan did not count there.
+        """
+        changed = "raise_error(uri || ' changed, or was split otherwise, while it was being read')"
         return (
-            self._lines.join(splits, _SPLIT)
-            .where("line_id != head_id")
+            self._lines.join(F.broadcast(splits), _SPLIT, "left")
+            .where(f"if(line_id BETWEEN first_id AND last_id, line_id != head_id, {changed})")
             .selectExpr(
                 *splits.columns,
                 "n_before + line_id - first_id + 1 AS line_no",

@@ -2,17 +2,23 @@ import logging
 
 import pytest
 
+from orbitherm.notices import notices_of
 from orbitherm.plans.ingestion import ingest
-from orbitherm.plans.workspace import Workspace
+from orbitherm.plans.workspace import Stage, Workspace
+from orbitherm.sources import delivery_folder
 from orbitherm.sources.delivery import Delivery
+from orbitherm.sources.delivery_folder import DeliveryFolder, UnplacedFileError, catalogue_of
 from orbitherm.sources.feeds import FEEDS, SERIES, read_table
+from orbitherm.sources.literal import small_table
+from orbitherm.sources.storage import Folder
+from orbitherm.sources.text_files import TextFiles
 from tests.awkward import arrow_table
-from tests.support import at, tuples
+from tests.support import at, final_plan, tuples
 
 
-def delivery_of(spark, *files: tuple[str, str | None]) -> Delivery:
+def delivery_of(spark, *files: tuple[str, str | None], renames=None) -> Delivery:
     rows = [(i, 1, feed, "train", f"{i}.csv", body, at(0)) for i, (feed, body) in enumerate(files)]
-    return Delivery.from_bodies(spark.createDataFrame(arrow_table("csv_files", rows)))
+    return Delivery.from_bodies(spark.createDataFrame(arrow_table("csv_files", rows)), renames)
 
 
 @pytest.fixture
@@ -23,31 +29,67 @@ def tiny_file_splits(spark):
 
 
 @pytest.mark.usefixtures("tiny_file_splits")
-def test_files_on_disk_read_like_the_same_texts_in_a_table(spark, awkward_dir, tmp_path):
-    catalogue = read_table(spark, awkward_dir, "csv_files").where("body IS DISTINCT FROM ''")
-    folder = tmp_path / "drop é"
+def test_files_on_disk_read_like_the_same_texts_in_a_table(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(delivery_folder, "PART_FILES", 25)
+    monkeypatch.setattr(delivery_folder, "PART_BYTES", 50_000)
+    catalogue = read_table(spark, awkward_dir, "csv_files").where("feed != 'notes'")
+    folder = tmp_path / "drop [é] {1}*"
     for file in catalogue.where("body IS NOT NULL").collect():
         (folder / file.file_path).parent.mkdir(parents=True, exist_ok=True)
         (folder / file.file_path).write_bytes(file.body.encode())
     (folder / "unlisted.csv").write_text("a\n1\n")
 
-    on_disk = Delivery.from_folder(spark, str(folder), catalogue)
+    files, lines = [], []
+    for part in DeliveryFolder(str(folder), catalogue).parts():
+        files += tuples(part.files)
+        lines += tuples(part.lines)
+        assert not any(name.endswith("unlisted.csv") for name in part.lines.inputFiles())
+        assert "hashpartitioning" not in final_plan(part.lines)
     in_table = Delivery.from_bodies(catalogue)
-    assert tuples(on_disk.files) == tuples(in_table.files)
-    assert tuples(on_disk.lines) == tuples(in_table.lines)
+    assert sorted(files) == tuples(in_table.files)
+    assert sorted(lines) == tuples(in_table.lines)
+
+
+def test_counting_lines_does_not_sort_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a\n1\n")
+    plan = final_plan(TextFiles(Folder(spark, str(tmp_path)), ["a.csv"]).splits())
+    assert "SortAggregate" not in plan
+
+
+def test_every_listed_file_is_accounted_for(spark, tmp_path):
+    texts = {"a": "utb_ms,type,x\n5,SLEW,1\n,,\nbad,,", "b": "", "c": "\r\n\n", "d": "ut_ms\n1"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    places = [("ftl", "test", name) for name in "abcz"] + [(None, "test", "d"), ("dmop", None, "z")]
+    ddl = "file_id bigint, craft_id bigint, feed string, split string, file_path string"
+    catalogue = small_table(spark, [(n, 1, *place) for n, place in enumerate(places)], ddl)
+    workspace = Workspace(spark, f"{tmp_path}/out")
+    statuses = ["empty", "empty", "absent", "unplaced", "unplaced"]
+    unread = [(n, status, 0, 0, 0, 0, None, None) for n, status in enumerate(statuses, 1)]
+    staged = ingest(workspace, DeliveryFolder(str(tmp_path), catalogue))
+    assert tuples(staged.file_accounts()) == [(0, "loaded", 2, 1, 6, 1, 5, 5), *unread]
+    staged = ingest(workspace, DeliveryFolder(str(tmp_path), catalogue.where("file_id IN (1, 3)")))
+    assert tuples(staged.file_accounts()) == [unread[0], unread[2]]
 
 
 def test_paths_can_stand_in_for_a_catalogue(spark, tmp_path):
-    known = {
+    places = {
         "craft_7/testing/2015--SAAF.csv": (7, "saaf", "test"),
+        "training/notes.csv": (1, None, "train"),
         "training/power--2010.csv": (1, "power", "train"),
+        "training/saaf.txt": (1, None, "train"),
     }
-    for name in [*known, "training/notes.csv", "training/saaf.txt", "old/saaf.csv"]:
+    for name in places:
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text("ut_ms\n1\n")
-    delivery = Delivery.from_folder(spark, str(tmp_path))
-    assert tuples(delivery.lines, "craft_id", "feed", "split") == sorted(known.values())
-    assert tuples(delivery.files, "file_path") == [(name,) for name in known]
+    found = tuples(catalogue_of(spark, str(tmp_path)), "file_path", "craft_id", "feed", "split")
+    assert found == [(name, *place) for name, place in places.items()]
+
+    (tmp_path / "b--saaf.csv").write_text("ut_ms\n1\n")
+    with pytest.raises(UnplacedFileError, match="b--saaf.csv"):
+        catalogue_of(spark, str(tmp_path))
 
 
 def test_staged_tables_match_columns_by_name_and_keep_extras(spark, tmp_path):
@@ -66,15 +108,20 @@ def test_staged_tables_match_columns_by_name_and_keep_extras(spark, tmp_path):
 
 
 def test_absent_files_and_tables_are_reported(spark, tmp_path, caplog):
-    delivery = delivery_of(spark, ("dmop", "ut_ms\n1"), ("dmop", None), ("evtf", None))
+    delivery = delivery_of(spark, ("dmop", "ut_ms,subsystem\n1,"), ("dmop", None), ("evtf", None))
+    workspace = Workspace(spark, str(tmp_path))
     with caplog.at_level(logging.WARNING, "orbitherm"):
-        ingest(Workspace(spark, str(tmp_path)), delivery)
-    assert caplog.messages == [
+        ingest(workspace, delivery)
+    assert sorted(message.partition(";")[0] for message in caplog.messages) == [
         'Absent files: 2, such as {"file_path":"1.csv"}',
         'Tables whose files are all absent: 1, such as {"feed":"evtf","split":"train"}',
     ]
+    absent = notices_of(workspace.output(Stage.INGESTION))["absent_files"]
+    assert tuples(absent) == [("1.csv",), ("2.csv",)]
 
 
 def test_header_names_can_be_translated(spark):
-    delivery = delivery_of(spark, ("ftl", "utb_ms,type\n1,EARTH")).renamed({"type": "point_type"})
-    assert tuples(delivery.parsed_lines("ftl"), "point_type", "extras") == [("EARTH", {})]
+    file = ("ftl", "begin,type\n1,EARTH")
+    lines = delivery_of(spark, file, renames={"begin": "utb_ms"}).parsed_lines("ftl")
+    assert tuples(lines, "utb_ms", "point_type", "extras") == [(1, "EARTH", {})]
+    assert tuples(delivery_of(spark, file).parsed_lines("ftl"), "point_type") == [(None,)]

@@ -6,12 +6,13 @@ from datetime import date
 
 import pytest
 
-from orbitherm.features.layout import ENERGIES
+from orbitherm.features.layout import COMMANDS, ENERGIES, EVENTS
 from orbitherm.queries import dashboard, deliveries, features, resampling
 from orbitherm.queries.inputs import feature_rows, stored_columns
-from orbitherm.reports.dashboard import energy_series
+from orbitherm.reports.dashboard import energy_series, top_commands
 from orbitherm.sources.feeds import FEEDS
-from tests.support import final_plan
+from tests.awkward import write_tables
+from tests.support import at, final_plan, ms
 
 
 def scans(plan: str) -> Counter:
@@ -37,6 +38,22 @@ def test_features_need_no_python_broadcast_or_single_task(spark, awkward_dir):
     assert not re.search("Python|Arrow|Broadcast|Cartesian|SinglePartition", plan)
 
 
+def test_blocks_are_merged_without_joins(spark, awkward_dir):
+    plan = final_plan(feature_rows(spark, awkward_dir))
+    assert "FullOuter" not in plan
+    assert len(re.findall(r"- Exchange ", plan)) <= 14
+
+
+@pytest.mark.parametrize("query", [feature_rows, resampling.power_interpolated])
+def test_a_gap_of_forty_years_is_generated_by_all_tasks(spark, tmp_path, query):
+    power = [(1, "train", time, 1.0, None, None, None, at(0)) for time in (0, ms(0))]
+    rows = query(spark, write_tables(tmp_path, power_samples=power))
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [count for _, count in tasks.collect()]
+    assert sum(sizes) == ms(0) // 900_000 + 1
+    assert max(sizes) < sum(sizes) / 6
+
+
 def test_only_chunk_edges_are_shuffled_by_whole_series(spark, awkward_dir):
     plan = final_plan(feature_rows(spark, awkward_dir))
     plan = re.sub(r"#\w+", "", plan)
@@ -61,3 +78,10 @@ def test_chart_dates_reach_the_scan(spark, awkward_dir):
     plan = final_plan(energy_series(table, "sx", date(2012, 1, 1), date(2012, 3, 1)))
     assert "GreaterThanOrEqual(bin_start" in plan and "LessThanOrEqual(bin_start" in plan
     assert "Exchange" not in plan
+
+
+def test_the_dates_of_the_top_commands_reach_the_scan(spark, awkward_dir):
+    table = stored_columns(spark, awkward_dir, COMMANDS, EVENTS)
+    plan = final_plan(top_commands(table, date(2012, 2, 28), date(2012, 2, 29)))
+    (counts,) = [line for line in plan.splitlines() if "FileScan" in line and COMMANDS in line]
+    assert "GreaterThanOrEqual(bin_start" in counts and "LessThanOrEqual(bin_start" in counts

@@ -6,10 +6,13 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from orbitherm import cli
+from orbitherm.functions.time import DAY_MS
+from orbitherm.notices import notices_of
 from orbitherm.plans import application, charts, ingestion, preprocessing, testing, training
 from orbitherm.plans.workspace import Stage, StageNotCompleteError, Workspace
 from orbitherm.queries import stages
@@ -17,7 +20,7 @@ from orbitherm.queries.inputs import csv_delivery
 from orbitherm.queries.statements import statement
 from orbitherm.reports.releases import metadata_audit
 from orbitherm.sources.feeds import TARGET, TEST, TRAIN, MissingColumnError
-from orbitherm.sources.predictions import parsed_predictions
+from orbitherm.sources.predictions import parsed_predictions, write_predictions
 from orbitherm.sources.storage import Folder
 from tests.awkward import arrow_table, write_tables
 from tests.support import assert_same_rows, at, run_statement, stated, tuples
@@ -95,6 +98,8 @@ def test_a_run_that_stops_in_every_stage_ends_like_an_unbroken_one(
         predictions.withColumnRenamed("predicted_at", "bin_start"),
         run_statement(statement("resume_stages_after_stop"), awkward_dir),
     )
+    redone = application.run(workspace, delivery, "ensembles", resume=True)
+    assert redone == [Stage.TRAINING, Stage.TESTING]
 
 
 def test_the_whole_application_accounts_for_every_craft(spark, awkward_dir):
@@ -110,12 +115,46 @@ def test_the_whole_application_accounts_for_every_craft(spark, awkward_dir):
     assert tuple(rows[10]) == (10, False, 0, 0, 0, 0, 0, 0)
 
 
-def test_feature_files_are_in_time_order_per_craft(finished):
-    files = list(Path(finished.output(Stage.PREPROCESSING).path).rglob("*.parquet"))
-    assert {file.parent.name for file in files} == {"split=train", "split=test"}
-    for file in files:
-        keys = pq.ParquetFile(file).read(["craft_id", "bin_start"])
-        assert keys == keys.sort_by([("craft_id", "ascending"), ("bin_start", "ascending")])
+def test_files_in_name_order_are_in_time_order(spark, tmp_path):
+    times = [0, 4000 * DAY_MS, 2**62]
+    power = [(craft, TRAIN, t, 1.0 * t, None, None, None, at(0)) for craft in (2, 1) for t in times]
+    workspace = Workspace(spark, f"{tmp_path}/out")
+    ingestion.adopt(workspace, write_tables(tmp_path, power_samples=power))
+    version = preprocessing.preprocess(workspace)
+    files = sorted(Path(version.path).glob("features/split=train/*.parquet"))
+    keys = pa.concat_tables(pq.ParquetFile(file).read(["craft_id", "bin_start"]) for file in files)
+    assert len(files) > 2 and len(keys) == 2 * (4000 * 96 + 1)
+    assert keys.equals(keys.sort_by([("craft_id", "ascending"), ("bin_start", "ascending")]))
+    (skipped,) = notices_of(version).values()
+    assert tuples(skipped) == [("power", craft, TRAIN, 2**62) for craft in (1, 2)]
+
+    rows = preprocessing.feature_table(workspace, TRAIN).where("day(bin_start) = 1")
+    write_predictions(rows.withColumnRenamed(TARGET, "predicted_value"), f"{tmp_path}/csv")
+    files = sorted(tmp_path.glob("csv/craft_id=1/*.csv"))
+    lines = [line for file in files for line in file.read_text().splitlines()[1:]]
+    assert len(files) > 2 and lines == sorted(lines)
+
+
+def test_tables_of_different_settings_never_complete_one_version(spark, tmp_path):
+    workspace = Workspace(spark, f"{tmp_path}/out")
+    ingestion.adopt(workspace, write_tables(tmp_path))
+    preprocessing.preprocess(workspace, [TRAIN])
+    preprocessing.preprocess(workspace, [TEST], carry_commands=False)
+    assert not workspace.is_complete(Stage.PREPROCESSING)
+
+
+def test_only_possible_first_windows_keep_a_model(finished):
+    saved = training.saved_models(finished)
+    assert saved.models().count() <= saved.windows().where("model IS NOT NULL").count()
+    assert saved.windows().where("model IS NULL").count() > saved.windows().count() / 4
+
+
+def test_a_file_path_loads_its_model_or_fails(finished):
+    saved = training.saved_models(finished)
+    paths = saved.entries().select("file_path")
+    assert tuples(saved.load(paths)) == tuples(saved.models(), "file_path", "model")
+    with pytest.raises(Exception, match="No saved model has the file_path craft_"):
+        saved.load(paths.selectExpr("file_path || '.old' AS file_path")).collect()
 
 
 def test_each_craft_has_one_json_array_of_its_runs(finished):
@@ -187,6 +226,6 @@ def test_the_command_line_ingests_files_from_a_folder(spark, tmp_path):
     (tmp_path / "list.csv").write_text(listing)
     places = {"--workspace": "workspace", "--catalogue": "list.csv", "--files": "files"}
     options = [f"{option}={tmp_path / name}" for option, name in places.items()]
-    cli.main(["ingest", *options, "--rename", "NPWD2372", TARGET])
+    cli.main(["ingest", *options])
     power = ingestion.staged_feeds(Workspace(spark, str(tmp_path / "workspace")))["power"]
     assert tuples(power, "craft_id", "ut_ms", TARGET) == [(7, 5, 0.5)]

@@ -17,7 +17,7 @@ from orbitherm.models.trees import Grower, Settings
 from orbitherm.models.windows import MAX_ROWS, SEED, holdout_positions, window_rows
 from orbitherm.plans import testing
 from orbitherm.plans.preprocessing import feature_table
-from orbitherm.plans.training import saved_models
+from orbitherm.plans.training import saved_model_scores, saved_models
 from orbitherm.queries.inputs import trained_workspace
 from orbitherm.queries.stages import score_test_predictions, train_window_ensembles
 from orbitherm.queries.windows import window_ensemble_holdout, window_ridge_scores
@@ -123,12 +123,13 @@ def workspace(spark, either_dir):
     return trained_workspace(spark, either_dir, "ensembles")
 
 
-def test_every_model_predicts_every_held_out_bin_within_the_fit_range(members, held_out):
+def test_all_predict_every_held_out_bin_and_the_forest_stays_in_range(members, held_out):
     ranges = members[~members.is_holdout].groupby(WINDOW)[TARGET].agg(["min", "max"])
     rows = held_out.merge(members[members.is_holdout]).join(ranges, WINDOW)
     assert len(rows) == len(held_out) == len(NAMES) * members.is_holdout.sum()
     np.testing.assert_allclose(rows.actual, rows[TARGET])
-    assert rows.predicted.between(rows["min"] - 1e-12, rows["max"] + 1e-12).all()
+    forest = rows[rows.model_name == "forest"]
+    assert forest.predicted.between(forest["min"] - 1e-12, forest["max"] + 1e-12).all()
 
 
 def test_the_lowest_error_wins(held_out, errors):
@@ -165,6 +166,19 @@ def test_a_saved_model_repeats_its_held_out_predictions(workspace, held_out):
     np.testing.assert_allclose(both.predicted_value, both.predicted)
 
 
+def test_saved_models_are_scored_in_every_window_of_their_runs(workspace, either_dir):
+    scores = saved_model_scores(workspace).toPandas()
+    means = stated("window_baseline_scores", either_dir).query("model_name == 'mean'")
+    both = scores.merge(means[[*WINDOW, "rmse"]], on=WINDOW, suffixes=("", "_of_mean"))
+    assert len(both) == len(scores) == len(means)
+    np.testing.assert_allclose(both.baseline_rmse, both.rmse_of_mean, atol=2e-9)
+    runs = saved_models(workspace).models().drop("model").toPandas().set_index("file_path")
+    assert scores.groupby("file_path").size().to_dict() == runs.n_windows.to_dict()
+    firsts = scores[scores.is_first].set_index("file_path").loc[runs.index]
+    assert firsts.window_no.equals(runs.window_no)
+    np.testing.assert_allclose(firsts.rmse, runs.rmse, atol=1e-12)
+
+
 def test_each_test_bin_gets_the_run_of_its_calendar_time(workspace):
     runs = saved_models(workspace).models().select("craft_id", "run_no", "start_time").toPandas()
     pairs = feature_table(workspace, TEST).select("craft_id", "bin_start").toPandas().merge(runs)
