@@ -1,6 +1,7 @@
 """Prediction files: per craft, CSV with the header `timestamp,predicted_value`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
@@ -10,10 +11,10 @@ from orbitherm.functions.time import format_time, parse_time
 def write_predictions(predictions: DataFrame, path: str) -> None:
     """Write each craft's predictions, in time order, to the folder `craft_id=<id>`.
 
-    A long series is shared among tasks by ranges of time, so its files follow in name order.
+    A long series is shared among tasks by ranges of years, so its files follow in name order.
     """
     (
-        predictions.repartitionByRange(tasks_for(predictions), "craft_id", "bin_start")
+        predictions.repartitionByRange(tasks_for(predictions), "craft_id", F.year("bin_start"))
         .sortWithinPartitions("craft_id", "bin_start")
         .selectExpr("craft_id", f"{format_time('bin_start')} AS timestamp", "predicted_value")
         .write.partitionBy("craft_id")

@@ -92,6 +92,10 @@ def feed_rows(rng: random.Random) -> dict[str, list[tuple]]:
     feeds["saaf"].append((8, "train", None, 1.0, 2.0, 3.0, 4.0, datetime(2012, 1, 1)))
     for rows in feeds.values():
         rng.shuffle(rows)
+    # Craft 1's test period has a surge and then a dip, far beyond what any model predicts.
+    for bin_no, value in enumerate([1e4, 1e4, -1e4]):
+        time = starts["test"] + bin_no * BIN_MS + 2
+        feeds["power"].append((1, "test", time, value, None, None, None, _timestamp(time)))
     return feeds
 
 

@@ -191,7 +191,9 @@ def test_craft_without_a_model_are_reported(spark, tmp_path, caplog):
     saaf = [(5, "test", 0, 1.0, 2.0, 3.0, 4.0, at(0))]
     with caplog.at_level(logging.WARNING, "orbitherm"):
         assert stages.predict_test_power(spark, write_tables(tmp_path, saaf=saaf)).count() == 0
-    assert 'Craft without a model: 1, such as {"craft_id":5}' in caplog.messages
+    summary, path = caplog.messages[-1].split("; all are in ")
+    assert summary == 'Craft without a model: 1, such as {"craft_id":5}'
+    assert tuples(spark.read.parquet(path)) == [(5,)]
 
 
 def test_charts_follow_the_filters(finished):
