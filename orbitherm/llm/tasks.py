@@ -5,6 +5,7 @@ working memory follows the block, or the longest text, and not the partition.
 """
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -24,6 +25,7 @@ BLOCK_BYTES = 1 << 19
 MAX_MODEL_BYTES = 64 << 20
 
 _PACKAGE_FILE = "orbitherm-tasks.zip"
+_shipping = threading.Lock()
 
 BlockFunction = Callable[..., Sequence]
 
@@ -103,13 +105,17 @@ def read_model(path: str) -> bytes:
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that they need not have it installed."""
     context = spark.sparkContext
-    if any(name.endswith(_PACKAGE_FILE) for name in context.listFiles):
-        return
+    with _shipping:
+        if not any(name.endswith(_PACKAGE_FILE) for name in context.listFiles):
+            folder = Folder(spark, scratch_dir(spark, "code"))
+            folder.write_bytes(_PACKAGE_FILE, _zipped_package())
+            context.addPyFile(f"{folder.uri()}/{_PACKAGE_FILE}")
+
+
+def _zipped_package() -> bytes:
     package = Path(orbitherm.__file__).parent
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, scratch_dir(spark, "code"))
-    folder.write_bytes(_PACKAGE_FILE, content.getvalue())
-    context.addPyFile(f"{folder.uri()}/{_PACKAGE_FILE}")
+    return content.getvalue()
