@@ -1,6 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
-Each stage takes all that the one before it kept. All but the last return their input's columns.
+Each stage takes all that the one before it kept, and reads every text whole. All but the last
+return their input's columns untouched, whatever their names. An empty table stays empty. A null id,
+language or source is no reason to drop a row, and repeated rows are judged alike until one is left.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +13,39 @@ from orbitherm.sources.storage import save, scratch_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is short, repetitive, or far from the norm of its language and source."""
+    """Drop what is short, repetitive, or far from the norm of its language and source.
+
+    Null and empty texts are short. A value exactly on a threshold passes.
+    """
     return quality.keep_good(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what resembles none of the languages that the labelled documents teach."""
+    """Drop what resembles none of the languages that the labelled documents teach.
+
+    Texts that are null or have no letter go. If no document is labelled, all others stay.
+    """
     return language.keep_identified(docs, language.learn_prototypes(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80% of their five-word shingles."""
+    """Keep the least id of each group linked by 80% of their five-word shingles.
+
+    Of rows that share an id, one stays. Rows without a word or without an id are in no group.
+    """
     return near_duplicates.drop_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what repeats ten consecutive words of an item in the table `benchmark`."""
+    """Drop what repeats ten consecutive words of an item in the table `benchmark`.
+
+    A shorter item must be repeated whole. Null and empty texts, on either side, match nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with the span of each token in its text."""
+    """Each document's token ids, and their spans in its text; none for a null or empty text."""
     return pieces.encode(docs, tokenizer_path(PIECE_MODEL))
 
 
