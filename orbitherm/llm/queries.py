@@ -16,6 +16,7 @@ from orbitherm.llm import (
 from orbitherm.llm.license_templates import BASE_PHRASES, TEMPLATES
 from orbitherm.llm.minhash import MinHash
 from orbitherm.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_table, read_texts, tokenizer_path
+from orbitherm.llm.text_encoder import TextEncoder
 from orbitherm.sources.storage import scratch_dir
 
 END_OF_DOCUMENT = 2
@@ -52,9 +53,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where it has the base phrases."""
-    base = ", ".join(str(TEMPLATES.index(phrase)) for phrase in BASE_PHRASES)
+    base = tuple(map(TEMPLATES.index, BASE_PHRASES))
     scanned = licenses.scan(read_texts(spark, data_dir), TEMPLATES)
-    return scanned.selectExpr("*", f"filter(spans, s -> s.template IN ({base})) AS base").selectExpr(
+    return scanned.selectExpr("*", f"filter(spans, s -> s.template IN {base}) AS base").selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) AS n_base",
@@ -78,8 +79,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum in them."""
     folder = scratch_dir(spark, "token-files")
-    path = tokenizer_path(WORD_TOKENIZER)
-    encoder = token_files.TextEncoder(path, END_OF_DOCUMENT, words_apart=True)
+    encoder = TextEncoder(tokenizer_path(WORD_TOKENIZER), END_OF_DOCUMENT, words_apart=True)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, encoder)
     return token_files.read_token_files(spark, folder, packed=True).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"

@@ -14,33 +14,22 @@ documents, tokens and data bytes), a table of its documents, the control bytes a
 
 import struct
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import batched, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from orbitherm.functions.sql import named
 from orbitherm.llm import varbyte
-from orbitherm.llm.arrays import arrow_lists, bounds_of
+from orbitherm.llm.arrays import arrow_lists, bounds_of, packed_lists
 from orbitherm.llm.files import empty_folder, map_files, new_file
 from orbitherm.llm.ordering import in_parts, with_part_offsets
-from orbitherm.llm.tasks import (
-    arrow_schema,
-    read_model,
-    record_batch,
-    ship_package,
-    text_blocks,
-    whole_text,
-)
-from orbitherm.llm.word_cache import WordCache
-from orbitherm.llm.words import BY_SPACE, Words
+from orbitherm.llm.tasks import arrow_schema, record_batch, ship_package, text_blocks, whole_text
+from orbitherm.llm.text_encoder import TextEncoder
 from orbitherm.sources.storage import Folder, save, scratch_dir
 
 _RANKS_FILE, _MANIFEST, _MARKER = "ranks.u32", "_manifest", "_COMPLETE"
@@ -49,57 +38,9 @@ _SEAL = struct.Struct("<4sI")
 _SIZES = struct.Struct("<4Q")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<u4")])
 
-_DIVIDER = b" ^ "
-_WORDS_PER_TEXT = 200
 _TEXT_BLOCK_BYTES = 2 << 20
 
 
-class TextEncoder:
-    """A tokenizer of the `tokenizers` library, giving packed ids that close with an end id.
-
-    `words_apart` says that the tokenizer drops white space and joins nothing across it. Each
-    distinct word is then encoded only once, which is several times faster.
-    """
-
-    def __init__(self, tokenizer_path: str, end_id: int, words_apart: bool = False):
-        self._tokenizer = Tokenizer.from_buffer(read_model(tokenizer_path))
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words_apart = words_apart
-        self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
-        self.id_type = "H" if self.n_ids <= 1 << 16 else "I"
-        self._end = array(self.id_type, [end_id]).tobytes()
-        probe = b" One word,\n\ttwo  words 1 2 "
-        if words_apart and self._each([probe]) != [b"".join(self._each(probe.split()))]:
-            raise ValueError(f"{tokenizer_path} does not encode words apart")
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if not self._words_apart:
-            return [ids + self._end for ids in self._each(texts)]
-        return [ids + self._end for ids in self._cache.encode(Words.of(texts, BY_SPACE))]
-
-    def _each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [array(self.id_type, encoding.ids).tobytes() for encoding in encodings]
-
-    def _each_word(self, words: list[bytes]) -> Iterator[bytes]:
-        """Like `_each`, but many words to a text, since the library's cost per text is high."""
-        divider = np.frombuffer(self._each([_DIVIDER])[0], self.id_type)
-        for some in batched(words, _WORDS_PER_TEXT):
-            [packed] = self._each([_DIVIDER.join([b"", *some, b""])])
-            cuts = np.flatnonzero(np.isin(np.frombuffer(packed, self.id_type), divider))
-            if len(divider) == 1 and len(cuts) == len(some) + 1:
-                places = (cuts * divider.itemsize).tolist()
-                yield from (packed[a + divider.itemsize : b] for a, b in pairwise(places))
-            else:
-                yield from self._each(some)
-
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._each_word)
-
-
 def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder) -> DataFrame:
     """Write all rows into a new folder. Returns each `file` with `start`, `n_docs` and `n_tokens`.
 
@@ -139,10 +80,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     def read(uri: str, stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
         for start, documents, ranks in _read_blocks(uri, stream):
             ids, bounds = ids_by_rank.value.take(ranks), bounds_of(documents["n_tokens"])
-            if packed:
-                lists = [ids[first:last].tobytes() for first, last in pairwise(bounds)]
-            else:
-                lists = arrow_lists(ids, bounds)
+            lists = packed_lists(ids, bounds) if packed else arrow_lists(ids, bounds)
             doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["id_is_null"].copy())
             yield record_batch([doc_ids, start + bounds[:-1], np.diff(bounds), lists], schema)
 

@@ -3,14 +3,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from orbitherm.llm import queries, varbyte, word_cache
 from orbitherm.llm.tables import WORD_TOKENIZER, tokenizer_path
-from orbitherm.llm.token_files import TextEncoder, read_token_files, write_token_files
+from orbitherm.llm.text_encoder import TextEncoder
+from orbitherm.llm.token_files import read_token_files, write_token_files
 from orbitherm.sources.literal import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 from tests.support import tuples
@@ -39,14 +40,15 @@ def test_the_layout_of_control_and_data_bytes():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([8, 9, 16, 17, 24, 32]).flatmap(lambda n: st.integers(0, 2**n - 1))))
+@given(st.lists(st.integers(1, 32).flatmap(lambda n: st.integers(0, 2**n - 1))))
 def test_numbers_survive_coding(values):
     coded = varbyte.encode(np.array(values, np.uint32))
     assert varbyte.decode(*coded, len(values)).tolist() == values
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aBé́'st.,^1 \n") | st.sampled_from(ODD_TEXTS[1:-1]), min_size=1))
+@given(st.lists(st.text() | st.text("aJSÉ\u030c\u0338'st.,!<1 \n\xa0"), min_size=1))
+@example([*ODD_TEXTS[1:], "J\u030c", "a <|ENDOFTEXT|>"])
 def test_encoding_words_apart_changes_no_id(encoder, tokenizer, texts):
     packed = encoder.encode([text.encode() for text in texts])
     found = [np.frombuffer(ids, np.uint16).tolist() for ids in packed]
@@ -76,7 +78,8 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, tokenizer, rng):
         start += len(ids)
     assert tuples(read_token_files(spark, str(tmp_path))) == expected
     assert len(listed) > 1
-    assert [file[1] for file in listed] == np.cumsum([0] + [file[3] for file in listed[:-1]]).tolist()
+    ends = np.cumsum([n_tokens for *_, n_tokens in listed]).tolist()
+    assert [file[1] for file in listed] + [start] == [0, *ends]
 
     frequency = Counter(number for *_, ids in expected for number in ids)
     by_rank = np.fromfile(tmp_path / "ranks.u32", "<u4").tolist()
@@ -103,7 +106,8 @@ def test_a_tokenizer_that_keeps_spaces_and_wide_ids(spark, tmp_path):
 def test_empty_and_unfinished_folders(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, str(tmp_path))
-    write_token_files(documents(spark, []), str(tmp_path), TextEncoder(tokenizer_path(WORD_TOKENIZER), 2))
+    encoder = TextEncoder(tokenizer_path(WORD_TOKENIZER), 2)
+    write_token_files(documents(spark, []), str(tmp_path), encoder)
     assert tuples(read_token_files(spark, str(tmp_path))) == []
 
 
