@@ -1,7 +1,8 @@
 """Keeping the whole cluster busy where Spark would not do so by itself."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,15 @@ def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, function: Callable[[], None]) -> Iterator[None]:
+    """Run a short job beside the block, which ends only when both have."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(function))
+        yield
+        future.result()
+
+
 def side_by_side(spark: SparkSession, function: Callable, items: Iterable) -> list:
     """`function` of each item, for chains of short jobs that would leave executors idle alone."""
     with ThreadPoolExecutor() as pool:

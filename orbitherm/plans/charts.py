@@ -13,6 +13,7 @@ from orbitherm.plans.training import saved_models
 from orbitherm.plans.workspace import Workspace
 from orbitherm.reports import dashboard
 from orbitherm.sources.feeds import TRAIN
+from orbitherm.sources.predictions import parsed_predictions
 
 Dates = tuple[date | None, date | None]
 
@@ -29,13 +30,13 @@ class Filters:
 def chart_tables(workspace: Workspace, filters: Filters) -> dict[str, DataFrame]:
     """The data of every chart, by name."""
     features, lines = feature_table(workspace, TRAIN), prediction_lines(workspace)
-    documents = saved_models(workspace).metadata()
+    documents, parsed = saved_models(workspace).metadata(), parsed_predictions(lines)
     return {
         "date_defaults": dashboard.date_defaults(features, lines),
         "energy_series": dashboard.energy_series(features, filters.angle, *filters.telemetry_dates),
         "top_commands": dashboard.top_commands(features, *filters.telemetry_dates),
         "top_command_series": dashboard.top_command_series(features, *filters.telemetry_dates),
-        "prediction_curve": dashboard.prediction_curve(lines, *filters.prediction_dates),
+        "prediction_curve": dashboard.prediction_curve(parsed, *filters.prediction_dates),
         "change_points": dashboard.change_points(documents),
         "model_legend": dashboard.model_legend(documents),
     }

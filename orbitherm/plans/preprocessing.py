@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from orbitherm.concurrency import meanwhile
 from orbitherm.features.layout import FEATURES, FURTHER, TABLE_SCHEMA
 from orbitherm.features.table import build_features, of_split
 from orbitherm.notices import warn_about
@@ -45,11 +46,11 @@ def preprocess(
 
     feeds = of_splits(feeds, *splits)
     what = f"Rows of {' and '.join(splits)} outside the years 1 to 9999"
-    warn_about(outside_the_calendar(feeds), what, version)
-    order = ["split", "craft_id", "bin_start"]
-    features = build_features(feeds, carry_commands)
-    in_order = features.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.write.mode("append").partitionBy("split").parquet(f"{version.path}/features")
+    with meanwhile(workspace.spark, lambda: warn_about(outside_the_calendar(feeds), what, version)):
+        order = ["split", "craft_id", "bin_start"]
+        features = build_features(feeds, carry_commands)
+        in_order = features.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order.write.mode("append").partitionBy("split").parquet(f"{version.path}/features")
 
     for split in splits:
         version.write_text(f"_WRITTEN_{split}", "")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from orbitherm.concurrency import meanwhile
 from orbitherm.notices import warn_about
 from orbitherm.plans.ingestion import staged_feeds
 from orbitherm.plans.preprocessing import feature_names, feature_table
@@ -22,11 +23,15 @@ def predict(workspace: Workspace) -> DataFrame:
         features, saved = feature_table(workspace, TEST), saved_models(workspace)
         if saved.feature_names() != feature_names(workspace):
             raise ValueError("The saved models were trained on other features")
-        craft = features.select("craft_id").distinct()
-        unmodelled = craft.join(saved.models().where("run_no = 1"), "craft_id", "left_anti")
-        warn_about(unmodelled, "Craft without a model", version)
-        predictions = save(saved.predict(features), f"{version.path}/routed")
-        write_predictions(predictions, f"{version.path}/predictions")
+
+        def report() -> None:
+            craft = features.select("craft_id").distinct()
+            unmodelled = craft.join(saved.models().where("run_no = 1"), "craft_id", "left_anti")
+            warn_about(unmodelled, "Craft without a model", version)
+
+        with meanwhile(workspace.spark, report):
+            predictions = save(saved.predict(features), f"{version.path}/routed")
+            write_predictions(predictions, f"{version.path}/predictions")
         return predictions
 
 

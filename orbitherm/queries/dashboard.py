@@ -10,7 +10,8 @@ from orbitherm.queries.inputs import feature_keys, feature_rows, preprocessed, t
 from orbitherm.reports import dashboard, requests
 from orbitherm.sources.feeds import read_table
 from orbitherm.sources.metadata import unreadable_documents
-from orbitherm.sources.predictions import invalid_times
+from orbitherm.sources.predictions import parsed_predictions
+from orbitherm.sources.storage import materialize
 
 
 def dashboard_date_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,10 @@ def dashboard_top_command_series(spark: SparkSession, data_dir: str) -> DataFram
 def dashboard_prediction_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction chart. Lines with an invalid time are reported and left out."""
     lines = read_table(spark, data_dir, "prior_predictions")
-    warn_about(invalid_times(lines), "Predictions with an invalid time")
-    return dashboard.prediction_curve(lines)
+    parsed = materialize(parsed_predictions(lines, "time_text"))
+    invalid = parsed.where("predicted_at IS NULL").select("craft_id", "time_text")
+    warn_about(invalid, "Predictions with an invalid time")
+    return dashboard.prediction_curve(parsed)
 
 
 def dashboard_change_points(spark: SparkSession, data_dir: str) -> DataFrame:

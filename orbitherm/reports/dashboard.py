@@ -148,10 +148,10 @@ def top_command_series(
 
 
 def prediction_curve(
-    prediction_lines: DataFrame, start: date | None = None, end: date | None = None
+    predictions: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """The predictions that have a valid time in the range, on an axis without years."""
-    timed = parsed_predictions(prediction_lines).where("predicted_at IS NOT NULL")
+    """The parsed predictions that have a valid time in the range, on an axis without years."""
+    timed = predictions.where("predicted_at IS NOT NULL")
     return _in_dates(timed, "predicted_at", start, end).selectExpr(
         "craft_id",
         "predicted_at",

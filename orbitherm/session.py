@@ -20,6 +20,8 @@ SETTINGS = {
 # On one machine, planning and compiling outweigh the work itself.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }

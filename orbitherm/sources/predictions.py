@@ -29,10 +29,11 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr("craft_id", "timestamp AS time_text", "predicted_value")
 
 
-def parsed_predictions(lines: DataFrame) -> DataFrame:
+def parsed_predictions(lines: DataFrame, *kept: str) -> DataFrame:
     """Every line, with `predicted_at` null if invalid and `predicted_value` null if not finite."""
     return lines.selectExpr(
         "craft_id",
+        *kept,
         f"{parse_time('time_text')} AS predicted_at",
         f"{finite('predicted_value')} AS predicted_value",
     )
@@ -42,8 +43,3 @@ def usable_predictions(lines: DataFrame) -> DataFrame:
     """The lines that have both a valid time and a finite value."""
     both = "predicted_at IS NOT NULL AND predicted_value IS NOT NULL"
     return parsed_predictions(lines).where(both)
-
-
-def invalid_times(lines: DataFrame) -> DataFrame:
-    """The lines whose time cannot be read."""
-    return lines.where(f"{parse_time('time_text')} IS NULL").select("craft_id", "time_text")
