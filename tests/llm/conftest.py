@@ -1,9 +1,15 @@
 import random
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from orbitherm.llm import joins
 
+settings.register_profile(
+    "repeatable", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture
 def rng():

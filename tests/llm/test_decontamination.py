@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from orbitherm.llm import queries, statements
@@ -36,7 +36,6 @@ def plain_matches(text, items, window: int) -> list[tuple]:
     return sorted(found)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(0, 2), max_size=30), min_size=1, max_size=5))
 def test_suffixes_are_in_order(texts):
     index = SuffixArray(np.array(sum(texts, []), int), np.array([len(text) for text in texts]))

@@ -1,5 +1,5 @@
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from orbitherm.llm import licenses, queries
@@ -104,7 +104,6 @@ def test_no_rows_and_unusable_templates(spark):
         licenses.scan(documents(spark, []), [Template("t", "too short")])
 
 
-@settings(deadline=None, database=None)
 @given(st.text("abc", max_size=15), st.text("abc", min_size=1, max_size=15))
 def test_common_words_are_the_longest_common_subsequence(passage, wording):
     row = [0] * (len(wording) + 1)

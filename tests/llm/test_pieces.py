@@ -56,7 +56,7 @@ def codec_and_library(request, model_path):
     return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200)
 @given(st.lists(st.text(TRICKY) | st.text(), min_size=1, max_size=5))
 @example([*ODD_TEXTS[1:], "aﬁ①ﬁ①a ﬁ"])
 def test_ids_and_spans_are_the_library_s(codec_and_library, texts):

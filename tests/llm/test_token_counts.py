@@ -33,7 +33,7 @@ def word_piece_model(pieces: list[str]) -> WordPiece:
     return WordPiece(vocabulary, unk_token="[UNK]", max_input_chars_per_word=10**6)
 
 
-@settings(max_examples=500, deadline=None, database=None)
+@settings(max_examples=500)
 @given(
     st.sets(st.from_regex(r"(##)?[abé]{1,4}", fullmatch=True), max_size=25),
     st.lists(st.text("abé", min_size=1, max_size=12), max_size=20),

@@ -39,14 +39,13 @@ def test_the_layout_of_control_and_data_bytes():
         varbyte.decode(control, data[:-1], 5)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 32).flatmap(lambda n: st.integers(0, 2**n - 1))))
 def test_numbers_survive_coding(values):
     coded = varbyte.encode(np.array(values, np.uint32))
     assert varbyte.decode(*coded, len(values)).tolist() == values
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.lists(st.text() | st.text("aJSÉ\u030c\u0338'st.,!<1 \n\xa0"), min_size=1))
 @example([*ODD_TEXTS[1:], "J\u030c", "a <|ENDOFTEXT|>"])
 def test_encoding_words_apart_changes_no_id(encoder, tokenizer, texts):
