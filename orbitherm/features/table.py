@@ -95,7 +95,7 @@ def merge(totals: Feeds, *seeds: DataFrame) -> DataFrame:
         parts[feed] = parts[feed].selectExpr("*", f"true AS has_{feed}")
     stacked = stack([*parts.values(), *seeds])
     # A bin has at most one row from each block, and each column comes from one block.
-    values = {name: f"any_value({name}, true)" for name in stacked.columns if name not in _KEYS}
+    values = {name: f"max({name})" for name in stacked.columns if name not in _KEYS}
     merged = in_chunks(stacked, SERIES).groupBy(*SERIES, "chunk", "bin").agg(*named(**values))
     energies = {
         name: f"coalesce({name}, {energy})" if seeds else energy
