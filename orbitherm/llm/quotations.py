@@ -1,24 +1,26 @@
 """Turning messages that quote one another, as in mail and forums, into clean conversations.
 
 Messages have a `thread` within which they can quote (a list, a board, a topic), a `sequence` that
-orders them (a number or a time), a `role` and a `text`. Quoted passages are cut into normalised
-sentences, whose hashes are joined to the first message of the thread that wrote them. So a sentence
-that a million messages repeat still has one original, and no thread is gathered in one task.
+orders them (a number or a time), a `role` and a `text`. The hash of each normalised quoted passage
+is joined to the first message of the thread that wrote it. Only passages that find none, because
+they were trimmed or edited, are then joined sentence by sentence. So a wording that a million
+messages repeat still has one original, and no thread is gathered in one task. Quoted text is never
+shuffled, and own text once.
 """
 
 from pyspark.sql import DataFrame
 
 from orbitherm.functions.sql import named
-from orbitherm.llm.joins import hot_keys, spread_join
-from orbitherm.llm.quote_levels import parse_message
+from orbitherm.llm.joins import hot_keys, lookup, spread_join
+from orbitherm.llm.quote_levels import ParsedMessage, parse_message
 from orbitherm.llm.reply_order import reply_order
 from orbitherm.llm.tasks import map_texts
 from orbitherm.operators.stack import stack
 from orbitherm.sources.storage import materialize
 
 _PARSED_DDL = (
-    "own_text string, own_sentences array<bigint>,"
-    " quoted array<struct<passage: int, level: int, hash: bigint, size: int>>"
+    "own_text string, own_passages array<bigint>, own_sentences array<bigint>,"
+    " quoted array<struct<passage: int, level: int, hash: bigint, sentences: map<bigint, int>>>"
 )
 
 
@@ -34,15 +36,15 @@ def conversations(messages: DataFrame) -> DataFrame:
     is a thread, and a null sequence is the earliest; equal sequences are ordered by a hash.
     """
     parsed = materialize(_parsed(messages))
-    closest = "(max(struct(-level, original)) FILTER (WHERE original IS NOT NULL)).original"
-    replies = (
-        _traced_passages(parsed)
-        .groupBy("node")
-        .agg(*named(parent=closest, n_quoted="count(*)", n_linked="count(original)"))
+    links = named(
+        parent="(max(struct(-level, original)) FILTER (WHERE original IS NOT NULL)).original",
+        n_quoted="bigint(size(collect_set(passage)))",
+        n_linked="bigint(size(collect_set(passage) FILTER (WHERE original IS NOT NULL)))",
     )
-    tree = materialize(parsed.select("node").join(replies, "node", "left"))
-    placed = reply_order(tree).join(tree.drop("parent"), "node")
-    return placed.join(parsed, "node").selectExpr(
+    tree = stack([parsed.select("node"), _traced_passages(parsed)]).groupBy("node").agg(*links)
+    texts = parsed.select("node", "role", "own_text").dropDuplicates(["node"])
+    placed = reply_order(materialize(tree))
+    return placed.join(texts, "node").selectExpr(
         "node.thread",
         "root.sequence AS conversation",
         "position",
@@ -51,53 +53,75 @@ def conversations(messages: DataFrame) -> DataFrame:
         "parent.sequence AS reply_to",
         "role",
         "own_text AS text",
-        "coalesce(n_quoted, 0) AS n_quoted",
-        "coalesce(n_linked, 0) AS n_linked",
+        "n_quoted",
+        "n_linked",
     )
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each distinct message, keyed and ordered by `node`, with its own and its quoted sentences."""
+    """Each message, keyed and ordered by `node`, with its own text and hashes, and its quotes."""
 
-    def parse(texts: list[bytes]) -> list:
-        parsed = [parse_message(text.decode()) for text in texts]
+    def as_row(message: ParsedMessage) -> tuple:
         quoted = [
-            [
-                (number, passage.level, *sentence)
-                for number, passage in enumerate(message.passages)
-                for sentence in passage.sentences.items()
-            ]
-            for message in parsed
+            (number, passage.level, passage.hash, list(passage.sentences.items()))
+            for number, passage in enumerate(message.quoted)
         ]
-        return [[one.own_text for one in parsed], [one.own_sentences for one in parsed], quoted]
+        return message.own_text, message.own_passages, message.own_sentences, quoted
 
-    keyed = messages.selectExpr(
-        "struct(thread, sequence, xxhash64(role, role IS NULL, text) AS digest) AS node",
-        "role",
-        "text",
-    )
-    return map_texts(keyed.distinct(), parse, _PARSED_DDL)
+    def parse(texts: list[bytes]) -> list:
+        return list(zip(*(as_row(parse_message(text.decode())) for text in texts)))
+
+    node = "struct(thread, sequence, xxhash64(role, role IS NULL, text) AS digest) AS node"
+    return map_texts(messages.selectExpr(node, "role", "text"), parse, _PARSED_DDL)
 
 
 def _traced_passages(parsed: DataFrame) -> DataFrame:
-    """Each quoted passage's `node`, `level` and `original`.
+    """Each quoted passage's `node`, number, `level` and `original`, which is null if untraced.
 
-    A passage is traced if earlier messages wrote at least half of it. Its original is the latest
-    of them, because the others only happened to use some of its sentences first.
+    A passage that nobody wrote whole is traced if earlier messages wrote at least half of it. Its
+    original is the latest of them, as the others only happened to use some of its sentences first.
     """
-    key = "struct(node.thread, hash) AS sentence"
-    written = parsed.selectExpr("node", "explode(own_sentences) AS hash")
-    quoted = parsed.selectExpr("node", "inline(quoted)").selectExpr("*", key).drop("hash")
-    uses = stack([written.selectExpr(key, "node AS writer"), quoted.select("sentence")])
-    originals = materialize(
-        uses.groupBy("sentence")
+    passage = ["node", "passage", "level"]
+    quoted = parsed.selectExpr("node", "inline(quoted)")
+    whole = materialize(
+        _with_writers(quoted, parsed, "own_passages").selectExpr(
+            *passage, "writer AS original", "if(writer IS NULL, sentences, NULL) AS sentences"
+        )
+    )
+    trimmed = whole.where("original IS NULL")
+    sentences = trimmed.selectExpr(*passage, "explode(sentences) AS (hash, size)")
+    original = "if(2 * sum(size) FILTER (WHERE writer IS NOT NULL) >= sum(size), max(writer), NULL)"
+    pieced = (
+        _with_writers(sentences, _in_threads_of(trimmed, parsed), "own_sentences")
+        .groupBy(*passage)
+        .agg(*named(original=original))
+    )
+    return stack([whole.where("original IS NOT NULL").drop("sentences"), pieced])
+
+
+def _with_writers(quoted: DataFrame, messages: DataFrame, own_hashes: str) -> DataFrame:
+    """Add the `writer`: the thread's first message with the quoted `hash`, if that is earlier."""
+    key = "struct(node.thread, hash) AS wording"
+    written = messages.selectExpr("node", f"explode({own_hashes}) AS hash")
+    quoted = quoted.selectExpr("*", key).drop("hash")
+    firsts = materialize(
+        stack([written.selectExpr(key, "node AS writer"), quoted.select("wording")])
+        .groupBy("wording")
         .agg(*named(n_rows="count_if(writer IS NULL)", first_writer="min(writer)"))
         .where("n_rows > 0")
     )
-    earlier = "FILTER (WHERE first_writer < node)"
-    original = f"if(2 * sum(size) {earlier} >= sum(size), max(first_writer) {earlier}, NULL)"
-    return (
-        spread_join(quoted, originals, "sentence", hot_keys(originals, "sentence"), "node")
-        .groupBy("node", "passage", "level")
-        .agg(*named(original=original))
+    found = spread_join(quoted, firsts, "wording", hot_keys(firsts, "wording"), "node, passage")
+    return found.selectExpr("*", "if(first_writer < node, first_writer, NULL) AS writer")
+
+
+def _in_threads_of(passages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The `node` and `own_sentences` of all messages in the threads that have such a passage."""
+    scope = "struct(node.thread) AS scope"
+    messages = parsed.selectExpr(scope, "node", "own_sentences")
+    threads = (
+        stack([messages.select("scope"), passages.selectExpr(scope, "passage")])
+        .groupBy("scope")
+        .agg(*named(n_rows="count_if(passage IS NULL)", n_passages="count(passage)"))
+        .where("n_passages > 0")
     )
+    return lookup(messages, materialize(threads), "scope", "node", "semi")

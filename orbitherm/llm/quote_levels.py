@@ -10,50 +10,63 @@ import xxhash
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION_ENDS = ("wrote:", "writes:", "schrieb:", "écrit :", "écrit:", "escribió:")
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)|[。！？]")
+_FULL_STOPS = tuple(".!?。！？")
 _NOT_A_LETTER = re.compile(r"\W+")
 
 
 @dataclass(frozen=True)
 class Passage:
-    """A quoted paragraph: its number of `>` marks, and the sizes of its sentences by hash."""
+    """A paragraph: its number of `>` marks, its hash, and the sizes of its sentences by hash."""
 
     level: int
+    hash: int
     sentences: dict[int, int]
 
+    @classmethod
+    def of(cls, text: str, level: int = 0) -> "Passage":
+        """The hashes ignore case, punctuation and line wrapping."""
+        sentences = _SENTENCE_END.split(unicodedata.normalize("NFKC", text).casefold())
+        bare = [_NOT_A_LETTER.sub("", sentence.replace(" ", "")) for sentence in sentences]
+        return cls(level, _hash("".join(bare)), {_hash(part): len(part) for part in bare if part})
+
 
 @dataclass(frozen=True)
 class ParsedMessage:
+    """What a message's author wrote, as text and as hashes, and the passages that it quotes."""
+
     own_text: str
+    own_passages: list[int]
     own_sentences: list[int]
-    passages: list[Passage]
+    quoted: list[Passage]
 
 
 def parse_message(text: str) -> ParsedMessage:
     """Split a text by quote level. A line such as "Ann wrote:" goes with the quote that follows.
 
     Own sentences are taken from paragraphs and from single lines, since a reply may quote either.
+    A paragraph without a letter or digit is no passage.
     """
     lines = _levelled_lines(text)
-    own_sentences, passages = {}, []
-    for (level, has_text), run in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
+    own_passages, own_sentences, quoted = set(), set(), []
+    for (level, _), run in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
         paragraph = [content for _, content in run]
-        if has_text and level:
-            passages.append(Passage(level, sentence_hashes(" ".join(paragraph))))
-        elif has_text:
-            for part in {" ".join(paragraph), *paragraph}:
-                own_sentences |= sentence_hashes(part)
+        passage = Passage.of(" ".join(paragraph), level)
+        if passage.sentences and level:
+            quoted.append(passage)
+        elif passage.sentences:
+            own_passages.add(passage.hash)
+            own_sentences.update(passage.sentences)
+            if not all(line.rstrip().endswith(_FULL_STOPS) for line in paragraph[:-1]):
+                own_sentences.update(*(Passage.of(line).sentences for line in paragraph))
     if any(level for level, _ in lines):
         runs = (run for level, run in groupby(lines, lambda line: line[0]) if not level)
         parts = ("\n".join(content for _, content in run).strip("\r\n") for run in runs)
         text = "\n\n".join(part for part in parts if part.strip())
-    return ParsedMessage(text, sorted(own_sentences), passages)
+    return ParsedMessage(text, sorted(own_passages), sorted(own_sentences), quoted)
 
 
-def sentence_hashes(passage: str) -> dict[int, int]:
-    """The size of each sentence by its hash, which ignores case, punctuation and line wrapping."""
-    sentences = _SENTENCE_END.split(unicodedata.normalize("NFKC", passage).casefold())
-    bare = (_NOT_A_LETTER.sub("", sentence) for sentence in sentences)
-    return {xxhash.xxh3_64_intdigest(text.encode()) >> 1: len(text) for text in bare if text}
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
 def _levelled_lines(text: str) -> list[tuple[int, str]]:

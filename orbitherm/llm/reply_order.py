@@ -14,13 +14,13 @@ from orbitherm.sources.storage import materialize
 
 
 def reply_order(tree: DataFrame) -> DataFrame:
-    """Each `node` with its `parent`, its `root`, and its `position` and `depth` there, from 0.
+    """Add each node's `root`, and its `position` and `depth` under that, from 0.
 
     `tree` has one row per `node`, whose `parent` is a lesser node or null. Siblings are in order.
     """
-    nodes = numbered(tree.select("node", "parent"), "parent", "node")
+    nodes = numbered(tree, "parent", "node")
     entering = _totals(_walk(nodes)).where("step % 2 = 0").selectExpr("*", "step DIV 2 AS number")
-    return nodes.join(entering, "number").select("node", "parent", "root", "position", "depth")
+    return nodes.join(entering, "number").select(*tree.columns, "root", "position", "depth")
 
 
 def _walk(nodes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from orbitherm.llm.quotations import conversations
-from orbitherm.llm.quote_levels import parse_message, sentence_hashes
+from orbitherm.llm.quote_levels import Passage, parse_message
 from orbitherm.llm.reply_order import reply_order
 from orbitherm.sources.literal import small_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -20,16 +20,22 @@ def test_levels_attributions_and_own_text():
         "> And cold.\nAnd a hat: 2 > 1.\nAs I wrote:"
     )
     assert parsed.own_text == "Take a coat.\n\nAnd a hat: 2 > 1.\nAs I wrote:"
-    assert [(passage.level, passage.sentences) for passage in parsed.passages] == [
-        (2, sentence_hashes("is it raining")),
-        (1, sentence_hashes("IT IS!")),
-        (1, sentence_hashes("and, cold")),
+    assert parsed.quoted == [
+        Passage.of("is it raining", 2),
+        Passage.of("IT IS!", 1),
+        Passage.of("and, cold", 1),
     ]
 
 
+def test_single_lines_can_be_quoted_whether_or_not_they_end_a_sentence():
+    for lines in (["Bring tea.", "Bring cups!\r", "And jam"], ["Bring tea", "and cups.", "Or jam"]):
+        own = parse_message("\n".join(lines)).own_sentences
+        assert all(Passage.of(line).hash in own for line in lines)
+
+
 def test_texts_without_quotes_are_left_alone():
     for text in filter(None, ODD_TEXTS):
-        assert (parse_message(text).own_text, parse_message(text).passages) == (text, [])
+        assert (parse_message(text).own_text, parse_message(text).quoted) == (text, [])
 
 
 def test_replies_follow_what_they_quote(spark):
@@ -56,6 +62,22 @@ def test_replies_follow_what_they_quote(spark):
     ]
 
 
+def test_a_whole_quote_goes_to_its_writer_and_a_trimmed_one_to_its_sentences(spark, no_broadcast):
+    trimmed = (None, 6, "flo", "> It is locked.\n>\n> Never said.\n\nUse the window.")
+    rows = [
+        (None, 1, "ann", "Thanks."),
+        (None, 2, "bo", "See you."),
+        (None, 3, "cy", "Thanks. See you."),
+        (None, 4, "di", "> Thanks. See\n> you.\n\nBye."),
+        (None, 5, "ed", "I tried the door. It is locked."),
+        trimmed,
+        trimmed,
+    ]
+    replies = conversations(messages(spark, rows)).where("n_quoted > 0")
+    found = tuples(replies, "sequence", "reply_to", "n_quoted", "n_linked")
+    assert found == [(4, 3, 1, 1), (6, 5, 2, 1)]
+
+
 def test_nulls_ties_repeats_and_long_texts(spark, rng):
     long = prose(rng, 100_000)
     rows = [
