@@ -1,9 +1,11 @@
 """Binary files in shared storage, written and read by tasks."""
 
+import io
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -47,10 +49,10 @@ def map_files(
     spark: SparkSession,
     folder: str,
     pattern: str,
-    read: Callable[[str, pa.NativeFile], Iterable[pa.RecordBatch]],
+    read: Callable[[str, BinaryIO], Iterable[pa.RecordBatch]],
     ddl: str,
 ) -> DataFrame:
-    """The rows that `read` makes of the path and stream of each file that matches a pattern."""
+    """The rows that `read` makes of the path and seekable stream of each matching file."""
     ship_package(spark)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +67,11 @@ def map_files(
     return small.unionByName(large, allowMissingColumns=True).mapInArrow(apply, ddl)
 
 
-def _opened(uri: str, content: pa.BinaryScalar) -> pa.NativeFile:
+def _opened(uri: str, content: pa.BinaryScalar) -> BinaryIO:
     if content.is_valid:
-        return pa.BufferReader(content.as_buffer())
+        return io.BufferedReader(pa.BufferReader(content.as_buffer()), _BUFFER_BYTES)
     store, path = _locate(uri)
-    return store.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES)
+    return io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:

@@ -16,6 +16,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
     ddl = f"doc_id bigint, start bigint, n_tokens bigint, ids {ids_type}"
     schema = arrow_schema(ddl)
 
-    def read(uri: str, stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    def read(uri: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
         for start, documents, ranks in _read_blocks(uri, stream):
             ids, bounds = ids_by_rank.value.take(ranks), bounds_of(documents["n_tokens"])
             lists = packed_lists(ids, bounds) if packed else arrow_lists(ids, bounds)
@@ -173,7 +174,7 @@ def _block_bytes(block: pa.RecordBatch, ranks: np.ndarray) -> bytes:
     return _SEAL.pack(_MAGIC, zlib.crc32(content)) + content
 
 
-def _read_blocks(uri: str, stream: pa.NativeFile) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _read_blocks(uri: str, stream: BinaryIO) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The start, the documents and the ranks of each block in a file."""
     while header := stream.read(_SEAL.size + _SIZES.size):
         if len(header) < _SEAL.size + _SIZES.size or not header.startswith(_MAGIC):

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -48,11 +49,12 @@ def read_archives(spark: SparkSession, path: str, strict: bool = False) -> DataF
     The columns are `file`, `offset`, `error`, `record_type`, `record_id`, `page_id`, `url`,
     `refers_to_record`, all header `fields`, `payload`, and `payload_digest`: its SHA-1 in
     hexadecimal, or for a revisit the one that it states. An invalid record has only its place and
-    `error`, or if `strict` fails the job. Empty files and folders give no rows.
+    `error`, and reading goes on with the next; if `strict`, it fails the job. Empty files and
+    folders give no rows.
     """
     schema = arrow_schema(_RECORDS_DDL)
 
-    def read(uri: str, stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    def read(uri: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
         for offset, found in warc_format.read_archive(stream):
             row = _described(found)

@@ -14,6 +14,13 @@ from typing import BinaryIO
 
 import zstandard
 
+# Beyond these sizes a frame is reported as damaged. Spark cannot hold a larger record in a row.
+MAX_HEADER_BYTES = 16 << 20
+MAX_DICTIONARY_BYTES = 32 << 20
+MAX_RECORD_BYTES = (1 << 31) - 1
+
+_CHUNK_BYTES = 1 << 16
+
 _DICTIONARY_FRAME = 0x184D2A5D
 _SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 _DATA_FRAME = int.from_bytes(zstandard.FRAME_HEADER, "little")
@@ -76,28 +83,27 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
 def read_archive(stream: BinaryIO) -> Iterator[tuple[int, Record | ArchiveError]]:
     """The offset of each record's frame, with the record or what is wrong with it.
 
-    Where the dictionary or the framing itself is broken, one error stands for the rest of the file.
+    Where the framing itself is broken, one error stands for all bytes up to the next valid record,
+    so the stream must be seekable. A broken dictionary makes the whole file one error.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
-        for kind, frame in _frames(stream):
-            if kind == _DICTIONARY_FRAME and offset == 0:
-                decompressor = _with_dictionary(frame[8:])
-            elif kind == _DATA_FRAME:
-                yield offset, _decoded(frame, decompressor)
-            offset += len(frame)
+        decompressor = _with_leading_dictionary(stream)
     except (ArchiveError, zstandard.ZstdError) as error:
-        yield offset, ArchiveError(f"the rest of the file is unreadable: {error}")
+        yield 0, ArchiveError(f"the file's dictionary is unreadable: {error}")
+        return
+    while magic := stream.read(4):
+        offset = stream.tell() - len(magic)
+        if found := _frame_content(int.from_bytes(magic, "little"), stream, decompressor):
+            yield offset, found
+        if isinstance(found, ArchiveError) and not _is_at_frame(stream):
+            _seek_record(stream, offset + 1, decompressor)
 
 
 def parse_record(content: bytes) -> Record:
     """The one record that these bytes must be, checked against its fields, length and digests."""
-    head, blank_line, rest = content.partition(_BLANK_LINE)
-    if not blank_line:
-        raise ArchiveError("the header does not end")
-    fields = _parse_header(head)
+    fields, start = _leading_header(content)
     length = int(fields["content-length"])
-    block, closing = rest[:length], rest[length:]
+    block, closing = content[start : start + length], content[start + length :]
     if closing != _BLANK_LINE:
         raise ArchiveError(f"content-length is {length}, but the record does not end there")
     is_http = fields.get("content-type", "").lower().startswith("application/http")
@@ -130,6 +136,14 @@ def _check_digest(fields: Mapping[str, str], name: str, content: bytes) -> None:
         raise ArchiveError(f"{name} does not match")
 
 
+def _leading_header(content: bytes | bytearray) -> tuple[dict[str, str], int]:
+    """The fields of the record that these bytes begin, and where its block starts."""
+    end = content.find(_BLANK_LINE, 0, MAX_HEADER_BYTES)
+    if end < 0:
+        raise ArchiveError("the header does not end")
+    return _parse_header(content[:end]), end + len(_BLANK_LINE)
+
+
 def _parse_header(head: bytes) -> dict[str, str]:
     version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
     if version not in _VERSIONS:
@@ -152,31 +166,75 @@ def _parse_header(head: bytes) -> dict[str, str]:
     return fields
 
 
-def _decoded(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> Record | ArchiveError:
+def _with_leading_dictionary(stream: BinaryIO) -> zstandard.ZstdDecompressor:
+    if _next_magic(stream) != _DICTIONARY_FRAME:
+        return zstandard.ZstdDecompressor()
+    _, size = struct.unpack("<II", _exactly(stream, 8))
+    content = _exactly(stream, min(size, MAX_DICTIONARY_BYTES))
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = zstandard.ZstdDecompressor().stream_reader(content).read(MAX_DICTIONARY_BYTES + 1)
+    if max(size, len(content)) > MAX_DICTIONARY_BYTES:
+        raise ArchiveError(f"it has more than {MAX_DICTIONARY_BYTES} bytes")
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_FULLDICT)
+    return zstandard.ZstdDecompressor(dictionary)
+
+
+def _frame_content(
+    magic: int, stream: BinaryIO, decompressor: zstandard.ZstdDecompressor
+) -> Record | ArchiveError | None:
+    """Read the rest of the frame whose magic number was just read. A skippable one gives None."""
     try:
-        return parse_record(decompressor.decompressobj().decompress(frame))
+        if magic == _DATA_FRAME:
+            return parse_record(_inflated(b"".join(_data_frame_parts(stream)), decompressor))
+        if magic not in _SKIPPABLE_FRAMES:
+            raise ArchiveError("no frame starts here")
+        for remaining in range(int.from_bytes(_exactly(stream, 4), "little"), 0, -_CHUNK_BYTES):
+            _exactly(stream, min(remaining, _CHUNK_BYTES))
+        return None
     except (ArchiveError, zstandard.ZstdError) as error:
         return ArchiveError(str(error))
 
 
-def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
-    if content.startswith(zstandard.FRAME_HEADER):
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_FULLDICT)
-    return zstandard.ZstdDecompressor(dictionary)
+def _inflated(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> bytes:
+    """A frame's content. Once that is large, it may grow only as far as its header states."""
+    content, stated_size = bytearray(), None
+    for chunk in decompressor.read_to_iter(frame, write_size=_CHUNK_BYTES):
+        content += chunk
+        if stated_size is None and len(content) > MAX_HEADER_BYTES:
+            fields, start = _leading_header(content)
+            stated_size = start + int(fields["content-length"]) + len(_BLANK_LINE)
+            if stated_size > MAX_RECORD_BYTES:
+                raise ArchiveError(f"the record has more than {MAX_RECORD_BYTES} bytes")
+        if stated_size is not None and len(content) > stated_size:
+            raise ArchiveError("the frame goes on after the end of its record")
+    return bytes(content)
+
+
+def _seek_record(stream: BinaryIO, start: int, decompressor: zstandard.ZstdDecompressor) -> None:
+    """Move to the first valid record from `start` on, or else to the end."""
+    magic = zstandard.FRAME_HEADER
+    stream.seek(start)
+    while len(chunk := stream.read(_CHUNK_BYTES)) >= len(magic):
+        if magic in chunk:
+            start += chunk.index(magic)
+            stream.seek(start + len(magic))
+            if isinstance(_frame_content(_DATA_FRAME, stream, decompressor), Record):
+                stream.seek(start)
+                return
+            start += 1
+        else:
+            start += len(chunk) - len(magic) + 1
+        stream.seek(start)
 
 
-def _frames(stream: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """The magic number and bytes of each frame, found from block headers without decoding."""
-    while magic := stream.read(4):
-        kind = int.from_bytes(magic, "little")
-        if kind in _SKIPPABLE_FRAMES:
-            size = _exactly(stream, 4)
-            yield kind, magic + size + _exactly(stream, int.from_bytes(size, "little"))
-        elif kind == _DATA_FRAME:
-            yield kind, b"".join(_data_frame_parts(stream))
-        else:
-            raise ArchiveError("no frame starts here")
+def _is_at_frame(stream: BinaryIO) -> bool:
+    return _next_magic(stream) in (_DATA_FRAME, *_SKIPPABLE_FRAMES)
+
+
+def _next_magic(stream: BinaryIO) -> int:
+    position, magic = stream.tell(), stream.read(4)
+    stream.seek(position)
+    return int.from_bytes(magic, "little")
 
 
 def _data_frame_parts(stream: BinaryIO) -> Iterator[bytes]:

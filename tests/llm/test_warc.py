@@ -3,6 +3,7 @@
 import hashlib
 import io
 import struct
+import tracemalloc
 
 import pytest
 import zstandard
@@ -80,7 +81,53 @@ def test_damage_costs_only_what_it_touches():
     assert outcomes(blocks + flipped + good) == [Record, ArchiveError, Record]
     unsized = frame(RECORD, write_content_size=False)
     assert outcomes(frame(RECORD * 2) + unsized) == [ArchiveError, Record]
-    assert outcomes(good + good[:-9]) == outcomes(good + b"junk" + good) == [Record, ArchiveError]
+    assert outcomes(good + good[:-9]) == [Record, ArchiveError]
+
+
+@pytest.mark.parametrize("size", [1, 4, 9, *range(65_533, 65_540), 200_000])
+def test_reading_goes_on_after_stray_bytes(size):
+    good = frame(RECORD)
+    assert outcomes(good + b"?" * size + good * 2) == [Record, ArchiveError, Record, Record]
+
+
+def test_no_changed_or_cut_frame_takes_its_neighbours_along():
+    good = frame(RECORD)
+    for at in range(1, len(good)):
+        changed = [good[:at] + bytes([good[at] ^ 1 << bit]) + good[at + 1 :] for bit in range(8)]
+        for damaged in (good[:at], *changed):
+            found = dict(warc_format.read_archive(io.BytesIO(good + damaged + good * 3)))
+            neighbours = [0, *(len(damaged) + n * len(good) for n in (1, 2, 3))]
+            assert [found[offset].payload for offset in neighbours] == [b"hello"] * 4
+            assert len(good) in found
+
+
+@pytest.mark.parametrize(
+    "opening, complaint",
+    [
+        (RECORD, "goes on after"),
+        (RECORD[:30], "header does not end"),
+        (RECORD.replace(b"Length: 5", b"Length: 9000000000"), "more than"),
+    ],
+    ids=["short length", "endless header", "huge length"],
+)
+def test_a_frame_that_inflates_hugely_is_refused_early(opening, complaint):
+    compressor = zstandard.ZstdCompressor().compressobj()
+    bomb = b"".join(map(compressor.compress, [opening, *[bytes(1 << 20)] * 256]))
+    archive = io.BytesIO(bomb + compressor.flush() + frame(RECORD))
+    tracemalloc.start()
+    try:
+        (_, refused), (_, following) = warc_format.read_archive(archive)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert complaint in str(refused) and following.payload == b"hello"
+    assert peak < 2 * warc_format.MAX_HEADER_BYTES
+
+
+def test_skippable_frames_with_impossible_sizes():
+    good = frame(RECORD)
+    assert outcomes(struct.pack("<II", 0x184D2A50, 1 << 31) + good) == [ArchiveError, Record]
+    assert outcomes(struct.pack("<II", 0x184D2A5D, 1 << 31) + good) == [ArchiveError]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, files.MAX_WHOLE_FILE_BYTES])
