@@ -5,11 +5,16 @@ return their input's columns untouched, whatever their names. An empty table sta
 language or source is no reason to drop a row, and repeated rows are judged alike until one is left.
 """
 
+import argparse
+import zlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitherm.llm import decontamination, language, near_duplicates, pieces, quality
 from orbitherm.llm.tables import PIECE_MODEL, read_table, read_texts, tokenizer_path
-from orbitherm.sources.storage import save, scratch_dir
+from orbitherm.session import build_session
+from orbitherm.sources.storage import Folder, VersionedFolder, scratch_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +63,49 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the table `documents`, and return what the last one stored.
 
-    Each stage's result is a Parquet table under `output_dir`, by default a new shared folder.
+    Each stage writes a new version of its Parquet table under `output_dir`, by default a new shared
+    folder. With `resume`, a stage is skipped if it has a complete version made from the same input.
+    The input tables are known by their folder, so they must not have changed in between.
     """
     output_dir = output_dir or scratch_dir(spark, "corpus")
     docs = read_texts(spark, sf_dir)
-    for number, (name, stage) in enumerate(STAGES, 1):
-        docs = save(stage(spark, docs, sf_dir), f"{output_dir}/{number}-{name}")
+    source = f"input-{zlib.crc32(Folder(spark, sf_dir).uri().encode()):08x}"
+    for name, stage in STAGES:
+        folder = VersionedFolder(spark, f"{output_dir}/{name}")
+        version = folder.find(source) if resume else None
+        if version is None:
+            with folder.new_version(source) as version:
+                stage(spark, docs, sf_dir).write.parquet(f"{version.path}/rows")
+        docs, source = spark.read.parquet(f"{version.path}/rows"), f"from-{version.number}"
     return docs
+
+
+def stage_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """What the newest complete run of a stage stored."""
+    version = next(VersionedFolder(spark, f"{output_dir}/{name}").completed(), None)
+    if version is None:
+        raise FileNotFoundError(f"The stage {name} is not complete in {output_dir}")
+    return spark.read.parquet(f"{version.path}/rows")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many documents each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a shared folder for the stages' tables")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are complete")
+    parser.add_argument("--master", help="leave it unset under spark-submit")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    run(spark, options.data_dir, options.output_dir, options.resume)
+    for name, _ in STAGES:
+        print(name, stage_output(spark, options.output_dir, name).count())
+
+
+if __name__ == "__main__":
+    main()
