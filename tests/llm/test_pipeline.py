@@ -1,3 +1,4 @@
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -31,14 +32,45 @@ def test_each_stage_takes_out_its_own_cases(spark, tmp_path, rng):
 
     tokens = by_id(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages"))
     remaining = {row[0] for row in rows}
-    for number, (name, cases) in enumerate(planted.items(), 1):
-        stored = spark.read.parquet(f"{tmp_path}/stages/{number}-{name}")
+    for name, cases in planted.items():
+        stored = corpus_pipeline.stage_output(spark, f"{tmp_path}/stages", name)
         remaining -= set(cases)
         assert (set(by_id(stored)), stored.columns) == (remaining, columns), name
     library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
     assert {n: library.decode(row["ids"]) for n, row in tokens.items()} == clean
 
 
+def test_a_resumed_run_redoes_only_what_is_unfinished(
+    spark, tmp_path, monkeypatch, stop_before_marker
+):
+    begun, output_dir = [], f"{tmp_path}/stages"
+
+    def dropping(doc_id: int):
+        def stage(spark, docs, data_dir):
+            begun.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}")
+
+        return stage
+
+    def outcome(data: str, resume: bool) -> tuple[list[int], list[int]]:
+        begun.clear()
+        kept = corpus_pipeline.run(spark, f"{tmp_path}/{data}", output_dir, resume)
+        return begun, sorted(by_id(kept))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"drop_{n}", dropping(n)) for n in range(3)])
+    for data, size in (("first", 4), ("other", 5)):
+        spark.range(size).toDF("doc_id").write.parquet(f"{tmp_path}/{data}/documents.parquet")
+    with stop_before_marker("drop_1"), pytest.raises(InterruptedError):
+        outcome("first", resume=False)
+    with pytest.raises(FileNotFoundError, match="drop_1 is not complete"):
+        corpus_pipeline.stage_output(spark, output_dir, "drop_1")
+
+    assert outcome("first", resume=True) == ([1, 2], [3])
+    assert outcome("first", resume=True) == ([], [3])
+    assert outcome("other", resume=True) == ([0, 1, 2], [3, 4])
+    assert outcome("other", resume=False) == ([0, 1, 2], [3, 4])
+
+
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
