@@ -85,6 +85,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     )
 
 
+def leaked_items(found: DataFrame) -> DataFrame:
+    """From the result of `contamination`, each matched item's longest match in the whole corpus.
+
+    The columns are `item_id`, `n_docs` (the ids of documents that match it), and that match's
+    `length`, `doc_id`, `start` and `item_start`. Of equally long ones, that in the least document
+    and then the earliest counts. Items without id are one item, and so are documents without one.
+    """
+    longest = "min(struct(-length, doc_id, start, item_start, length))"
+    return (
+        found.selectExpr("doc_id", "inline(matches)")
+        .groupBy("item_id", "doc_id")
+        .agg(*named(best=longest))
+        .groupBy("item_id")
+        .agg(*named(n_docs="count(*)", best="min(best)"))
+        .select("item_id", "n_docs", "best.length", "best.doc_id", "best.start", "best.item_start")
+    )
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:

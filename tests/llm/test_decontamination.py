@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from orbitherm.llm import queries, statements
-from orbitherm.llm.decontamination import Search, contamination, drop_contaminated
+from orbitherm.llm.decontamination import Search, contamination, drop_contaminated, leaked_items
 from orbitherm.llm.suffix_array import SuffixArray
 from orbitherm.sources.literal import small_table
 from tests.llm.corpus import (
@@ -84,6 +84,18 @@ def test_only_documents_with_a_whole_window_go(spark, rng, search):
     assert tuples(found, "doc_id", "matches.start", "item_ids") == expected
 
 
+def test_each_item_gets_its_longest_match_across_shards(spark):
+    items = benchmark(spark, [(1, "a b c d e f"), (2, "x y z"), (3, "never seen"), (None, "p q")])
+    texts = ["a b c", "p q then b c d e f", "b c d e f", "x y z, x y z", None, "x y z"]
+    found = contamination(documents(spark, texts), items, Search(window=3, shard_bytes=10))
+    assert tuples(leaked_items(found)) == [
+        (None, 1, 2, 1, 0, 0),
+        ("1", 3, 5, 1, 3, 1),
+        ("2", 2, 3, 3, 0, 0),
+    ]
+    assert tuples(leaked_items(found.where("NOT contaminated"))) == []
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [None, "some words"])
     assert tuples(drop_contaminated(docs, benchmark(spark, []))) == tuples(docs)
