@@ -1,26 +1,51 @@
 """The order in which a reader follows trees of replies: each node, then its replies' subtrees.
 
 A walk around a tree enters and leaves every node once. Each step of the walk knows the one before
-it, and pointer jumping adds up all the steps before each in logarithmic time. No step has two
-followers, so no join has a hot key, however large, deep or wide a tree is.
+it, and pointer jumping adds up all the steps before each in logarithmic time: first inside blocks
+of neighbouring steps, which finishes most trees, and then by joins among the ends of the *legs*
+that a walk has in each block. No step has two followers and no leg outgrows its block, so no join
+has a hot key, however large, deep or wide a tree is.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from orbitherm.functions.sql import named
 from orbitherm.llm.ordering import numbered
+from orbitherm.llm.tasks import ship_package
 from orbitherm.operators.stack import stack
 from orbitherm.sources.storage import materialize
 
+BLOCK_STEPS = 1 << 15
 
-def reply_order(tree: DataFrame) -> DataFrame:
+
+def reply_order(tree: DataFrame, block_steps: int = BLOCK_STEPS) -> DataFrame:
     """Add each node's `root`, and its `position` and `depth` under that, from 0.
 
     `tree` has one row per `node`, whose `parent` is a lesser node or null. Siblings are in order.
+    `block_steps` only divides the work.
     """
-    nodes = numbered(tree, "parent", "node")
-    entering = _totals(_walk(nodes)).where("step % 2 = 0").selectExpr("*", "step DIV 2 AS number")
-    return nodes.join(entering, "number").select(*tree.columns, "root", "position", "depth")
+    # A root is numbered next to its children, so that a small tree tends to lie in one block.
+    families = tree.selectExpr("*", "coalesce(parent, node) AS family")
+    nodes = numbered(families, "family", "node")
+    steps = materialize(_within_blocks(_walk(nodes), block_steps))
+    ends = _totals(steps.where("ends_leg").drop("ends_leg"))
+    entering = steps.where("step % 2 = 0").selectExpr("*", "step DIV 2 AS number")
+    continued = (
+        entering.where("before IS NOT NULL")
+        .selectExpr("before AS step", "struct(number, position, depth) AS own")
+        .join(ends, "step")
+        .selectExpr(
+            "own.number",
+            "root",
+            "position + own.position AS position",
+            "depth + own.depth AS depth",
+        )
+    )
+    placed = stack([continued, entering.where("before IS NULL").select(*continued.columns)])
+    return nodes.join(placed, "number").select(*tree.columns, "root", "position", "depth")
 
 
 def _walk(nodes: DataFrame) -> DataFrame:
@@ -50,13 +75,34 @@ def _walk(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _within_blocks(steps: DataFrame, block_steps: int) -> DataFrame:
+    """Add up each step's leg so far, make the step `before` that leg its own, and mark leg ends."""
+    ship_package(steps.sparkSession)
+
+    def jump(block: pa.Table) -> pa.Table:
+        before = pc.index_in(block["before"], block["step"]).fill_null(-1).to_numpy().copy()
+        first = np.arange(len(block))
+        ends_leg = ~np.isin(first, before)
+        totals = np.stack([block["position"].to_numpy(), block["depth"].to_numpy()])
+        while len(behind := np.flatnonzero(before >= 0)):
+            earlier = before[behind]
+            totals[:, behind] += totals[:, earlier]
+            first[behind], before[behind] = first[earlier], before[earlier]
+        inherited = {name: block[name].take(first) for name in ("before", "root")}
+        added = dict(zip(("position", "depth"), totals))
+        return pa.table({"step": block["step"], **inherited, **added, "ends_leg": ends_leg})
+
+    schema = steps.selectExpr("*", "true AS ends_leg").schema
+    blocks = steps.selectExpr("*", f"step DIV {block_steps} AS block").groupBy("block")
+    return blocks.applyInArrow(jump, schema)
+
+
 def _totals(steps: DataFrame) -> DataFrame:
     """Double the stretch that each step has added up, until it reaches the start of its walk.
 
     A step that has done so and has no follower is set aside, so small trees leave the loop early.
     """
     columns, settled = steps.columns, []
-    steps = materialize(steps)
     while True:
         followers = steps.where("before IS NOT NULL").selectExpr(
             "before AS step", "struct(step, position, depth) AS follower"

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from orbitherm.llm.quotations import conversations
 from orbitherm.llm.quote_levels import Passage, parse_message
 from orbitherm.llm.reply_order import reply_order
@@ -97,7 +99,8 @@ def test_nulls_ties_repeats_and_long_texts(spark, rng):
     assert tuples(conversations(messages(spark, []))) == []
 
 
-def test_reply_order_of_deep_wide_and_random_trees(spark, rng):
+@pytest.mark.parametrize("block_steps", [1, 37, 10_000])
+def test_reply_order_of_deep_wide_and_random_trees(spark, rng, block_steps):
     parents = {n: n - 1 if n else None for n in range(100)}
     parents |= {n: 50 for n in range(100, 400)}
     parents |= {n: rng.choice([None, *range(max(400, n - 20), n)]) for n in range(400, 700)}
@@ -116,4 +119,4 @@ def test_reply_order_of_deep_wide_and_random_trees(spark, rng):
         for position, (node, depth) in enumerate(walk(root, 0))
     ]
     tree = small_table(spark, list(parents.items()), "node bigint, parent bigint")
-    assert tuples(reply_order(tree)) == sorted(expected)
+    assert tuples(reply_order(tree, block_steps)) == sorted(expected)
