@@ -9,9 +9,11 @@ import xxhash
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION_ENDS = ("wrote:", "writes:", "schrieb:", "écrit :", "écrit:", "escribió:")
-_SENTENCE_END = re.compile(r"[.!?](?:\s|$)|[。！？]")
 _FULL_STOPS = tuple(".!?。！？")
-_NOT_A_LETTER = re.compile(r"\W+")
+
+# Both begin with a plain set of characters, for which the search skips ahead.
+_SENTENCE_END = re.compile(r"[.!?。！？](?:(?<![.!?])|\s|$)")
+_NOT_A_LETTER = re.compile(r"\W")
 
 
 @dataclass(frozen=True)
@@ -26,8 +28,8 @@ class Passage:
     def of(cls, text: str, level: int = 0) -> "Passage":
         """The hashes ignore case, punctuation and line wrapping."""
         sentences = _SENTENCE_END.split(unicodedata.normalize("NFKC", text).casefold())
-        bare = [_NOT_A_LETTER.sub("", sentence.replace(" ", "")) for sentence in sentences]
-        return cls(level, _hash("".join(bare)), {_hash(part): len(part) for part in bare if part})
+        bare = list(filter(None, map(_letters, sentences)))
+        return cls(level, _hash("".join(bare)), {_hash(part): len(part) for part in bare})
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,9 @@ def parse_message(text: str) -> ParsedMessage:
     """
     lines = _levelled_lines(text)
     own_passages, own_sentences, quoted = set(), set(), []
-    for (level, _), run in groupby(lines, lambda line: (line[0], bool(line[1].strip()))):
+    for (level, is_blank), run in groupby(lines, lambda line: (line[0], not line[1].strip())):
+        if is_blank:
+            continue
         paragraph = [content for _, content in run]
         passage = Passage.of(" ".join(paragraph), level)
         if passage.sentences and level:
@@ -65,6 +69,12 @@ def parse_message(text: str) -> ParsedMessage:
     return ParsedMessage(text, sorted(own_passages), sorted(own_sentences), quoted)
 
 
+def _letters(sentence: str) -> str:
+    """Most sentences have only spaces and commas to lose, and need no search."""
+    bare = sentence.encode().translate(None, b" ,").decode()
+    return bare if bare.isalpha() else _NOT_A_LETTER.sub("", bare)
+
+
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
