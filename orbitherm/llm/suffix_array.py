@@ -24,11 +24,11 @@ class SuffixArray:
     ) -> tuple[np.ndarray, np.ndarray]:
         """For each pattern `words[start:start + length]`, the range of `order` that begins with it.
 
-        All ranges are narrowed together, a word at a time, by binary search. Most are empty after
-        two or three words and cost nothing more.
+        One binary search compares as many first words as fit into a number, usually three. The few
+        ranges that are not empty by then are narrowed together, a word at a time.
         """
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
-        active, depth = np.flatnonzero(lengths > 0), 0
+        low, high, depth = self._search_heads(words, starts, lengths)
+        active = np.flatnonzero((low < high) & (lengths > depth))
         while len(active):
             wanted = words[starts[active] + depth]
             low[active] = self._first_reaching(wanted, low[active], high[active], depth)
@@ -37,6 +37,22 @@ class SuffixArray:
             active = active[(low[active] < high[active]) & (lengths[active] > depth)]
         return low, high
 
+    def _search_heads(
+        self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ranges for the patterns' first words, and the number of words that were compared."""
+        least, unknown = self.symbols.min(), self.symbols.max() + 1
+        bits = int(unknown - least).bit_length()
+        width = min(62 // bits, int(lengths.max(initial=0)))
+        heads = _packed(self.symbols - least, width, bits)[self.order]
+        free_bits = bits * np.maximum(width - lengths, 0)
+        wanted = _packed(np.minimum(words, unknown) - least, width, bits)[starts] >> free_bits
+        low = np.searchsorted(heads, wanted << free_bits)
+        found = np.flatnonzero(heads.take(low, mode="clip") >> free_bits == wanted)
+        high = low.copy()
+        high[found] = np.searchsorted(heads, (wanted[found] + 1) << free_bits[found])
+        return low, high, width
+
     def _first_reaching(
         self, wanted: np.ndarray, low: np.ndarray, high: np.ndarray, depth: int
     ) -> np.ndarray:
@@ -49,6 +65,16 @@ class SuffixArray:
         return low
 
 
+def _packed(symbols: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """At each position, the next `width` symbols as one number that sorts as they do."""
+    numbers = np.zeros(len(symbols), np.int64)
+    for shift in range(width):
+        following = symbols[shift:]
+        numbers <<= bits
+        numbers[: len(following)] |= following
+    return numbers
+
+
 def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts only the suffixes still tied. The last symbol must be unique."""
     size = len(symbols)

@@ -43,6 +43,21 @@ def test_suffixes_are_in_order(texts):
     assert index.order.tolist() == sorted(range(len(symbols)), key=lambda start: symbols[start:])
 
 
+@given(
+    st.lists(st.lists(st.sampled_from([0, 1, 70_000]), max_size=30), min_size=1, max_size=4),
+    st.lists(st.lists(st.sampled_from([0, 1, 70_000, 80_000]), min_size=1, max_size=6), max_size=8),
+)
+def test_a_search_finds_every_place_of_a_pattern(texts, patterns):
+    index = SuffixArray(np.array(sum(texts, []), int), np.array([len(text) for text in texts]))
+    patterns = patterns + [text[1:] for text in texts if text[1:]]
+    lengths = np.array([len(pattern) for pattern in patterns], int)
+    found = index.search(np.array(sum(patterns, []), int), lengths.cumsum() - lengths, lengths)
+    symbols = index.symbols.tolist()
+    for pattern, low, high in zip(patterns, *found):
+        places = [at for at in range(len(symbols)) if symbols[at : at + len(pattern)] == pattern]
+        assert sorted(index.order[low:high]) == places
+
+
 @pytest.mark.parametrize(
     "search", [Search(window=5), Search(5, shard_bytes=200, slice_bytes=150)], ids=["whole", "cut"]
 )
