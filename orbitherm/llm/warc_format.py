@@ -21,6 +21,9 @@ MAX_RECORD_BYTES = (1 << 31) - 1
 
 _CHUNK_BYTES = 1 << 16
 
+# The zeros that an interrupted download leaves read as a row of empty blocks, three bytes each.
+_MAX_EMPTY_BLOCKS = 1000
+
 _DICTIONARY_FRAME = 0x184D2A5D
 _SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 _DATA_FRAME = int.from_bytes(zstandard.FRAME_HEADER, "little")
@@ -241,13 +244,16 @@ def _data_frame_parts(stream: BinaryIO) -> Iterator[bytes]:
     header = zstandard.FRAME_HEADER + _exactly(stream, 1)
     header += _exactly(stream, zstandard.frame_header_size(header) - len(header))
     yield header
-    is_last = False
+    is_last, n_empty = False, 0
     while not is_last:
         block_header = _exactly(stream, 3)
         bits = int.from_bytes(block_header, "little")
         is_last, kind, size = bits & 1, bits >> 1 & 3, bits >> 3
         if kind == _RESERVED_BLOCK:
             raise ArchiveError("a block has a reserved type")
+        n_empty = 0 if bits else n_empty + 1
+        if n_empty > _MAX_EMPTY_BLOCKS:
+            raise ArchiveError("the frame runs into zeros")
         yield block_header + _exactly(stream, 1 if kind == _RUN_BLOCK else size)
     if zstandard.get_frame_parameters(header).has_checksum:
         yield _exactly(stream, 4)

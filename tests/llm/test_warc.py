@@ -165,6 +165,18 @@ def test_large_equal_payloads_are_revisited(spark, tmp_path, either_join):
     assert tuples(orphans, "payload_bytes", "refers_to") == [(None, None)] * 2
 
 
+def test_a_frame_that_runs_into_zeros_is_given_up_early():
+    unfinished = zstandard.ZstdCompressor().compressobj()
+    begun = unfinished.compress(RECORD) + unfinished.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    archive = frame(RECORD) + begun + bytes(3 << 20) + frame(RECORD)
+    tracemalloc.start()
+    try:
+        assert outcomes(archive) == [Record, ArchiveError, Record]
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_damaged_records_are_listed_or_fail_the_job(spark, tmp_path):
     good = frame(RECORD)
     (tmp_path / "a.warc.zst").write_bytes(good + frame(b"not a record"))
