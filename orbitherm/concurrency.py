@@ -2,11 +2,15 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from orbitherm.session import unless_set
+
+_FILES_PER_SPLIT = 128
+
 
 def tasks_for(stored: DataFrame) -> int:
     """A number of partitions that grows with a stored table and occupies every core.
@@ -22,6 +26,12 @@ def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def small_splits(spark: SparkSession, n_bytes: int) -> AbstractContextManager[None]:
+    """Give each task of the block's scans at most so many bytes, for work that is dear per byte."""
+    sizes = {"maxPartitionBytes": n_bytes, "openCostInBytes": n_bytes // _FILES_PER_SPLIT}
+    return unless_set(spark, {f"spark.sql.files.{name}": size for name, size in sizes.items()})
+
+
 @contextmanager
 def meanwhile(spark: SparkSession, function: Callable[[], None]) -> Iterator[None]:
     """Run a short job beside the block, which ends only when both have."""

@@ -6,6 +6,9 @@ reader cannot do across files. Lines are therefore split by expression, inside t
 
 from orbitherm.functions.sql import quoted
 
+# The texts that stand for no value.
+MISSING = ("", "NaN")
+
 # A field may open with a quoted part, which holds commas and doubled quotes and may be left open.
 _FIELD = quoted(r',((?:"(?:[^"]++|"")*+"?)?+[^,]*+)')
 _QUOTED_PART = quoted(r'\A"((?:[^"]++|"")*+)"?')
@@ -32,12 +35,17 @@ def split_fields(line: str) -> str:
 
 def present(field: str) -> str:
     """A field's text; null if it is empty or `NaN`."""
-    return f"if({field} IN ('', 'NaN'), NULL, {field})"
+    return f"if({field} IN {MISSING}, NULL, {field})"
+
+
+def is_written_as(text: str, kind: str) -> str:
+    """Whether the text has the plain form of a SQL type's values, whatever its size."""
+    literal = quoted(rf"\A{_LITERALS[kind]}\z")
+    return f"{text} RLIKE {literal}"
 
 
 def typed(text: str, kind: str) -> str:
     """The text as a value of a SQL type; null if it is not plainly written as one."""
     if kind == "string":
         return text
-    literal = quoted(rf"\A{_LITERALS[kind]}\z")
-    return f"if({text} RLIKE {literal}, try_cast({text} AS {kind}), NULL)"
+    return f"if({is_written_as(text, kind)}, try_cast({text} AS {kind}), NULL)"

@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,19 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Apply, for the block, those of the settings that the session leaves at their defaults."""
+    unset = [name for name in settings if not spark.conf.get(name, None)]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_local(master: str) -> bool:
     """Whether a master runs all tasks in this machine's one JVM."""
     return master == "local" or master.startswith("local[")

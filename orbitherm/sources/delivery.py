@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitherm.concurrency import tasks_for
-from orbitherm.functions.csv import present, split_fields, typed
+from orbitherm.functions.csv import MISSING, present, split_fields, typed
 from orbitherm.functions.sql import named, quoted, string_array
 from orbitherm.sources.feeds import FEEDS, SPLITS, TARGET, require_columns
 
 FILE_KEYS = ("file_id", "craft_id", "feed", "split")
+LINE_COLUMNS = (*FILE_KEYS, "header", "further", "line_no", "raw_line")
 
 # The typed columns of all feeds together.
 FEED_COLUMNS = {name: kind for feed in FEEDS.values() for name, kind in feed.columns.items()}
@@ -55,12 +56,21 @@ def declared_columns() -> str:
     return f"(CASE feed {cases} END)"
 
 
+def further_layout() -> str:
+    """Select item: `further`, the `names` and `places` of the undeclared columns in a `header`."""
+    names = f"array_except(header, {declared_columns()})"
+    places = f"transform({names}, own -> int(array_position(header, own)) - 1)"
+    joined = rf"if(size({names}) > 0, concat_ws('\n', {names}), NULL)"
+    return f"struct({names} AS names, {places} AS places, {joined} AS joined) AS further"
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Listed CSV files. A file's first non-empty line is its header; the others are data lines.
 
     `files` has the `FILE_KEYS`, `file_path`, `absent`, `header` (or null) and `n_data_lines`.
-    `lines` has the `FILE_KEYS`, `header`, `line_no` (from 1, counting every line) and `raw_line`.
+    `lines` has the `FILE_KEYS`, `header`, its `further_layout`, `line_no` (from 1, counting every
+    line) and `raw_line`.
     """
 
     files: DataFrame
@@ -84,11 +94,12 @@ class Delivery:
         lines = (
             headed.selectExpr("*", "int(array_position(lines, header_line)) AS header_no")
             .selectExpr("*", f"explode({starts}) AS n_before")
-            .selectExpr(*FILE_KEYS, "header", "n_before", block)
+            .selectExpr(*FILE_KEYS, "header", further_layout(), "n_before", block)
             .repartition(tasks_for(catalogue), "file_id", "n_before")
             .selectExpr("*", "posexplode_outer(block) AS (index, raw_line)")
             .where("raw_line != ''")
-            .selectExpr(*FILE_KEYS, "header", "n_before + index + 1L AS line_no", "raw_line")
+            .selectExpr("*", "n_before + index + 1L AS line_no")
+            .select(*LINE_COLUMNS)
         )
         n_nonempty = "array_size(array_remove(lines, ''))"
         return cls(listed_files(headed, "body IS NULL", n_nonempty), lines)
@@ -109,8 +120,9 @@ class Delivery:
     def parsed_lines(self, *feeds: str) -> DataFrame:
         """The data lines of the given feeds, matched to their typed columns by header name.
 
-        `extras` maps the other columns to their non-null texts. `reason` is null for a line that
-        loads, else `field_count`, or `bad_value` with the leftmost `bad_column`.
+        `extras` maps the other columns to their non-null texts; `further_names` and `further_texts`
+        hold the same in the form that is staged. `reason` is null for a line that loads, else
+        `field_count`, or `bad_value` with the leftmost `bad_column`.
         """
         return self.of_feeds(*feeds).split_lines().transform(_parsed, feeds)
 
@@ -134,8 +146,9 @@ def _parsed(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
         for feed, name in names.items():
             columns[name].append(f"WHEN '{feed}' THEN {value}")
     whole, first_fault = "size(fields) = size(header)", f"least({', '.join(faults)})"
+    further_fields = "transform(further.places, place -> coalesce(get(fields, place), ''))"
     return (
-        lines.select("*", *named(declared=declared_columns()))
+        lines.select("*", *named(declared=declared_columns(), further_fields=further_fields))
         .select("*", *named(extras=_extras(), **places))
         .select("*", *named(**texts))
         .select("*", *named(**values))
@@ -144,6 +157,8 @@ def _parsed(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
             *FILE_KEYS,
             *[f"CASE feed {' '.join(cases)} END AS {name}" for name, cases in columns.items()],
             "extras",
+            "further.joined AS further_names",
+            r"nvl2(further.joined, concat_ws('\n', further_fields), NULL) AS further_texts",
             "line_no",
             "raw_line",
             # From a generator, so that a filter on it is not pushed down to parse it all again.
@@ -163,7 +178,6 @@ def _columns_by_slot(feeds: Sequence[str]) -> dict[tuple[int, str], dict[str, st
 
 
 def _extras() -> str:
-    names = "array_except(header, declared)"
-    field = present("get(fields, int(array_position(header, name)) - 1)")
-    texts = f"map_from_arrays({names}, transform({names}, name -> {field}))"
-    return f"if(header = declared, map(), map_filter({texts}, (name, text) -> text IS NOT NULL))"
+    texts = "map_from_arrays(further.names, further_fields)"
+    has_gaps = " OR ".join(f"array_contains(further_fields, {quoted(text)})" for text in MISSING)
+    return f"if({has_gaps}, map_filter({texts}, (name, text) -> text NOT IN {MISSING}), {texts})"

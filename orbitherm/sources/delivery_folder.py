@@ -7,7 +7,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from orbitherm.functions.sql import named, quoted
-from orbitherm.sources.delivery import FILE_KEYS, IS_PLACED, Delivery, header_of, listed_files
+from orbitherm.sources.delivery import (
+    FILE_KEYS,
+    IS_PLACED,
+    LINE_COLUMNS,
+    Delivery,
+    further_layout,
+    header_of,
+    listed_files,
+)
 from orbitherm.sources.feeds import FEEDS, SPLITS
 from orbitherm.sources.literal import small_table
 from orbitherm.sources.storage import Folder, materialize
@@ -114,9 +122,10 @@ def _read(folder: Folder, files: list[tuple], renames: Mapping[str, str]) -> Del
         small_table(folder.spark, files, _LISTED)
         .join(texts.splits(), "name", "left")
         .selectExpr("*", f"{header_of('head', renames)} AS header")
+        .selectExpr("*", further_layout())
     )
     lines = texts.lines_of(splits).where("raw_line != ''")
     return Delivery(
         listed_files(splits.where("coalesce(n_before, 0) = 0"), "absent", "n_nonempty"),
-        lines.select(*FILE_KEYS, "header", "line_no", "raw_line"),
+        lines.select(*LINE_COLUMNS),
     )

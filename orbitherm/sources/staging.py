@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from orbitherm.functions.csv import MISSING
 from orbitherm.functions.sql import named
 from orbitherm.operators.stack import stack
 from orbitherm.sources.delivery import FEED_COLUMNS, FILE_KEYS, IS_PLACED, Delivery
 from orbitherm.sources.feeds import FEEDS, SERIES, Feeds
+from orbitherm.sources.further_texts import STORED
 from orbitherm.sources.storage import Version, VersionedFolder, save
 
 _QUARANTINE = ("file_id", "line_no", "reason", "bad_column", "raw_line")
@@ -23,18 +25,24 @@ _SCHEMA = ", ".join(
     [
         "file_id bigint, craft_id bigint",
         *(f"{name} {kind}" for name, kind in FEED_COLUMNS.items()),
-        "extras map<string, string>",
+        "extras map<string, string>, further_names string, further_texts string",
         "line_no bigint, raw_line string, reason string, bad_column string",
         "file_path string, absent boolean, header array<string>",
         "version string, dataset string, feed string, split string",
     ]
 )
 
+# A version holds either `extras` or the two texts that it is made from.
+_TEXTS = r"split(further_texts, '\n')"
+_EXTRAS = rf"""coalesce(extras, map_filter(
+    map_from_arrays(split(further_names, '\n'), {_TEXTS}), (name, text) -> text NOT IN {MISSING}
+), map()) AS extras"""
+
 
 def stage(delivery: Delivery, version: Version) -> None:
     """Write a delivery into a version folder. Files of other than the six feeds are only listed."""
     lines = delivery.parsed_lines(*FEEDS).selectExpr(
-        "* EXCEPT (raw_line)",
+        "* EXCEPT (raw_line, extras)",
         "nvl2(reason, raw_line, NULL) AS raw_line",
         "nvl2(reason, 'rejected', 'loaded') AS dataset",
     )
@@ -61,15 +69,19 @@ class StagedTables:
     def feeds(self) -> Feeds:
         """Each feed's loaded rows: its own columns, `extras` and the `file_id` they came from."""
         return {
-            name: self._read(f"dataset = 'loaded' AND feed = '{name}'").select(
-                *SERIES, *feed.columns, "extras", "file_id"
+            name: self._read(f"dataset = 'loaded' AND feed = '{name}'").selectExpr(
+                *SERIES, *feed.columns, _EXTRAS, "file_id"
             )
             for name, feed in FEEDS.items()
         }
 
     def loaded(self) -> DataFrame:
         """The loaded rows of all feeds together."""
-        return self._read("dataset = 'loaded'").select(*FILE_KEYS, *FEED_COLUMNS, "extras")
+        return self._read("dataset = 'loaded'").selectExpr(*FILE_KEYS, *FEED_COLUMNS, _EXTRAS)
+
+    def loaded_with_texts(self) -> DataFrame:
+        """The same rows, with their further fields as they are stored in place of `extras`."""
+        return self._read("dataset = 'loaded'").select(*FILE_KEYS, *FEED_COLUMNS, *STORED)
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, each with its place and reason."""
@@ -107,11 +119,13 @@ def _row_totals() -> dict[str, str]:
         for name, feed in FEEDS.items()
     )
     time = "if(dataset = 'loaded', coalesce(ut_ms, utb_ms), NULL)"
+    present = f"coalesce(map_values(extras), filter({_TEXTS}, text -> text NOT IN {MISSING}))"
+    n_further = f"coalesce(array_size({present}), 0)"
     return {
         "rows_loaded": "count_if(dataset = 'loaded')",
         "rows_rejected": "count_if(dataset = 'rejected')",
         "null_cells": f"sum(if(dataset = 'loaded', CASE feed {nulls} END, 0))",
-        "further_cells": "sum(if(dataset = 'loaded', size(extras), 0))",
+        "further_cells": f"sum(if(dataset = 'loaded', {n_further}, 0))",
         "first_ms": f"min({time})",
         "last_ms": f"max({time})",
     }

@@ -12,7 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitherm.concurrency import small_splits
 from orbitherm.functions.sql import EARLIER_ROWS, named, over, quoted
+from orbitherm.session import unless_set
 from orbitherm.sources.storage import Folder
 
 _SPLIT = ["uri", "offset", "length"]
@@ -21,6 +23,7 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _IS_EMPTY = r"text IN ('', '\r')"
 _FINAL_CR = quoted(r"\r\z")
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_SPLIT_BYTES = 32 << 20
 
 
 def path_within(folder: Folder, uri: str) -> str:
@@ -32,14 +35,9 @@ def path_within(folder: Folder, uri: str) -> str:
 @contextmanager
 def steady_splits(spark: SparkSession) -> Iterator[None]:
     """Have all scans in the block split a file alike, even if executors come and go."""
-    if spark.conf.get(_MIN_SPLITS, None):
+    least = {_MIN_SPLITS: spark.sparkContext.defaultParallelism}
+    with unless_set(spark, least), small_splits(spark, _SPLIT_BYTES):
         yield
-        return
-    spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_MIN_SPLITS)
 
 
 class TextFiles:

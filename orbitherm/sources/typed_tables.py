@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from orbitherm.concurrency import side_by_side
-from orbitherm.functions.csv import typed
+from orbitherm.concurrency import side_by_side, small_splits
+from orbitherm.functions.csv import is_written_as, typed
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.sql import named, over, quoted
 from orbitherm.operators.stack import stack
 from orbitherm.sources.delivery import FILE_KEYS, IS_PLACED, declared_columns
 from orbitherm.sources.feeds import FEEDS, TRAIN
+from orbitherm.sources.further_texts import STORED, spread, tallied
 from orbitherm.sources.literal import small_table
 from orbitherm.sources.staging import StagedTables
 from orbitherm.sources.storage import Folder, Version
@@ -33,6 +34,9 @@ _TABLE = ["feed", "split"]
 _DELIVERED_AS = "delivered_as"
 _NUMERIC = ("bigint", "double")
 
+# Staged text is compressed several times over, and every cell of it has to be looked at.
+_SPLIT_BYTES = 16 << 20
+
 
 class FurtherFeature(NamedTuple):
     feed: str
@@ -42,21 +46,25 @@ class FurtherFeature(NamedTuple):
 def write_typed_tables(version: Version) -> None:
     """Add to a staged delivery a typed table for each feed and split that has a header."""
     staged = StagedTables([version])
-    feeds, further_types = staged.feeds(), _further_types(staged)
+    loaded = staged.loaded_with_texts()
 
     def write(table: tuple[str, str]) -> None:
         feed, split = table
-        declared = FEEDS[feed].columns
+        declared, kinds = FEEDS[feed].columns, dict(sorted(further_types[table].items()))
         taken = {*FILE_KEYS, *declared, ""}
         columns = [F.col(name).alias(name, metadata={_DELIVERED_AS: name}) for name in declared]
-        for name, kind in sorted(further_types[table].items()):
-            value = F.expr(typed(f"extras[{quoted(name)}]", kind))
+        for number, name in enumerate(kinds):
+            value = F.col(f"value_{number}")
             columns.append(value.alias(_unique(name, taken), metadata={_DELIVERED_AS: name}))
-        rows = feeds[feed].where(f"split = '{split}'").select("file_id", "craft_id", *columns)
+        own = loaded.where(f"feed = '{feed}' AND split = '{split}'")
+        values = spread(own.select("file_id", "craft_id", *declared, *STORED), kinds)
+        rows = values.select("file_id", "craft_id", *columns)
         rows.write.parquet(f"{version.path}/{_FOLDER}/{feed}-{split}")
 
-    Folder(version.spark, f"{version.path}/{_FOLDER}").create()
-    side_by_side(version.spark, write, further_types)
+    with small_splits(version.spark, _SPLIT_BYTES):
+        further_types = _further_types(staged)
+        Folder(version.spark, f"{version.path}/{_FOLDER}").create()
+        side_by_side(version.spark, write, further_types)
 
 
 class TypedTables:
@@ -144,9 +152,19 @@ def _further_types(staged: StagedTables) -> dict[tuple[str, str], dict[str, str]
     further = f"array_except(header, {declared_columns()})"
     headers = staged.files().where(f"{IS_PLACED} AND header IS NOT NULL")
     names = headers.selectExpr(*_TABLE, f"explode_outer({further}) AS name")
-    loaded = staged.loaded().where(IS_PLACED).selectExpr("*", "true AS is_row")
-    cells = loaded.selectExpr(*_TABLE, "is_row", "posexplode_outer(extras) AS (place, name, text)")
-    fitting = {f"n_{kind}": f"count({typed('text', kind)})" for kind in (*_NUMERIC, "boolean")}
+    cells = tallied(staged.loaded_with_texts().where(IS_PLACED))
+    narrowest = f"""CASE
+        WHEN {typed("text", "bigint")} IS NOT NULL THEN 'bigint'
+        WHEN {is_written_as("text", "double")} THEN 'double'
+        WHEN {is_written_as("text", "boolean")} THEN 'boolean'
+    END AS fits"""
+    counted = {
+        "n_unnamed": "name IS NULL",
+        "n_present": "text IS NOT NULL",
+        "n_bigint": "fits = 'bigint'",
+        "n_double": f"fits IN {_NUMERIC}",
+        "n_boolean": "fits = 'boolean'",
+    }
     kind = """CASE
         WHEN n_rows = 0 THEN 'string'
         WHEN n_bigint = n_rows THEN 'bigint'
@@ -154,12 +172,12 @@ def _further_types(staged: StagedTables) -> dict[tuple[str, str], dict[str, str]
         WHEN n_double = n_present THEN 'double'
         ELSE 'string'
     END"""
-    first_of_row = "count_if(is_row AND coalesce(place, 0) = 0)"
+    counts = {name: f"sum(if({test}, n, 0))" for name, test in counted.items()}
     columns = (
-        stack([cells, names])
+        stack([cells.selectExpr("*", narrowest), names])
         .groupBy(*_TABLE, "name")
-        .agg(*named(n_first=first_of_row, n_present="count(text)", **fitting))
-        .selectExpr("*", f"sum(n_first) {over(_TABLE)} AS n_rows")
+        .agg(*named(**counts))
+        .selectExpr("*", f"coalesce(sum(n_unnamed) {over(_TABLE)}, 0) AS n_rows")
         .selectExpr(*_TABLE, "name", kind)
         .take(MAX_COLUMNS + 1)
     )
