@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.time import format_time, parse_time
+from orbitherm.sources.craft_files import write_by_craft
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -13,13 +14,12 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 
     A long series is shared among tasks by ranges of years, so its files follow in name order.
     """
-    (
+    lines = (
         predictions.repartitionByRange(tasks_for(predictions), "craft_id", F.year("bin_start"))
         .sortWithinPartitions("craft_id", "bin_start")
         .selectExpr("craft_id", f"{format_time('bin_start')} AS timestamp", "predicted_value")
-        .write.partitionBy("craft_id")
-        .csv(path, header=True)
     )
+    write_by_craft(lines, path, "csv")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
