@@ -6,6 +6,7 @@ loaded values of a feed and split: `bigint` or `boolean` if none is missing and
 """
 
 from collections import defaultdict
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,13 @@ _NUMERIC = ("bigint", "double")
 # Staged text is compressed several times over, and every cell of it has to be looked at.
 _SPLIT_BYTES = 16 << 20
 
+# Spark compiles an aggregation only up to 100 fields. A scan reads none but its own columns.
+_COLUMNS_PER_SCAN = 16
+_DESCRIPTION = (
+    "feed string, split string, column_name string, column_type string, n_rows bigint,"
+    " n_missing bigint, min_value double, mean_value double, max_value double"
+)
+
 
 class FurtherFeature(NamedTuple):
     feed: str
@@ -115,36 +123,13 @@ class TypedTables:
 
         Booleans count as 0 and 1, and strings by their length.
         """
-        values = [
-            rows.select(
-                *named(feed=quoted(feed), split=quoted(split)),
-                F.inline(F.array(*(_cell(*column) for column in _delivered(rows).items()))),
-            )
-            for (feed, split), rows in self.tables.items()
-        ]
-        columns = [
-            (*table, name, field.dataType.simpleString(), None, None)
-            for table, rows in self.tables.items()
-            for name, field in _delivered(rows).items()
-        ]
-        ddl = (
-            "feed string, split string, column_name string, column_type string,"
-            " missing boolean, value double"
-        )
-        return (
-            stack([small_table(self._spark, columns, ddl), *values])
-            .groupBy(*_TABLE, "column_name")
-            .agg(
-                *named(
-                    column_type="collect_set(column_type)[0]",
-                    n_rows="count(missing)",
-                    n_missing="count_if(missing)",
-                    min_value="min(value)",
-                    mean_value="avg(value)",
-                    max_value="max(value)",
-                )
-            )
-        )
+        parts = [small_table(self._spark, [], _DESCRIPTION)]
+        for (feed, split), rows in self.tables.items():
+            table = named(feed=quoted(feed), split=quoted(split))
+            for columns in batched(_delivered(rows).items(), _COLUMNS_PER_SCAN):
+                summaries = F.array(*(_summary(*column) for column in columns))
+                parts.append(rows.agg(summaries.alias("own")).select(*table, F.inline("own")))
+        return stack(parts)
 
 
 def _further_types(staged: StagedTables) -> dict[tuple[str, str], dict[str, str]]:
@@ -209,8 +194,16 @@ def _number(field: StructField) -> str:
     return finite(f"double({value})" if is_numeric else typed(f"string({value})", "double"))
 
 
-def _cell(name: str, field: StructField) -> Column:
-    value = _identifier(field)
-    size = f"length({value})" if field.dataType.simpleString() == "string" else value
-    measures = named(missing=f"{value} IS NULL", value=finite(f"double({size})"))
+def _summary(name: str, field: StructField) -> Column:
+    """Aggregate: a column's row of the description."""
+    value, kind = _identifier(field), field.dataType.simpleString()
+    size = finite(f"double(length({value}))" if kind == "string" else f"double({value})")
+    measures = named(
+        column_type=quoted(kind),
+        n_rows="count(*)",
+        n_missing=f"count(*) - count({value})",
+        min_value=f"min({size})",
+        mean_value=f"avg({size})",
+        max_value=f"max({size})",
+    )
     return F.struct(F.lit(name).alias("column_name"), *measures)

@@ -1,9 +1,11 @@
 """Files with many further columns, whose cost must grow with their cells and no faster."""
 
+from orbitherm.plans import ingestion
+from orbitherm.plans.workspace import Workspace
 from orbitherm.sources.delivery import Delivery
 from orbitherm.sources.further_texts import spread, tallied
 from orbitherm.sources.text_files import steady_splits
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 TEXTS = "further_names string, further_texts string"
 CATALOGUE = "file_id long, craft_id long, feed string, split string, file_path string, body string"
@@ -56,3 +58,14 @@ def test_ordinary_numbers_leave_a_task_as_one_count(spark):
     counts = {"0": 50, "0.0": 2, "9" * 19: 1, "True": 2}
     expected = [(None, None, 57), *(("x", text, n) for text, n in counts.items())]
     assert tuples(tallied(table), "name", "text", "n") == expected
+
+
+def test_a_wide_table_is_described_without_a_row_per_cell(spark, tmp_path):
+    names, workspace = [f"line_{n:02d}" for n in range(20)], Workspace(spark, str(tmp_path))
+    lines = [",".join(map(str, row)) for row in (names, range(20), range(2, 22))]
+    ingestion.ingest(workspace, power_file(spark, *lines), all_columns=True)
+    described = ingestion.typed_tables(workspace).description()
+    expected = [(name, "bigint", 2, 0, n, n + 1, n + 2) for n, name in enumerate(names)]
+    assert [row[2:] for row in tuples(described) if row[2] in names] == expected
+    exchanges = [line for line in final_plan(described).splitlines() if "Exchange" in line]
+    assert exchanges and not any("column_name" in line for line in exchanges)
