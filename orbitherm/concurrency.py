@@ -1,5 +1,6 @@
 """Keeping the whole cluster busy where Spark would not do so by itself."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -21,6 +22,12 @@ def tasks_for(stored: DataFrame) -> int:
     return max(stored.sparkSession.sparkContext.defaultParallelism, stored.rdd.getNumPartitions())
 
 
+def tasks_for_rows(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """The fewest partitions, in whole waves over all cores, that hold no more than so many rows."""
+    n_cores = spark.sparkContext.defaultParallelism
+    return n_cores * max(1, math.ceil(n_rows / (n_cores * rows_per_task)))
+
+
 def dealt_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Shuffle over all partitions rows that are about to multiply, however small they still are."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

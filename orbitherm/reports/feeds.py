@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from orbitherm.concurrency import tasks_for_rows
 from orbitherm.features.blocks import angle_means
 from orbitherm.features.layout import COMMAND_GROUPS, POINTING_TYPES
 from orbitherm.features.totals import angle_totals
@@ -13,11 +14,12 @@ from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import ANGLES, FEEDS, SERIES, Feeds
 
 
-def profile(feeds: Feeds) -> DataFrame:
+def profile(feeds: Feeds, rows_per_task: int = 500_000) -> DataFrame:
     """Per feed and series: rows, range of times, coverage, repeated times and late rows.
 
     Distinct times and bins are counted by aggregating in three steps, time, bin and series, so
-    the rows of a busy series never meet in one task.
+    the rows of a busy series never meet in one task. Nearly every row has a time of its own, so
+    rows are first dealt out by bin, to as many tasks as keep the times in each one's memory few.
     """
     keys = ["feed", *SERIES]
     rows = stack(
@@ -26,11 +28,14 @@ def profile(feeds: Feeds) -> DataFrame:
             *SERIES,
             f"{FEEDS[name].time} AS ms",
             f"{is_late(FEEDS[name].time)} AS late",
+            f"coalesce({bin_of(FEEDS[name].time)}, xxhash64(received_at)) AS part",
         )
         for name, table in feeds.items()
     )
-    times = rows.groupBy(*keys, "ms").agg(*named(n="count(*)", late="count_if(late)"))
-    bins = times.groupBy(*keys, *named(bin=bin_of("ms"))).agg(
+    n_tasks = tasks_for_rows(rows.sparkSession, rows.count(), rows_per_task)
+    dealt = rows.repartition(n_tasks, *keys, "part")
+    times = dealt.groupBy(*keys, "part", "ms").agg(*named(n="count(*)", late="count_if(late)"))
+    bins = times.groupBy(*keys, "part", *named(bin=bin_of("ms"))).agg(
         *named(n="sum(n)", late="sum(late)", times="count(ms)", low="min(ms)", high="max(ms)")
     )
     return bins.groupBy(*keys).agg(
