@@ -2,15 +2,23 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from orbitherm.session import unless_set
 from orbitherm.sources.storage import Folder
 
 _NO_CRAFT = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def listed_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the block's readers list folders with a task per core, and not a task per folder."""
+    return unless_set(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
 def write_by_craft(rows: DataFrame, path: str, file_format: str) -> None:

@@ -6,6 +6,7 @@ from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.sql import over
 from orbitherm.functions.time import format_time, parse_time
+from orbitherm.sources.craft_files import listed_in_bulk
 from orbitherm.sources.feeds import CRAFT
 
 _ENTRY = (
@@ -37,7 +38,8 @@ def write_metadata(runs: DataFrame, path: str) -> None:
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """The documents that `write_metadata` wrote, as `craft_id` and `body`."""
     craft_id = "bigint(regexp_extract(_metadata.file_path, 'craft_id=([^/]+)/[^/]+$', 1))"
-    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    with listed_in_bulk(spark):
+        documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return documents.selectExpr(f"{craft_id} AS craft_id", "value AS body")
 
 

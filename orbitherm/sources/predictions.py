@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.time import format_time, parse_time
-from orbitherm.sources.craft_files import write_by_craft
+from orbitherm.sources.craft_files import listed_in_bulk, write_by_craft
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -25,7 +25,8 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the prediction files, as `craft_id`, `time_text` and `predicted_value`."""
     schema = "timestamp string, predicted_value double, craft_id bigint"
-    lines = spark.read.schema(schema).csv(path, header=True)
+    with listed_in_bulk(spark):
+        lines = spark.read.schema(schema).csv(path, header=True)
     return lines.selectExpr("craft_id", "timestamp AS time_text", "predicted_value")
 
 

@@ -3,7 +3,8 @@
 import pytest
 
 from orbitherm.sources.craft_files import write_by_craft
-from orbitherm.sources.predictions import write_predictions
+from orbitherm.sources.metadata import read_metadata
+from orbitherm.sources.predictions import read_predictions, write_predictions
 from orbitherm.sources.storage import Folder
 from tests.support import at
 
@@ -31,3 +32,23 @@ def test_tasks_write_the_same_prediction_files_as_spark_s_writer(spark, tmp_path
 def test_an_existing_folder_is_not_written_into(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_by_craft(spark.createDataFrame([], PREDICTIONS), str(tmp_path), "csv")
+
+
+@pytest.mark.parametrize("read", [read_metadata, read_predictions])
+def test_folders_are_listed_with_a_task_per_core(spark, tmp_path, read):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 2)
+    n_craft = 5 * context.defaultParallelism
+    for craft in range(n_craft):
+        (tmp_path / f"craft_id={craft}").mkdir()
+        (tmp_path / f"craft_id={craft}" / "part-0").write_text("\n")
+    context.setLocalProperty("spark.jobGroup.id", read.__name__)
+    try:
+        assert len(read(session, str(tmp_path)).inputFiles()) == n_craft
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup(read.__name__)
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
