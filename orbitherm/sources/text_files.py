@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orbitherm.concurrency import small_splits
 from orbitherm.functions.sql import EARLIER_ROWS, named, over, quoted
 from orbitherm.session import unless_set
+from orbitherm.sources.craft_files import listed_in_bulk
 from orbitherm.sources.storage import Folder
 
 _SPLIT = ["uri", "offset", "length"]
@@ -46,7 +47,9 @@ class TextFiles:
     def __init__(self, folder: Folder, names: Sequence[str]):
         self._folder = folder
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", f"{folder.path}/{name}") for name in names]
-        self._lines = folder.spark.read.text(paths, lineSep="\n").selectExpr(
+        with listed_in_bulk(folder.spark):
+            lines = folder.spark.read.text(paths, lineSep="\n")
+        self._lines = lines.selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS offset",
             "_metadata.file_block_length AS length",

@@ -6,6 +6,7 @@ from orbitherm.sources.craft_files import write_by_craft
 from orbitherm.sources.metadata import read_metadata
 from orbitherm.sources.predictions import read_predictions, write_predictions
 from orbitherm.sources.storage import Folder
+from orbitherm.sources.text_files import TextFiles
 from tests.support import at
 
 PREDICTIONS = "craft_id bigint, bin_start timestamp_ntz, predicted_value double"
@@ -52,3 +53,11 @@ def test_folders_are_listed_with_a_task_per_core(spark, tmp_path, read):
     (job,) = tracker.getJobIdsForGroup(read.__name__)
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_delivered_files_are_listed_with_a_task_per_core(spark, tmp_path):
+    def read_delivery(session, path):
+        names = [str(file.relative_to(path)) for file in tmp_path.glob("*/*")]
+        return TextFiles(Folder(session, path), names).splits()
+
+    test_folders_are_listed_with_a_task_per_core(spark, tmp_path, read_delivery)
