@@ -16,7 +16,7 @@ from orbitherm.plans.preprocessing import feature_names, feature_table
 from orbitherm.plans.workspace import Stage, Workspace
 from orbitherm.sources.feeds import TARGET, TRAIN, require_columns
 from orbitherm.sources.metadata import read_metadata, recorded_runs, write_metadata
-from orbitherm.sources.storage import Folder, save
+from orbitherm.sources.storage import Folder, materialize, save
 
 # Each family of candidates offers `winners` and `predict`.
 FAMILIES: dict[str, ModuleType] = {"ensembles": ensembles, "baselines": baselines}
@@ -88,7 +88,7 @@ def saved_models(workspace: Workspace) -> SavedModels:
 def saved_model_scores(workspace: Workspace) -> DataFrame:
     """The error of each saved ensemble in every window of the run that it stands for."""
     saved = saved_models(workspace)
-    rows, entries = window_rows(feature_table(workspace, TRAIN)), saved.entries()
+    rows, entries = window_rows(feature_table(workspace, TRAIN)), materialize(saved.entries())
     return ensembles.window_scores(rows, entries, saved.load(entries))
 
 

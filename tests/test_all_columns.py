@@ -107,3 +107,9 @@ def test_a_table_whose_headers_lack_a_required_column_stops_the_run(spark, tmp_p
     assert list(map(workspace.is_complete, Stage)) == [True, False, False, False]
     lacking = notices_of(workspace.output(Stage.INGESTION))["craft_that_lack_required_columns"]
     assert tuples(lacking, "craft_id", "lacking") == [(1, ["sx"]), (2, ["sx", "sz"])]
+
+
+def test_scoring_saved_models_does_not_open_their_documents_again(workspace):
+    scores = training.saved_model_scores(workspace)
+    assert scores.count() == 2
+    assert not [name for name in scores.inputFiles() if "/metadata/" in name]
