@@ -59,7 +59,7 @@ class SavedModels:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """A run and a `predicted_value` for each row of every craft that has a model."""
-        entries = self.entries()
+        entries = materialize(self.entries())
         runs = entries.select("craft_id", "run_no", "start_time")
         models = self.load(entries).select("craft_id", "run_no", "model_name", "model")
         return FAMILIES[self._folder.read_text(_FAMILY)].predict(features, runs, models)

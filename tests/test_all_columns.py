@@ -113,3 +113,10 @@ def test_scoring_saved_models_does_not_open_their_documents_again(workspace):
     scores = training.saved_model_scores(workspace)
     assert scores.count() == 2
     assert not [name for name in scores.inputFiles() if "/metadata/" in name]
+
+
+def test_predicting_does_not_open_the_documents_again(workspace):
+    features = preprocessing.feature_table(workspace, TEST)
+    predictions = training.saved_models(workspace).predict(features)
+    assert predictions.count() == N_BINS
+    assert not [name for name in predictions.inputFiles() if "/metadata/" in name]
