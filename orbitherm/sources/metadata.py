@@ -6,7 +6,7 @@ from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.sql import over
 from orbitherm.functions.time import format_time, parse_time
-from orbitherm.sources.craft_files import listed_in_bulk
+from orbitherm.sources.craft_files import listed_in_bulk, write_by_craft
 from orbitherm.sources.feeds import CRAFT
 
 _ENTRY = (
@@ -25,14 +25,13 @@ def write_metadata(runs: DataFrame, path: str) -> None:
     )
     opening = f"nvl2(lag(run_no) {over(CRAFT, 'run_no')}, '', '[\\n')"
     closing = f"nvl2(lead(run_no) {over(CRAFT, 'run_no')}, ',', '\\n]')"
-    (
+    lines = (
         runs.repartition(tasks_for(runs), "craft_id")
         .selectExpr("craft_id", "run_no", f"concat({opening}, '    ', {entry}, {closing}) AS line")
         .sortWithinPartitions("craft_id", "run_no")
         .drop("run_no")
-        .write.partitionBy("craft_id")
-        .text(path)
     )
+    write_by_craft(lines, path, "text")
 
 
 def read_metadata(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from orbitherm.sources.craft_files import write_by_craft
-from orbitherm.sources.metadata import read_metadata
+from orbitherm.sources.metadata import read_metadata, write_metadata
 from orbitherm.sources.predictions import read_predictions, write_predictions
 from orbitherm.sources.storage import Folder
 from orbitherm.sources.text_files import TextFiles
@@ -61,3 +61,17 @@ def test_delivered_files_are_listed_with_a_task_per_core(spark, tmp_path):
         return TextFiles(Folder(session, path), names).splits()
 
     test_folders_are_listed_with_a_task_per_core(spark, tmp_path, read_delivery)
+
+
+def test_tasks_write_the_same_metadata_files_as_spark_s_writer(spark, tmp_path, monkeypatch):
+    rows = [(craft, n, "ols", f"é/{n}", at(n), at(9), n / 3) for n in (2, 3, 1) for craft in (4, 5)]
+    runs = spark.createDataFrame(
+        rows,
+        "craft_id bigint, run_no int, model_name string, file_path string,"
+        " start_time timestamp_ntz, end_time timestamp_ntz, rmse double",
+    )
+    write_metadata(runs, f"{tmp_path}/by tasks")
+    monkeypatch.setattr(Folder, "uri", lambda folder: f"hdfs://{folder.path}")
+    write_metadata(runs, f"{tmp_path}/by spark")
+    assert texts_in(tmp_path / "by tasks") == texts_in(tmp_path / "by spark")
+    assert len(list((tmp_path / "by tasks").glob("*/*"))) == 2
