@@ -12,6 +12,9 @@ import numpy as np
 # exact, so equal splits tie exactly and a window's trees do not depend on the rest of its batch.
 _STEPS = 2**14
 
+# Splits are scored about this many at a time, so that their arrays stay in the processor's cache.
+_BLOCK_SCORES = 2**15
+
 
 class Settings(NamedTuple):
     """With a learning rate the trees are boosted; without one they are bagged."""
@@ -54,6 +57,8 @@ class Grower:
         self._feature, self._threshold = _candidate_splits(x, fit)
         values = np.take_along_axis(x, self._feature[:, None, :], 2)
         self._goes_left = (values <= self._threshold[:, None, :]).astype(np.float32)
+        is_real = self._threshold != np.inf
+        self._n_candidates = 1 + (is_real * np.arange(is_real.shape[1])).max(axis=1)
 
     def fit(self, settings: Settings) -> Trees:
         splits, leaves = self._boost(settings) if settings.learning_rate else self._bag(settings)
@@ -99,14 +104,29 @@ class Grower:
 
     def _best_splits(self, counts: np.ndarray, sums: np.ndarray, settings: Settings) -> np.ndarray:
         """For each node, the candidate that removes the most squared error from its rows."""
-        flat, penalty = (len(counts), -1, counts.shape[3]), settings.leaf_penalty
-        n_left, left = counts.reshape(flat) @ self._goes_left, sums.reshape(flat) @ self._goes_left
-        n_right, right = n_left[:, :, :1] - n_left, left[:, :, :1] - left
-        score = left**2 / (n_left + penalty) + right**2 / (n_right + penalty)
-        score = score.reshape(*counts.shape[:3], -1)
-        if settings.one_split_per_level:
-            score = score.sum(axis=2, keepdims=True)
-        return np.broadcast_to(score.argmax(axis=3), counts.shape[:3])
+        best = np.empty(counts.shape[:3], np.intp)
+        step = max(1, _BLOCK_SCORES // (best[0].size * self._goes_left.shape[2]))
+        for first in range(0, len(best), step):
+            block = slice(first, first + step)
+            goes_left = self._goes_left[block, :, : self._n_candidates[block].max()]
+            score = _scores(counts[block], sums[block], goes_left, settings.leaf_penalty)
+            if settings.one_split_per_level:
+                score = score.sum(axis=2, keepdims=True)
+            best[block] = score.argmax(axis=3)
+        return best
+
+
+def _scores(counts: np.ndarray, sums: np.ndarray, goes_left: np.ndarray, penalty: float):
+    """For each node and candidate, the sum over both sides of their squared sum per row."""
+    flat = (len(counts), -1, counts.shape[3])
+    n_left, left = counts.reshape(flat) @ goes_left, sums.reshape(flat) @ goes_left
+    n_right, right = n_left[:, :, :1] - n_left, left[:, :, :1] - left
+    for n_rows, total in ((n_left, left), (n_right, right)):
+        n_rows += penalty
+        total *= total
+        total /= n_rows
+    left += right
+    return left.reshape(*counts.shape[:3], -1)
 
 
 def _candidate_splits(x: np.ndarray, fit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
