@@ -6,14 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from orbitherm.features.layout import FURTHER, feature_vector
 from orbitherm.functions.numeric import denoised, root_mean_square
 from orbitherm.functions.sql import named, over, string_array
 from orbitherm.functions.time import bin_at
 from orbitherm.models.batches import WindowBatch, lists, map_windows, ship_with_tasks, standardised
 from orbitherm.models.routing import route
 from orbitherm.models.trees import Grower, Settings, Trees
-from orbitherm.models.windows import SEED, WINDOW_KEYS, WINDOWS, with_holdout
+from orbitherm.models.windows import SEED, WINDOW_KEYS, WINDOWS, vector_of, with_holdout
 from orbitherm.operators.chunks import each_chunk, with_time_chunk
 from orbitherm.operators.salting import salted_join
 from orbitherm.sources.feeds import TARGET
@@ -110,8 +109,9 @@ def _applied(rows: DataFrame, models: DataFrame, *kept: str) -> DataFrame:
 
     Rows are packed by run and `chunk` first, so a model is joined once per pack and not per row.
     """
-    sample = f"struct({', '.join(kept)}, {feature_vector(FURTHER in rows.columns)} AS x)"
-    packs = rows.groupBy(*_RUN, "chunk").agg(*named(samples=f"collect_list({sample})"))
+    sample = f"struct({', '.join(kept)}, x)"
+    vectors = rows.selectExpr(*_RUN, "chunk", *kept, vector_of(rows))
+    packs = vectors.groupBy(*_RUN, "chunk").agg(*named(samples=f"collect_list({sample})"))
     modelled = salted_join(packs, models, _RUN, "chunk").drop("chunk")
     ship_with_tasks(__name__)
     result = modelled.selectExpr("*", "inline(samples)", "0D AS predicted_value")

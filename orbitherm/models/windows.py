@@ -94,14 +94,21 @@ def with_holdout(rows: DataFrame) -> DataFrame:
     )
 
 
+def vector_of(rows: DataFrame) -> str:
+    """Select item: the feature vector `x` of rows that are about to be collected into lists.
+
+    It comes from a generator, or it would be moved into the aggregate and not be compiled there.
+    """
+    return f"stack(1, {feature_vector(FURTHER in rows.columns)}) AS x"
+
+
 def packed(rows: DataFrame) -> DataFrame:
     """One row per window that can be split, with at most `MAX_ROWS` `samples` in time order.
 
     A sample has its `bin_start`, its feature vector `x` and its target `y`.
     """
-    vector = feature_vector(FURTHER in rows.columns)
     return (
-        rows.selectExpr(*WINDOW_KEYS, "bin_start", f"{vector} AS x", f"{TARGET} AS y")
+        rows.selectExpr(*WINDOW_KEYS, "bin_start", vector_of(rows), f"{TARGET} AS y")
         .groupBy(*WINDOW_KEYS)
         .agg(*named(samples="sort_array(collect_list(struct(bin_start, x, y)))"))
         .where(f"size(samples) >= {MIN_ROWS}")

@@ -11,12 +11,14 @@ from orbitherm.concurrency import tasks_for
 from orbitherm.functions.csv import MISSING, present, split_fields, typed
 from orbitherm.functions.sql import named, quoted, string_array
 from orbitherm.sources.feeds import FEEDS, SPLITS, TARGET, require_columns
+from orbitherm.sources.line_fields import cut_fields
 
 FILE_KEYS = ("file_id", "craft_id", "feed", "split")
 LINE_COLUMNS = (*FILE_KEYS, "header", "further", "line_no", "raw_line")
 
 # The typed columns of all feeds together.
 FEED_COLUMNS = {name: kind for feed in FEEDS.values() for name, kind in feed.columns.items()}
+_N_DECLARED = max(len(feed.columns) for feed in FEEDS.values())
 
 # A file is parsed in blocks of this many lines, so that a large one is shared among tasks.
 _BLOCK_LINES = 4096
@@ -57,11 +59,19 @@ def declared_columns() -> str:
 
 
 def further_layout() -> str:
-    """Select item: `further`, the `names` and `places` of the undeclared columns in a `header`."""
+    """Select item: `further`, the `names` and `places` of the undeclared columns in a `header`.
+
+    It also has those names `joined`, and the `layout` of the whole header for `cut_fields`.
+    """
     names = f"array_except(header, {declared_columns()})"
     places = f"transform({names}, own -> int(array_position(header, own)) - 1)"
     joined = rf"if(size({names}) > 0, concat_ws('\n', {names}), NULL)"
-    return f"struct({names} AS names, {places} AS places, {joined} AS joined) AS further"
+    declared = ", ".join(map(_declared_place, range(_N_DECLARED)))
+    numbers = f"CAST(concat(array(size(header), {declared}), {places}) AS array<string>)"
+    return (
+        f"struct({names} AS names, {places} AS places, {joined} AS joined,"
+        f" concat_ws(' ', {numbers}) AS layout) AS further"
+    )
 
 
 @dataclass(frozen=True)
@@ -124,7 +134,14 @@ class Delivery:
         hold the same in the form that is staged. `reason` is null for a line that loads, else
         `field_count`, or `bad_value` with the leftmost `bad_column`.
         """
-        return self.of_feeds(*feeds).split_lines().transform(_parsed, feeds)
+        return _parsed(_picked(self.of_feeds(*feeds).split_lines()), feeds, "extras")
+
+    def staged_lines(self) -> DataFrame:
+        """The `parsed_lines` of all feeds without `extras`, at far less cost per further field."""
+        lines = self.of_feeds(*FEEDS).lines.selectExpr(
+            *FILE_KEYS, "line_no", "raw_line", "further.joined AS further_names", "further.layout"
+        )
+        return _parsed(cut_fields(lines, _N_DECLARED), tuple(FEEDS))
 
 
 def listed_files(rows: DataFrame, absent: str, n_nonempty_lines: str) -> DataFrame:
@@ -133,36 +150,56 @@ def listed_files(rows: DataFrame, absent: str, n_nonempty_lines: str) -> DataFra
     return rows.selectExpr(*FILE_KEYS, "file_path", f"{absent} AS absent", "header", n_data_lines)
 
 
-def _parsed(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def _declared_place(index: int) -> str:
+    """Where the `header` has the column that its feed declares at an index; -1 if nowhere."""
+    return f"coalesce(int(array_position(header, get({declared_columns()}, {index}))), 0) - 1"
+
+
+def _picked(lines: DataFrame) -> DataFrame:
+    """From a line's `fields`: the columns that `cut_fields` gives, `further_names` and `extras`."""
+    places = {f"place_{index}": _declared_place(index) for index in range(_N_DECLARED)}
+    fields = {f"field_{index}": f"get(fields, place_{index})" for index in range(_N_DECLARED)}
+    further_fields = "transform(further.places, place -> coalesce(get(fields, place), ''))"
+    return lines.select("*", *named(further_fields=further_fields, **places)).select(
+        "*",
+        *named(
+            whole="size(fields) = size(header)",
+            extras=_extras(),
+            further_names="further.joined",
+            further_texts=r"concat_ws('\n', further_fields)",
+            **fields,
+        ),
+    )
+
+
+def _parsed(lines: DataFrame, feeds: Sequence[str], *kept: str) -> DataFrame:
     """Feeds share one conversion where their n-th columns have one type, to keep the code small."""
-    places, texts, values, faults, columns = {}, {}, {}, [], defaultdict(list)
+    texts, values, faults, columns = {}, {}, [], defaultdict(list)
     for (index, kind), names in _columns_by_slot(feeds).items():
         place, text, value = f"place_{index}", f"text_{index}", f"{kind}_{index}"
         applies = f"feed IN ({', '.join(map(quoted, names))})"
-        places[place] = f"int(array_position(header, get(declared, {index}))) - 1"
-        texts[text] = present(f"get(fields, {place})")
+        texts[text] = present(f"field_{index}")
         values[value] = f"if({applies}, {typed(text, kind)}, NULL)"
         faults.append(f"if({value} IS NULL AND {text} IS NOT NULL AND {applies}, {place}, NULL)")
         for feed, name in names.items():
             columns[name].append(f"WHEN '{feed}' THEN {value}")
-    whole, first_fault = "size(fields) = size(header)", f"least({', '.join(faults)})"
-    further_fields = "transform(further.places, place -> coalesce(get(fields, place), ''))"
+    indexes = " ".join(f"WHEN place_{index} THEN {index}" for index in range(_N_DECLARED))
+    faulty = f"get({declared_columns()}, CASE first_fault {indexes} END)"
     return (
-        lines.select("*", *named(declared=declared_columns(), further_fields=further_fields))
-        .select("*", *named(extras=_extras(), **places))
-        .select("*", *named(**texts))
+        lines.select("*", *named(**texts))
         .select("*", *named(**values))
-        .select("*", *named(bad_column=f"if({whole}, get(header, {first_fault}), NULL)"))
+        .select("*", *named(first_fault=f"least({', '.join(faults)})"))
+        .select("*", *named(bad_column=f"if(whole AND first_fault IS NOT NULL, {faulty}, NULL)"))
         .selectExpr(
             *FILE_KEYS,
             *[f"CASE feed {' '.join(cases)} END AS {name}" for name, cases in columns.items()],
-            "extras",
-            "further.joined AS further_names",
-            r"nvl2(further.joined, concat_ws('\n', further_fields), NULL) AS further_texts",
+            *kept,
+            "further_names",
+            "nvl2(further_names, further_texts, NULL) AS further_texts",
             "line_no",
             "raw_line",
             # From a generator, so that a filter on it is not pushed down to parse it all again.
-            f"stack(1, if({whole}, nvl2(bad_column, 'bad_value', NULL), 'field_count')) AS reason",
+            "stack(1, if(whole, nvl2(bad_column, 'bad_value', NULL), 'field_count')) AS reason",
             "bad_column",
         )
     )

@@ -41,8 +41,8 @@ _EXTRAS = rf"""coalesce(extras, map_filter(
 
 def stage(delivery: Delivery, version: Version) -> None:
     """Write a delivery into a version folder. Files of other than the six feeds are only listed."""
-    lines = delivery.parsed_lines(*FEEDS).selectExpr(
-        "* EXCEPT (raw_line, extras)",
+    lines = delivery.staged_lines().selectExpr(
+        "* EXCEPT (raw_line)",
         "nvl2(reason, raw_line, NULL) AS raw_line",
         "nvl2(reason, 'rejected', 'loaded') AS dataset",
     )

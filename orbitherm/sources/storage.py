@@ -5,6 +5,7 @@ counts only once its completion marker is written. A job that stops anywhere lea
 version readable; expiring old versions is left to the storage's lifecycle rules.
 """
 
+import os
 import re
 import tempfile
 import uuid
@@ -94,6 +95,10 @@ class Folder:
 
     def file_sizes(self, names: Sequence[str]) -> list[int | None]:
         """The size in bytes of each named file; none for a name that is not a file."""
+        if self.uri().startswith("file:"):
+            root = self.absolute_path()
+            paths = (f"{root}/{name}" for name in names)
+            return [os.path.getsize(path) if os.path.isfile(path) else None for path in paths]
         files, _ = self._locate(self.path)
         new_path = self.spark._jvm.org.apache.hadoop.fs.Path
 
