@@ -7,6 +7,7 @@ Ordered work and joins are partitioned by series *and* chunk. A chunk of binned
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitherm.functions.sql import named
 from orbitherm.functions.time import bin_at
@@ -42,6 +43,13 @@ def in_chunks(
     return chunked.where(placed).repartition(*keys, "chunk")
 
 
+def in_time_chunks(rows: DataFrame, keys: Sequence[str], timestamp: str = "bin_start") -> DataFrame:
+    """`in_chunks` by a timestamp, in a shuffle that even steps without use for that time share."""
+    chunk = chunk_of(bin_at(timestamp))
+    placed = " AND ".join(f"{name} IS NOT NULL" for name in [*keys, timestamp, chunk])
+    return with_time_chunk(rows.where(placed).repartition(*keys, F.expr(chunk)), timestamp)
+
+
 def series_aggregates(chunked: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Aggregates over each whole series, repeated for each `chunk` in which it has rows.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from orbitherm.features.layout import COMMANDS, ENERGIES, PACKED, feature
 from orbitherm.functions.sql import named, over, string_array
 from orbitherm.functions.time import calendar_time, midnight
-from orbitherm.operators.chunks import series_aggregates, with_time_chunk
+from orbitherm.operators.chunks import in_time_chunks, series_aggregates, with_time_chunk
 from orbitherm.operators.ranking import top_columns
 from orbitherm.operators.stack import stack
 from orbitherm.sources.feeds import ANGLES, CRAFT
@@ -126,7 +126,7 @@ def top_command_series(
     names = string_array(CHART_COMMANDS)
     counts = f"array({', '.join(map(feature, CHART_COMMANDS))}) AS counts"
     rows = _in_dates(features.selectExpr("craft_id", "bin_start", counts), "bin_start", start, end)
-    chunked = with_time_chunk(rows)
+    chunked = in_time_chunks(rows, CRAFT)
     sums = {name: f"sum(counts[{index}])" for index, name in enumerate(CHART_COMMANDS)}
     top = top_columns({name: name for name in CHART_COMMANDS}, N_TOP_COMMANDS)
     chosen = series_aggregates(chunked, CRAFT, **sums).selectExpr(

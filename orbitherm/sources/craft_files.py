@@ -1,5 +1,6 @@
 """Outputs with a folder `craft_id=<id>` for each craft: very many files, most of them tiny."""
 
+import math
 import os
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
@@ -14,6 +15,7 @@ from orbitherm.sources.storage import Folder
 
 _NO_CRAFT = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SPLITS_PER_TASK = 16
 
 
 def listed_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
@@ -21,6 +23,13 @@ def listed_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return unless_set(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
+def read_in_bulk(scan: DataFrame) -> DataFrame:
+    """The scan in fewer tasks. Spark counts any file as megabytes, so a split has few tiny ones."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    n_waves = math.ceil(scan.rdd.getNumPartitions() / (n_cores * _SPLITS_PER_TASK))
+    return scan.coalesce(n_cores * max(1, n_waves))
+
+
 def write_by_craft(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows, sorted by craft in each partition, to a new folder as `text` or headed `csv`.
 

@@ -6,7 +6,7 @@ from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.sql import over
 from orbitherm.functions.time import format_time, parse_time
-from orbitherm.sources.craft_files import listed_in_bulk, write_by_craft
+from orbitherm.sources.craft_files import listed_in_bulk, read_in_bulk, write_by_craft
 from orbitherm.sources.feeds import CRAFT
 
 _ENTRY = (
@@ -38,8 +38,9 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
     """The documents that `write_metadata` wrote, as `craft_id` and `body`."""
     craft_id = "bigint(regexp_extract(_metadata.file_path, 'craft_id=([^/]+)/[^/]+$', 1))"
     with listed_in_bulk(spark):
-        documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return documents.selectExpr(f"{craft_id} AS craft_id", "value AS body")
+        # The text reader takes several times as long to open a file.
+        documents = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return read_in_bulk(documents.selectExpr(f"{craft_id} AS craft_id", "string(content) AS body"))
 
 
 def with_entries(documents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orbitherm.concurrency import tasks_for
 from orbitherm.functions.numeric import finite
 from orbitherm.functions.time import format_time, parse_time
-from orbitherm.sources.craft_files import listed_in_bulk, write_by_craft
+from orbitherm.sources.craft_files import listed_in_bulk, read_in_bulk, write_by_craft
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -27,7 +27,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     schema = "timestamp string, predicted_value double, craft_id bigint"
     with listed_in_bulk(spark):
         lines = spark.read.schema(schema).csv(path, header=True)
-    return lines.selectExpr("craft_id", "timestamp AS time_text", "predicted_value")
+    return read_in_bulk(lines.selectExpr("craft_id", "timestamp AS time_text", "predicted_value"))
 
 
 def parsed_predictions(lines: DataFrame, *kept: str) -> DataFrame:

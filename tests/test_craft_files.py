@@ -7,7 +7,7 @@ from orbitherm.sources.metadata import read_metadata, write_metadata
 from orbitherm.sources.predictions import read_predictions, write_predictions
 from orbitherm.sources.storage import Folder
 from orbitherm.sources.text_files import TextFiles
-from tests.support import at
+from tests.support import at, tuples
 
 PREDICTIONS = "craft_id bigint, bin_start timestamp_ntz, predicted_value double"
 
@@ -75,3 +75,14 @@ def test_tasks_write_the_same_metadata_files_as_spark_s_writer(spark, tmp_path,
     write_metadata(runs, f"{tmp_path}/by spark")
     assert texts_in(tmp_path / "by tasks") == texts_in(tmp_path / "by spark")
     assert len(list((tmp_path / "by tasks").glob("*/*"))) == 2
+
+
+@pytest.mark.parametrize("read", [read_metadata, read_predictions])
+def test_tiny_files_are_read_with_a_task_per_core(spark, tmp_path, read):
+    n_cores = spark.sparkContext.defaultParallelism
+    for craft in range(70 * n_cores):
+        (tmp_path / f"craft_id={craft}").mkdir()
+        (tmp_path / f"craft_id={craft}" / "part-0").write_text("timestamp,predicted_value\nx,1\n")
+    rows = read(spark, str(tmp_path))
+    assert rows.rdd.getNumPartitions() == n_cores
+    assert tuples(rows, "craft_id") == [(craft,) for craft in range(70 * n_cores)]

@@ -9,7 +9,7 @@ import pytest
 from orbitherm.features.layout import COMMANDS, ENERGIES, EVENTS
 from orbitherm.queries import dashboard, deliveries, features, resampling
 from orbitherm.queries.inputs import feature_rows, stored_columns
-from orbitherm.reports.dashboard import energy_series, top_commands
+from orbitherm.reports.dashboard import energy_series, top_command_series, top_commands
 from orbitherm.sources.feeds import FEEDS
 from tests.awkward import write_tables
 from tests.support import at, final_plan, ms
@@ -85,3 +85,9 @@ def test_the_dates_of_the_top_commands_reach_the_scan(spark, awkward_dir):
     plan = final_plan(top_commands(table, date(2012, 2, 28), date(2012, 2, 29)))
     (counts,) = [line for line in plan.splitlines() if "FileScan" in line and COMMANDS in line]
     assert "GreaterThanOrEqual(bin_start" in counts and "LessThanOrEqual(bin_start" in counts
+
+
+def test_the_command_chart_reads_the_counts_once(spark, awkward_dir):
+    table = stored_columns(spark, awkward_dir, COMMANDS, EVENTS)
+    plan = final_plan(top_command_series(table, date(1960, 1, 1), date(2030, 1, 1)))
+    assert plan.count("FileScan") == 1
