@@ -54,15 +54,18 @@ class History:
         return Addition(self, tuple(totals), touched, chunks)
 
     def _index_rows(self, touched: DataFrame, feeds: tuple) -> DataFrame:
-        whole = self.totals.lookup(touched, _INDEX_KEYS) if self.index.exists() else touched
-        cases = " ".join(f"WHEN '{feed}' THEN {_IS_FULL.get(feed, 'true')}" for feed in feeds)
-        is_full, place = f"CASE feed {cases} END", f"int(pmod(bin, {CHUNK_BINS}))"
-        return whole.groupBy(*_INDEX_KEYS).agg(
-            *named(
-                has_full_bin=f"count_if({is_full}) > 0",
-                full_bins=f"bit_or(if({is_full} AND {place} < 64, shiftleft(1L, {place}), 0))",
-            )
-        )
+        """The entries of the touched chunks.
+
+        Counts only grow, so a full bin stays full and the stored entry stands for the other bins.
+        Only an orbit row can be replaced by a worse one, so that feed's chunks are read again.
+        """
+        entries = _bin_entries(touched, feeds)
+        if self.index.exists():
+            chunks, is_orbit = materialize(_chunk_entries(entries)), "feed = 'ltdata'"
+            stored = self.index.lookup(chunks, _INDEX_KEYS).where(f"NOT {is_orbit}")
+            orbit = self.totals.lookup(chunks, _INDEX_KEYS).where(is_orbit)
+            entries = stack([chunks, stored, _bin_entries(orbit, feeds)])
+        return _chunk_entries(entries)
 
 
 class Addition:
@@ -113,16 +116,19 @@ class Addition:
         )
 
     def totals_for(self, stretches: DataFrame) -> Feeds:
-        """The totals from which each stretch can be computed, keyed `AS_SERIES`."""
+        """The totals from which each stretch can be computed, keyed `AS_SERIES`.
+
+        They are not copied: each feed's scan reads only its own rows and columns of the table.
+        """
         inside = stretches.selectExpr("*", f"explode({string_array(self._feeds)}) AS feed")
         needed = stack(
             [inside.selectExpr("*", _EACH_CHUNK), stretches.selectExpr("*", "inline(anchors)")]
         )
-        totals = self._history.totals.lookup(needed, _INDEX_KEYS)
-        values = totals.drop(*CHUNK_KEYS).columns
-        return self._by_feed(
-            materialize(totals.join(needed, _INDEX_KEYS).selectExpr(*AS_SERIES, *values))
-        )
+        reach = ("first_chunk", "last_chunk")
+        probe = materialize(needed.select(*_INDEX_KEYS, *reach))
+        totals = self._history.totals.joined(probe, _INDEX_KEYS)
+        values = totals.drop(*CHUNK_KEYS, *reach).columns
+        return self._by_feed(totals.selectExpr(*AS_SERIES, *values))
 
     def _occupied_chunks(self) -> DataFrame:
         """One row per touched series and chunk, with each feed's index entry or null."""
@@ -147,10 +153,30 @@ def revised_chunks(stretches: DataFrame) -> DataFrame:
 
 def within_stretches(rows: DataFrame, bin_no: str) -> DataFrame:
     """Of rows computed from `totals_for`, those that their stretch revises, in their own series."""
-    inside = rows.where(f"{chunk_of(bin_no)} BETWEEN split.first_chunk AND split.last_chunk")
+    # From the bare comparison Catalyst would infer null checks for only one of the two readers of
+    # the merged rows, which would then be computed twice.
+    is_inside = f"{chunk_of(bin_no)} BETWEEN split.first_chunk AND split.last_chunk"
+    inside = rows.where(f"coalesce({is_inside}, false)")
     return inside.withColumn("split", inside["split.name"])
 
 
+def _bin_entries(totals: DataFrame, feeds: tuple) -> DataFrame:
+    """For each bin, the index entry of a chunk that holds nothing else."""
+    cases = " ".join(f"WHEN '{feed}' THEN {_IS_FULL.get(feed, 'true')}" for feed in feeds)
+    is_full, place = f"coalesce(CASE feed {cases} END, false)", f"int(pmod(bin, {CHUNK_BINS}))"
+    return totals.selectExpr(
+        *_INDEX_KEYS,
+        f"{is_full} AS has_full_bin",
+        f"if({place} < 64 AND {is_full}, shiftleft(1L, {place}), 0) AS full_bins",
+    )
+
+
+def _chunk_entries(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_INDEX_KEYS).agg(
+        *named(has_full_bin="count_if(has_full_bin) > 0", full_bins="bit_or(full_bins)")
+    )
+
+
 def _previous(condition: str) -> str:
     return f"max(if({condition}, chunk, NULL)) {over(SERIES, 'chunk', EARLIER_ROWS)}"
 

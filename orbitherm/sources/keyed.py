@@ -59,6 +59,18 @@ class KeyedTable:
         in_range = range_of(probe, on[-1])
         return self._current(lambda rows: rows.where(in_range).join(probe, list(on), "left_semi"))
 
+    def joined(self, probe: DataFrame, on: Sequence[str]) -> DataFrame:
+        """As `lookup`, but once for each matching row of `probe`, and with its other columns."""
+        in_range, added = range_of(probe, on[-1]), probe.drop(*on).columns
+        *newer, oldest = self._live_versions()
+        base = self._scan([oldest])
+        rows = base.where(in_range).join(probe, list(on))
+        if newer:
+            changes = self._scan(newer).where(in_range)
+            latest = (self._newest(changes) if len(newer) > 1 else changes).join(probe, list(on))
+            rows = rows.join(changes, self.keys, "left_anti").unionByName(latest)
+        return _visible(rows.select(*base.columns, *added))
+
     def upsert(self, label: str, changes: Callable[[], DataFrame]) -> DataFrame:
         """Store `changes()`, one row per key, unless this label was stored before.
 

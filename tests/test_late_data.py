@@ -7,9 +7,10 @@ from itertools import product
 
 import pytest
 
+from orbitherm.features.history import within_stretches
 from orbitherm.features.store import FeatureStore
-from orbitherm.features.table import feature_totals
-from orbitherm.functions.time import BIN_MS, HOUR_MS
+from orbitherm.features.table import feature_totals, fill, merge
+from orbitherm.functions.time import BIN_MS, HOUR_MS, bin_at
 from orbitherm.models import baselines
 from orbitherm.models.retraining import WinnerStore
 from orbitherm.models.windows import START_TIME, window_rows
@@ -19,7 +20,7 @@ from orbitherm.queries.statements import statement
 from orbitherm.sources.feeds import FEEDS, TARGET, read_feed
 from orbitherm.sources.literal import small_table
 from tests.awkward import CHUNK_MS, NAN, arrow_table, burst, write_tables
-from tests.support import assert_same_rows, at, run_statement, tuples
+from tests.support import assert_same_rows, at, final_plan, run_statement, tuples
 
 
 def as_feeds(spark, rows: dict[str, list[tuple]]) -> dict:
@@ -126,3 +127,25 @@ def test_only_changed_windows_are_refitted(spark, tmp_path):
             full, START_TIME, "model_name", "rmse"
         )
         before = features
+
+
+def test_the_totals_of_a_stretch_are_read_once_and_in_place(spark, tmp_path):
+    rng, history = random.Random(5), FeatureStore(spark, str(tmp_path)).history
+    for label in ("past", "late"):
+        feeds = as_feeds(spark, scattered_delivery(rng, range(1, 4)))
+        addition = history.add(label, feature_totals(feeds))
+    totals = addition.totals_for(addition.stretches())
+    assert any(f"{tmp_path}/totals" in file for file in totals["saaf"].inputFiles())
+    plan = final_plan(within_stretches(fill(merge(totals)), bin_at("bin_start")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "sa_sum" in line]
+    assert len(scans) == 2, "one for each stored version"
+
+
+def test_only_a_later_orbit_row_can_spoil_a_full_bin(spark, tmp_path):
+    history = FeatureStore(spark, str(tmp_path)).history
+    deliveries = {"past": [(1, 1e8), (BIN_MS + 1, 1e8)], "late": [(2, None), (3 * BIN_MS, 1e8)]}
+    for label, samples in deliveries.items():
+        rows = [(1, "train", time, *[value] * 4, at(0)) for time, value in samples]
+        history.add(label, feature_totals(as_feeds(spark, {"saaf": rows, "ltdata": rows})))
+    entries = tuples(history.index.read(), "feed", "has_full_bin", "full_bins")
+    assert entries == [("ltdata", True, 0b1100), ("saaf", True, 0b1011)]
